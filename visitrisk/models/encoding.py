@@ -1,0 +1,83 @@
+"""The compact form in which matrix rows reach the trees."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from visitrisk.catalogue import Catalogue
+from visitrisk.errors import InputError
+from visitrisk.operators.predictor_stats import generic_value_counts
+from visitrisk.sources.schemas import quoted
+
+FLAGS_PER_WORD = 63
+MAX_VALUE_BINS = 255
+# A missing number, such as the age of a patient without a birth year, is below every real one.
+MISSING = -(2**63)
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Packs a row's predictors into a few integers in Spark, and unpacks them into bins in a task.
+
+    ``edges`` has the upper bounds of all bins but the last for each generic predictor.
+    """
+
+    catalogue: Catalogue
+    edges: list[list[int]]
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, catalogue: Catalogue) -> "Encoding":
+        """Give each value its own bin, or use quantiles beyond ``MAX_VALUE_BINS`` distinct values."""
+        predictor = Window.partitionBy("position")
+        in_order = predictor.orderBy("value")
+        share_below = (F.sum("n").over(in_order) - F.col("n")) / F.sum("n").over(predictor)
+        few_values = F.count("*").over(predictor) <= MAX_VALUE_BINS
+        bin_number = F.when(few_values, F.col("value")).otherwise(F.floor(share_below * MAX_VALUE_BINS))
+        tops = (
+            generic_value_counts(matrix, catalogue)
+            .withColumn("bin", bin_number)
+            .groupBy("position", "bin")
+            .agg(F.max("value").alias("top"))
+            .collect()
+        )
+        edges = [
+            [MISSING, *sorted(row.top for row in tops if row.position == position)[:-1]]
+            for position in range(len(catalogue.generic))
+        ]
+        return cls(catalogue, edges)
+
+    @property
+    def flags(self) -> list[str]:
+        return self.catalogue.columns[len(self.edges) :]
+
+    @property
+    def bin_counts(self) -> np.ndarray:
+        return np.array([len(edges) + 1 for edges in self.edges] + [2] * len(self.flags))
+
+    def pack(self, matrix: DataFrame) -> Column:
+        """The generic predictors, then the flags as bits. Columns are found by name."""
+        missing = sorted(set(self.catalogue.columns) - set(matrix.columns))
+        if missing:
+            raise InputError(f"The matrix lacks the model's predictors {', '.join(missing)}")
+        words = [f"coalesce(bigint({quoted(name)}), {MISSING}L)" for name in self.catalogue.generic]
+        for first in range(0, len(self.flags), FLAGS_PER_WORD):
+            flags = self.flags[first : first + FLAGS_PER_WORD]
+            bits = [f"if({quoted(name)} > 0, {1 << bit}L, 0L)" for bit, name in enumerate(flags)]
+            words.append(" | ".join(bits))
+        return F.expr(f"array({', '.join(words)})")
+
+    def unpack(self, packed: pa.ListArray) -> np.ndarray:
+        """One line of bin numbers per packed row."""
+        generic, flags = len(self.edges), len(self.flags)
+        width = generic + len(range(0, flags, FLAGS_PER_WORD))
+        words = packed.flatten().to_numpy().reshape(len(packed), width)
+        bins = np.empty((len(packed), generic + flags), np.uint8)
+        for position, edges in enumerate(self.edges):
+            bins[:, position] = np.searchsorted(np.array(edges), words[:, position])
+        octets = words[:, generic:].astype("<i8", order="C").view(np.uint8)
+        word, bit = np.divmod(np.arange(flags), FLAGS_PER_WORD)
+        bins[:, generic:] = np.unpackbits(octets, axis=1, bitorder="little").take(64 * word + bit, axis=1)
+        return bins

@@ -1,0 +1,81 @@
+"""Grown trees as rows of a table, which is how forests are stored and moved.
+
+The table is divided into parts. Each holds complete paths from the roots but has votes only in the
+leaves that it owns, so a part can score rows on its own and the parts' votes add up to the forest's.
+The part ``CROWN`` holds the tops of all trees; its ``branch`` column says which part goes on from
+a leaf.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from visitrisk.models.trees import GrowthRules, Splits, Trees
+
+CROWN = -1
+NODE_SCHEMA = (
+    "forest int, part int, node bigint, tree int, is_root boolean, "
+    "feature int, cut int, step int, vote int, gain double, branch int"
+)
+
+
+def node_rows(
+    part: int, grown: Iterable[tuple[Trees, np.ndarray]], rules: GrowthRules
+) -> Iterator[pa.RecordBatch]:
+    """The rows of one part, from its trees and the owner of each of their nodes."""
+    written = 0
+    for trees, owner in grown:
+        owned = owner == part
+        forest, tree = np.divmod(trees.tree, rules.trees)
+        yield pa.record_batch(
+            {
+                "forest": forest.astype(np.int32),
+                "part": np.full(len(trees), part, np.int32),
+                "node": written + np.arange(len(trees)),
+                "tree": tree.astype(np.int32),
+                "is_root": trees.depth == 0,
+                "feature": trees.feature.astype(np.int32),
+                "cut": trees.cut.astype(np.int32),
+                "step": trees.step.astype(np.int32),
+                "vote": (trees.votes(rules) * owned).astype(np.int32),
+                "gain": trees.gain * owned,
+                "branch": owner.astype(np.int32),
+            }
+        )
+        written += len(trees)
+
+
+class NodeTable(NamedTuple):
+    """Some parts of one forest, loaded in a task."""
+
+    splits: Splits
+    roots: np.ndarray
+    vote: np.ndarray
+    branch: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, nodes: pa.Table) -> "NodeTable":
+        nodes = nodes.sort_by([("part", "ascending"), ("node", "ascending")])
+        feature, cut, step, is_root, vote, branch = (
+            nodes[name].to_numpy() for name in ("feature", "cut", "step", "is_root", "vote", "branch")
+        )
+        return cls(Splits(feature, cut.astype(np.uint8), step), np.flatnonzero(is_root), vote, branch)
+
+    def votes(self, bins: np.ndarray) -> np.ndarray:
+        """The sum of these parts' votes for each row."""
+        voting = self.roots[(self.splits.step[self.roots] > 0) | (self.vote[self.roots] > 0)]
+        total = np.zeros(len(bins), np.int64)
+        for leaf in self.splits.leaves(bins, voting):
+            total += self.vote[leaf]
+        return total
+
+    def branches(self, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a crown: batches of rows with the part that each goes on to, every pair only once."""
+        is_bare = self.splits.step[self.roots] == 0
+        bare = self.roots[is_bare]
+        _, one_per_part = np.unique(self.branch[bare], return_index=True)
+        for leaf in self.splits.leaves(bins, np.append(bare[one_per_part], self.roots[~is_bare])):
+            row = np.flatnonzero(self.branch[leaf] != CROWN)
+            yield row, self.branch[leaf[row]]

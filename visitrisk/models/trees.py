@@ -1,0 +1,293 @@
+"""Decision trees as flat arrays: the arithmetic that forest tasks do on their share of the rows.
+
+Every random choice is a hash of the seed, the tree, and the row's id or the node's path, and every
+count is a whole number. A tree therefore comes out the same whichever tasks build it, in whatever
+order, and however often they are retried.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+
+# A leaf's probability is kept as a whole number of these parts, so that sums of votes are exact.
+VOTE_SCALE = 2**30
+# No bin lies above this cut, so a row that has reached a leaf stays there.
+LEAF_CUT = 255
+# Pairs of row and tree that are handled at once; small enough to stay in the processor's cache.
+CHUNK_PAIRS = 100_000
+
+# Bootstrap draws per row follow a Poisson distribution with mean 1; these are its steps on 63 bits.
+_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]) * 2**63).astype(
+    np.uint64
+)
+
+
+def _mix(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+def chunks(items: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Cut a list of trees into runs that make about ``CHUNK_PAIRS`` pairs with ``rows`` rows."""
+    size = max(1, CHUNK_PAIRS // max(rows, 1))
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
+class Rows(NamedTuple):
+    """Matrix rows, with each predictor replaced by the number of its bin."""
+
+    row_id: np.ndarray
+    outcome: np.ndarray
+    bins: np.ndarray
+
+
+class Sample(NamedTuple):
+    """Bootstrap samples: which row is at which node, and how often its tree drew it."""
+
+    row: np.ndarray
+    node: np.ndarray
+    draws: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Sample":
+        return Sample(*(column[chosen] for column in self))
+
+
+class Splits(NamedTuple):
+    """What it takes to walk down trees: a node's children lie ``step`` and ``step + 1`` after it."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    step: np.ndarray
+
+    def step_down(self, bins: np.ndarray, first_bins: np.ndarray, node: np.ndarray) -> np.ndarray:
+        goes_right = bins.take(first_bins + self.feature.take(node)) > self.cut.take(node)
+        return node + self.step.take(node) + goes_right
+
+    def descend(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf that each ``row`` reaches from its ``node``."""
+        leaf, active, first_bins = node.copy(), np.arange(len(node)), row * bins.shape[1]
+        while len(moving := np.flatnonzero(self.step.take(node) > 0)):
+            active, first_bins, node = active[moving], first_bins[moving], node[moving]
+            # Setting finished rows aside costs more than a step, so it is done only now and then.
+            for _ in range(4):
+                node = self.step_down(bins, first_bins, node)
+            leaf[active] = node
+        return leaf
+
+    def leaves(self, bins: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the ``roots`` in turn, the leaf that every row reaches."""
+        for run in chunks(roots, len(bins)):
+            row = np.tile(np.arange(len(bins)), len(run))
+            yield from self.descend(bins, row, np.repeat(run, len(bins))).reshape(len(run), len(bins))
+
+
+@dataclass(frozen=True)
+class GrowthRules:
+    """How trees grow. Tree number t belongs to forest ``t // trees``."""
+
+    trees: int
+    min_split: int
+    max_depth: int
+    seed: int
+    bin_counts: np.ndarray
+    # Per forest, what a positive row weighs if a negative one weighs 1.
+    positive_weights: np.ndarray
+
+    @cached_property
+    def candidates(self) -> int:
+        """The number of predictors that a node chooses from."""
+        return math.isqrt(len(self.bin_counts))
+
+    @cached_property
+    def strides(self) -> np.ndarray:
+        """The step lengths that visit every predictor once when going round the list."""
+        steps = np.arange(1, len(self.bin_counts) + 1)
+        return steps[np.gcd(steps, len(self.bin_counts)) == 1]
+
+    def tree_keys(self, tree: np.ndarray) -> np.ndarray:
+        seed = _mix(np.array([self.seed]).astype(np.uint64))
+        return _mix(seed + (tree % self.trees).astype(np.uint64))
+
+
+class Frontier:
+    """Open nodes, their candidate predictors, and a histogram cell for each bin of these."""
+
+    def __init__(self, trees: "Trees", nodes: np.ndarray, rules: GrowthRules):
+        predictors = len(rules.bin_counts)
+        key = (trees.key[nodes] >> np.uint64(1)).astype(np.int64)
+        stride = rules.strides[key // predictors % len(rules.strides)]
+        steps = trees.tried[nodes, None] + np.arange(rules.candidates)
+        self.nodes = nodes
+        self.features = ((key % predictors)[:, None] + stride[:, None] * steps) % predictors
+        self.widths = rules.bin_counts[self.features].ravel()
+        self.starts = (np.cumsum(self.widths) - self.widths).reshape(self.features.shape)
+        self.cells = int(self.widths.sum())
+        self.tally_size = 2 * self.cells + len(nodes)
+        self.slots = np.full(len(trees), -1)
+        self.slots[nodes] = np.arange(len(nodes))
+
+    def members(self, sample: Sample) -> Sample:
+        return sample.take(np.flatnonzero(self.slots[sample.node] >= 0))
+
+    def tally(self, rows: Rows, sample: Sample) -> np.ndarray:
+        """The negative draws per cell, the positive draws per cell, and the rows per node.
+
+        The three are joined into one vector; those of separate batches of rows add up.
+        """
+        slot = self.slots[sample.node]
+        place = self.features.take(slot, axis=0)
+        place += (sample.row * rows.bins.shape[1])[:, None]
+        starts = np.concatenate([self.starts, self.starts + self.cells])
+        cell = starts.take(slot + rows.outcome[sample.row] * len(self.nodes), axis=0)
+        cell += rows.bins.take(place)
+        draws = np.repeat(sample.draws, cell.shape[1])
+        histogram = np.bincount(cell.ravel(), draws, 2 * self.cells).astype(np.int64)
+        return np.concatenate([histogram, np.bincount(slot, minlength=len(self.nodes))])
+
+
+@dataclass
+class Trees:
+    """The nodes of several growing trees; ``negatives`` and ``positives`` count bootstrap draws."""
+
+    tree: np.ndarray
+    depth: np.ndarray
+    key: np.ndarray
+    negatives: np.ndarray
+    positives: np.ndarray
+    is_open: np.ndarray
+    # Distinct training rows; known once the node has been considered for a split.
+    rows: np.ndarray
+    # Predictors already found to be constant in the node.
+    tried: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    step: np.ndarray
+    gain: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.tree)
+
+    @classmethod
+    def plant(cls, tree: np.ndarray, rules: GrowthRules) -> "Trees":
+        """An open root for each of these tree numbers."""
+        depth, negatives, positives = np.zeros((3, len(tree)), np.int64)
+        is_open = np.ones(len(tree), bool)
+        return cls._leaves(tree, depth, rules.tree_keys(tree), negatives, positives, is_open)
+
+    @classmethod
+    def _leaves(cls, *known: np.ndarray) -> "Trees":
+        count = len(known[0])
+        rows, tried, feature, step = np.zeros((4, count), np.int64)
+        cut = np.full(count, LEAF_CUT, np.uint8)
+        return cls(*known, rows, tried, feature, cut, step, np.zeros(count))
+
+    @property
+    def roots(self) -> np.ndarray:
+        return np.flatnonzero(self.depth == 0)
+
+    @property
+    def splits(self) -> Splits:
+        return Splits(self.feature, self.cut, self.step)
+
+    def bootstrap(self, rows: Rows, rules: GrowthRules) -> Sample:
+        """The rows that each tree draws, at the nodes that they have reached so far."""
+        roots, row_keys = self.roots, _mix(rows.row_id.astype(np.uint64))
+        luck = _mix(rules.tree_keys(self.tree[roots])[:, None] ^ row_keys) >> np.uint64(1)
+        which, row = np.nonzero(luck >= _POISSON_STEPS[0])
+        draws = np.searchsorted(_POISSON_STEPS, luck[which, row], side="right")
+        return Sample(row, self.splits.descend(rows.bins, row, roots[which]), draws.astype(float))
+
+    def grow(self, rows: Rows, rules: GrowthRules) -> None:
+        """Finish the open nodes; ``rows`` must hold all training rows that reach them."""
+        sample = self.bootstrap(rows, rules)
+        while self.is_open.any():
+            frontier = Frontier(self, np.flatnonzero(self.is_open), rules)
+            sample = frontier.members(sample)
+            self.split(frontier, frontier.tally(rows, sample), rules)
+            first_bins = sample.row * rows.bins.shape[1]
+            sample = sample._replace(node=self.splits.step_down(rows.bins, first_bins, sample.node))
+
+    def split(self, frontier: Frontier, tally: np.ndarray, rules: GrowthRules) -> None:
+        """Split each frontier node where the weighted Gini impurity falls most.
+
+        A node whose candidates are all constant stays open and tries the next ones.
+        """
+        nodes, cells, first_cell = frontier.nodes, frontier.cells, frontier.starts[:, 0]
+        starts = frontier.starts.ravel()
+        candidate = np.repeat(np.arange(len(starts)), frontier.widths)
+        slot = candidate // rules.candidates
+        counts = tally[: 2 * cells].reshape(2, cells)
+        running = counts.cumsum(axis=1)
+        left = running - np.repeat(running[:, starts] - counts[:, starts], frontier.widths, axis=1)
+        whole = left[:, first_cell + frontier.widths[:: rules.candidates] - 1]
+        right = whole.take(slot, axis=1) - left
+        weight = rules.positive_weights[self.tree[nodes] // rules.trees]
+
+        usable = np.flatnonzero((counts[0] + counts[1] > 0) & (right[0] + right[1] > 0))
+        after = np.full(cells, np.inf)
+        after[usable] = sum(
+            _impurity(*side.take(usable, axis=1), weight[slot[usable]]) for side in (left, right)
+        )
+        least = np.minimum.reduceat(after, first_cell)
+        winners = np.flatnonzero(after == least[slot])
+        best = winners[np.searchsorted(winners, first_cell)]
+
+        self.negatives[nodes], self.positives[nodes] = whole
+        self.rows[nodes] = tally[2 * cells :]
+        self.tried[nodes] += rules.candidates
+        may_split = (self.rows[nodes] >= rules.min_split) & whole.all(axis=0)
+        found = np.isfinite(least)
+        self.is_open[nodes] = may_split & ~found & (self.tried[nodes] < len(rules.bin_counts))
+
+        chosen = np.flatnonzero(may_split & found)
+        parents, best = nodes[chosen], best[chosen]
+        self.feature[parents] = frontier.features.ravel()[candidate[best]]
+        self.cut[parents] = best - starts[candidate[best]]
+        before = _impurity(*whole[:, chosen], weight[chosen])
+        self.gain[parents] = np.maximum(before - least[chosen], 0)
+        children = np.stack([left[:, best], right[:, best]], axis=2).reshape(2, -1)
+        self._add_children(parents, *children, rules)
+
+    def _add_children(
+        self, parents: np.ndarray, negatives: np.ndarray, positives: np.ndarray, rules: GrowthRules
+    ) -> None:
+        self.step[parents] = len(self) + 2 * np.arange(len(parents)) - parents
+        parent = np.repeat(parents, 2)
+        depth = self.depth[parent] + 1
+        key = _mix(self.key[parent] + np.tile(np.array([1, 2], np.uint64), len(parents)))
+        is_open = (negatives > 0) & (positives > 0) & (negatives + positives >= rules.min_split)
+        is_open &= depth != rules.max_depth
+        children = self._leaves(self.tree[parent], depth, key, negatives, positives, is_open)
+        for column in fields(self):
+            joined = np.concatenate([getattr(trees, column.name) for trees in (self, children)])
+            setattr(self, column.name, joined)
+
+    def votes(self, rules: GrowthRules) -> np.ndarray:
+        """Each node's weighted share of positives, out of ``VOTE_SCALE``."""
+        positives = self.positives * rules.positive_weights[self.tree // rules.trees]
+        share = positives / np.maximum(positives + self.negatives, np.finfo(float).tiny)
+        return np.rint(share * VOTE_SCALE).astype(np.int64)
+
+    def pruned(self, min_split: int, max_depth: int) -> np.ndarray:
+        """For each node, the node at which its rows would have stopped under stricter limits."""
+        stop = np.arange(len(self))
+        level = np.flatnonzero((self.depth == 0) & (self.step > 0))
+        while len(level):
+            too_deep = (self.depth[level] >= max_depth) & (max_depth > 0)
+            halted = level[too_deep | (self.rows[level] < min_split)]
+            stop[halted + self.step[halted]] = stop[halted + self.step[halted] + 1] = stop[halted]
+            children = np.concatenate([level + self.step[level], level + self.step[level] + 1])
+            level = children[self.step[children] > 0]
+        return stop
+
+
+def _impurity(negatives: np.ndarray, positives: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    positives = positives * weight
+    return positives * negatives / (positives + negatives)
