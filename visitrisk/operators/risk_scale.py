@@ -30,7 +30,8 @@ def score_distribution(rows: DataFrame, score: str, by: Sequence[str] = ()) -> D
     ``n`` and ``positives`` count the rows with this score, ``n_below`` those with a lower one, and
     ``total_n`` and ``total_positives`` all rows of the group.
     """
-    scores = rows.select(*by, F.col(score).alias("score"), "outcome")
+    # Adding zero turns -0.0 into 0.0, so that the two share a slice.
+    scores = rows.select(*by, (F.col(score) + 0.0).alias("score"), "outcome")
     sliced = _score_slicer(scores).transform(scores)
     counts = sliced.groupBy(*by, "slice", "score").agg(
         F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("positives")

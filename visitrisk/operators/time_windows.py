@@ -75,7 +75,10 @@ def summarize_windows(
         .groupBy(*keys, *by)
         .agg(*measures)
     )
-    return lookup_join(visits, summary, keys, how)
+    # As a struct, so that a visit with one unknown date still finds the windows of its other date.
+    as_one = F.struct(*keys)
+    summary = summary.withColumn("_anchor", as_one).drop(*keys)
+    return lookup_join(visits.withColumn("_anchor", as_one), summary, ["_anchor"], how).drop("_anchor")
 
 
 def _pack_days(facts: DataFrame) -> DataFrame:
