@@ -1,9 +1,17 @@
 """Lists of predictors and dates."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array, passed to Spark as one value however long it is."""
+    return F.parse_json(F.lit(json.dumps(list(texts)))).cast("array<string>")
+
+
 def or_empty(array: Column | str) -> Column:
     return F.coalesce(array, F.array())
 

@@ -9,32 +9,28 @@ CODING_SYSTEMS = {"CIM9MC": "ICD9CM", "CIM10MC": "ICD10CM", "CIM10": "ICD10"}
 UNCODED_TEXT = "No matching concept"
 CASE_LABEL_PREFIX = "potential_cases"
 
-MALFORMED_STATUSES = ("too_few_parts", "unknown_system")
+# Captures the third of the parts between hyphens, if it is a known system.
+_SYSTEM_PATTERN = rf"\A[^-]*+-[^-]*+-({'|'.join(CODING_SYSTEMS)})(?:-|\z)"
 
 
 def _is_uncoded(text: Column) -> Column:
     return (text == UNCODED_TEXT) | text.startswith(CASE_LABEL_PREFIX)
 
 
-def _has_three_parts(text: Column) -> Column:
-    return F.substring_index(text, "-", 2) != text
-
-
-def _mapping_system(text: Column) -> Column:
-    """The mapping's name for the system in the third part, null if it is not known."""
-    written = F.substring_index(F.substring_index(text, "-", 3), "-", -1)
-    systems = F.create_map(*[F.lit(name) for pair in CODING_SYSTEMS.items() for name in pair])
-    return F.try_element_at(systems, written)
+def is_malformed(column: str) -> Column:
+    """Whether a text is meant as a code but cannot be read as one."""
+    text = F.col(column)
+    return ~(_is_uncoded(text) | text.rlike(_SYSTEM_PATTERN))
 
 
 def code_status(column: str) -> Column:
-    """``no_code``, ``too_few_parts``, ``unknown_system`` or ``ok``; null for a null text."""
+    """``no_code``, ``ok``, ``unknown_system`` or ``too_few_parts``; null for a null text."""
     text = F.col(column)
     return (
         F.when(_is_uncoded(text), "no_code")
-        .when(~_has_three_parts(text), "too_few_parts")
-        .when(_mapping_system(text).isNotNull(), "ok")
-        .when(text.isNotNull(), "unknown_system")
+        .when(text.rlike(_SYSTEM_PATTERN), "ok")
+        .when(text.like("%-%-%"), "unknown_system")
+        .when(text.isNotNull(), "too_few_parts")
     )
 
 
@@ -44,8 +40,10 @@ def code_key(column: str) -> Column:
     It is null unless the text's status is ``ok``.
     """
     text = F.col(column)
+    systems = F.create_map(*[F.lit(name) for pair in CODING_SYSTEMS.items() for name in pair])
+    system = F.try_element_at(systems, F.regexp_extract(text, _SYSTEM_PATTERN, 1))
     code = F.replace(F.substring_index(text, "-", 1), F.lit("."))
-    return F.when(~_is_uncoded(text) & _has_three_parts(text), F.concat(_mapping_system(text), code))
+    return F.when(~_is_uncoded(text), F.concat(system, code))
 
 
 def mapping_key(system_column: str, code_column: str) -> Column:

@@ -12,6 +12,7 @@ Both jobs fill an output folder with the same files, replacing those of an earli
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +59,12 @@ def extract_database(
     require_columns(source)
     tables = ClinicalTables.read(source)
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json({})
-    history, catalogue, malformed = run_together(
-        spark,
-        lambda: History.of_cohort(tables, study),
-        lambda: build_catalogue(mappings),
-        lambda: quarantine_codes(coded_texts(tables), f"{folder}/malformed_codes", strict),
+    history, catalogue = run_together(
+        spark, lambda: History.of_cohort(tables, study), lambda: build_catalogue(mappings)
     )
-    return _deliver(database_matrix(history, mappings), catalogue, folder, malformed_codes=malformed)
+    malformed = malformed_codes(coded_texts(tables))
+    matrix = database_matrix(history, mappings)
+    return _deliver(matrix, catalogue, folder, strict, malformed_codes=malformed)
 
 
 def extract_export(
@@ -74,31 +74,37 @@ def extract_export(
     study: Study = Study(),
     strict: bool = False,
 ) -> Extraction:
-    """Write the matrix of a flat export, given as raw lines by ``read_export_files``."""
+    """Write the matrix of a flat export, given as raw lines by ``read_export_files``.
+
+    With ``strict``, an unreadable line or a malformed code stops the run.
+    """
     spark = lines.sparkSession
-    parsed = export.parse_lines(lines)
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json({})
-    rows, catalogue, unreadable = run_together(
+    # The lines are parsed once; only the bad ones keep their raw text.
+    parsed = export.parse_lines(lines).withColumn("line", F.expr("if(status = 'bad', line, NULL)"))
+    parsed, cohort, catalogue = run_together(
         spark,
-        lambda: materialize(export.typed_rows(parsed), "export"),
+        partial(materialize, parsed, "export"),
+        lambda: materialize(export.export_cohort(lines, study), "cohort"),
         lambda: build_catalogue(mappings),
-        lambda: write_table(export.unreadable_lines(parsed), f"{folder}/unreadable_lines"),
     )
-    cohort, malformed = run_together(
-        spark,
-        lambda: materialize(export.export_cohort(rows, study), "cohort"),
-        lambda: quarantine_codes(export_texts(rows), f"{folder}/malformed_codes", strict),
+    rows = export.typed_rows(parsed)
+    return _deliver(
+        export.export_matrix(rows, cohort, mappings, study),
+        catalogue,
+        folder,
+        strict,
+        malformed_codes=malformed_codes(export_texts(rows)),
+        unreadable_lines=export.unreadable_lines(parsed),
     )
-    matrix = export.export_matrix(rows, cohort, mappings, study)
-    return _deliver(matrix, catalogue, folder, malformed_codes=malformed, unreadable_lines=unreadable)
 
 
-def quarantine_codes(texts: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Write the malformed codes to ``path``. With ``strict``, then fail if there are any."""
-    malformed = write_table(malformed_codes(texts), path)
-    if strict and (count := malformed.count()):
-        raise InputError(f"{count} records have a malformed code; they are listed in {path}")
-    return malformed
+def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write rejected records to ``path``. With ``strict``, then fail if there are any."""
+    stored = write_table(rejected, path)
+    if strict and (count := stored.count()):
+        raise InputError(f"{count} records are malformed; they are listed in {path}")
+    return stored
 
 
 def write_sparse_matrix(matrix: DataFrame, catalogue: Catalogue, folder: str) -> DataFrame:
@@ -112,14 +118,24 @@ def write_sparse_matrix(matrix: DataFrame, catalogue: Catalogue, folder: str) ->
     return vectors
 
 
-def _deliver(matrix: DataFrame, catalogue: Catalogue, folder: str, **set_aside: DataFrame) -> Extraction:
+def _deliver(
+    matrix: DataFrame, catalogue: Catalogue, folder: str, strict: bool, **rejected: DataFrame
+) -> Extraction:
     spark = matrix.sparkSession
-    stored = write_table(matrix, f"{folder}/visits")
-    _, (visits, patients), *set_aside_counts = run_together(
+
+    def set_aside() -> dict[str, int]:
+        stored = {name: quarantine(rejected[name], f"{folder}/{name}", strict) for name in rejected}
+        return {name: rows.count() for name, rows in stored.items()}
+
+    def store() -> DataFrame:
+        return write_table(matrix, f"{folder}/visits")
+
+    # A strict run must fail before it touches the matrix of an earlier run.
+    rejections, stored = (set_aside(), store()) if strict else run_together(spark, set_aside, store)
+    _, (visits, patients) = run_together(
         spark,
         lambda: write_matrix(to_dense(stored, catalogue), catalogue, folder),
         stored.agg(F.count("*"), F.count_distinct("person_id")).first,
-        *[rows.count for rows in set_aside.values()],
     )
     counts = {
         "visits": visits,
@@ -127,7 +143,7 @@ def _deliver(matrix: DataFrame, catalogue: Catalogue, folder: str, **set_aside:
         "drug_predictors": len(catalogue.drugs),
         "condition_predictors": len(catalogue.conditions),
         "predictors": len(catalogue),
-        **dict(zip(set_aside, set_aside_counts)),
+        **rejections,
     }
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json(counts)
     logger.info("Wrote the matrix to %s: %s", folder, counts)

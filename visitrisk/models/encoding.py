@@ -70,14 +70,15 @@ class Encoding:
         return F.expr(f"array({', '.join(words)})")
 
     def unpack(self, packed: pa.ListArray) -> np.ndarray:
-        """One line of bin numbers per packed row."""
+        """The bin numbers of packed rows: a line per predictor and a column per row."""
         generic, flags = len(self.edges), len(self.flags)
         width = generic + len(range(0, flags, FLAGS_PER_WORD))
         words = packed.flatten().to_numpy().reshape(len(packed), width)
-        bins = np.empty((len(packed), generic + flags), np.uint8)
+        bins = np.empty((generic + flags, len(packed)), np.uint8)
         for position, edges in enumerate(self.edges):
-            bins[:, position] = np.searchsorted(np.array(edges), words[:, position])
-        octets = words[:, generic:].astype("<i8", order="C").view(np.uint8)
-        word, bit = np.divmod(np.arange(flags), FLAGS_PER_WORD)
-        bins[:, generic:] = np.unpackbits(octets, axis=1, bitorder="little").take(64 * word + bit, axis=1)
+            bins[position] = np.searchsorted(np.array(edges), words[:, position])
+        octets = words[:, generic:].astype("<i8", order="C").view(np.uint8).T.copy()
+        for flag in range(flags):
+            word, bit = divmod(flag, FLAGS_PER_WORD)
+            bins[generic + flag] = (octets[8 * word + bit // 8] >> bit % 8) & 1
         return bins

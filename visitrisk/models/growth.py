@@ -25,6 +25,7 @@ from visitrisk.errors import InputError
 from visitrisk.models.encoding import Encoding
 from visitrisk.models.node_table import CROWN, NODE_SCHEMA, NodeTable, node_rows
 from visitrisk.models.trees import CHUNK_PAIRS, Frontier, GrowthRules, Rows, Trees, chunks
+from visitrisk.operators.partitions import spread
 from visitrisk.operators.sampling import SEED
 from visitrisk.session import ship_library
 from visitrisk.sources.scratch import materialize
@@ -118,7 +119,6 @@ class Growth:
         limits: TaskLimits,
     ):
         self._spark = examples.sparkSession
-        self._examples = examples
         self._limits = limits
         self._task_rows = limits.rows(encoding)
         ship_library(self._spark)
@@ -136,6 +136,8 @@ class Growth:
             tasks = max(self._parallelism, math.ceil(sizes.sum() / self._task_rows))
             self._examples = materialize(examples, "examples").repartition(tasks, "row_id")
             self._grow_crowns(settings, forests)
+        else:
+            self._examples = spread(examples)
         self._assign_parts()
         self._shared = self._spark.sparkContext.broadcast(self._blueprint)
 
@@ -157,20 +159,12 @@ class Growth:
         """Shuffle each row to the parts that it reaches, and run ``task`` on every part."""
         shared = self._shared
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blueprint = shared.value
-            for forest, examples in _by_forest(batches):
-                crown = NodeTable.from_arrow(blueprint.crown_nodes(forest))
-                for row, part in crown.branches(blueprint.rows(examples).bins):
-                    yield from examples.take(row).append_column("part", pa.array(part)).to_batches()
-
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples = pa.Table.from_batches(batches)
             yield from task(shared.value, examples["part"][0].as_py(), examples)
 
-        routed = self._examples.mapInArrow(route, f"{self._examples.schema.toDDL()}, part int")
         # A task per part: their input is small for the work it causes, so Spark must not merge them.
-        parts = routed.repartitionById(max(self._parts, 1), "part")
+        parts = self._routed().repartitionById(max(self._parts, 1), "part")
         return parts.groupBy("part").applyInArrow(run, schema)
 
     def map_leaves(self, task: PartTask, schema: str) -> DataFrame:
@@ -187,6 +181,25 @@ class Growth:
         results = self.map_branches(task, schema)
         return results.union(self._examples.mapInArrow(run, schema)) if self._large.any() else results
 
+    def _routed(self) -> DataFrame:
+        """Each example once for every ``part`` that it reaches."""
+        shared = self._shared
+        if not self._large.any():
+            parts = [set() for _ in self._large]
+            for crown in self._blueprint.crowns:
+                parts[crown.forest].update(crown.owner.tolist())
+            parts_by_forest = F.lit([sorted(numbers) for numbers in parts])
+            return self._examples.withColumn("part", F.explode(parts_by_forest[F.col("forest")]))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blueprint = shared.value
+            for forest, examples in _by_forest(batches):
+                crown = NodeTable.from_arrow(blueprint.crown_nodes(forest))
+                for row, part in crown.branches(blueprint.rows(examples).bins):
+                    yield from examples.take(row).append_column("part", pa.array(part)).to_batches()
+
+        return self._examples.mapInArrow(route, f"{self._examples.schema.toDDL()}, part int")
+
     def _grow_crowns(self, settings: ForestSettings, forests: int) -> None:
         # Trees that are sure to stay small are finished here, which spares the shuffle of rows.
         most_nodes = forests * settings.trees * 2 ** (settings.max_depth + 1)
@@ -219,7 +232,7 @@ class Growth:
                     if blueprint.crowns[index].forest == forest:
                         trees = blueprint.crowns[index].trees
                         frontier = Frontier(trees, nodes, blueprint.rules)
-                        sample = frontier.members(trees.bootstrap(rows, blueprint.rules))
+                        sample = frontier.members(trees.bootstrap(rows))
                         tallies[index] = tallies.get(index, 0) + frontier.tally(rows, sample)
             for index, tally in tallies.items():
                 cell = np.flatnonzero(tally)

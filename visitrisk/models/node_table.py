@@ -61,12 +61,13 @@ class NodeTable(NamedTuple):
         feature, cut, step, is_root, vote, branch = (
             nodes[name].to_numpy() for name in ("feature", "cut", "step", "is_root", "vote", "branch")
         )
-        return cls(Splits(feature, cut.astype(np.uint8), step), np.flatnonzero(is_root), vote, branch)
+        splits = Splits(feature.astype(np.int64), cut.astype(np.uint8), step.astype(np.int64))
+        return cls(splits, np.flatnonzero(is_root), vote, branch)
 
     def votes(self, bins: np.ndarray) -> np.ndarray:
         """The sum of these parts' votes for each row."""
         voting = self.roots[(self.splits.step[self.roots] > 0) | (self.vote[self.roots] > 0)]
-        total = np.zeros(len(bins), np.int64)
+        total = np.zeros(bins.shape[1], np.int64)
         for leaf in self.splits.leaves(bins, voting):
             total += self.vote[leaf]
         return total

@@ -8,7 +8,6 @@ order, and however often they are retried.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,21 +16,29 @@ import numpy as np
 VOTE_SCALE = 2**30
 # No bin lies above this cut, so a row that has reached a leaf stays there.
 LEAF_CUT = 255
-# Pairs of row and tree that are handled at once; small enough to stay in the processor's cache.
-CHUNK_PAIRS = 100_000
+# Pairs of row and tree that are handled at once; few enough to stay in the processor's cache.
+CHUNK_PAIRS = 150_000
 
-# Bootstrap draws per row follow a Poisson distribution with mean 1; these are its steps on 63 bits.
-_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]) * 2**63).astype(
-    np.uint64
-)
+# A tree draws each row a Poisson(1) number of times; these are that distribution's steps on 63 bits.
+_POISSON = np.cumsum([2**63 / math.e / math.factorial(k) for k in range(12)]).astype(np.uint64)
 
 
 def _mix(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))
+    keys = keys + 0x9E3779B97F4A7C15
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
+    return keys ^ (keys >> 31)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.flat[places]`` for places known to be in range; twice as fast without the check."""
+    return values.take(places, mode="wrap")
+
+
+def _impurity(negatives: np.ndarray, positives: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    positives = positives * weight
+    return positives * negatives / (positives + negatives)
 
 
 def chunks(items: np.ndarray, rows: int) -> list[np.ndarray]:
@@ -41,7 +48,7 @@ def chunks(items: np.ndarray, rows: int) -> list[np.ndarray]:
 
 
 class Rows(NamedTuple):
-    """Matrix rows, with each predictor replaced by the number of its bin."""
+    """Matrix rows; ``bins`` has a line per predictor, with the bin of each row's value."""
 
     row_id: np.ndarray
     outcome: np.ndarray
@@ -55,9 +62,6 @@ class Sample(NamedTuple):
     node: np.ndarray
     draws: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "Sample":
-        return Sample(*(column[chosen] for column in self))
-
 
 class Splits(NamedTuple):
     """What it takes to walk down trees: a node's children lie ``step`` and ``step + 1`` after it."""
@@ -66,26 +70,29 @@ class Splits(NamedTuple):
     cut: np.ndarray
     step: np.ndarray
 
-    def step_down(self, bins: np.ndarray, first_bins: np.ndarray, node: np.ndarray) -> np.ndarray:
-        goes_right = bins.take(first_bins + self.feature.take(node)) > self.cut.take(node)
-        return node + self.step.take(node) + goes_right
+    def step_down(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        goes_right = _at(bins, _at(self.feature, node) * bins.shape[1] + row) > _at(self.cut, node)
+        return node + _at(self.step, node) + goes_right
 
     def descend(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The leaf that each ``row`` reaches from its ``node``."""
-        leaf, active, first_bins = node.copy(), np.arange(len(node)), row * bins.shape[1]
-        while len(moving := np.flatnonzero(self.step.take(node) > 0)):
-            active, first_bins, node = active[moving], first_bins[moving], node[moving]
+        leaf, active = node.copy(), np.arange(len(node))
+        while (unfinished := _at(self.step, node) > 0).any():
             # Setting finished rows aside costs more than a step, so it is done only now and then.
+            if np.count_nonzero(unfinished) < 0.8 * len(node):
+                moving = np.flatnonzero(unfinished)
+                active, row, node = _at(active, moving), _at(row, moving), _at(node, moving)
             for _ in range(4):
-                node = self.step_down(bins, first_bins, node)
+                node = self.step_down(bins, row, node)
             leaf[active] = node
         return leaf
 
     def leaves(self, bins: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
         """For each of the ``roots`` in turn, the leaf that every row reaches."""
-        for run in chunks(roots, len(bins)):
-            row = np.tile(np.arange(len(bins)), len(run))
-            yield from self.descend(bins, row, np.repeat(run, len(bins))).reshape(len(run), len(bins))
+        count = bins.shape[1]
+        for run in chunks(roots, 8 * count):
+            row = np.tile(np.arange(count), len(run))
+            yield from self.descend(bins, row, np.repeat(run, count)).reshape(len(run), count)
 
 
 @dataclass(frozen=True)
@@ -100,56 +107,83 @@ class GrowthRules:
     # Per forest, what a positive row weighs if a negative one weighs 1.
     positive_weights: np.ndarray
 
-    @cached_property
-    def candidates(self) -> int:
-        """The number of predictors that a node chooses from."""
-        return math.isqrt(len(self.bin_counts))
-
-    @cached_property
-    def strides(self) -> np.ndarray:
-        """The step lengths that visit every predictor once when going round the list."""
-        steps = np.arange(1, len(self.bin_counts) + 1)
-        return steps[np.gcd(steps, len(self.bin_counts)) == 1]
-
     def tree_keys(self, tree: np.ndarray) -> np.ndarray:
         seed = _mix(np.array([self.seed]).astype(np.uint64))
         return _mix(seed + (tree % self.trees).astype(np.uint64))
 
+    def candidates(self, key: np.ndarray, tried: np.ndarray) -> np.ndarray:
+        """The predictors that nodes choose from: the square root of their number, a column a node.
+
+        A node goes through the list from a random start, with a random stride that repeats none.
+        """
+        predictors = len(self.bin_counts)
+        strides = np.flatnonzero(np.gcd(np.arange(predictors + 1), predictors) == 1)
+        stride, start = np.divmod((key >> 1).astype(np.int64), predictors)
+        steps = tried + np.arange(math.isqrt(predictors))[:, None]
+        return (start + strides[stride % len(strides)] * steps) % predictors
+
 
 class Frontier:
     """Open nodes, their candidate predictors, and a histogram cell for each bin of these."""
 
     def __init__(self, trees: "Trees", nodes: np.ndarray, rules: GrowthRules):
-        predictors = len(rules.bin_counts)
-        key = (trees.key[nodes] >> np.uint64(1)).astype(np.int64)
-        stride = rules.strides[key // predictors % len(rules.strides)]
-        steps = trees.tried[nodes, None] + np.arange(rules.candidates)
         self.nodes = nodes
-        self.features = ((key % predictors)[:, None] + stride[:, None] * steps) % predictors
-        self.widths = rules.bin_counts[self.features].ravel()
-        self.starts = (np.cumsum(self.widths) - self.widths).reshape(self.features.shape)
-        self.cells = int(self.widths.sum())
-        self.tally_size = 2 * self.cells + len(nodes)
-        self.slots = np.full(len(trees), -1)
-        self.slots[nodes] = np.arange(len(nodes))
+        self.features = rules.candidates(trees.key[nodes], trees.tried[nodes])
+        self.widths = rules.bin_counts[self.features]
+        self.tally_size = 2 * int(self.widths.sum()) + len(nodes)
+        self._slots = np.full(len(trees), -1)
+        self._slots[nodes] = np.arange(len(nodes))
 
     def members(self, sample: Sample) -> Sample:
-        return sample.take(np.flatnonzero(self.slots[sample.node] >= 0))
+        inside = np.flatnonzero(_at(self._slots, sample.node) >= 0)
+        return Sample(*(_at(column, inside) for column in sample))
 
-    def tally(self, rows: Rows, sample: Sample) -> np.ndarray:
+    def tally(self, rows: Rows, members: Sample) -> np.ndarray:
         """The negative draws per cell, the positive draws per cell, and the rows per node.
 
         The three are joined into one vector; those of separate batches of rows add up.
         """
-        slot = self.slots[sample.node]
-        place = self.features.take(slot, axis=0)
-        place += (sample.row * rows.bins.shape[1])[:, None]
-        starts = np.concatenate([self.starts, self.starts + self.cells])
-        cell = starts.take(slot + rows.outcome[sample.row] * len(self.nodes), axis=0)
-        cell += rows.bins.take(place)
-        draws = np.repeat(sample.draws, cell.shape[1])
-        histogram = np.bincount(cell.ravel(), draws, 2 * self.cells).astype(np.int64)
-        return np.concatenate([histogram, np.bincount(slot, minlength=len(self.nodes))])
+        slot = _at(self._slots, members.node)
+        slot_and_outcome = slot + _at(rows.outcome, members.row) * len(self.nodes)
+        histograms = []
+        for feature, width in zip(self.features, self.widths):
+            start, cells = width.cumsum() - width, width.sum()
+            cell = _at(np.concatenate([start, start + cells]), slot_and_outcome)
+            cell += _at(rows.bins, _at(feature * len(rows.outcome), slot) + members.row)
+            histograms.append(np.bincount(cell, members.draws, 2 * cells).reshape(2, cells))
+        draws = np.concatenate(histograms, axis=1).astype(np.int64).ravel()
+        return np.concatenate([draws, np.bincount(slot, minlength=len(self.nodes))])
+
+    def best_cuts(self, tally: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: the least impurity after a split, its feature and cut, and its sides' draws.
+
+        The impurity is infinite where all candidates are constant.
+        """
+        count, widths = len(self.nodes), self.widths.ravel()
+        starts = widths.cumsum() - widths
+        draws = tally[:-count].reshape(2, -1)
+        # Only filled bins make cuts; each candidate's first bin is kept to hold its place.
+        is_kept = (draws[0] + draws[1]) > 0
+        is_kept[starts] = True
+        cell = np.flatnonzero(is_kept)
+        first = np.searchsorted(cell, starts)
+        sizes = np.diff(first, append=len(cell))
+
+        draws = draws.take(cell, axis=1, mode="wrap")
+        running = draws.cumsum(axis=1)
+        left = running - np.repeat(running[:, first] - draws[:, first], sizes, axis=1)
+        right = np.repeat(running[:, first + sizes - 1], sizes, axis=1) - running
+        weights = np.repeat(np.tile(weight, len(self.features)), sizes)
+        with np.errstate(invalid="ignore"):
+            after = _impurity(*left, weights) + _impurity(*right, weights)
+        after[np.isnan(after)] = np.inf
+
+        least = np.minimum.reduceat(after, first)
+        winner = least.reshape(-1, count).argmin(axis=0) * count + np.arange(count)
+        lowest_cuts = np.flatnonzero(after == np.repeat(least, sizes))
+        best = lowest_cuts[np.searchsorted(lowest_cuts, first[winner])]
+        cut = cell[best] - starts[winner]
+        return least[winner], self.features.flat[winner], cut, left[:, best], right[:, best]
 
 
 @dataclass
@@ -164,7 +198,7 @@ class Trees:
     is_open: np.ndarray
     # Distinct training rows; known once the node has been considered for a split.
     rows: np.ndarray
-    # Predictors already found to be constant in the node.
+    # The number of predictors already considered for the node.
     tried: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
@@ -196,63 +230,44 @@ class Trees:
     def splits(self) -> Splits:
         return Splits(self.feature, self.cut, self.step)
 
-    def bootstrap(self, rows: Rows, rules: GrowthRules) -> Sample:
+    def bootstrap(self, rows: Rows) -> Sample:
         """The rows that each tree draws, at the nodes that they have reached so far."""
-        roots, row_keys = self.roots, _mix(rows.row_id.astype(np.uint64))
-        luck = _mix(rules.tree_keys(self.tree[roots])[:, None] ^ row_keys) >> np.uint64(1)
-        which, row = np.nonzero(luck >= _POISSON_STEPS[0])
-        draws = np.searchsorted(_POISSON_STEPS, luck[which, row], side="right")
+        roots = self.roots
+        luck = _mix(self.key[roots, None] ^ _mix(rows.row_id.astype(np.uint64))) >> 1
+        which, row = np.nonzero(luck >= _POISSON[0])
+        draws = np.searchsorted(_POISSON, luck[which, row], side="right")
         return Sample(row, self.splits.descend(rows.bins, row, roots[which]), draws.astype(float))
 
     def grow(self, rows: Rows, rules: GrowthRules) -> None:
         """Finish the open nodes; ``rows`` must hold all training rows that reach them."""
-        sample = self.bootstrap(rows, rules)
+        sample = self.bootstrap(rows)
         while self.is_open.any():
             frontier = Frontier(self, np.flatnonzero(self.is_open), rules)
             sample = frontier.members(sample)
             self.split(frontier, frontier.tally(rows, sample), rules)
-            first_bins = sample.row * rows.bins.shape[1]
-            sample = sample._replace(node=self.splits.step_down(rows.bins, first_bins, sample.node))
+            sample = sample._replace(node=self.splits.step_down(rows.bins, sample.row, sample.node))
 
     def split(self, frontier: Frontier, tally: np.ndarray, rules: GrowthRules) -> None:
         """Split each frontier node where the weighted Gini impurity falls most.
 
         A node whose candidates are all constant stays open and tries the next ones.
         """
-        nodes, cells, first_cell = frontier.nodes, frontier.cells, frontier.starts[:, 0]
-        starts = frontier.starts.ravel()
-        candidate = np.repeat(np.arange(len(starts)), frontier.widths)
-        slot = candidate // rules.candidates
-        counts = tally[: 2 * cells].reshape(2, cells)
-        running = counts.cumsum(axis=1)
-        left = running - np.repeat(running[:, starts] - counts[:, starts], frontier.widths, axis=1)
-        whole = left[:, first_cell + frontier.widths[:: rules.candidates] - 1]
-        right = whole.take(slot, axis=1) - left
+        nodes = frontier.nodes
         weight = rules.positive_weights[self.tree[nodes] // rules.trees]
-
-        usable = np.flatnonzero((counts[0] + counts[1] > 0) & (right[0] + right[1] > 0))
-        after = np.full(cells, np.inf)
-        after[usable] = sum(
-            _impurity(*side.take(usable, axis=1), weight[slot[usable]]) for side in (left, right)
-        )
-        least = np.minimum.reduceat(after, first_cell)
-        winners = np.flatnonzero(after == least[slot])
-        best = winners[np.searchsorted(winners, first_cell)]
-
-        self.negatives[nodes], self.positives[nodes] = whole
-        self.rows[nodes] = tally[2 * cells :]
-        self.tried[nodes] += rules.candidates
+        after, feature, cut, left, right = frontier.best_cuts(tally, weight)
+        self.negatives[nodes], self.positives[nodes] = whole = left + right
+        self.rows[nodes] = tally[-len(nodes) :]
+        self.tried[nodes] += len(frontier.features)
         may_split = (self.rows[nodes] >= rules.min_split) & whole.all(axis=0)
-        found = np.isfinite(least)
+        found = np.isfinite(after)
         self.is_open[nodes] = may_split & ~found & (self.tried[nodes] < len(rules.bin_counts))
 
         chosen = np.flatnonzero(may_split & found)
-        parents, best = nodes[chosen], best[chosen]
-        self.feature[parents] = frontier.features.ravel()[candidate[best]]
-        self.cut[parents] = best - starts[candidate[best]]
-        before = _impurity(*whole[:, chosen], weight[chosen])
-        self.gain[parents] = np.maximum(before - least[chosen], 0)
-        children = np.stack([left[:, best], right[:, best]], axis=2).reshape(2, -1)
+        parents = nodes[chosen]
+        gain = _impurity(*whole[:, chosen], weight[chosen]) - after[chosen]
+        self.feature[parents], self.cut[parents] = feature[chosen], cut[chosen]
+        self.gain[parents] = np.maximum(gain, 0)
+        children = np.stack([left[:, chosen], right[:, chosen]], axis=2).reshape(2, -1)
         self._add_children(parents, *children, rules)
 
     def _add_children(
@@ -261,12 +276,12 @@ class Trees:
         self.step[parents] = len(self) + 2 * np.arange(len(parents)) - parents
         parent = np.repeat(parents, 2)
         depth = self.depth[parent] + 1
-        key = _mix(self.key[parent] + np.tile(np.array([1, 2], np.uint64), len(parents)))
+        key = _mix(self.key[parents, None] + np.array([1, 2], np.uint64)).ravel()
         is_open = (negatives > 0) & (positives > 0) & (negatives + positives >= rules.min_split)
         is_open &= depth != rules.max_depth
         children = self._leaves(self.tree[parent], depth, key, negatives, positives, is_open)
         for column in fields(self):
-            joined = np.concatenate([getattr(trees, column.name) for trees in (self, children)])
+            joined = np.concatenate([getattr(self, column.name), getattr(children, column.name)])
             setattr(self, column.name, joined)
 
     def votes(self, rules: GrowthRules) -> np.ndarray:
@@ -277,17 +292,10 @@ class Trees:
 
     def pruned(self, min_split: int, max_depth: int) -> np.ndarray:
         """For each node, the node at which its rows would have stopped under stricter limits."""
+        too_deep = (self.depth >= max_depth) & (max_depth > 0)
+        halted = np.flatnonzero((self.step > 0) & (too_deep | (self.rows < min_split)))
         stop = np.arange(len(self))
-        level = np.flatnonzero((self.depth == 0) & (self.step > 0))
-        while len(level):
-            too_deep = (self.depth[level] >= max_depth) & (max_depth > 0)
-            halted = level[too_deep | (self.rows[level] < min_split)]
-            stop[halted + self.step[halted]] = stop[halted + self.step[halted] + 1] = stop[halted]
-            children = np.concatenate([level + self.step[level], level + self.step[level] + 1])
-            level = children[self.step[children] > 0]
+        stop[halted + self.step[halted]] = stop[halted + self.step[halted] + 1] = halted
+        while ((higher := _at(stop, stop)) != stop).any():
+            stop = higher
         return stop
-
-
-def _impurity(negatives: np.ndarray, positives: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    positives = positives * weight
-    return positives * negatives / (positives + negatives)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitrisk.functions.codes import MALFORMED_STATUSES, code_key, code_status
+from visitrisk.functions.codes import code_key, code_status, is_malformed
 from visitrisk.functions.dates import year_or_zero
 from visitrisk.operators.lookups import (
     coded_dispensings,
@@ -67,8 +67,8 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
 def malformed_codes(texts: DataFrame) -> DataFrame:
     """The records whose text is meant as a code but cannot be read as one, with the reason."""
     reason = code_status("source_value").alias("reason")
-    checked = texts.select("source_table", "record_id", "person_id", "source_value", reason)
-    return checked.where(F.col("reason").isin(*MALFORMED_STATUSES))
+    malformed = texts.where(is_malformed("source_value"))
+    return malformed.select("source_table", "record_id", "person_id", "source_value", reason)
 
 
 def _keyed_records(tables: ClinicalTables) -> DataFrame:

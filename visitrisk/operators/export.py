@@ -4,6 +4,9 @@ Each line carries a visit together with one diagnosis, observation and drug, all
 line's ``condition_start_date``. The hospital selects the patients, so no age rule applies here.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +23,17 @@ from visitrisk.operators.matrix import (
     dated_facts,
     of_kind,
 )
+from visitrisk.operators.partitions import spread
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import EXPORT_FIELDS
 from visitrisk.study import Study
 
 HEADER_START = "visit_id\t"
-# How a field of each type must be written, and the reason given when it is not.
-FIELD_FORMATS = {
-    "bigint": (r"\A[0-9]{1,18}\z", "bad_integer"),
-    "int": (r"\A[0-9]{1,4}\z", "bad_integer"),
-    "date": (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "bad_date"),
+# How a field of each type must be written; text may hold anything.
+FIELD_PATTERNS = {
+    "bigint": "[0-9]{1,18}",
+    "int": "[0-9]{1,4}",
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 VISIT_FIELDS = (
     "visit_id",
@@ -42,6 +46,9 @@ VISIT_FIELDS = (
     "visit_end_date",
 )
 
+# Stands for the bad field of a line that has the wrong number of them.
+_WHOLE_LINE = "*"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each raw line its typed fields and a ``status``: ``skipped``, ``good`` or ``bad``.
@@ -50,30 +57,46 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields is wrong, the name of its first bad ``field``. Spark's CSV reader is not used because it
     is more lenient than the format: it would take ``2016-3-9`` for a date.
     """
-    line = F.col("line")
-    values, flaws = {}, [F.when(F.size("_texts") != len(EXPORT_FIELDS), _flaw("field_count"))]
-    for index, (name, data_type) in enumerate(EXPORT_FIELDS.items()):
-        text = F.get("_texts", index)
-        values[name] = F.when(text != "", text).try_cast(data_type)
-        if data_type in FIELD_FORMATS:
-            pattern, reason = FIELD_FORMATS[data_type]
-            well_formed = text.rlike(pattern) & text.try_cast(data_type).isNotNull()
-            flaws.append(F.when((text != "") & ~well_formed, _flaw(reason, name)))
+    line, bad_field = F.col("line"), F.col("_bad_field")
+    date_fields = [name for name, data_type in EXPORT_FIELDS.items() if data_type == "date"]
     status = (
         F.when((line == "") | line.startswith(HEADER_START), "skipped")
-        .when(F.col("_flaw").isNull(), "good")
+        .when(bad_field.isNull(), "good")
         .otherwise("bad")
     )
+    reason = (
+        F.when(bad_field == _WHOLE_LINE, "field_count")
+        .when(bad_field.isin(date_fields), "bad_date")
+        .when(bad_field.isNotNull(), "bad_integer")
+    )
+    values = [
+        F.expr(f"try_cast(nullif(get(_texts, {index}), '') AS {data_type}) AS {name}")
+        for index, (name, data_type) in enumerate(EXPORT_FIELDS.items())
+    ]
     return (
-        lines.withColumn("_texts", _once(F.split(line, "\t")))
-        .withColumn("_flaw", _once(F.coalesce(*flaws)))
-        .withColumns({**values, "status": status})
-        .select(*lines.columns, "status", "_flaw.*", *EXPORT_FIELDS)
+        spread(lines)
+        .withColumn("_texts", _once(F.split(line, "\t")))
+        .withColumn("_bad_field", _once(_first_bad_field()))
+        .select(
+            *lines.columns,
+            status.alias("status"),
+            reason.alias("reason"),
+            F.nullif(bad_field, F.lit(_WHOLE_LINE)).alias("field"),
+            *values,
+        )
     )
 
 
-def _flaw(reason: str, field: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
+def _first_bad_field() -> Column:
+    checks = [f"WHEN size(_texts) != {len(EXPORT_FIELDS)} THEN '{_WHOLE_LINE}'"]
+    for index, (name, data_type) in enumerate(EXPORT_FIELDS.items()):
+        if data_type in FIELD_PATTERNS:
+            text = f"_texts[{index}]"
+            well_formed = rf"{text} RLIKE r'\A{FIELD_PATTERNS[data_type]}\z'"
+            if data_type == "date":
+                well_formed += f" AND try_cast({text} AS date) IS NOT NULL"
+            checks.append(f"WHEN {text} != '' AND NOT ({well_formed}) THEN '{name}'")
+    return F.expr(f"CASE {' '.join(checks)} END")
 
 
 def _once(value: Column) -> Column:
@@ -95,10 +118,16 @@ def is_event(study: Study) -> Column:
     return study.is_case("observation") & study.is_emergency("healthcare_concept_id")
 
 
-def export_cohort(rows: DataFrame, study: Study = Study()) -> DataFrame:
-    """The distinct cohort visits of typed rows; lines of a visit that disagree stay apart."""
-    cases = rows.where(is_event(study) & study.in_period("visit_end_date"))
-    return cases.select(*VISIT_FIELDS).distinct()
+def event_rows(lines: DataFrame, study: Study = Study()) -> DataFrame:
+    """The typed rows that are events. Only raw lines that mention a case label are parsed."""
+    mentions_case = reduce(or_, [F.col("line").contains(label) for label in study.case_labels])
+    return typed_rows(parse_lines(lines.where(mentions_case))).where(is_event(study))
+
+
+def export_cohort(lines: DataFrame, study: Study = Study()) -> DataFrame:
+    """The distinct cohort visits of raw lines; lines of a visit that disagree stay apart."""
+    visits = event_rows(lines, study).where(study.in_period("visit_end_date"))
+    return visits.select(*VISIT_FIELDS).distinct()
 
 
 def export_history(rows: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from visitrisk.functions.dates import follow_up
 from visitrisk.operators.cohort import case_observations
 from visitrisk.operators.history import History
 from visitrisk.operators.joins import lookup_join
-from visitrisk.operators.time_windows import block_of, blocks_of, summarize_windows
+from visitrisk.operators.time_windows import block_of, summarize_windows, window_blocks
 
 HORIZONS = (1, 3, 6, 12, 24)
 
@@ -94,14 +94,12 @@ def confirmed_outcomes(history: History) -> DataFrame:
         history.outcome_diagnoses()
         .groupBy("person_id", "fact_date")
         .agg(F.min("loaded_at").alias("loaded_at"))
-        .groupBy("person_id", block_of(F.col("fact_date")).alias("block"))
+        .groupBy("person_id", block_of("fact_date").alias("block"))
         .agg(F.collect_list(F.struct("fact_date", "loaded_at")).alias("proofs"))
     )
-    timely = F.filter("proofs", lambda proof: proof.fact_date.between(F.col("first"), F.col("last")))
+    timely = F.expr("filter(proofs, proof -> proof.fact_date BETWEEN window_first AND window_last)")
     known = (
-        history.cohort.select(*keys, window.first.alias("first"), window.last.alias("last"))
-        .distinct()
-        .withColumn("block", F.explode(blocks_of(window)))
+        window_blocks(history.cohort, keys, [window])
         .join(proofs, ["person_id", "block"])
         .groupBy(*keys)
         .agg(F.min(F.array_min(timely.loaded_at)).alias("known_at"))

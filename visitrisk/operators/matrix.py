@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.functions.arrays import or_empty, sorted_set
+from visitrisk.functions.arrays import or_empty, sorted_set, text_array
 from visitrisk.functions.dates import before_visit, follow_up, lookback
 from visitrisk.functions.demographics import age_at_visit, male_flag
 from visitrisk.operators.history import History
@@ -46,18 +46,16 @@ def of_kind(kind: int, column: str) -> Column:
 
 def assemble_matrix(visits: DataFrame, facts: DataFrame, study: Study) -> DataFrame:
     """Add the matrix values to ``visits``; a visit without history keeps zeros and empty lists."""
-    recent = lookback("visit_start_date", study.lookback_months)
-    windows = {
-        DRUG: recent,
-        EVENT: before_visit("visit_start_date", study.lookback_months),
-        OUTCOME_DATE: follow_up("visit_end_date", study.follow_up_months),
-        CONDITION: recent,
-    }
+    window = F.when(F.col("kind") == EVENT, 1).when(F.col("kind") == OUTCOME_DATE, 2).otherwise(0)
     summarized = summarize_windows(
         visits,
-        facts,
+        facts.withColumn("window", window),
         anchor=["visit_start_date", "visit_end_date"],
-        windows=[windows[kind] for kind in sorted(windows)],
+        windows=[
+            lookback("visit_start_date", study.lookback_months),
+            before_visit("visit_start_date", study.lookback_months),
+            follow_up("visit_end_date", study.follow_up_months),
+        ],
         measures=[
             F.sum(of_kind(EVENT, "n_days")).alias("events"),
             sorted_set(of_kind(DRUG, "predictor")).alias("drugs"),
@@ -104,7 +102,7 @@ def _flagged_positions(catalogue: Catalogue) -> Column:
     """The catalogue positions of a row's drugs and conditions, ascending."""
 
     def positions(kind: str, first: int) -> Column:
-        names = F.lit(list(getattr(catalogue, kind))).cast("array<string>")
+        names = text_array(getattr(catalogue, kind))
         return F.transform(kind, lambda name: F.array_position(names, name) + (first - 1))
 
     first_drug = len(catalogue.generic)

@@ -20,15 +20,40 @@ from visitrisk.operators.joins import lookup_join
 
 BLOCK_DAYS = 63
 
+_BLOCK_START = f"block * {BLOCK_DAYS}"
+# The bits from a window's first day on, and not those after its last day.
+_WINDOW_MASK = f"""
+    shiftleft(-1L, greatest(unix_date(window_first) - {_BLOCK_START}, 0))
+    & ~shiftleft(-1L, least(unix_date(window_last) + 1 - {_BLOCK_START}, {BLOCK_DAYS}))
+"""
+# How many bits of hits are set, and the dates of the lowest and the highest.
+_HIT_DATES = (
+    "bit_count(hits) AS n_days",
+    f"date_from_unix_date({_BLOCK_START} + bit_count(~hits & (hits - 1))) AS first_date",
+    f"date_from_unix_date({_BLOCK_START} + length(bin(hits)) - 1) AS last_date",
+)
+
 
-def block_of(day: Column) -> Column:
+def block_of(day: str) -> Column:
     return F.floor(F.unix_date(day) / BLOCK_DAYS).cast("int")
 
 
-def blocks_of(window: DateRange) -> Column:
-    """The array of blocks that a window touches."""
-    touched = F.sequence(block_of(window.first), block_of(window.last))
-    return F.when(window.first <= window.last, touched).otherwise(F.array())
+def window_blocks(visits: DataFrame, keys: Sequence[str], windows: Sequence[DateRange]) -> DataFrame:
+    """One row per distinct ``keys``, ``window`` (by number) and ``block`` that the window touches.
+
+    ``window_first`` and ``window_last`` are the window's own bounds.
+    """
+    bounds = [
+        F.struct(F.lit(number).alias("window"), first.alias("window_first"), last.alias("window_last"))
+        for number, (first, last) in enumerate(windows)
+    ]
+    return (
+        visits.select(*keys)
+        .distinct()
+        .select("*", F.inline(F.array(*bounds)))
+        .where("window_first <= window_last")
+        .withColumn("block", F.explode(F.sequence(block_of("window_first"), block_of("window_last"))))
+    )
 
 
 def summarize_windows(
@@ -48,7 +73,7 @@ def summarize_windows(
         facts: ``person_id``, ``fact_date`` and any columns that say what the fact is. Undated facts
             are ignored.
         anchor: the date columns of ``visits`` that the windows are built from.
-        windows: one window, or several if ``facts`` has a column ``kind`` that indexes them.
+        windows: one window, or several if a column ``window`` of ``facts`` numbers each fact's.
         measures: aggregates over the fact columns and over ``n_days``, ``first_date`` and
             ``last_date``, which describe a fact's distinct dates in one stretch of the window.
             So ``sum(n_days)`` counts its dates and ``max(last_date)`` is the latest.
@@ -56,22 +81,14 @@ def summarize_windows(
         how: ``left`` keeps visits without facts, with null measures.
     """
     keys = ["person_id", *anchor]
-    mask = F.col("_masks")[F.col("kind") if len(windows) > 1 else 0]
-    hits = F.col("_days").bitwiseAND(mask)
-    lowest_bit = F.bit_count(F.bitwise_not(hits).bitwiseAND(hits - 1))
-    highest_bit = F.length(F.bin(hits)) - 1
-    block_start = F.col("_block") * BLOCK_DAYS
+    shared = ["person_id", "block", "window"] if len(windows) > 1 else ["person_id", "block"]
     summary = (
-        _window_masks(visits.select(*keys).distinct(), windows)
-        .join(_pack_days(facts), ["person_id", "_block"])
-        .where(hits != 0)
-        .withColumns(
-            {
-                "n_days": F.bit_count(hits),
-                "first_date": F.date_from_unix_date(block_start + lowest_bit),
-                "last_date": F.date_from_unix_date(block_start + highest_bit),
-            }
-        )
+        window_blocks(visits, keys, windows)
+        .selectExpr(*anchor, *shared, f"{_WINDOW_MASK} AS mask")
+        .join(_pack_days(facts), shared)
+        .withColumn("hits", F.expr("days & mask"))
+        .where("hits != 0")
+        .selectExpr("*", *_HIT_DATES)
         .groupBy(*keys, *by)
         .agg(*measures)
     )
@@ -82,39 +99,9 @@ def summarize_windows(
 
 
 def _pack_days(facts: DataFrame) -> DataFrame:
-    """One row per fact and block, with a bit in ``_days`` for each of its dates."""
-    day = F.col("fact_date")
-    bit = _shift_left(F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)))
-    return (
-        facts.where(day.isNotNull())
-        .groupBy(*facts.drop("fact_date").columns, block_of(day).alias("_block"))
-        .agg(F.bit_or(bit).alias("_days"))
-    )
-
-
-def _window_masks(anchors: DataFrame, windows: Sequence[DateRange]) -> DataFrame:
-    """One row per anchor and touched block, with each window's days there in ``_masks``."""
-    bounds, named = {}, []
-    for index, window in enumerate(windows):
-        bounds |= {f"_first{index}": window.first, f"_last{index}": window.last}
-        named.append(DateRange(F.col(f"_first{index}"), F.col(f"_last{index}")))
+    """One row per fact and block, with a bit in ``days`` for each of its dates."""
     return (
-        anchors.withColumns(bounds)
-        .withColumn("_block", F.explode(F.array_distinct(F.concat(*map(blocks_of, named)))))
-        .select(*anchors.columns, "_block", F.array(*map(_mask, named)).alias("_masks"))
+        facts.where("fact_date IS NOT NULL")
+        .groupBy(*facts.drop("fact_date").columns, block_of("fact_date").alias("block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(unix_date(fact_date), {BLOCK_DAYS}))) AS days"))
     )
-
-
-def _mask(window: DateRange) -> Column:
-    block_start = F.col("_block") * BLOCK_DAYS
-
-    def bits_before(day_number: Column) -> Column:
-        count = F.least(F.greatest(day_number - block_start, F.lit(0)), F.lit(BLOCK_DAYS))
-        return F.bitwise_not(_shift_left(F.lit(-1).cast("bigint"), count))
-
-    inside = bits_before(F.unix_date(window.last) + 1) - bits_before(F.unix_date(window.first))
-    return F.when(window.first <= window.last, inside).otherwise(0)
-
-
-def _shift_left(bits: Column, places: Column) -> Column:
-    return F.call_function("shiftleft", bits, places)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitrisk.jobs.extract import extract_export
+from visitrisk.jobs.extract import extract_export, quarantine
 from visitrisk.operators import export
 from visitrisk.plans import inputs
 from visitrisk.sources.scratch import materialize, scratch_folder
@@ -16,18 +16,19 @@ def extraction_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of lines that cannot be read, with the reason, to send to the hospital."""
     parsed = export.parse_lines(inputs.table(spark, data_dir, "extraction"))
-    return materialize(export.unreadable_lines(parsed), "quarantine")
+    folder = scratch_folder(spark, "quarantine")
+    return quarantine(export.unreadable_lines(parsed), f"{folder}/unreadable_lines")
 
 
 def extraction_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's emergency visits for self-harm that ended in the study period."""
-    return export.export_cohort(inputs.export_rows(spark, data_dir))
+    return export.export_cohort(inputs.table(spark, data_dir, "extraction"))
 
 
 def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per export patient of conditions, drugs, event dates and outcome dates."""
     rows = inputs.export_rows(spark, data_dir)
-    cohort = materialize(export.export_cohort(rows), "cohort")
+    cohort = materialize(extraction_cohort_visits(spark, data_dir), "cohort")
     return export.patient_records(rows, cohort, inputs.mappings(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitrisk.jobs.extract import quarantine_codes
+from visitrisk.jobs.extract import quarantine
 from visitrisk.operators import code_quality, lookups
 from visitrisk.plans import inputs
 from visitrisk.sources.matrix_files import read_catalogue, write_catalogue
@@ -34,7 +34,8 @@ def source_code_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Set aside the diagnoses and observations with a malformed code; if ``strict``, fail on any."""
     texts = code_quality.coded_texts(inputs.clinical(spark, data_dir))
-    return quarantine_codes(texts, f"{scratch_folder(spark, 'quarantine')}/codes", strict)
+    folder = scratch_folder(spark, "quarantine")
+    return quarantine(code_quality.malformed_codes(texts), f"{folder}/malformed_codes", strict)
 
 
 def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

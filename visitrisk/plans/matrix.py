@@ -67,7 +67,7 @@ def matrix_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     history, cohort, catalogue = run_together(
         spark,
         lambda: inputs.history(spark, data_dir),
-        lambda: materialize(export_cohort(rows), "cohort"),
+        lambda: materialize(export_cohort(inputs.table(spark, data_dir, "extraction")), "cohort"),
         lambda: build_catalogue(inputs.mappings(spark, data_dir)),
     )
     database = matrix_reports.run_size("database", history.cohort, count_flat_history(history), catalogue)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitrisk.functions.arrays import sorted_set
 from visitrisk.functions.dates import lookback
-from visitrisk.operators.export import is_event, parse_lines, typed_rows, unreadable_lines
+from visitrisk.operators.export import event_rows, parse_lines, typed_rows, unreadable_lines
 from visitrisk.session import run_together
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.streaming.runner import append_batch, start_batches
@@ -23,7 +23,7 @@ class ExportIngest:
         self._folder = folder
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(parse_lines(lines), self._folder, self._write, interval)
+        return start_batches(lines, self._folder, self._write, interval)
 
     def read(self) -> DataFrame:
         """Per file: its lines, how many were skipped, good and bad, and its latest visit end."""
@@ -36,8 +36,8 @@ class ExportIngest:
             )
         )
 
-    def _write(self, parsed: DataFrame, batch: int) -> None:
-        status = F.col("status")
+    def _write(self, lines: DataFrame, batch: int) -> None:
+        parsed, status = parse_lines(lines), F.col("status")
         tables = {
             "typed_rows": typed_rows(parsed),
             "quarantine": unreadable_lines(parsed),
@@ -72,8 +72,7 @@ class RepeatEvents:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         timelines = (
-            typed_rows(parse_lines(lines))
-            .where(is_event(self._study))
+            event_rows(lines, self._study)
             .dropna(subset=["person_id", "condition_start_date"])
             .groupBy("person_id")
             .agg(sorted_set("condition_start_date").alias("dates"))
