@@ -11,7 +11,7 @@ Both jobs fill an output folder with the same files, replacing those of an earli
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,8 @@ from visitrisk.errors import InputError
 from visitrisk.jobs.schema_check import require_columns
 from visitrisk.operators import export
 from visitrisk.operators.code_quality import coded_texts, export_texts, malformed_codes
-from visitrisk.operators.history import History
 from visitrisk.operators.lookups import build_catalogue, catalogue_table
-from visitrisk.operators.matrix import database_matrix, to_dense, to_sparse
+from visitrisk.operators.matrix import Matrix, database_matrix
 from visitrisk.session import run_together
 from visitrisk.sources.files import SharedPath
 from visitrisk.sources.mappings import Mappings
@@ -59,12 +58,9 @@ def extract_database(
     require_columns(source)
     tables = ClinicalTables.read(source)
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json({})
-    history, catalogue = run_together(
-        spark, lambda: History.of_cohort(tables, study), lambda: build_catalogue(mappings)
-    )
     malformed = malformed_codes(coded_texts(tables))
-    matrix = database_matrix(history, mappings)
-    return _deliver(matrix, catalogue, folder, strict, malformed_codes=malformed)
+    matrix = database_matrix(tables, mappings, study)
+    return _deliver(matrix, folder, strict, malformed_codes=malformed)
 
 
 def extract_export(
@@ -90,8 +86,7 @@ def extract_export(
     )
     rows = export.typed_rows(parsed)
     return _deliver(
-        export.export_matrix(rows, cohort, mappings, study),
-        catalogue,
+        export.export_matrix(rows, cohort, mappings, catalogue, study),
         folder,
         strict,
         malformed_codes=malformed_codes(export_texts(rows)),
@@ -107,35 +102,33 @@ def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> DataFram
     return stored
 
 
-def write_sparse_matrix(matrix: DataFrame, catalogue: Catalogue, folder: str) -> DataFrame:
+def write_sparse_matrix(matrix: Matrix, folder: str) -> DataFrame:
     """Store the sparse rows in ``vectors/``, with the numbered catalogue in ``catalogue/``."""
-    spark = matrix.sparkSession
+    spark = matrix.rows.sparkSession
     vectors, _ = run_together(
         spark,
-        lambda: write_table(to_sparse(matrix, catalogue), f"{folder}/vectors"),
-        lambda: write_table(catalogue_table(spark, catalogue), f"{folder}/catalogue"),
+        lambda: write_table(matrix.as_sparse(), f"{folder}/vectors"),
+        lambda: write_table(catalogue_table(spark, matrix.catalogue), f"{folder}/catalogue"),
     )
     return vectors
 
 
-def _deliver(
-    matrix: DataFrame, catalogue: Catalogue, folder: str, strict: bool, **rejected: DataFrame
-) -> Extraction:
-    spark = matrix.sparkSession
+def _deliver(matrix: Matrix, folder: str, strict: bool, **rejected: DataFrame) -> Extraction:
+    spark, catalogue = matrix.rows.sparkSession, matrix.catalogue
 
     def set_aside() -> dict[str, int]:
         stored = {name: quarantine(rejected[name], f"{folder}/{name}", strict) for name in rejected}
         return {name: rows.count() for name, rows in stored.items()}
 
-    def store() -> DataFrame:
-        return write_table(matrix, f"{folder}/visits")
+    def compute() -> Matrix:
+        return replace(matrix, rows=materialize(matrix.rows, "matrix"))
 
-    # A strict run must fail before it touches the matrix of an earlier run.
-    rejections, stored = (set_aside(), store()) if strict else run_together(spark, set_aside, store)
-    _, (visits, patients) = run_together(
+    rejections, computed = run_together(spark, set_aside, compute)
+    stored, _, (visits, patients) = run_together(
         spark,
-        lambda: write_matrix(to_dense(stored, catalogue), catalogue, folder),
-        stored.agg(F.count("*"), F.count_distinct("person_id")).first,
+        lambda: write_table(computed.as_lists(), f"{folder}/visits"),
+        lambda: write_matrix(computed.as_dense(), catalogue, folder),
+        computed.rows.agg(F.count("*"), F.count_distinct("person_id")).first,
     )
     counts = {
         "visits": visits,

@@ -8,9 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitrisk.operators.history import History
 from visitrisk.operators.joins import lookup_join
-from visitrisk.operators.matrix import MATRIX_KEY, MATRIX_VALUES, database_matrix
+from visitrisk.operators.matrix import MATRIX_KEY, database_matrix
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
@@ -72,22 +71,20 @@ class MatrixStore:
             return
         known = _loaded(tables, F.col("loaded_at") < F.lit(target))
         if current is None:
-            version = 0
-            matrix = database_matrix(History.of_cohort(known, study), mappings)
-            changes = matrix.withColumn("inserted_at", F.lit(target))
+            version, inserted_at = 0, F.lit(target)
+            changes = database_matrix(known, mappings, study).as_lists()
         else:
             version = self._table.last_commit()["version"] + 1
+            inserted_at = F.coalesce("inserted_at", F.lit(target))
             affected = _affected_patients(known, _loaded(known, F.col("loaded_at") >= F.lit(current)))
             known = replace(known, person=known.person.join(affected, "person_id", "left_semi"))
-            changes = self._differing(database_matrix(History.of_cohort(known, study), mappings))
-        changes = changes.withColumns(
-            {"inserted_at": F.coalesce("inserted_at", F.lit(target)), "updated_at": F.lit(target)}
-        )
+            changes = self._differing(database_matrix(known, mappings, study).as_lists())
+        changes = changes.withColumns({"inserted_at": inserted_at, "updated_at": F.lit(target)})
         self._table.upsert(changes, version, loaded_before=target.astimezone(UTC).isoformat())
         logger.info("The store now holds all loads before %s", target)
 
     def _differing(self, matrix: DataFrame) -> DataFrame:
-        values = F.struct("person_id", *MATRIX_VALUES)
+        values = F.struct(*matrix.drop(*MATRIX_KEY).columns)
         stored = self._table.read().select(*MATRIX_KEY, "inserted_at", values.alias("stored"))
         return (
             matrix.join(stored, list(MATRIX_KEY), "left")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
+from visitrisk.functions.flag_sets import FLAGS_PER_WORD, pack_columns
 from visitrisk.operators.predictor_stats import generic_value_counts
 from visitrisk.sources.schemas import quoted
 
-FLAGS_PER_WORD = 63
 MAX_VALUE_BINS = 255
 # A missing number, such as the age of a patient without a birth year, is below every real one.
 MISSING = -(2**63)
@@ -62,12 +62,8 @@ class Encoding:
         missing = sorted(set(self.catalogue.columns) - set(matrix.columns))
         if missing:
             raise InputError(f"The matrix lacks the model's predictors {', '.join(missing)}")
-        words = [f"coalesce(bigint({quoted(name)}), {MISSING}L)" for name in self.catalogue.generic]
-        for first in range(0, len(self.flags), FLAGS_PER_WORD):
-            flags = self.flags[first : first + FLAGS_PER_WORD]
-            bits = [f"if({quoted(name)} > 0, {1 << bit}L, 0L)" for bit, name in enumerate(flags)]
-            words.append(" | ".join(bits))
-        return F.expr(f"array({', '.join(words)})")
+        numbers = [f"coalesce(bigint({quoted(name)}), {MISSING}L)" for name in self.catalogue.generic]
+        return F.expr(f"array({', '.join(numbers + pack_columns(self.flags))})")
 
     def unpack(self, packed: pa.ListArray) -> np.ndarray:
         """The bin numbers of packed rows: a line per predictor and a column per row."""

@@ -10,19 +10,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitrisk.catalogue import Catalogue
 from visitrisk.functions.arrays import or_empty, sorted_set
+from visitrisk.functions.flag_sets import FlagSet
 from visitrisk.operators.joins import lookup_join
-from visitrisk.operators.lookups import with_condition_predictors, with_drug_predictor
-from visitrisk.operators.matrix import (
-    CONDITION,
-    DRUG,
-    EVENT,
-    MATRIX_VALUES,
-    OUTCOME_DATE,
-    assemble_matrix,
-    dated_facts,
-    of_kind,
-)
+from visitrisk.operators.lookups import with_condition_flags, with_drug_flags
+from visitrisk.operators.matrix import Matrix, describe_visits, flag_sets
 from visitrisk.operators.partitions import spread
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import EXPORT_FIELDS
@@ -135,44 +128,47 @@ def export_history(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return lookup_join(rows, cohort.select("person_id").distinct(), ["person_id"], "left_semi")
 
 
-def export_facts(rows: DataFrame, cohort: DataFrame, mappings: Mappings, study: Study) -> DataFrame:
-    """The dated facts of the cohort's patients."""
-    records = export_history(rows, cohort).withColumnRenamed("condition_start_date", "fact_date")
-    records = with_drug_predictor(records.dropna(subset="fact_date"), mappings.drug_map)
-    for text, into in (("condition_icd_code", "coded"), ("observation", "observed")):
-        records = with_condition_predictors(records, text, mappings.condition_map, into)
-    return dated_facts(
-        records,
-        drug=F.col("drug"),
-        is_event=is_event(study),
-        is_outcome=study.is_case("observation") | study.is_suicide("death_cause_concept_id"),
-        conditions=F.concat(or_empty("coded"), or_empty("observed")),
+def _patient_days(
+    history: DataFrame, mappings: Mappings, catalogue: Catalogue, study: Study
+) -> DataFrame:
+    """One row per patient and date, with everything that the date's lines record."""
+    drugs, conditions = flag_sets(catalogue)
+    observed = FlagSet("observed", catalogue.conditions)
+    is_outcome = study.is_case("observation") | study.is_suicide("death_cause_concept_id")
+    lines = history.where("condition_start_date IS NOT NULL")
+    lines = with_drug_flags(lines, mappings.drug_map, drugs)
+    lines = with_condition_flags(lines, "condition_icd_code", mappings.condition_map, conditions)
+    lines = with_condition_flags(lines, "observation", mappings.condition_map, observed)
+    return lines.groupBy("person_id", F.col("condition_start_date").alias("fact_date")).agg(
+        F.bool_or(is_event(study)).alias("is_event"),
+        F.bool_or(is_outcome).alias("is_outcome"),
+        *drugs.union(),
+        *conditions.union(observed),
     )
 
 
 def export_matrix(
-    rows: DataFrame, cohort: DataFrame, mappings: Mappings, study: Study = Study()
-) -> DataFrame:
-    """The study matrix of an export, in list form."""
-    matrix = assemble_matrix(cohort, export_facts(rows, cohort, mappings, study), study)
-    return matrix.select(
-        "visit_id", "person_id", "observation", "visit_start_date", "visit_end_date", *MATRIX_VALUES
-    )
+    rows: DataFrame, cohort: DataFrame, mappings: Mappings, catalogue: Catalogue, study: Study = Study()
+) -> Matrix:
+    """The study matrix of an export's typed rows."""
+    days = _patient_days(export_history(rows, cohort), mappings, catalogue, study)
+    ids = ("visit_id", "person_id", "observation", "visit_start_date", "visit_end_date")
+    return Matrix(describe_visits(cohort, days, flag_sets(catalogue), study), catalogue, ids)
 
 
 def patient_records(
-    rows: DataFrame, cohort: DataFrame, mappings: Mappings, study: Study = Study()
+    rows: DataFrame, cohort: DataFrame, mappings: Mappings, catalogue: Catalogue, study: Study = Study()
 ) -> DataFrame:
     """One row per patient: the number of dated conditions and drugs, and event and outcome dates."""
+    drugs, conditions = flag_sets(catalogue)
     records = (
-        export_facts(rows, cohort, mappings, study)
-        .distinct()
+        _patient_days(export_history(rows, cohort), mappings, catalogue, study)
         .groupBy("person_id")
         .agg(
-            F.count(of_kind(CONDITION, "predictor")).alias("n_conditions"),
-            F.count(of_kind(DRUG, "predictor")).alias("n_drugs"),
-            sorted_set(of_kind(EVENT, "fact_date")).alias("event_dates"),
-            sorted_set(of_kind(OUTCOME_DATE, "fact_date")).alias("outcome_dates"),
+            F.sum(conditions.size()).alias("n_conditions"),
+            F.sum(drugs.size()).alias("n_drugs"),
+            sorted_set(F.expr("if(is_event, fact_date, NULL)")).alias("event_dates"),
+            sorted_set(F.expr("if(is_outcome, fact_date, NULL)")).alias("outcome_dates"),
         )
     )
     patients = cohort.select("person_id").dropna().distinct()

@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from visitrisk.functions.dates import follow_up
 from visitrisk.operators.cohort import case_observations
 from visitrisk.operators.history import History
-from visitrisk.operators.joins import lookup_join
-from visitrisk.operators.time_windows import block_of, summarize_windows, window_blocks
+from visitrisk.operators.time_windows import summarize_days, summarize_facts
 
 HORIZONS = (1, 3, 6, 12, 24)
 
 
 def _follow(history: History, facts: DataFrame, months: int, *measures: Column) -> DataFrame:
-    return summarize_windows(
+    return summarize_facts(
         history.visits(),
         facts,
-        anchor=["visit_end_date"],
-        windows=[follow_up("visit_end_date", months)],
+        anchor="visit_end_date",
+        window=follow_up("visit_end_date", months),
         measures=measures,
         how="left",
     )
@@ -83,26 +82,13 @@ def outcomes_by_own_dates(history: History) -> DataFrame:
 
 
 def confirmed_outcomes(history: History) -> DataFrame:
-    """Each visit with ``known_at``: the first load to bring proof of an outcome, or null.
-
-    Proofs are reduced to one per patient and day and gathered by block of days, so a follow-up
-    period meets a few short lists rather than the patient's every diagnosis.
-    """
-    keys = ["person_id", "visit_end_date"]
-    window = follow_up("visit_end_date", history.study.follow_up_months)
-    proofs = (
-        history.outcome_diagnoses()
-        .groupBy("person_id", "fact_date")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .groupBy("person_id", block_of("fact_date").alias("block"))
-        .agg(F.collect_list(F.struct("fact_date", "loaded_at")).alias("proofs"))
-    )
-    timely = F.expr("filter(proofs, proof -> proof.fact_date BETWEEN window_first AND window_last)")
-    known = (
-        window_blocks(history.cohort, keys, [window])
-        .join(proofs, ["person_id", "block"])
-        .groupBy(*keys)
-        .agg(F.min(F.array_min(timely.loaded_at)).alias("known_at"))
+    """Each visit with ``known_at``: the first load to bring proof of an outcome, or null."""
+    proofs = history.outcome_diagnoses().groupBy("person_id", "fact_date")
+    confirmed = summarize_days(
+        history.visits(),
+        proofs.agg(F.min("loaded_at").alias("loaded_at")),
+        anchor=["visit_end_date"],
+        windows=[follow_up("visit_end_date", history.study.follow_up_months)],
+        measures=[F.min("loaded_at").alias("known_at")],
     )
-    visits = lookup_join(history.visits(), known, keys, "left")
-    return visits.select("visit_id", "person_id", "known_at")
+    return confirmed.select("visit_id", "person_id", "known_at")

@@ -52,14 +52,11 @@ class History:
     def patients(self) -> DataFrame:
         return self.cohort.select("person_id", "year_of_birth").distinct()
 
-    def diagnoses(
-        self, condition_map: DataFrame | None = None, outcomes: bool = False
-    ) -> DataFrame:
+    def diagnoses(self, per_visit: DataFrame | None = None, outcomes: bool = False) -> DataFrame:
         """The patients' diagnoses made at a known visit, in any setting, when they were of age.
 
         Args:
-            condition_map: if given, adds ``predictors``, the condition predictors of the
-                diagnosis's own text and of the observations on its visit.
+            per_visit: at most one row per ``visit_id``, whose columns are added to its diagnoses.
             outcomes: adds the flags ``by_label`` (the visit has a case label), ``is_event`` (it
                 is also an emergency visit) and ``by_death`` (the patient died by suicide).
         """
@@ -70,8 +67,8 @@ class History:
             F.col("visit_concept_id").alias("healthcare_concept_id"),
             "visit_start_date",
         )
-        if condition_map is not None:
-            visits = visits.join(self._observed_predictors(condition_map), "visit_id", "left")
+        if per_visit is not None:
+            visits = visits.join(per_visit, "visit_id", "left")
         if outcomes:
             visits = visits.join(labelled_visits(tables.observation, study), "visit_id", "left")
             patients = patients.join(self._suicides(), "person_id", "left")
@@ -82,9 +79,6 @@ class History:
         rows = lookup_join(rows, patients, ["person_id"])
         rows = lookup_join(rows, visits, ["visit_id"]).where(study.is_adult("visit_start_date"))
 
-        if condition_map is not None:
-            rows = with_condition_predictors(rows, "condition_icd_code", condition_map, into="coded")
-            rows = rows.withColumn("predictors", F.concat(or_empty("coded"), or_empty("observed")))
         if outcomes:
             by_label = F.col("labelled").isNotNull()
             in_emergency = F.coalesce(study.is_emergency("healthcare_concept_id"), F.lit(False))
@@ -97,17 +91,27 @@ class History:
             )
         return rows
 
-    def dated_diagnoses(
-        self, condition_map: DataFrame | None = None, outcomes: bool = False
-    ) -> DataFrame:
+    def dated_diagnoses(self, per_visit: DataFrame | None = None, outcomes: bool = False) -> DataFrame:
         """The :meth:`diagnoses` that have a date, with that date in ``fact_date``."""
-        rows = self.diagnoses(condition_map, outcomes)
-        return rows.withColumnRenamed("condition_start_date", "fact_date").dropna(subset="fact_date")
+        rows = self.diagnoses(per_visit, outcomes).where("condition_start_date IS NOT NULL")
+        return rows.withColumnRenamed("condition_start_date", "fact_date")
 
     def condition_facts(self, condition_map: DataFrame) -> DataFrame:
-        """``person_id``, ``fact_date`` and ``predictor``; a fact found twice appears twice."""
-        return self.dated_diagnoses(condition_map).select(
-            "person_id", "fact_date", F.explode("predictors").alias("predictor")
+        """The predictors of each diagnosis's own text and of the observations on its visit.
+
+        The columns are ``person_id``, ``fact_date`` and ``predictor``; repeats are not removed.
+        """
+        observations = self.tables.observation.withColumnRenamed("visit_occurrence_id", "visit_id")
+        observed = (
+            with_condition_predictors(observations, "observation_source_value", condition_map)
+            .withColumn("predictor", F.explode("predictors"))
+            .groupBy("visit_id")
+            .agg(F.collect_set("predictor").alias("observed"))
+        )
+        diagnoses = self.dated_diagnoses(per_visit=observed)
+        predictor = F.explode(F.concat(or_empty("predictors"), or_empty("observed")))
+        return with_condition_predictors(diagnoses, "condition_icd_code", condition_map).select(
+            "person_id", "fact_date", predictor.alias("predictor")
         )
 
     def patient_drugs(self, drug_map: DataFrame) -> DataFrame:
@@ -136,16 +140,6 @@ class History:
         flags = [F.bool_or(flag).alias(flag) for flag in ("is_event", "by_label", "by_death")]
         return self.outcome_diagnoses().groupBy("person_id", "fact_date").agg(*flags)
 
-    def _observed_predictors(self, condition_map: DataFrame) -> DataFrame:
-        return (
-            with_condition_predictors(
-                self.tables.observation, "observation_source_value", condition_map
-            )
-            .withColumn("predictor", F.explode("predictors"))
-            .groupBy(F.col("visit_occurrence_id").alias("visit_id"))
-            .agg(F.collect_set("predictor").alias("observed"))
-        )
-
     def _suicides(self) -> DataFrame:
         deaths = self.tables.death.where(self.study.is_suicide("cause_concept_id"))
         return deaths.select("person_id").distinct().withColumn("suicide", F.lit(True))

@@ -9,7 +9,7 @@ from visitrisk.functions.dates import before_visit, lookback
 from visitrisk.operators.history import History
 from visitrisk.operators.joins import lookup_join
 from visitrisk.operators.lookups import with_drug_predictor
-from visitrisk.operators.time_windows import summarize_windows
+from visitrisk.operators.time_windows import summarize_facts
 
 LOOKBACK_LENGTHS = (1, 3, 6, 12, 24)
 
@@ -18,11 +18,11 @@ def _look_back(
     history: History, facts: DataFrame, months: int, by: Sequence[str], *measures: Column
 ) -> DataFrame:
     """The visits that have facts in their lookback, with the ``last_date`` of these."""
-    return summarize_windows(
+    return summarize_facts(
         history.visits(),
         facts,
-        anchor=["visit_start_date"],
-        windows=[lookback("visit_start_date", months)],
+        anchor="visit_start_date",
+        window=lookback("visit_start_date", months),
         measures=[*measures, F.max("last_date").alias("last_date")],
         by=by,
     )
@@ -62,11 +62,11 @@ def dispensed_drug_flags(history: History, drug_map: DataFrame) -> DataFrame:
 def prior_events(history: History) -> DataFrame:
     """Each visit's number of earlier days with an emergency self-harm event."""
     events = history.dated_diagnoses(outcomes=True).where("is_event")
-    counted = summarize_windows(
+    counted = summarize_facts(
         history.visits(),
         events.select("person_id", "fact_date"),
-        anchor=["visit_start_date"],
-        windows=[before_visit("visit_start_date", history.study.lookback_months)],
+        anchor="visit_start_date",
+        window=before_visit("visit_start_date", history.study.lookback_months),
         measures=[F.sum("n_days").alias("events")],
         how="left",
     )

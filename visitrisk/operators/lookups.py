@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.functions.codes import code_key, mapping_key
+from visitrisk.functions.flag_sets import FlagSet
 from visitrisk.sources.literals import literal_table
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CONDITION_MAP_COLUMNS
 from visitrisk.sources.tables import ClinicalTables
 
-MAX_PREDICTORS = 100_000
+MAX_PREDICTORS = 20_000
 
 
 def _line_predictors() -> Column:
@@ -71,13 +72,27 @@ def predictors_by_key(condition_map: DataFrame) -> DataFrame:
     )
 
 
-def with_condition_predictors(
-    rows: DataFrame, text: str, condition_map: DataFrame, into: str = "predictors"
+def with_condition_predictors(rows: DataFrame, text: str, condition_map: DataFrame) -> DataFrame:
+    """Add the array of ``predictors`` of a coded text; it is null if the text yields none."""
+    return _join_on_code(rows, text, predictors_by_key(condition_map))
+
+
+def with_condition_flags(
+    rows: DataFrame, text: str, condition_map: DataFrame, flags: FlagSet
 ) -> DataFrame:
-    """Add the array of predictors of a coded text; it is null if the text yields none."""
-    lookup = predictors_by_key(condition_map).toDF("_code_key", into)
-    keyed = rows.withColumn("_code_key", code_key(text))
-    return keyed.join(lookup, "_code_key", "left").drop("_code_key")
+    """Add the predictors of a coded text as the set ``flags``."""
+    names = predictors_by_key(condition_map).select("code_key", F.explode("predictors").alias("name"))
+    return _join_on_code(rows, text, names.groupBy("code_key").agg(*flags.collect("name")))
+
+
+def _join_on_code(rows: DataFrame, text: str, lookup: DataFrame) -> DataFrame:
+    return rows.withColumn("code_key", code_key(text)).join(lookup, "code_key", "left").drop("code_key")
+
+
+def with_drug_flags(rows: DataFrame, drug_map: DataFrame, flags: FlagSet) -> DataFrame:
+    """Add the predictor of the code in ``atc`` as the set ``flags``."""
+    by_code = drug_lookup(drug_map).groupBy(F.col("atc_code").alias("atc"))
+    return rows.join(by_code.agg(*flags.collect("predictor")), "atc", "left")
 
 
 def with_drug_predictor(rows: DataFrame, drug_map: DataFrame) -> DataFrame:

@@ -1,141 +1,148 @@
 """The study matrix: one row per cohort visit, with its predictors and its outcome.
 
-A matrix is built in list form, in which ``drugs`` and ``conditions`` name the flags that are set.
-The dense and sparse forms are derived from that only at the end, so no wide row is ever shuffled.
+History is first reduced to one row per patient and day, with that day's drugs and conditions as bit
+sets. The matrix keeps them so; its list, dense and sparse forms are derived only at the end, and no
+wide row is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.functions.arrays import or_empty, sorted_set, text_array
-from visitrisk.functions.dates import before_visit, follow_up, lookback
+from visitrisk.functions.dates import follow_up, lookback
 from visitrisk.functions.demographics import age_at_visit, male_flag
+from visitrisk.functions.flag_sets import FlagSet
 from visitrisk.operators.history import History
 from visitrisk.operators.joins import lookup_join
-from visitrisk.operators.time_windows import summarize_windows
+from visitrisk.operators.lookups import (
+    build_catalogue,
+    coded_dispensings,
+    with_condition_flags,
+    with_drug_flags,
+)
+from visitrisk.operators.time_windows import summarize_days
+from visitrisk.session import run_together
 from visitrisk.sources.mappings import Mappings
+from visitrisk.sources.tables import ClinicalTables
 from visitrisk.study import Study
 
 MATRIX_KEY = ("visit_id", "observation")
-MATRIX_VALUES = ("sex", "age", "events", "drugs", "conditions", "outcome")
-
-# The kinds of fact.
-DRUG, EVENT, OUTCOME_DATE, CONDITION = range(4)
 
 
-def dated_facts(
-    records: DataFrame, *, drug: Column, is_event: Column, is_outcome: Column, conditions: Column
+def flag_sets(catalogue: Catalogue) -> tuple[FlagSet, FlagSet]:
+    return FlagSet("drugs", catalogue.drugs), FlagSet("conditions", catalogue.conditions)
+
+
+@dataclass(frozen=True)
+class Matrix:
+    """A study matrix with its flags as bit sets; ``ids`` are the columns that name a visit."""
+
+    rows: DataFrame
+    catalogue: Catalogue
+    ids: tuple[str, ...]
+
+    def as_lists(self) -> DataFrame:
+        """The rows with their ids, naming the flags that are set in ``drugs`` and ``conditions``."""
+        lists = [flags.members().alias(flags.prefix) for flags in flag_sets(self.catalogue)]
+        return self.rows.select(*self.ids, *self.catalogue.generic, *lists, OUTCOME)
+
+    def as_dense(self) -> DataFrame:
+        """One column per predictor and then the outcome, without ids."""
+        cells = [cell for flags in flag_sets(self.catalogue) for cell in flags.cells()]
+        dense = self.rows.selectExpr(*self.catalogue.generic, *cells, OUTCOME)
+        return dense.toDF(*self.catalogue.matrix_schema)
+
+    def as_sparse(self) -> DataFrame:
+        """Each row's non-zero predictors as parallel lists of catalogue positions and values."""
+        generic = self.catalogue.generic
+        drugs, conditions = flag_sets(self.catalogue)
+        flagged = F.concat(
+            drugs.positions(len(generic)), conditions.positions(len(generic) + len(drugs.names))
+        )
+        positions = [F.when(F.col(name) != 0, position) for position, name in enumerate(generic)]
+        values = [F.when(F.col(name) != 0, F.col(name)) for name in generic]
+        ones = F.array_repeat(F.lit(1).cast("bigint"), F.size("flagged"))
+        return self.rows.withColumn("flagged", flagged).select(
+            *MATRIX_KEY,
+            F.lit(len(self.catalogue)).alias("size"),
+            F.concat(F.array_compact(F.array(*positions)), "flagged").alias("indices"),
+            F.concat(F.array_compact(F.array(*values)), ones).alias("cells"),
+            OUTCOME,
+        )
+
+
+def describe_visits(
+    visits: DataFrame, days: DataFrame, flags: Sequence[FlagSet], study: Study
 ) -> DataFrame:
-    """Spread history records into one row per fact, with its ``kind`` and ``predictor``."""
-    # A fact's place in the list is its kind; events and outcomes have no name.
-    single_facts = F.array(drug, F.when(is_event, ""), F.when(is_outcome, ""))
-    all_facts = F.posexplode(F.concat(single_facts, conditions)).alias("place", "predictor")
-    kind = F.least("place", F.lit(CONDITION)).alias("kind")
-    return (
-        records.select("person_id", "fact_date", all_facts)
-        .where(F.col("predictor").isNotNull())
-        .select("person_id", "fact_date", kind, "predictor")
-    )
+    """Add the matrix values to ``visits``; a visit without history keeps zeros.
 
-
-def of_kind(kind: int, column: str) -> Column:
-    """The column's value for facts of this kind, and null for the others."""
-    return F.when(F.col("kind") == kind, F.col(column))
-
-
-def assemble_matrix(visits: DataFrame, facts: DataFrame, study: Study) -> DataFrame:
-    """Add the matrix values to ``visits``; a visit without history keeps zeros and empty lists."""
-    window = F.when(F.col("kind") == EVENT, 1).when(F.col("kind") == OUTCOME_DATE, 2).otherwise(0)
-    summarized = summarize_windows(
-        visits,
-        facts.withColumn("window", window),
-        anchor=["visit_start_date", "visit_end_date"],
-        windows=[
-            lookback("visit_start_date", study.lookback_months),
-            before_visit("visit_start_date", study.lookback_months),
-            follow_up("visit_end_date", study.follow_up_months),
-        ],
-        measures=[
-            F.sum(of_kind(EVENT, "n_days")).alias("events"),
-            sorted_set(of_kind(DRUG, "predictor")).alias("drugs"),
-            sorted_set(of_kind(CONDITION, "predictor")).alias("conditions"),
-            F.bool_or(F.col("kind") == OUTCOME_DATE).alias("outcome"),
-        ],
-        how="left",
-    )
-    return summarized.withColumns(
+    ``days`` has one row per patient and ``fact_date``, with ``is_event``, ``is_outcome`` and the
+    ``flags``. ``has_history`` says whether a visit's lookback holds any such day.
+    """
+    windows = [
+        lookback("visit_start_date", study.lookback_months),
+        follow_up("visit_end_date", study.follow_up_months),
+    ]
+    in_lookback, in_follow_up = "window = 0", "window = 1"
+    measures = [
+        F.expr(f"bool_or({in_lookback}) AS has_history"),
+        F.expr(f"count_if({in_lookback} AND is_event AND fact_date < visit_start_date) AS events"),
+        F.expr(f"bool_or({in_follow_up} AND is_outcome) AS outcome"),
+        *[word for each in flags for word in each.union(where=in_lookback)],
+    ]
+    anchor = ["visit_start_date", "visit_end_date"]
+    return summarize_days(visits, days, anchor=anchor, windows=windows, measures=measures).withColumns(
         {
             "sex": male_flag("gender"),
             "age": age_at_visit("visit_start_date"),
             "events": F.coalesce("events", F.lit(0)),
-            "drugs": or_empty("drugs"),
-            "conditions": or_empty("conditions"),
             "outcome": F.coalesce("outcome", F.lit(False)).cast("smallint"),
         }
     )
 
 
-def database_matrix(history: History, mappings: Mappings) -> DataFrame:
+def database_matrix(tables: ClinicalTables, mappings: Mappings, study: Study = Study()) -> Matrix:
     """The matrix of the clinical database, from one pass over the diagnoses.
 
-    All of a patient's drugs hold on every diagnosis date. One nameless drug fact per diagnosis
-    stands for them, and a visit that sees it is given the patient's whole list.
+    All of a patient's drugs hold on every diagnosis date. So they are never dated one by one: a
+    visit has them all if its lookback holds any diagnosis, and none otherwise.
     """
-    facts = dated_facts(
-        history.dated_diagnoses(mappings.condition_map, outcomes=True),
-        drug=F.lit(""),
-        is_event=F.col("is_event"),
-        is_outcome=F.col("by_label") | F.col("by_death"),
-        conditions=F.col("predictors"),
+    condition_map = mappings.condition_map
+    history, catalogue = run_together(
+        condition_map.sparkSession,
+        lambda: History.of_cohort(tables, study),
+        lambda: build_catalogue(mappings),
     )
-    matrix = assemble_matrix(history.cohort, facts, history.study)
-    matrix = matrix.withColumn("diagnosed", F.size("drugs") > 0).drop("drugs")
-    return (
-        lookup_join(matrix, history.patient_drugs(mappings.drug_map), ["person_id"], "left")
-        .withColumn("drugs", or_empty(F.when(F.col("diagnosed"), F.col("drugs"))))
-        .select(*MATRIX_KEY, "person_id", *MATRIX_VALUES)
+    drugs, conditions = flag_sets(catalogue)
+    observed = FlagSet("observed", catalogue.conditions)
+
+    observed_by_visit = (
+        with_condition_flags(tables.observation, "observation_source_value", condition_map, observed)
+        .dropna(how="all", subset=observed.columns)
+        .groupBy(F.col("visit_occurrence_id").alias("visit_id"))
+        .agg(*observed.union())
     )
-
-
-def _flagged_positions(catalogue: Catalogue) -> Column:
-    """The catalogue positions of a row's drugs and conditions, ascending."""
-
-    def positions(kind: str, first: int) -> Column:
-        names = text_array(getattr(catalogue, kind))
-        return F.transform(kind, lambda name: F.array_position(names, name) + (first - 1))
-
-    first_drug = len(catalogue.generic)
-    first_condition = first_drug + len(catalogue.drugs)
-    flagged = F.concat(positions("drugs", first_drug), positions("conditions", first_condition))
-    return F.sort_array(flagged).cast("array<int>")
-
-
-def to_dense(matrix: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One column per predictor and then the outcome, without the columns that identify a visit."""
-    cells = [
-        name if kind == "generic" else f"smallint(array_contains(flagged, {position}))"
-        for kind, name, position in catalogue.predictors
-    ]
-    numbered = matrix.withColumn("flagged", _flagged_positions(catalogue))
-    return numbered.selectExpr(*cells, OUTCOME).toDF(*catalogue.matrix_schema)
-
-
-def to_sparse(matrix: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Each row's non-zero predictors as parallel lists of positions and values."""
-    generic = [
-        F.struct(F.lit(position).alias("position"), F.col(name).alias("value"))
-        for position, name in enumerate(catalogue.generic)
-    ]
-    flags = F.transform(
-        _flagged_positions(catalogue),
-        lambda position: F.struct(position.alias("position"), F.lit(1).cast("bigint").alias("value")),
+    diagnoses = history.dated_diagnoses(per_visit=observed_by_visit, outcomes=True)
+    days = (
+        with_condition_flags(diagnoses, "condition_icd_code", condition_map, conditions)
+        .groupBy("person_id", "fact_date")
+        .agg(
+            F.expr("bool_or(is_event) AS is_event"),
+            F.expr("bool_or(by_label OR by_death) AS is_outcome"),
+            *conditions.union(observed),
+        )
+    )
+    drugs_by_patient = (
+        with_drug_flags(coded_dispensings(tables), mappings.drug_map, drugs)
+        .dropna(how="all", subset=drugs.columns)
+        .groupBy("person_id")
+        .agg(*drugs.union())
     )
-    entries = F.concat(F.filter(F.array(*generic), lambda entry: entry.value != 0), flags)
-    return matrix.withColumn("entries", entries).select(
-        *MATRIX_KEY,
-        F.lit(len(catalogue)).alias("size"),
-        F.col("entries.position").alias("indices"),
-        F.col("entries.value").alias("cells"),
-        OUTCOME,
+    visits = describe_visits(history.cohort, days, [conditions], study)
+    rows = lookup_join(visits, drugs_by_patient, ["person_id"], "left").withColumns(
+        {word: F.expr(f"if(has_history, {word}, 0)") for word in drugs.columns}
     )
+    return Matrix(rows, catalogue, ids=(*MATRIX_KEY, "person_id"))

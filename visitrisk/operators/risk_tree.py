@@ -8,13 +8,15 @@ so that rounding never decides between two splits.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.operators.predictor_stats import value_counts
+from visitrisk.functions.flag_sets import FLAGS_PER_WORD, pack_columns
+from visitrisk.operators.partitions import spread
 from visitrisk.sources.literals import literal_table
 from visitrisk.sources.schemas import quoted
+from visitrisk.sources.scratch import materialize
 
 # Splits this close to the best in floating point could be the best in exact arithmetic.
 ROUNDING_MARGIN = 1e-12
@@ -24,7 +26,7 @@ ROUNDING_MARGIN = 1e-12
 class _Node:
     positives: int
     negatives: int
-    feature: str | None = None
+    position: int | None = None
     threshold: int | None = None
 
     @property
@@ -37,8 +39,8 @@ class _Node:
         return Fraction(self.positives * self.negatives, weight)
 
     def children(self, split: Row) -> tuple["_Node", "_Node"]:
-        left = _Node(split.left_positives, split.left_negatives)
-        return left, _Node(self.positives - left.positives, self.negatives - left.negatives)
+        right = _Node(split.right_positives, split.right_negatives)
+        return _Node(self.positives - right.positives, self.negatives - right.negatives), right
 
 
 def grow_risk_tree(
@@ -49,7 +51,8 @@ def grow_risk_tree(
     The root is node 1. Node k sends rows with ``feature <= threshold`` to node 2k and the others
     to 2k + 1. Ties between splits go to the earlier predictor, then to the lower threshold.
     """
-    sizes = dict(matrix.groupBy(OUTCOME).count().collect())
+    rows = materialize(spread(_packed_rows(matrix, catalogue)), "tree-rows")
+    sizes = dict(rows.groupBy(OUTCOME).count().collect())
     tree = {1: _Node(sizes.get(1, 0), sizes.get(0, 0))}
     for depth in range(max_depth):
         frontier = [
@@ -59,13 +62,15 @@ def grow_risk_tree(
         ]
         if not frontier:
             break
-        proposals = _propose_splits(matrix, catalogue, tree, frontier).collect()
+        proposals = _propose_splits(rows, catalogue, tree, frontier).collect()
         for number in frontier:
-            _split(tree, number, [row for row in proposals if row._node == number], catalogue)
+            _split(tree, number, [row for row in proposals if row.node == number])
+
+    names = dict(enumerate(catalogue.columns))
     return literal_table(
         matrix.sparkSession,
         [
-            (number, _depth(number), node.n, node.positives, node.feature, node.threshold)
+            (number, _depth(number), node.n, node.positives, names.get(node.position), node.threshold)
             for number, node in tree.items()
         ],
         "node int, depth int, n bigint, positives bigint, feature string, threshold bigint",
@@ -76,55 +81,86 @@ def _depth(number: int) -> int:
     return number.bit_length() - 1
 
 
-def _split(tree: dict[int, _Node], number: int, proposals: list[Row], catalogue: Catalogue) -> None:
+def _packed_rows(matrix: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Each row as a short array of its generic predictors and then its flags as bits."""
+    flags = catalogue.columns[len(catalogue.generic) :]
+    words = [*map(quoted, catalogue.generic), *pack_columns(flags)]
+    return matrix.selectExpr(OUTCOME, f"array({', '.join(words)}) AS packed")
+
+
+def _value_at(position: str, first_flag: int) -> str:
+    flag = f"({position} - {first_flag})"
+    word = f"packed[{first_flag} + {flag} div {FLAGS_PER_WORD}]"
+    return f"if({flag} < 0, packed[{position}], bit_get({word}, {flag} % {FLAGS_PER_WORD}))"
+
+
+def _split(tree: dict[int, _Node], number: int, proposals: list[Row]) -> None:
     """Apply the best of a node's proposals, if it lowers the node's impurity."""
     node, root = tree[number], tree[1]
 
     def impurity_after(split: Row) -> Fraction:
         return sum(child.impurity(root) for child in node.children(split))
 
-    best = min(proposals, key=lambda row: (impurity_after(row), row.position, row.value), default=None)
-    if best is not None and impurity_after(best) < node.impurity(root):
-        node.feature, node.threshold = catalogue.columns[best.position], best.value
+    ranked = sorted(proposals, key=lambda row: (impurity_after(row), row.position, row.threshold))
+    if ranked and impurity_after(best := ranked[0]) < node.impurity(root):
+        node.position, node.threshold = best.position, best.threshold
         tree[2 * number], tree[2 * number + 1] = node.children(best)
 
 
-def _routing(tree: dict[int, _Node], number: int = 1) -> str:
-    """The SQL expression for the leaf that a row reaches."""
-    node = tree[number]
-    if node.feature is None:
-        return str(number)
-    left, right = _routing(tree, 2 * number), _routing(tree, 2 * number + 1)
-    return f"if({quoted(node.feature)} <= {node.threshold}, {left}, {right})"
+def _with_node(rows: DataFrame, first_flag: int, tree: dict[int, _Node], depth: int) -> DataFrame:
+    """Add the ``node`` that a row reaches at this depth; it is null if the row stopped before."""
+    splits = {number: node for number, node in tree.items() if node.position is not None}
+    positions = ", ".join(f"{number}, {node.position}" for number, node in splits.items())
+    thresholds = ", ".join(f"{number}, {node.threshold}L" for number, node in splits.items())
+    goes_right = f"{_value_at('position', first_flag)} > map({thresholds})[node]"
+    rows = rows.withColumn("node", F.lit(1))
+    for _ in range(depth):
+        rows = rows.selectExpr("*", f"map({positions})[node] AS position")
+        rows = rows.selectExpr(OUTCOME, "packed", f"2 * node + int({goes_right}) AS node")
+    return rows
 
 
 def _propose_splits(
-    matrix: DataFrame, catalogue: Catalogue, tree: dict[int, _Node], frontier: list[int]
+    rows: DataFrame, catalogue: Catalogue, tree: dict[int, _Node], frontier: list[int]
 ) -> DataFrame:
-    """For each frontier node and predictor, the thresholds that may be the best."""
-    predictor = Window.partitionBy("_node", "position")
-    up_to_value = predictor.orderBy("value")
-    positives = F.sum(F.col("n") * F.col(OUTCOME))
-    negatives = F.sum(F.col("n") * (1 - F.col(OUTCOME)))
+    """For each frontier node and predictor, the thresholds that may be the best.
 
-    def impurity(side: str) -> Column:
-        p, n = (F.col(f"{side}_{name}").cast("double") for name in ("positives", "negatives"))
-        return F.try_divide(p * n, p * tree[1].negatives + n * tree[1].positives)
+    Each value of the histogram proposes to send itself and all higher values to the right. The left
+    side follows from the node's totals, so a flag's zeros need not be counted.
+    """
+    first_flag, positions = len(catalogue.generic), f"sequence(0, {len(catalogue) - 1})"
+    predictor = "PARTITION BY node, position"
+
+    def left(count: str) -> str:
+        totals = ", ".join(f"{number}, {getattr(tree[number], count)}L" for number in frontier)
+        return f"(map({totals})[node] - right_{count})"
 
-    routed = matrix.withColumn("_node", F.expr(_routing(tree)))
+    def impurity(positives: str, negatives: str) -> str:
+        weight = f"{positives} * {tree[1].negatives}D + {negatives} * {tree[1].positives}D"
+        return f"try_divide(double({positives}) * {negatives}, {weight})"
+
+    left_impurity = impurity(left("positives"), left("negatives"))
+    right_impurity = impurity("right_positives", "right_negatives")
     return (
-        value_counts(routed, catalogue, by=["_node", OUTCOME])
-        .where(F.col("_node").isin(frontier))
-        .withColumns(
-            {
-                "left_positives": positives.over(up_to_value),
-                "left_negatives": negatives.over(up_to_value),
-                "right_positives": positives.over(predictor) - positives.over(up_to_value),
-                "right_negatives": negatives.over(predictor) - negatives.over(up_to_value),
-            }
+        _with_node(rows, first_flag, tree, _depth(frontier[0]))
+        .selectExpr("*", f"explode(if(node IS NULL, NULL, {positions})) AS position")
+        .selectExpr("*", f"{_value_at('position', first_flag)} AS value")
+        .where(f"position < {first_flag} OR value = 1")
+        .groupBy("node", "position", "value")
+        .agg(F.expr(f"sum({OUTCOME}) AS positives"), F.expr(f"sum(1 - {OUTCOME}) AS negatives"))
+        .selectExpr(
+            "node",
+            "position",
+            f"sum(positives) OVER ({predictor} ORDER BY value DESC) AS right_positives",
+            f"sum(negatives) OVER ({predictor} ORDER BY value DESC) AS right_negatives",
+            f"lead(value) OVER ({predictor} ORDER BY value DESC) AS next_lower",
+        )
+        .selectExpr(
+            "*",
+            f"if(position < {first_flag}, next_lower, 0) AS threshold",
+            f"{left_impurity} + {right_impurity} AS impurity",
         )
-        .withColumn("impurity", impurity("left") + impurity("right"))
-        .withColumn("least", F.min("impurity").over(predictor))
-        .where(F.col("impurity") <= F.col("least") * (1 + ROUNDING_MARGIN))
-        .select("_node", "position", "value", "left_positives", "left_negatives")
+        .where("threshold IS NOT NULL")
+        .selectExpr("*", f"min(impurity) OVER ({predictor}) AS least_impurity")
+        .where(f"impurity <= least_impurity * {1 + ROUNDING_MARGIN}D")
     )

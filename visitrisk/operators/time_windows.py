@@ -1,13 +1,14 @@
-"""Summaries of a patient's dated facts within calendar windows around each visit.
+"""Summaries of a patient's history within calendar windows around each visit.
 
-Joining visits to facts by patient and filtering on dates would pair every visit of a patient with
-every fact, which is quadratic for frequent attenders. Here the calendar is cut into blocks of 63
-days, so that the days on which a fact holds within a block fit in the bits of one integer. Facts
-collapse into these bit sets before any shuffle, which also removes repeats. A window becomes a
-bit mask for each of the few blocks that it touches, and the join is on patient and block.
+Joining visits to history by patient and filtering on dates would pair every visit of a patient with
+every record, which is quadratic for frequent attenders. Three things prevent that here:
 
-Visits that share a patient and dates are worked out once. So however many records a patient has,
-the work for that patient is bounded by the calendar, and it is spread over the blocks.
+- The calendar is cut into blocks of 63 days and the join is on patient and block, so a window meets
+  only the few blocks that it touches, and a patient's work is spread over many tasks.
+- History is aggregated before the join, so a block holds a bounded number of rows.
+- Visits that share a patient and dates are worked out once.
+
+However many records a patient has, the work of the join is then bounded by the calendar.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from visitrisk.functions.dates import DateRange
 from visitrisk.operators.joins import lookup_join
 
+# As many days as there are bits in a positive 64-bit integer.
 BLOCK_DAYS = 63
 
 _BLOCK_START = f"block * {BLOCK_DAYS}"
@@ -34,74 +36,97 @@ _HIT_DATES = (
 )
 
 
-def block_of(day: str) -> Column:
-    return F.floor(F.unix_date(day) / BLOCK_DAYS).cast("int")
-
-
-def window_blocks(visits: DataFrame, keys: Sequence[str], windows: Sequence[DateRange]) -> DataFrame:
-    """One row per distinct ``keys``, ``window`` (by number) and ``block`` that the window touches.
+def summarize_days(
+    visits: DataFrame,
+    days: DataFrame,
+    *,
+    anchor: Sequence[str],
+    windows: Sequence[DateRange],
+    measures: Sequence[Column],
+) -> DataFrame:
+    """Add to each visit the ``measures`` of its patient's days in the windows, null if it has none.
 
-    ``window_first`` and ``window_last`` are the window's own bounds.
+    Args:
+        visits: rows with ``person_id`` and the ``anchor`` columns.
+        days: at most one row per ``person_id`` and ``fact_date``, with any other columns.
+        anchor: the date columns of ``visits`` that the windows are built from.
+        windows: the windows; the column ``window`` gives the number of the one that a day is in.
+        measures: aggregates over the columns of ``days``, the anchor and ``window``.
     """
-    bounds = [
-        F.struct(F.lit(number).alias("window"), first.alias("window_first"), last.alias("window_last"))
-        for number, (first, last) in enumerate(windows)
-    ]
-    return (
-        visits.select(*keys)
-        .distinct()
-        .select("*", F.inline(F.array(*bounds)))
-        .where("window_first <= window_last")
-        .withColumn("block", F.explode(F.sequence(block_of("window_first"), block_of("window_last"))))
+    keys = ["person_id", *anchor]
+    summary = (
+        _window_blocks(visits, keys, windows)
+        .join(days.withColumn("block", F.expr(_block_of("fact_date"))), ["person_id", "block"])
+        .where("fact_date BETWEEN window_first AND window_last")
+        .groupBy(*keys)
+        .agg(*measures)
     )
+    return _attach(visits, summary, keys, "left")
 
 
-def summarize_windows(
+def summarize_facts(
     visits: DataFrame,
     facts: DataFrame,
     *,
-    anchor: Sequence[str],
-    windows: Sequence[DateRange],
+    anchor: str,
+    window: DateRange,
     measures: Sequence[Column],
     by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Add to each visit the ``measures`` of its patient's facts in a window.
+    """Add to each visit the ``measures`` of the dates on which facts hold in its window.
+
+    The dates of a fact within a block become the bits of one integer, which also removes repeats,
+    and a window becomes a mask of these bits.
 
     Args:
-        visits: rows with ``person_id`` and the ``anchor`` columns.
-        facts: ``person_id``, ``fact_date`` and any columns that say what the fact is. Undated facts
-            are ignored.
-        anchor: the date columns of ``visits`` that the windows are built from.
-        windows: one window, or several if a column ``window`` of ``facts`` numbers each fact's.
+        visits: rows with ``person_id`` and the ``anchor`` date that the window is built from.
+        facts: ``person_id``, ``fact_date`` and any columns that say what the fact is.
         measures: aggregates over the fact columns and over ``n_days``, ``first_date`` and
             ``last_date``, which describe a fact's distinct dates in one stretch of the window.
             So ``sum(n_days)`` counts its dates and ``max(last_date)`` is the latest.
-        by: fact columns that each give the visit a row per value.
-        how: ``left`` keeps visits without facts, with null measures.
+        by: fact columns that give the visit a row for each of their values.
+        how: ``left`` keeps the visits without facts, with null measures.
     """
-    keys = ["person_id", *anchor]
-    shared = ["person_id", "block", "window"] if len(windows) > 1 else ["person_id", "block"]
+    keys = ["person_id", anchor]
+    packed = (
+        facts.where("fact_date IS NOT NULL")
+        .groupBy(*facts.drop("fact_date").columns, F.expr(f"{_block_of('fact_date')} AS block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(unix_date(fact_date), {BLOCK_DAYS}))) AS days"))
+    )
     summary = (
-        window_blocks(visits, keys, windows)
-        .selectExpr(*anchor, *shared, f"{_WINDOW_MASK} AS mask")
-        .join(_pack_days(facts), shared)
-        .withColumn("hits", F.expr("days & mask"))
+        _window_blocks(visits, keys, [window])
+        .selectExpr(*keys, "block", f"{_WINDOW_MASK} AS mask")
+        .join(packed, ["person_id", "block"])
+        .selectExpr("*", "days & mask AS hits")
         .where("hits != 0")
         .selectExpr("*", *_HIT_DATES)
         .groupBy(*keys, *by)
         .agg(*measures)
     )
-    # As a struct, so that a visit with one unknown date still finds the windows of its other date.
-    as_one = F.struct(*keys)
-    summary = summary.withColumn("_anchor", as_one).drop(*keys)
-    return lookup_join(visits.withColumn("_anchor", as_one), summary, ["_anchor"], how).drop("_anchor")
+    return _attach(visits, summary, keys, how)
+
 
+def _block_of(day: str) -> str:
+    return f"int(floor(unix_date({day}) / {BLOCK_DAYS}))"
 
-def _pack_days(facts: DataFrame) -> DataFrame:
-    """One row per fact and block, with a bit in ``days`` for each of its dates."""
+
+def _window_blocks(visits: DataFrame, keys: list[str], windows: Sequence[DateRange]) -> DataFrame:
+    """One row per distinct ``keys``, ``window`` and ``block`` that the window touches."""
+    bounds = [F.struct(F.lit(number), *window) for number, window in enumerate(windows)]
+    as_named = "struct<window: int, window_first: date, window_last: date>"
+    blocks = f"sequence({_block_of('window_first')}, {_block_of('window_last')})"
     return (
-        facts.where("fact_date IS NOT NULL")
-        .groupBy(*facts.drop("fact_date").columns, block_of("fact_date").alias("block"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(unix_date(fact_date), {BLOCK_DAYS}))) AS days"))
+        visits.select(*keys)
+        .distinct()
+        .select("*", F.inline(F.array(*[window.cast(as_named) for window in bounds])))
+        .where("window_first <= window_last")
+        .selectExpr("*", f"explode({blocks}) AS block")
     )
+
+
+def _attach(visits: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # As a struct, so that a visit with one unknown date still finds the window of its other date.
+    as_one = F.struct(*keys)
+    summary = summary.withColumn("_keys", as_one).drop(*keys)
+    return lookup_join(visits.withColumn("_keys", as_one), summary, ["_keys"], how).drop("_keys")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitrisk.jobs.extract import extract_export, quarantine
 from visitrisk.operators import export
+from visitrisk.operators.lookups import build_catalogue
 from visitrisk.plans import inputs
+from visitrisk.session import run_together
 from visitrisk.sources.scratch import materialize, scratch_folder
 
 
@@ -27,9 +29,13 @@ def extraction_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per export patient of conditions, drugs, event dates and outcome dates."""
-    rows = inputs.export_rows(spark, data_dir)
-    cohort = materialize(extraction_cohort_visits(spark, data_dir), "cohort")
-    return export.patient_records(rows, cohort, inputs.mappings(spark, data_dir))
+    mappings = inputs.mappings(spark, data_dir)
+    cohort, catalogue = run_together(
+        spark,
+        lambda: materialize(extraction_cohort_visits(spark, data_dir), "cohort"),
+        lambda: build_catalogue(mappings),
+    )
+    return export.patient_records(inputs.export_rows(spark, data_dir), cohort, mappings, catalogue)
 
 
 def extraction_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

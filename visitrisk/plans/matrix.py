@@ -4,14 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitrisk.catalogue import Catalogue
 from visitrisk.jobs.extract import extract_database, write_sparse_matrix
 from visitrisk.jobs.refresh import MatrixStore
 from visitrisk.operators import matrix_reports
 from visitrisk.operators.export import export_cohort, export_history
 from visitrisk.operators.flat_history import count_flat_history
 from visitrisk.operators.lookups import build_catalogue
-from visitrisk.operators.matrix import database_matrix, to_dense
+from visitrisk.operators.matrix import Matrix, database_matrix
 from visitrisk.plans import inputs, windows
 from visitrisk.session import run_together
 from visitrisk.sources.mappings import Mappings
@@ -21,16 +20,8 @@ from visitrisk.sources.tables import FolderSource
 FIRST_STORE_BEFORE = datetime(2019, 7, 1, tzinfo=UTC)
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return database_matrix(inputs.history(spark, data_dir), inputs.mappings(spark, data_dir))
-
-
-def _matrix_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalogue]:
-    mappings = inputs.mappings(spark, data_dir)
-    history, catalogue = run_together(
-        spark, lambda: inputs.history(spark, data_dir), lambda: build_catalogue(mappings)
-    )
-    return database_matrix(history, mappings), catalogue
+def _matrix(spark: SparkSession, data_dir: str) -> Matrix:
+    return database_matrix(inputs.clinical(spark, data_dir), inputs.mappings(spark, data_dir))
 
 
 def database_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +32,12 @@ def database_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense matrix: sex, age, events, a 0/1 column per drug and condition, and the outcome."""
-    return to_dense(*_matrix_and_catalogue(spark, data_dir))
+    return _matrix(spark, data_dir).as_dense()
 
 
 def matrix_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix as sparse vectors, with the numbered catalogue beside them."""
-    matrix, catalogue = _matrix_and_catalogue(spark, data_dir)
-    return write_sparse_matrix(matrix, catalogue, scratch_folder(spark, "sparse"))
+    return write_sparse_matrix(_matrix(spark, data_dir), scratch_folder(spark, "sparse"))
 
 
 def matrix_incremental_refresh(
@@ -77,12 +67,13 @@ def matrix_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of every matrix column, to spot empty or implausible predictors."""
-    return matrix_reports.column_sums(*_matrix_and_catalogue(spark, data_dir))
+    matrix = _matrix(spark, data_dir)
+    return matrix_reports.column_sums(matrix.as_lists(), matrix.catalogue)
 
 
 def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort by sex and age band: size, earlier events, predictor load and outcome rate."""
-    return matrix_reports.characteristics(_matrix(spark, data_dir))
+    return matrix_reports.characteristics(_matrix(spark, data_dir).as_lists())
 
 
 def predictor_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
