@@ -51,6 +51,10 @@ class Catalogue:
             columns.append(name)
         return columns
 
+    @property
+    def flag_columns(self) -> list[str]:
+        return self.columns[len(self.generic) :]
+
     @cached_property
     def matrix_schema(self) -> dict[str, str]:
         """The columns and types of a dense matrix, with the outcome last."""

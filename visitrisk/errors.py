@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """An input is missing or unusable; the message says which one and why."""
+    """An input or a setting is missing or unusable; the message says which one and why."""

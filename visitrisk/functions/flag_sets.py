@@ -10,19 +10,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitrisk.catalogue import Catalogue
 from visitrisk.functions.arrays import text_array
 from visitrisk.sources.schemas import quoted
 
 FLAGS_PER_WORD = 63
-
-
-def pack_columns(flags: Sequence[str]) -> list[str]:
-    """The SQL for the words that hold the given 0/1 columns, in order."""
-    words = [flags[first : first + FLAGS_PER_WORD] for first in range(0, len(flags), FLAGS_PER_WORD)]
-    return [
-        " | ".join(f"if({quoted(name)} > 0, {1 << bit}L, 0L)" for bit, name in enumerate(word))
-        for word in words
-    ]
+# In a packed row, a missing number such as an unknown age is below every real one.
+MISSING = -(2**63)
+
+
+def pack_row(catalogue: Catalogue) -> Column:
+    """A dense matrix row as a short array: the generic predictors, then the flags as bits."""
+    numbers = ", ".join(f"bigint({quoted(name)})" for name in catalogue.generic)
+    flags = catalogue.flag_columns
+    words = ", ".join(
+        " | ".join(
+            f"if({quoted(name)} > 0, {1 << bit}L, 0L)"
+            for bit, name in enumerate(flags[first : first + FLAGS_PER_WORD])
+        )
+        for first in range(0, len(flags), FLAGS_PER_WORD)
+    )
+    # The lambda also keeps this out of the scan's generated code, which would get too long for the
+    # JVM to compile and run three times slower.
+    return F.expr(f"concat(transform(array({numbers}), x -> nvl(x, {MISSING}L)), array({words}))")
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitrisk.jobs.schema_check import require_columns
+from visitrisk.operators.conformance import COLUMNS_READ
 from visitrisk.operators.joins import lookup_join
 from visitrisk.operators.matrix import MATRIX_KEY, database_matrix
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
-from visitrisk.sources.tables import ClinicalTables
+from visitrisk.sources.tables import ClinicalTables, TableSource
 from visitrisk.study import Study
 
 LOADED_TABLES = tuple(table for table, columns in CLINICAL_SCHEMAS.items() if "loaded_at" in columns)
+_REQUIRED_COLUMNS = COLUMNS_READ | {name: (*COLUMNS_READ[name], "loaded_at") for name in LOADED_TABLES}
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +58,7 @@ class MatrixStore:
 
     def refresh(
         self,
-        tables: ClinicalTables,
+        source: TableSource,
         mappings: Mappings,
         study: Study = Study(),
         loaded_before: datetime | None = None,
@@ -65,6 +68,8 @@ class MatrixStore:
         Only the patients whom the new rows can affect are worked out again, and only their rows
         that really differ are written.
         """
+        require_columns(source, _REQUIRED_COLUMNS)
+        tables = ClinicalTables.read(source)
         current, target = self.loaded_before(), loaded_before or _after_last_load(tables)
         if current is not None and current >= target:
             logger.info("The store already holds all loads before %s", current)

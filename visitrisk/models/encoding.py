@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
-from visitrisk.functions.flag_sets import FLAGS_PER_WORD, pack_columns
+from visitrisk.functions.flag_sets import FLAGS_PER_WORD, MISSING, pack_row
 from visitrisk.operators.predictor_stats import generic_value_counts
-from visitrisk.sources.schemas import quoted
 
 MAX_VALUE_BINS = 255
-# A missing number, such as the age of a patient without a birth year, is below every real one.
-MISSING = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -49,25 +46,20 @@ class Encoding:
         ]
         return cls(catalogue, edges)
 
-    @property
-    def flags(self) -> list[str]:
-        return self.catalogue.columns[len(self.edges) :]
-
     @property
     def bin_counts(self) -> np.ndarray:
-        return np.array([len(edges) + 1 for edges in self.edges] + [2] * len(self.flags))
+        return np.array([len(edges) + 1 for edges in self.edges] + [2] * len(self.catalogue.flag_columns))
 
     def pack(self, matrix: DataFrame) -> Column:
-        """The generic predictors, then the flags as bits. Columns are found by name."""
+        """The packed form of the matrix's rows; columns are found by name."""
         missing = sorted(set(self.catalogue.columns) - set(matrix.columns))
         if missing:
             raise InputError(f"The matrix lacks the model's predictors {', '.join(missing)}")
-        numbers = [f"coalesce(bigint({quoted(name)}), {MISSING}L)" for name in self.catalogue.generic]
-        return F.expr(f"array({', '.join(numbers + pack_columns(self.flags))})")
+        return pack_row(self.catalogue)
 
     def unpack(self, packed: pa.ListArray) -> np.ndarray:
         """The bin numbers of packed rows: a line per predictor and a column per row."""
-        generic, flags = len(self.edges), len(self.flags)
+        generic, flags = len(self.edges), len(self.catalogue.flag_columns)
         width = generic + len(range(0, flags, FLAGS_PER_WORD))
         words = packed.flatten().to_numpy().reshape(len(packed), width)
         bins = np.empty((generic + flags, len(packed)), np.uint8)

@@ -45,7 +45,7 @@ class ForestSettings:
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_split < 2 or self.max_depth < 0:
-            raise ValueError(f"Expected trees >= 1, min_split >= 2 and max_depth >= 0: {self}")
+            raise InputError(f"Expected trees >= 1, min_split >= 2 and max_depth >= 0: {self}")
 
 
 @dataclass(frozen=True)

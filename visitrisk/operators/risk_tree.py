@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.functions.flag_sets import FLAGS_PER_WORD, pack_columns
+from visitrisk.functions.flag_sets import FLAGS_PER_WORD, pack_row
 from visitrisk.operators.partitions import spread
 from visitrisk.sources.literals import literal_table
-from visitrisk.sources.schemas import quoted
 from visitrisk.sources.scratch import materialize
 
 # Splits this close to the best in floating point could be the best in exact arithmetic.
@@ -51,7 +50,8 @@ def grow_risk_tree(
     The root is node 1. Node k sends rows with ``feature <= threshold`` to node 2k and the others
     to 2k + 1. Ties between splits go to the earlier predictor, then to the lower threshold.
     """
-    rows = materialize(spread(_packed_rows(matrix, catalogue)), "tree-rows")
+    packed = matrix.select(OUTCOME, pack_row(catalogue).alias("packed"))
+    rows = materialize(spread(packed), "tree-rows")
     sizes = dict(rows.groupBy(OUTCOME).count().collect())
     tree = {1: _Node(sizes.get(1, 0), sizes.get(0, 0))}
     for depth in range(max_depth):
@@ -81,14 +81,8 @@ def _depth(number: int) -> int:
     return number.bit_length() - 1
 
 
-def _packed_rows(matrix: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Each row as a short array of its generic predictors and then its flags as bits."""
-    flags = catalogue.columns[len(catalogue.generic) :]
-    words = [*map(quoted, catalogue.generic), *pack_columns(flags)]
-    return matrix.selectExpr(OUTCOME, f"array({', '.join(words)}) AS packed")
-
-
-def _value_at(position: str, first_flag: int) -> str:
+def _value_at(position: int | str, first_flag: int) -> str:
+    """The SQL for one predictor of a packed row."""
     flag = f"({position} - {first_flag})"
     word = f"packed[{first_flag} + {flag} div {FLAGS_PER_WORD}]"
     return f"if({flag} < 0, packed[{position}], bit_get({word}, {flag} % {FLAGS_PER_WORD}))"
@@ -107,17 +101,13 @@ def _split(tree: dict[int, _Node], number: int, proposals: list[Row]) -> None:
         tree[2 * number], tree[2 * number + 1] = node.children(best)
 
 
-def _with_node(rows: DataFrame, first_flag: int, tree: dict[int, _Node], depth: int) -> DataFrame:
-    """Add the ``node`` that a row reaches at this depth; it is null if the row stopped before."""
-    splits = {number: node for number, node in tree.items() if node.position is not None}
-    positions = ", ".join(f"{number}, {node.position}" for number, node in splits.items())
-    thresholds = ", ".join(f"{number}, {node.threshold}L" for number, node in splits.items())
-    goes_right = f"{_value_at('position', first_flag)} > map({thresholds})[node]"
-    rows = rows.withColumn("node", F.lit(1))
-    for _ in range(depth):
-        rows = rows.selectExpr("*", f"map({positions})[node] AS position")
-        rows = rows.selectExpr(OUTCOME, "packed", f"2 * node + int({goes_right}) AS node")
-    return rows
+def _routing(tree: dict[int, _Node], first_flag: int, number: int = 1) -> str:
+    """The SQL for the leaf that a packed row reaches."""
+    node = tree[number]
+    if node.position is None:
+        return str(number)
+    left, right = (_routing(tree, first_flag, child) for child in (2 * number, 2 * number + 1))
+    return f"if({_value_at(node.position, first_flag)} <= {node.threshold}L, {left}, {right})"
 
 
 def _propose_splits(
@@ -128,7 +118,7 @@ def _propose_splits(
     Each value of the histogram proposes to send itself and all higher values to the right. The left
     side follows from the node's totals, so a flag's zeros need not be counted.
     """
-    first_flag, positions = len(catalogue.generic), f"sequence(0, {len(catalogue) - 1})"
+    first_flag = len(catalogue.generic)
     predictor = "PARTITION BY node, position"
 
     def left(count: str) -> str:
@@ -142,8 +132,8 @@ def _propose_splits(
     left_impurity = impurity(left("positives"), left("negatives"))
     right_impurity = impurity("right_positives", "right_negatives")
     return (
-        _with_node(rows, first_flag, tree, _depth(frontier[0]))
-        .selectExpr("*", f"explode(if(node IS NULL, NULL, {positions})) AS position")
+        rows.selectExpr("*", f"{_routing(tree, first_flag)} AS node")
+        .selectExpr("*", f"explode(sequence(0, {len(catalogue) - 1})) AS position")
         .selectExpr("*", f"{_value_at('position', first_flag)} AS value")
         .where(f"position < {first_flag} OR value = 1")
         .groupBy("node", "position", "value")

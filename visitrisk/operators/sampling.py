@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitrisk.errors import InputError
 from visitrisk.sources.schemas import quoted
 
 SEED = 46
@@ -30,7 +31,7 @@ PartSizes = Callable[[dict[int, int]], dict[int, list[int]]]
 def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` for exactly ``floor(train_share * rows)`` rows, else ``test``."""
     if not 0 < train_share < 1:
-        raise ValueError(f"The training share must lie between 0 and 1, not {train_share}")
+        raise InputError(f"The training share must lie between 0 and 1, not {train_share}")
 
     def sizes(strata: dict[int, int]) -> dict[int, list[int]]:
         training = {stratum: int(Fraction(str(train_share)) * n) for stratum, n in strata.items()}

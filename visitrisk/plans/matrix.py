@@ -44,10 +44,10 @@ def matrix_incremental_refresh(
     spark: SparkSession, data_dir: str, first_before: datetime = FIRST_STORE_BEFORE
 ) -> DataFrame:
     """Store the matrix as of an earlier load, refresh it with the rest, and show what changed."""
-    tables, mappings = inputs.clinical(spark, data_dir), inputs.mappings(spark, data_dir)
+    source, mappings = FolderSource(spark, data_dir), inputs.mappings(spark, data_dir)
     store = MatrixStore(spark, scratch_folder(spark, "store"))
-    store.refresh(tables, mappings, loaded_before=first_before)
-    store.refresh(tables, mappings)
+    store.refresh(source, mappings, loaded_before=first_before)
+    store.refresh(source, mappings)
     return store.read(changes_since=first_before)
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitrisk.errors import InputError
 from visitrisk.session import run_together
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS, TABLE_SCHEMAS, ddl
 
@@ -29,6 +30,10 @@ class TableSource(ABC):
     def columns(self, table: str) -> list[str]:
         """The columns that the table really has; none if there is no such table."""
 
+    def listing(self) -> DataFrame:
+        """A listing of databases' columns, in the form of ``information_schema.columns``."""
+        return self.read("schema_columns")
+
     def clinical_columns(self) -> dict[str, list[str]]:
         """The real columns of each of the seven clinical tables."""
         lookups = [lambda table=table: self.columns(table) for table in CLINICAL_SCHEMAS]
@@ -129,7 +134,6 @@ class JdbcSource(TableSource):
         return _as_declared(rows, table)
 
     def listing(self) -> DataFrame:
-        """The database's own listing of all its columns, in every schema."""
         return _as_declared(self._load("information_schema.columns"), "schema_columns")
 
     def columns(self, table: str) -> list[str]:

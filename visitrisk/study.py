@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitrisk.errors import InputError
 from visitrisk.functions.demographics import age_at_visit
 
 
@@ -33,11 +34,11 @@ class Study:
 
     def __post_init__(self) -> None:
         if not self.case_labels:
-            raise ValueError("A study needs at least one case label")
+            raise InputError("A study needs at least one case label")
         if self.first_day > self.last_day:
-            raise ValueError(f"The study ends on {self.last_day}, before {self.first_day}")
+            raise InputError(f"The study ends on {self.last_day}, before {self.first_day}")
         if min(self.lookback_months, self.follow_up_months) < 1:
-            raise ValueError("Lookback and follow-up must each last at least one month")
+            raise InputError("Lookback and follow-up must each last at least one month")
 
     def is_case(self, observation: str) -> Column:
         return F.col(observation).isin(*self.case_labels)
