@@ -1,0 +1,87 @@
+"""The tree arithmetic, checked node by node against plain loops."""
+
+import numpy as np
+import pytest
+
+from visitrisk.models.trees import VOTE_SCALE, GrowthRules, Rows, Trees
+
+BIN_COUNTS = np.array([2, 40, 256, *[2] * 14])
+WEIGHT = 2.5
+
+
+def rules(min_split=6, max_depth=0):
+    return GrowthRules(5, min_split, max_depth, 46, BIN_COUNTS, np.array([WEIGHT]))
+
+
+@pytest.fixture(scope="module")
+def rows():
+    random = np.random.default_rng(0)
+    bins = random.integers(0, BIN_COUNTS[:, None], (len(BIN_COUNTS), 400)).astype(np.uint8)
+    bins[6:] &= random.random((11, 400)) < 0.1
+    bins[:, 300:] = bins[:, :1]
+    outcome = (random.random(400) < 0.15 + 0.5 * bins[3]).astype(int)
+    return Rows(np.arange(400) - 200, outcome, bins)
+
+
+def grown(rows, growth_rules):
+    trees = Trees.plant(np.arange(growth_rules.trees), growth_rules)
+    trees.grow(rows, growth_rules)
+    return trees
+
+
+def impurity(draws, outcome):
+    positive, negative = WEIGHT * draws[outcome == 1].sum(), draws[outcome == 0].sum()
+    return positive * negative / (positive + negative)
+
+
+def test_every_node_makes_the_best_split_of_its_candidates(rows):
+    trees = grown(rows, rules())
+    sample, votes = Trees.plant(np.arange(5), rules()).bootstrap(rows), trees.votes(rules())
+
+    def check(node, members, draws):
+        bins, outcome = rows.bins[:, members], rows.outcome[members]
+        weights = np.where(outcome == 1, WEIGHT, 1) * draws
+        assert votes[node] / VOTE_SCALE == pytest.approx(np.average(outcome, weights=weights))
+        splittable = len(members) >= 6 and np.ptp(outcome) and np.ptp(bins, axis=1).any()
+        assert bool(trees.step[node]) == bool(splittable)
+        if not splittable:
+            return 1
+
+        def after(left):
+            return impurity(draws[left], outcome[left]) + impurity(draws[~left], outcome[~left])
+
+        candidates = rules().candidates(trees.key[[node]], trees.tried[[node]] - 4).ravel()
+        options = [after(bins[f] <= cut) for f in candidates for cut in np.unique(bins[f])[:-1]]
+        left, child = bins[trees.feature[node]] <= trees.cut[node], node + trees.step[node]
+        assert len(set(candidates)) == 4 and trees.feature[node] in candidates
+        assert after(left) == pytest.approx(min(options))
+        assert trees.gain[node] == pytest.approx(impurity(draws, outcome) - after(left))
+        below = check(child, members[left], draws[left]), check(child + 1, members[~left], draws[~left])
+        return 1 + sum(below)
+
+    in_tree = [sample.node == root for root in trees.roots]
+    checked = [check(root, sample.row[own], sample.draws[own]) for root, own in enumerate(in_tree)]
+    assert sum(checked) == len(trees) > 200
+
+
+@pytest.mark.parametrize("limits", [(6, 3), (20, 0), (20, 5)])
+def test_pruned_tree_equals_the_tree_grown_with_those_limits(rows, limits):
+    full, limited = grown(rows, rules()), grown(rows, rules(*limits))
+    pruned_votes, limited_votes = full.votes(rules())[full.pruned(*limits)], limited.votes(rules())
+    for deep, shallow in zip(*(each.splits.leaves(rows.bins, each.roots) for each in (full, limited))):
+        assert (pruned_votes[deep] == limited_votes[shallow]).all()
+
+
+def test_bootstrap_draws_are_poisson_and_differ_between_trees():
+    many = Rows(np.arange(50_000), np.zeros(50_000, int), np.zeros((17, 50_000), np.uint8))
+    sample = Trees.plant(np.arange(2), rules()).bootstrap(many)
+    draws = np.zeros((2, 50_000))
+    draws[sample.node, sample.row] = sample.draws
+    assert (draws.mean(), draws.var()) == pytest.approx((1, 1), abs=0.02)
+    assert abs(np.corrcoef(draws)[0, 1]) < 0.02
+
+
+def test_all_predictors_are_candidates_equally_often():
+    many = GrowthRules(20_000, 2, 0, 46, BIN_COUNTS, np.ones(1))
+    candidates = many.candidates(many.tree_keys(np.arange(20_000)), np.zeros(20_000, int))
+    assert np.bincount(candidates.ravel()) / 20_000 == pytest.approx(np.full(17, 4 / 17), abs=0.015)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitrisk.errors import InputError
 from visitrisk.jobs.schema_check import require_columns
 from visitrisk.operators.conformance import COLUMNS_READ
 from visitrisk.operators.joins import lookup_join
@@ -29,7 +30,7 @@ class MatrixStore:
 
     Loads only add rows, so the matrix only gains rows or changes them. Each refresh commits its
     rows together with the load that they are current to; one that stops leaves the store as it was.
-    ``person``, ``concept`` and the mappings have no load time, so a change there needs a new store.
+    ``person`` and ``concept`` have no load time, so a correction there needs a new store.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -69,8 +70,12 @@ class MatrixStore:
         that really differ are written.
         """
         require_columns(source, _REQUIRED_COLUMNS)
-        tables = ClinicalTables.read(source)
+        tables, commit = ClinicalTables.read(source), self._table.last_commit()
+        basis = repr((mappings.fingerprint(), study))
+        if commit and commit["notes"]["basis"] != basis:
+            raise InputError("The store was built with other mappings or another study; start anew")
         current, target = self.loaded_before(), loaded_before or _after_last_load(tables)
+        target = target.astimezone(UTC)
         if current is not None and current >= target:
             logger.info("The store already holds all loads before %s", current)
             return
@@ -79,13 +84,13 @@ class MatrixStore:
             version, inserted_at = 0, F.lit(target)
             changes = database_matrix(known, mappings, study).as_lists()
         else:
-            version = self._table.last_commit()["version"] + 1
+            version = commit["version"] + 1
             inserted_at = F.coalesce("inserted_at", F.lit(target))
             affected = _affected_patients(known, _loaded(known, F.col("loaded_at") >= F.lit(current)))
             known = replace(known, person=known.person.join(affected, "person_id", "left_semi"))
             changes = self._differing(database_matrix(known, mappings, study).as_lists())
         changes = changes.withColumns({"inserted_at": inserted_at, "updated_at": F.lit(target)})
-        self._table.upsert(changes, version, loaded_before=target.astimezone(UTC).isoformat())
+        self._table.upsert(changes, version, loaded_before=target.isoformat(), basis=basis)
         logger.info("The store now holds all loads before %s", target)
 
     def _differing(self, matrix: DataFrame) -> DataFrame:

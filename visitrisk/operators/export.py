@@ -44,7 +44,7 @@ _WHOLE_LINE = "*"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each raw line its typed fields and a ``status``: ``skipped``, ``good`` or ``bad``.
+    """Give each raw line a ``status`` (``skipped``, ``good`` or ``bad``), and type the good ones.
 
     Empty lines and headers are skipped. A bad line has a ``reason`` and, unless the number of
     fields is wrong, the name of its first bad ``field``. Spark's CSV reader is not used because it
@@ -63,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(bad_field.isNotNull(), "bad_integer")
     )
     values = [
-        F.expr(f"try_cast(nullif(get(_texts, {index}), '') AS {data_type}) AS {name}")
+        F.when(bad_field.isNull(), F.expr(f"{data_type}(nullif(_texts[{index}], ''))")).alias(name)
         for index, (name, data_type) in enumerate(EXPORT_FIELDS.items())
     ]
     return (

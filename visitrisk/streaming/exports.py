@@ -9,7 +9,7 @@ from visitrisk.functions.dates import lookback
 from visitrisk.operators.export import event_rows, parse_lines, typed_rows, unreadable_lines
 from visitrisk.session import run_together
 from visitrisk.sources.keyed_table import KeyedTable
-from visitrisk.streaming.runner import append_batch, start_batches
+from visitrisk.streaming.runner import append_batch, read_batches, start_batches
 from visitrisk.study import Study
 
 _STATUSES = ("skipped", "good", "bad")
@@ -25,10 +25,16 @@ class ExportIngest:
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(lines, self._folder, self._write, interval)
 
+    def typed_rows(self) -> DataFrame:
+        return read_batches(self._spark, f"{self._folder}/typed_rows")
+
+    def quarantine(self) -> DataFrame:
+        return read_batches(self._spark, f"{self._folder}/quarantine")
+
     def read(self) -> DataFrame:
         """Per file: its lines, how many were skipped, good and bad, and its latest visit end."""
         return (
-            self._spark.read.parquet(f"{self._folder}/tallies")
+            read_batches(self._spark, f"{self._folder}/tallies")
             .groupBy("file_name")
             .agg(
                 *[F.sum(count).alias(count) for count in ("lines", *_STATUSES)],

@@ -9,7 +9,7 @@ from visitrisk.models.forest import Forest
 from visitrisk.operators.risk_scale import decile_cuts, decile_of, score_distribution, valid_scores
 from visitrisk.sources.files import SharedPath
 from visitrisk.sources.keyed_table import KeyedTable
-from visitrisk.streaming.runner import append_batch, start_batches
+from visitrisk.streaming.runner import append_batch, read_batches, start_batches
 
 # Scores of exactly 0 are in no decile, but count towards their site's total.
 NO_DECILE = 0
@@ -70,4 +70,4 @@ class ForestScoring:
         return start_batches(rows, self._folder, score, interval)
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/scores").drop("batch")
+        return read_batches(self._spark, f"{self._folder}/scores")

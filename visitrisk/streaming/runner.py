@@ -6,7 +6,7 @@ result key and never per record. Large deployments should use Spark's RocksDB st
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -35,3 +35,8 @@ def start_batches(
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add a batch to the table at ``path`` as a partition of its own, which a repeat replaces."""
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`append_batch` has added to the table at ``path``."""
+    return spark.read.parquet(path).drop("batch")
