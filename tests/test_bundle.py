@@ -10,7 +10,7 @@ from visitrisk.jobs.train import Experiment
 from visitrisk.models.bundle import Bundle
 from visitrisk.models.explanations import Neighbourhood
 from visitrisk.models.forest import Forest
-from visitrisk.models.growth import ForestSettings
+from visitrisk.models.settings import ForestSettings
 from visitrisk.plans import modelling
 
 CATALOGUE = Catalogue(drugs=("harm.ful", "protective"), conditions=("noise", "constant"))

@@ -12,16 +12,16 @@ from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.jobs.train import Experiment
 from visitrisk.models.forest import Forest, fit_forest
-from visitrisk.models.growth import ForestSettings, TaskLimits
+from visitrisk.models.settings import ForestSettings, Grid, TaskLimits
 from visitrisk.models.transfer import cross_site_results
-from visitrisk.models.tuning import Grid, search_grid
+from visitrisk.models.tuning import search_grid
 from visitrisk.operators.sampling import with_balanced_weights, with_folds
 from visitrisk.plans import inputs, modelling
 from visitrisk.plans.inputs import SITE_CATALOGUE
 
 FEW_TREES = ForestSettings(trees=6, min_split=10, max_depth=0)
 # A task may hold 100 rows, and the forests above are too large to broadcast.
-TIGHT = TaskLimits(matrix_cells=100 * len(SITE_CATALOGUE), broadcast_nodes=300)
+TIGHT = TaskLimits(matrix_rows=100, broadcast_nodes=300)
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from visitrisk.jobs.refresh import MatrixStore
 from visitrisk.jobs.study_run import Stages, run_study
 from visitrisk.jobs.train import Experiment
 from visitrisk.models.forest import Forest
-from visitrisk.models.tuning import Grid
+from visitrisk.models.settings import Grid
 from visitrisk.plans.mappings_sql import CODE_QUARANTINE
 from visitrisk.plans.matrix_sql import DATABASE_TO_MATRIX
 from visitrisk.sources.files import SharedPath

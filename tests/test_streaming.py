@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, run_sql, settings
 from visitrisk.errors import InputError
 from visitrisk.models.forest import fit_forest
-from visitrisk.models.growth import ForestSettings
+from visitrisk.models.settings import ForestSettings
 from visitrisk.plans import export_sql, inputs, streams_sql
 from visitrisk.sources.tables import FolderSource
 from visitrisk.streaming.clinical import (

@@ -1,5 +1,7 @@
 """The tree arithmetic, checked node by node against plain loops."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ WEIGHT = 2.5
 
 
 def rules(min_split=6, max_depth=0):
-    return GrowthRules(5, min_split, max_depth, 46, BIN_COUNTS, np.array([WEIGHT]))
+    return GrowthRules(BIN_COUNTS, np.array([WEIGHT]), 5, min_split, max_depth, seed=46)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,6 @@ def test_bootstrap_draws_are_poisson_and_differ_between_trees():
 
 
 def test_all_predictors_are_candidates_equally_often():
-    many = GrowthRules(20_000, 2, 0, 46, BIN_COUNTS, np.ones(1))
+    many = replace(rules(), trees=20_000)
     candidates = many.candidates(many.tree_keys(np.arange(20_000)), np.zeros(20_000, int))
     assert np.bincount(candidates.ravel()) / 20_000 == pytest.approx(np.full(17, 4 / 17), abs=0.015)

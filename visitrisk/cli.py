@@ -18,7 +18,7 @@ from visitrisk.jobs.refresh import MatrixStore
 from visitrisk.jobs.study_run import run_study
 from visitrisk.jobs.train import Experiment, build_model
 from visitrisk.models.bundle import Bundle
-from visitrisk.models.tuning import Grid
+from visitrisk.models.settings import Grid
 from visitrisk.operators.conformance import check_databases
 from visitrisk.operators.data_quality import rows_per_year
 from visitrisk.operators.sampling import SEED, TRAIN_SHARE

@@ -1,0 +1,68 @@
+"""The shared description of forests that are being grown, as their tasks use it."""
+
+from collections.abc import Iterator
+from copy import deepcopy
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from visitrisk.models.encoding import Encoding
+from visitrisk.models.node_table import CROWN, node_rows
+from visitrisk.models.trees import CHUNK_PAIRS, GrowthRules, Rows, Trees
+
+
+@dataclass
+class Crown:
+    """The tops of some trees of one forest, and for each node the part that finishes it."""
+
+    forest: int
+    trees: Trees
+    owner: np.ndarray | None = None
+
+
+@dataclass(frozen=True)
+class Blueprint:
+    rules: GrowthRules
+    encoding: Encoding
+    crowns: list[Crown]
+
+    def rows(self, examples: pa.Table) -> Rows:
+        bins = self.encoding.unpack(examples["packed"].combine_chunks())
+        return Rows(examples["row_id"].to_numpy(), examples["outcome"].to_numpy().astype(int), bins)
+
+    def crowns_of(self, forest: int) -> list[Crown]:
+        return [crown for crown in self.crowns if crown.forest == forest]
+
+    def crown_nodes(self, forest: int) -> pa.Table:
+        grown = [(crown.trees, crown.owner) for crown in self.crowns_of(forest)]
+        return pa.Table.from_batches(node_rows(CROWN, grown, self.rules))
+
+    def finish(self, part: int, examples: pa.Table) -> Iterator[tuple[Trees, np.ndarray]]:
+        """Grow a part's branches on its rows; yields the trees and the owner of each node."""
+        training = self.rows(examples.filter(examples["fitted"]))
+        for crown in self.crowns_of(examples["forest"][0].as_py()):
+            if part in crown.owner:
+                trees = deepcopy(crown.trees)
+                trees.is_open &= crown.owner == part
+                trees.grow(training, self.rules)
+                yield trees, np.append(crown.owner, np.full(len(trees) - len(crown.owner), part))
+
+
+def by_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Regroup a partition's batches into larger ones that each hold the rows of one forest."""
+    for examples in _enlarged(batches):
+        for forest in examples["forest"].unique().to_pylist():
+            yield forest, examples.filter(pc.equal(examples["forest"], forest)).combine_chunks()
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= CHUNK_PAIRS:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)

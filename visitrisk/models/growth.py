@@ -6,102 +6,37 @@
    parts that they reach, and each part's task finishes its subtrees.
 
 The result is a table of nodes, so neither the rows nor the model need to fit on one machine.
-Spark ML's forest has only the first phase and gathers every node in one process, which makes the
-unlimited depth of the study's grid slow on small matrices and impossible on large ones.
+Spark ML's forest has only the first phase, stops at depth 30, has no smallest node size for a split
+and gathers every node in one process. That rules it out for the study's grid, whose trees of
+unlimited depth grow with the matrix.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from copy import deepcopy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
+from visitrisk.models.blueprint import Blueprint, Crown, by_forest
 from visitrisk.models.encoding import Encoding
 from visitrisk.models.node_table import CROWN, NODE_SCHEMA, NodeTable, node_rows
-from visitrisk.models.trees import CHUNK_PAIRS, Frontier, GrowthRules, Rows, Trees, chunks
+from visitrisk.models.settings import ForestSettings, TaskLimits
+from visitrisk.models.trees import Cuts, Frontier, GrowthRules, Trees, chunks
 from visitrisk.operators.partitions import spread
-from visitrisk.operators.sampling import SEED
 from visitrisk.session import ship_library
 from visitrisk.sources.scratch import materialize
 
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """A forest of Gini trees with balanced class weights.
-
-    No node with fewer than ``min_split`` rows is split; a ``max_depth`` of 0 means no limit.
-    """
-
-    trees: int = 200
-    min_split: int = 20
-    max_depth: int = 8
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if self.trees < 1 or self.min_split < 2 or self.max_depth < 0:
-            raise InputError(f"Expected trees >= 1, min_split >= 2 and max_depth >= 0: {self}")
-
-
-@dataclass(frozen=True)
-class TaskLimits:
-    """What one task may hold. These bounds decide how the work is divided, never the result."""
-
-    # Rows times predictors, at a byte each.
-    matrix_cells: int = 100_000_000
-    # Tree nodes that are sent to every task.
-    broadcast_nodes: int = 4_000_000
-
-    def rows(self, encoding: Encoding) -> int:
-        return max(1, self.matrix_cells // len(encoding.catalogue))
-
-
-@dataclass
-class Crown:
-    """The tops of some trees of one forest, and for each node the part that finishes it."""
-
-    forest: int
-    trees: Trees
-    owner: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class Blueprint:
-    """What every task is told about the forests being grown."""
-
-    rules: GrowthRules
-    encoding: Encoding
-    crowns: list[Crown]
-
-    def rows(self, examples: pa.Table) -> Rows:
-        bins = self.encoding.unpack(examples["packed"].combine_chunks())
-        return Rows(examples["row_id"].to_numpy(), examples["outcome"].to_numpy().astype(int), bins)
-
-    def crown_nodes(self, forest: int) -> pa.Table:
-        crowns = [crown for crown in self.crowns if crown.forest == forest]
-        nodes = node_rows(CROWN, [(crown.trees, crown.owner) for crown in crowns], self.rules)
-        return pa.Table.from_batches(nodes)
-
-    def finish(self, part: int, examples: pa.Table) -> Iterator[tuple[Trees, np.ndarray]]:
-        """Grow a part's branches on its rows; yields the trees and the owner of each node."""
-        forest = examples["forest"][0].as_py()
-        training = self.rows(examples.filter(examples["fitted"]))
-        for crown in self.crowns:
-            if crown.forest == forest and part in crown.owner:
-                trees = deepcopy(crown.trees)
-                trees.is_open &= crown.owner == part
-                trees.grow(training, self.rules)
-                yield trees, np.pad(crown.owner, (0, len(trees) - len(crown.owner)), constant_values=part)
-
-
 # From the blueprint, a part and the part's rows to the rows of some result.
 PartTask = Callable[[Blueprint, int, pa.Table], Iterator[pa.RecordBatch]]
 
+_CUTS_SCHEMA = ", ".join(
+    f"{name} {'double' if name == 'impurity' else 'bigint'}" for name in ("crown", *Cuts._fields)
+)
+
 
 class Growth:
     """Forests whose crowns are grown, and whose branches grow when a result is computed.
@@ -119,167 +54,135 @@ class Growth:
         limits: TaskLimits,
     ):
         self._spark = examples.sparkSession
-        self._limits = limits
-        self._task_rows = limits.rows(encoding)
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self._task_rows = limits.rows(encoding.catalogue)
         ship_library(self._spark)
 
         sizes, weights = _class_balance(examples, forests)
-        rules = GrowthRules(**asdict(settings), bin_counts=encoding.bin_counts, positive_weights=weights)
-        self._large = sizes > self._task_rows
-        crowns = []
-        for forest, numbers in enumerate(np.arange(forests * settings.trees).reshape(forests, -1)):
-            runs = numbers[:, None] if self._large[forest] else chunks(numbers, sizes[forest])
-            crowns += [Crown(forest, Trees.plant(run, rules)) for run in runs]
-        self._blueprint = Blueprint(rules, encoding, crowns)
-
-        if self._large.any():
-            tasks = max(self._parallelism, math.ceil(sizes.sum() / self._task_rows))
-            self._examples = materialize(examples, "examples").repartition(tasks, "row_id")
-            self._grow_crowns(settings, forests)
+        self._is_large = sizes > self._task_rows
+        rules = GrowthRules(encoding.bin_counts, weights, **asdict(settings))
+        self._blueprint = Blueprint(rules, encoding, self._plant(rules, sizes))
+        if self._is_large.any():
+            tasks = max(self._cores, math.ceil(sizes.sum() / self._task_rows))
+            self._examples = materialize(examples.repartition(tasks, "row_id"), "examples")
+            self._grow_crowns(limits.broadcast_nodes)
         else:
             self._examples = spread(examples)
-        self._assign_parts()
+        self._parts = self._assign_parts()
         self._shared = self._spark.sparkContext.broadcast(self._blueprint)
 
-    @property
-    def _parallelism(self) -> int:
-        return self._spark.sparkContext.defaultParallelism
-
     def nodes(self) -> DataFrame:
         """The finished forests, as a table of nodes."""
 
         def branch_nodes(blueprint: Blueprint, part: int, examples: pa.Table):
             return node_rows(part, blueprint.finish(part, examples), blueprint.rules)
 
-        crowns = [self._blueprint.crown_nodes(forest) for forest in range(len(self._large))]
-        crown_nodes = self._spark.createDataFrame(pa.concat_tables(crowns))
-        return self.map_branches(branch_nodes, NODE_SCHEMA).unionByName(crown_nodes)
-
-    def map_branches(self, task: PartTask, schema: str) -> DataFrame:
-        """Shuffle each row to the parts that it reaches, and run ``task`` on every part."""
-        shared = self._shared
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples = pa.Table.from_batches(batches)
-            yield from task(shared.value, examples["part"][0].as_py(), examples)
+        crowns = pa.concat_tables(map(self._blueprint.crown_nodes, range(len(self._is_large))))
+        branches = self._map_branches(branch_nodes, NODE_SCHEMA)
+        return branches.unionByName(self._spark.createDataFrame(crowns.combine_chunks()))
 
-        # A task per part: their input is small for the work it causes, so Spark must not merge them.
-        parts = self._routed().repartitionById(max(self._parts, 1), "part")
-        return parts.groupBy("part").applyInArrow(run, schema)
-
-    def map_leaves(self, task: PartTask, schema: str) -> DataFrame:
-        """Like :meth:`map_branches`, but also for the leaves of the crowns.
+    def map_parts(self, task: PartTask, schema: str) -> DataFrame:
+        """Run ``task`` on every part that has leaves, with the rows that reach it.
 
-        Such a leaf can be of any size, so its rows are handled in batches where they lie.
+        A leaf of the crown can be of any size, so there the rows are taken in batches where they lie.
         """
         shared = self._shared
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, examples in _by_forest(batches):
+        def run_on_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, examples in by_forest(batches):
                 yield from task(shared.value, CROWN, examples)
 
-        results = self.map_branches(task, schema)
-        return results.union(self._examples.mapInArrow(run, schema)) if self._large.any() else results
+        results = self._map_branches(task, schema)
+        if self._is_large.any():
+            results = results.union(self._examples.mapInArrow(run_on_crown, schema))
+        return results
 
-    def _routed(self) -> DataFrame:
-        """Each example once for every ``part`` that it reaches."""
-        shared = self._shared
-        if not self._large.any():
-            parts = [set() for _ in self._large]
-            for crown in self._blueprint.crowns:
-                parts[crown.forest].update(crown.owner.tolist())
-            parts_by_forest = F.lit([sorted(numbers) for numbers in parts])
-            return self._examples.withColumn("part", F.explode(parts_by_forest[F.col("forest")]))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blueprint = shared.value
-            for forest, examples in _by_forest(batches):
-                crown = NodeTable.from_arrow(blueprint.crown_nodes(forest))
-                for row, part in crown.branches(blueprint.rows(examples).bins):
-                    yield from examples.take(row).append_column("part", pa.array(part)).to_batches()
-
-        return self._examples.mapInArrow(route, f"{self._examples.schema.toDDL()}, part int")
+    def _plant(self, rules: GrowthRules, sizes: np.ndarray) -> list[Crown]:
+        crowns = []
+        for forest, size in enumerate(sizes):
+            numbers = forest * rules.trees + np.arange(rules.trees)
+            runs = numbers[:, None] if self._is_large[forest] else chunks(numbers, size)
+            crowns += [Crown(forest, Trees.plant(run, rules)) for run in runs]
+        return crowns
 
-    def _grow_crowns(self, settings: ForestSettings, forests: int) -> None:
+    def _grow_crowns(self, max_nodes: int) -> None:
+        rules, crowns = self._blueprint.rules, self._blueprint.crowns
         # Trees that are sure to stay small are finished here, which spares the shuffle of rows.
-        most_nodes = forests * settings.trees * 2 ** (settings.max_depth + 1)
-        finish = settings.max_depth > 0 and most_nodes <= self._limits.broadcast_nodes
-        crowns = self._blueprint.crowns
-        while True:
-            crowded = {}
+        all_trees = len(self._is_large) * rules.trees
+        finish = rules.max_depth > 0 and all_trees * 2 ** (rules.max_depth + 1) <= max_nodes
+
+        def crowded_nodes() -> Iterator[tuple[int, np.ndarray]]:
             for index, crown in enumerate(crowns):
                 trees = crown.trees
                 too_big = (trees.depth == 0) | (trees.negatives + trees.positives > self._task_rows)
                 nodes = np.flatnonzero(trees.is_open & (too_big | finish))
-                if self._large[crown.forest] and len(nodes):
-                    crowded[index] = nodes
-            if not crowded:
-                return
-            self._split_level(crowded)
-            if sum(len(crown.trees) for crown in crowns) > self._limits.broadcast_nodes:
+                if self._is_large[crown.forest] and len(nodes):
+                    yield index, nodes
+
+        while crowded := dict(crowded_nodes()):
+            for index, cuts in _best_cuts(self._examples, self._blueprint, crowded):
+                crowns[index].trees.split(cuts, rules)
+            if sum(len(crown.trees) for crown in crowns) > max_nodes:
                 raise InputError("The matrix is too large for these task limits; raise one of them")
 
-    def _split_level(self, crowded: dict[int, np.ndarray]) -> None:
-        """Split the given nodes of each crown, from one pass over all rows."""
-        shared = self._spark.sparkContext.broadcast((self._blueprint, crowded))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blueprint, nodes_by_crown = shared.value
-            tallies = {}
-            for forest, examples in _by_forest(batches):
-                rows = blueprint.rows(examples)
-                for index, nodes in nodes_by_crown.items():
-                    if blueprint.crowns[index].forest == forest:
-                        trees = blueprint.crowns[index].trees
-                        frontier = Frontier(trees, nodes, blueprint.rules)
-                        sample = frontier.members(trees.bootstrap(rows))
-                        tallies[index] = tallies.get(index, 0) + frontier.tally(rows, sample)
-            for index, tally in tallies.items():
-                cell = np.flatnonzero(tally)
-                yield pa.record_batch({"crown": np.full(len(cell), index), "cell": cell, "n": tally[cell]})
-
-        totals = (
-            self._examples.where("fitted")
-            .mapInArrow(count, "crown bigint, cell bigint, n bigint")
-            .groupBy("crown", "cell")
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-            .sort_by("crown")
-        )
-        shared.destroy()
-        crown_of, cell, n = (column.to_numpy() for column in totals.columns)
-        for index, nodes in crowded.items():
-            trees = self._blueprint.crowns[index].trees
-            frontier = Frontier(trees, nodes, self._blueprint.rules)
-            own = slice(*np.searchsorted(crown_of, [index, index + 1]))
-            tally = np.zeros(frontier.tally_size, np.int64)
-            tally[cell[own]] = n[own]
-            trees.split(frontier, tally, self._blueprint.rules)
-
-    def _assign_parts(self) -> None:
-        """Pack the open nodes into parts, each of which is reached by about one task's rows."""
-        self._parts = 0
-        for forest, is_large in enumerate(self._large):
-            crowns = [crown for crown in self._blueprint.crowns if crown.forest == forest]
+    def _assign_parts(self) -> int:
+        """Pack the open nodes into parts that about one task's rows reach; returns their number."""
+        parts = 0
+        for forest, is_large in enumerate(self._is_large):
+            crowns = self._blueprint.crowns_of(forest)
             # The trees of a small forest all need the same rows, so they share parts.
-            groups = len(crowns) if is_large else min(len(crowns), self._parallelism)
+            groups = len(crowns) if is_large else min(len(crowns), self._cores)
             for group in range(groups):
-                first = self._parts
+                first = parts
                 for crown in crowns[group::groups]:
                     trees = crown.trees
                     load = (trees.negatives + trees.positives) * trees.is_open
                     part = first + (load.cumsum() - load) // self._task_rows
                     crown.owner = np.where(trees.is_open, part, CROWN)
-                    self._parts = max(self._parts, int(crown.owner.max()) + 1)
+                    parts = max(parts, int(crown.owner.max()) + 1)
+        return parts
+
+    def _routed(self) -> DataFrame:
+        """Each example once for every ``part`` that it reaches."""
+        shared = self._shared
+        if not self._is_large.any():
+            parts = [
+                sorted({int(crown.owner[0]) for crown in self._blueprint.crowns_of(forest)})
+                for forest in range(len(self._is_large))
+            ]
+            return self._examples.withColumn("part", F.explode(F.get(F.lit(parts), "forest")))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blueprint = shared.value
+            for forest, examples in by_forest(batches):
+                crown = NodeTable.from_arrow(blueprint.crown_nodes(forest))
+                for row, part in crown.branches(blueprint.rows(examples).bins):
+                    yield from examples.take(row).append_column("part", pa.array(part)).to_batches()
+
+        return self._examples.mapInArrow(route, f"{self._examples.schema.toDDL()}, part int")
+
+    def _map_branches(self, task: PartTask, schema: str) -> DataFrame:
+        shared = self._shared
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            examples = pa.Table.from_batches(batches)
+            yield from task(shared.value, examples["part"][0].as_py(), examples)
+
+        # A task per part: their input is small for the work it causes, so Spark must not merge them.
+        parts = self._routed().repartitionById(max(self._parts, 1), "part")
+        return parts.groupBy("part").applyInArrow(run, schema)
 
 
 def _class_balance(examples: DataFrame, forests: int) -> tuple[np.ndarray, np.ndarray]:
     """Each forest's number of rows, and the weight that makes its positives equal its negatives."""
-    learned = [F.count_if(F.col("fitted") & (F.col("outcome") == outcome)) for outcome in (0, 1)]
-    unlabelled = F.count_if(~F.col("outcome").isin(0, 1).eqNullSafe(True))
-    counts = examples.groupBy("forest").agg(F.count("*"), *learned, unlabelled).collect()
+    counts = examples.groupBy("forest").agg(
+        F.count("*"),
+        F.expr("count_if(fitted AND outcome = 0)"),
+        F.expr("count_if(fitted AND outcome = 1)"),
+        F.expr("count_if(outcome IS NULL OR outcome NOT IN (0, 1))"),
+    )
     sizes, weights = np.zeros(forests, int), np.ones(forests)
-    for forest, size, negatives, positives, others in counts:
+    for forest, size, negatives, positives, others in counts.collect():
         if others:
             raise InputError(f"The outcome must be 0 or 1, but {others} rows have something else")
         sizes[forest] = size
@@ -288,13 +191,46 @@ def _class_balance(examples: DataFrame, forests: int) -> tuple[np.ndarray, np.nd
     return sizes, weights
 
 
-def _by_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """Regroup a partition's batches into larger ones that each hold the rows of one forest."""
-    pending, batches = [], iter(batches)
-    while (batch := next(batches, None)) is not None or pending:
-        if batch is not None:
-            pending.append(batch)
-        if batch is None or sum(map(len, pending)) >= CHUNK_PAIRS:
-            examples, pending = pa.Table.from_batches(pending).combine_chunks(), []
-            for forest in examples["forest"].unique().to_pylist():
-                yield forest, examples.filter(pc.equal(examples["forest"], forest))
+def _best_cuts(
+    examples: DataFrame, blueprint: Blueprint, nodes_by_crown: dict[int, np.ndarray]
+) -> Iterator[tuple[int, Cuts]]:
+    """The best cuts of the given nodes of each crown, from one pass over all rows."""
+    shared = examples.sparkSession.sparkContext.broadcast((blueprint, nodes_by_crown))
+
+    def frontier_of(index: int) -> Frontier:
+        blueprint, nodes_by_crown = shared.value
+        return Frontier(blueprint.crowns[index].trees, nodes_by_crown[index], blueprint.rules)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (blueprint, nodes_by_crown), tallies = shared.value, {}
+        for forest, batch in by_forest(batches):
+            rows = blueprint.rows(batch)
+            for index in nodes_by_crown:
+                if (crown := blueprint.crowns[index]).forest == forest:
+                    frontier = frontier_of(index)
+                    members = frontier.members(crown.trees.bootstrap(rows))
+                    tallies[index] = tallies.get(index, 0) + frontier.tally(rows, members)
+        for index, tally in tallies.items():
+            cell = np.flatnonzero(tally)
+            yield pa.record_batch({"crown": np.full(len(cell), index), "cell": cell, "n": tally[cell]})
+
+    def choose(totals: pa.Table) -> pa.Table:
+        frontier = frontier_of(index := totals["crown"][0].as_py())
+        tally = np.zeros(frontier.tally_size, np.int64)
+        tally[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+        cuts = frontier.best_cuts(tally)
+        return pa.table({"crown": np.full(len(cuts.node), index), **cuts._asdict()})
+
+    # One row per node comes back; the caller has bounded the number of nodes.
+    chosen = (
+        examples.where("fitted")
+        .mapInArrow(count, "crown bigint, cell bigint, n bigint")
+        .groupBy("crown", "cell")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("crown")
+        .applyInArrow(choose, _CUTS_SCHEMA)
+        .toArrow()
+    )
+    shared.destroy()
+    for index, cuts in chosen.sort_by("node").to_pandas().groupby("crown"):
+        yield index, Cuts(*(cuts[name].to_numpy() for name in Cuts._fields))

@@ -1,18 +1,19 @@
 """Whether a model fitted at one site carries over to the others."""
 
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.errors import InputError
-from visitrisk.functions.measures import confusion_counts, confusion_measures
-from visitrisk.models.forest import fit_forests
-from visitrisk.models.growth import ForestSettings
+from visitrisk.functions.arrays import text_array
+from visitrisk.functions.measures import confusion_counts, confusion_measures, is_alert
+from visitrisk.models.forest import fit_forests, with_probabilities
+from visitrisk.models.settings import ForestSettings
 from visitrisk.sources.literals import literal_table
 
-MAX_SITES = 200
+SITES_PER_PASS = 16
 
 _COUNTS_SCHEMA = (
     "train_site string, test_site string, train_n bigint, n bigint, positives bigint, "
@@ -23,32 +24,41 @@ _COUNTS_SCHEMA = (
 def cross_site_results(
     matrix: DataFrame, catalogue: Catalogue, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Fit a forest on each ``site`` that has both outcomes, and test it on every other site."""
+    """Fit a forest on each ``site`` that has both outcomes, and test it on every other site.
+
+    Several sites' forests share each pass over the matrix, and no site is confined to one task.
+    """
     sites = (
         matrix.groupBy("site")
         .agg(F.count("*").alias("n"), F.sum(OUTCOME).alias("positives"))
-        .where((F.col("positives") > 0) & (F.col("positives") < F.col("n")))
-        .orderBy("site")
-        .take(MAX_SITES + 1)
+        .where("0 < positives AND positives < n")
+    )
+    counts = [
+        _test_elsewhere(matrix, catalogue, group, settings)
+        for group in batched(sites.toLocalIterator(), SITES_PER_PASS)
+    ]
+    no_sites = literal_table(matrix.sparkSession, [], _COUNTS_SCHEMA)
+    return reduce(DataFrame.unionByName, counts, no_sites).select("*", *confusion_measures("auc"))
+
+
+def _test_elsewhere(
+    matrix: DataFrame, catalogue: Catalogue, sites: tuple[Row, ...], settings: ForestSettings
+) -> DataFrame:
+    names, sizes = text_array([site.site for site in sites]), F.lit([site.n for site in sites])
+    number = F.array_position(names, F.col("site")) - 1
+    forests = fit_forests(matrix.where(number >= 0), catalogue, number, len(sites), settings)
+    return (
+        with_probabilities(matrix, forests)
+        .select("site", OUTCOME, F.posexplode("probabilities").alias("forest", "probability"))
+        .groupBy(
+            F.get(names, "forest").alias("train_site"),
+            F.col("site").alias("test_site"),
+            F.get(sizes, "forest").alias("train_n"),
+        )
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(OUTCOME).alias("positives"),
+            *confusion_counts(is_alert("probability")),
+        )
+        .where("train_site != test_site")
     )
-    if len(sites) > MAX_SITES:
-        raise InputError(f"Testing every site on every other takes at most {MAX_SITES} sites")
-
-    counts = [literal_table(matrix.sparkSession, [], _COUNTS_SCHEMA)]
-    if sites:
-        number = F.array_position(F.lit([site.site for site in sites]), F.col("site")) - 1
-        forests = fit_forests(matrix.where(number >= 0), catalogue, number, len(sites), settings)
-        for site, forest in zip(sites, forests):
-            tested = forest.score(matrix.where(F.col("site") != site.site)).groupBy(
-                F.lit(site.site).alias("train_site"),
-                F.col("site").alias("test_site"),
-                F.lit(site.n).cast("bigint").alias("train_n"),
-            )
-            counts.append(
-                tested.agg(
-                    F.count("*").alias("n"),
-                    F.sum(OUTCOME).alias("positives"),
-                    *confusion_counts(F.col("prediction") == 1),
-                )
-            )
-    return reduce(DataFrame.unionByName, counts).select("*", *confusion_measures("auc"))

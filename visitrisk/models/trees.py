@@ -63,6 +63,20 @@ class Sample(NamedTuple):
     draws: np.ndarray
 
 
+class Cuts(NamedTuple):
+    """The best split of each of some nodes; its impurity is infinite if there is none."""
+
+    node: np.ndarray
+    rows: np.ndarray
+    impurity: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left_negatives: np.ndarray
+    left_positives: np.ndarray
+    right_negatives: np.ndarray
+    right_positives: np.ndarray
+
+
 class Splits(NamedTuple):
     """What it takes to walk down trees: a node's children lie ``step`` and ``step + 1`` after it."""
 
@@ -99,27 +113,34 @@ class Splits(NamedTuple):
 class GrowthRules:
     """How trees grow. Tree number t belongs to forest ``t // trees``."""
 
+    bin_counts: np.ndarray
+    # Per forest, what a positive row weighs if a negative one weighs 1.
+    positive_weights: np.ndarray
     trees: int
     min_split: int
     max_depth: int
     seed: int
-    bin_counts: np.ndarray
-    # Per forest, what a positive row weighs if a negative one weighs 1.
-    positive_weights: np.ndarray
+
+    @property
+    def candidates_per_node(self) -> int:
+        return math.isqrt(len(self.bin_counts))
+
+    def weights(self, tree: np.ndarray) -> np.ndarray:
+        return self.positive_weights[tree // self.trees]
 
     def tree_keys(self, tree: np.ndarray) -> np.ndarray:
         seed = _mix(np.array([self.seed]).astype(np.uint64))
         return _mix(seed + (tree % self.trees).astype(np.uint64))
 
     def candidates(self, key: np.ndarray, tried: np.ndarray) -> np.ndarray:
-        """The predictors that nodes choose from: the square root of their number, a column a node.
+        """The predictors that nodes choose from, as a column per node.
 
         A node goes through the list from a random start, with a random stride that repeats none.
         """
         predictors = len(self.bin_counts)
         strides = np.flatnonzero(np.gcd(np.arange(predictors + 1), predictors) == 1)
         stride, start = np.divmod((key >> 1).astype(np.int64), predictors)
-        steps = tried + np.arange(math.isqrt(predictors))[:, None]
+        steps = tried + np.arange(self.candidates_per_node)[:, None]
         return (start + strides[stride % len(strides)] * steps) % predictors
 
 
@@ -131,6 +152,7 @@ class Frontier:
         self.features = rules.candidates(trees.key[nodes], trees.tried[nodes])
         self.widths = rules.bin_counts[self.features]
         self.tally_size = 2 * int(self.widths.sum()) + len(nodes)
+        self._weights = rules.weights(trees.tree[nodes])
         self._slots = np.full(len(trees), -1)
         self._slots[nodes] = np.arange(len(nodes))
 
@@ -154,11 +176,8 @@ class Frontier:
         draws = np.concatenate(histograms, axis=1).astype(np.int64).ravel()
         return np.concatenate([draws, np.bincount(slot, minlength=len(self.nodes))])
 
-    def best_cuts(self, tally: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node: the least impurity after a split, its feature and cut, and its sides' draws.
-
-        The impurity is infinite where all candidates are constant.
-        """
+    def best_cuts(self, tally: np.ndarray) -> Cuts:
+        """For each node, the split of a candidate that leaves the least weighted Gini impurity."""
         count, widths = len(self.nodes), self.widths.ravel()
         starts = widths.cumsum() - widths
         draws = tally[:-count].reshape(2, -1)
@@ -173,7 +192,7 @@ class Frontier:
         running = draws.cumsum(axis=1)
         left = running - np.repeat(running[:, first] - draws[:, first], sizes, axis=1)
         right = np.repeat(running[:, first + sizes - 1], sizes, axis=1) - running
-        weights = np.repeat(np.tile(weight, len(self.features)), sizes)
+        weights = np.repeat(np.tile(self._weights, len(self.features)), sizes)
         with np.errstate(invalid="ignore"):
             after = _impurity(*left, weights) + _impurity(*right, weights)
         after[np.isnan(after)] = np.inf
@@ -182,8 +201,8 @@ class Frontier:
         winner = least.reshape(-1, count).argmin(axis=0) * count + np.arange(count)
         lowest_cuts = np.flatnonzero(after == np.repeat(least, sizes))
         best = lowest_cuts[np.searchsorted(lowest_cuts, first[winner])]
-        cut = cell[best] - starts[winner]
-        return least[winner], self.features.flat[winner], cut, left[:, best], right[:, best]
+        split = least[winner], self.features.flat[winner], cell[best] - starts[winner]
+        return Cuts(self.nodes, tally[-count:], *split, *left[:, best], *right[:, best])
 
 
 @dataclass
@@ -244,31 +263,32 @@ class Trees:
         while self.is_open.any():
             frontier = Frontier(self, np.flatnonzero(self.is_open), rules)
             sample = frontier.members(sample)
-            self.split(frontier, frontier.tally(rows, sample), rules)
+            self.split(frontier.best_cuts(frontier.tally(rows, sample)), rules)
             sample = sample._replace(node=self.splits.step_down(rows.bins, sample.row, sample.node))
 
-    def split(self, frontier: Frontier, tally: np.ndarray, rules: GrowthRules) -> None:
-        """Split each frontier node where the weighted Gini impurity falls most.
+    def split(self, cuts: Cuts, rules: GrowthRules) -> None:
+        """Apply the cuts that the rules allow.
 
-        A node whose candidates are all constant stays open and tries the next ones.
+        A node whose candidates were all constant stays open and tries the next ones.
         """
-        nodes = frontier.nodes
-        weight = rules.positive_weights[self.tree[nodes] // rules.trees]
-        after, feature, cut, left, right = frontier.best_cuts(tally, weight)
-        self.negatives[nodes], self.positives[nodes] = whole = left + right
-        self.rows[nodes] = tally[-len(nodes) :]
-        self.tried[nodes] += len(frontier.features)
-        may_split = (self.rows[nodes] >= rules.min_split) & whole.all(axis=0)
-        found = np.isfinite(after)
+        nodes = cuts.node
+        negatives = np.stack([cuts.left_negatives, cuts.right_negatives], axis=1)
+        positives = np.stack([cuts.left_positives, cuts.right_positives], axis=1)
+        self.negatives[nodes] = cuts.left_negatives + cuts.right_negatives
+        self.positives[nodes] = cuts.left_positives + cuts.right_positives
+        self.rows[nodes] = cuts.rows
+        self.tried[nodes] += rules.candidates_per_node
+        is_mixed = (self.negatives[nodes] > 0) & (self.positives[nodes] > 0)
+        may_split, found = is_mixed & (cuts.rows >= rules.min_split), np.isfinite(cuts.impurity)
         self.is_open[nodes] = may_split & ~found & (self.tried[nodes] < len(rules.bin_counts))
 
         chosen = np.flatnonzero(may_split & found)
         parents = nodes[chosen]
-        gain = _impurity(*whole[:, chosen], weight[chosen]) - after[chosen]
-        self.feature[parents], self.cut[parents] = feature[chosen], cut[chosen]
-        self.gain[parents] = np.maximum(gain, 0)
-        children = np.stack([left[:, chosen], right[:, chosen]], axis=2).reshape(2, -1)
-        self._add_children(parents, *children, rules)
+        weights = rules.weights(self.tree[parents])
+        before = _impurity(self.negatives[parents], self.positives[parents], weights)
+        self.feature[parents], self.cut[parents] = cuts.feature[chosen], cuts.cut[chosen]
+        self.gain[parents] = np.maximum(before - cuts.impurity[chosen], 0)
+        self._add_children(parents, negatives[chosen].ravel(), positives[chosen].ravel(), rules)
 
     def _add_children(
         self, parents: np.ndarray, negatives: np.ndarray, positives: np.ndarray, rules: GrowthRules
@@ -286,7 +306,7 @@ class Trees:
 
     def votes(self, rules: GrowthRules) -> np.ndarray:
         """Each node's weighted share of positives, out of ``VOTE_SCALE``."""
-        positives = self.positives * rules.positive_weights[self.tree // rules.trees]
+        positives = self.positives * rules.weights(self.tree)
         share = positives / np.maximum(positives + self.negatives, np.finfo(float).tiny)
         return np.rint(share * VOTE_SCALE).astype(np.int64)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that is read in fewer pieces than there are cores over all of them.
+    """Deal rows that come from fewer files than there are cores over all cores.
 
-    A large table has pieces enough and is left where it is, as is a stream.
+    A large table has files enough and is left where it is, as is a stream.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)

@@ -33,67 +33,75 @@ def score_distribution(rows: DataFrame, score: str, by: Sequence[str] = ()) -> D
     # Adding zero turns -0.0 into 0.0, so that the two share a slice.
     scores = rows.select(*by, (F.col(score) + 0.0).alias("score"), "outcome")
     sliced = _score_slicer(scores).transform(scores)
-    counts = sliced.groupBy(*by, "slice", "score").agg(
-        F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("positives")
-    )
-    # A group has one row per slice here, however many scores it has.
-    group = Window.partitionBy(*by)
+    sizes = [F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("positives")]
+    # The list has one entry per slice, however many scores the group has.
     slices = (
         sliced.groupBy(*by, "slice")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("positives"))
-        .select(
-            *by,
-            "slice",
-            (F.sum("n").over(group.orderBy("slice")) - F.col("n")).alias("slice_start"),
-            F.sum("n").over(group).alias("total_n"),
-            F.sum("positives").over(group).alias("total_positives"),
+        .agg(*sizes)
+        .groupBy(*by)
+        .agg(
+            F.sum("n").alias("total_n"),
+            F.sum("positives").alias("total_positives"),
+            F.collect_list(F.struct("slice", "n")).alias("slices"),
         )
+        .withColumn("slice", F.explode("slices.slice"))
+        .withColumn("start", F.expr("aggregate(slices, 0L, (n, s) -> n + if(s.slice < slice, s.n, 0))"))
+        .drop("slices")
     )
     in_slice = F.sum("n").over(Window.partitionBy(*by, "slice").orderBy("score")) - F.col("n")
     return (
-        counts.withColumn("n_below", in_slice)
+        sliced.groupBy(*by, "slice", "score")
+        .agg(*sizes)
+        .withColumn("n_below", in_slice)
         .join(slices, [*by, "slice"])
-        .withColumn("n_below", F.col("slice_start") + F.col("n_below"))
-        .drop("slice", "slice_start")
+        .withColumn("n_below", F.col("start") + F.col("n_below"))
+        .drop("slice", "start")
     )
 
 
 def _score_slicer(scores: DataFrame) -> Bucketizer:
-    """Cuts the scores into ranges of about equal size, a few per shuffle partition."""
-    slices = 4 * int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Cuts the scores into ranges of about equal size, two per shuffle partition."""
+    slices = 2 * int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [index / slices for index in range(1, slices)]
     bounds = scores.approxQuantile("score", shares, 0.5 / slices)
     splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
     return Bucketizer(splits=splits, inputCol="score", outputCol="slice", handleInvalid="keep")
 
 
-def quantile_cuts(distribution: DataFrame, parts: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``cut`` after each ``part`` from 1 to ``parts - 1``.
+def _nearby_cuts(parts: int) -> tuple[Column, Column]:
+    """The first and last cut that lie less than one position from a row with this score.
 
-    Cut k lies at position ``(n - 1) * k / parts`` of the sorted scores, interpolated linearly.
-    Positions are worked out in whole numbers, so they are exact.
+    Cut k lies at position ``(total_n - 1) * k / parts`` of the sorted scores. Positions are worked
+    out in whole numbers, so they are exact. A score near no cut has its first after its last.
     """
-    # A score takes part in the cuts that lie less than one position from one of its rows.
-    first = F.expr(f"if(n_below = 0, 1, (n_below - 1) * {parts} div (total_n - 1) + 1)")
-    last = F.expr(
-        f"if(n_below + n = total_n, {parts - 1}, ((n_below + n) * {parts} - 1) div (total_n - 1))"
-    )
-    fraction = (F.col("total_n") - 1) * F.col("part") % parts / parts
-    return (
-        distribution.where(first <= last)
-        .withColumn("part", F.explode(F.sequence(first, last).cast("array<int>")))
-        .groupBy(*by, "part", "total_n")
-        .agg(F.min("score").alias("low"), F.max("score").alias("high"))
-        .select(*by, "part", _interpolate(F.col("low"), F.col("high"), fraction).alias("cut"))
-    )
+    first = f"if(n_below = 0, 1, (n_below - 1) * {parts} div (total_n - 1) + 1)"
+    last = f"if(n_below + n = total_n, {parts - 1}, ((n_below + n) * {parts} - 1) div (total_n - 1))"
+    return F.expr(f"int({first})"), F.expr(f"int({last})")
+
 
+def _cut(nearby_scores: Column, number: Column, parts: int) -> Column:
+    """The aggregate that interpolates a cut between the one or two scores around it.
 
-def _interpolate(low: Column, high: Column, fraction: Column) -> Column:
-    """Interpolate without ever rounding up to ``high``, which would move it across the cut."""
+    It never reaches a higher score through rounding, which would move that score across the cut.
+    """
+    low, high = F.min(nearby_scores), F.max(nearby_scores)
+    fraction = (F.col("total_n") - 1) * number % parts / parts
     just_below_high = F.least(high * math.nextafter(1.0, 0.0), high - math.ulp(0.0))
     return F.greatest(low, F.least(low + (high - low) * fraction, just_below_high))
 
 
+def quantile_cuts(distribution: DataFrame, parts: int) -> DataFrame:
+    """The ``cut`` after each ``part`` from 1 to ``parts - 1`` of an ungrouped distribution."""
+    first, last = _nearby_cuts(parts)
+    return (
+        distribution.where(first <= last)
+        .withColumn("part", F.explode(F.sequence(first, last)))
+        .groupBy("part", "total_n")
+        .agg(_cut(F.col("score"), F.col("part"), parts).alias("cut"))
+        .drop("total_n")
+    )
+
+
 def percentile_cuts(distribution: DataFrame) -> DataFrame:
     return quantile_cuts(distribution, PERCENTILES).withColumnRenamed("part", "percentile")
 
@@ -132,31 +140,13 @@ def decile_risks(distribution: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     then nothing to compare it with. The number needed to harm is infinite where the risks are
     equal, and the odds ratio is 0 for a decile without negatives.
     """
-    # The number of cut positions that lie before a score's first row, plus one.
-    decile = F.expr(f"if(n_below = 0, 1, (n_below * {DECILES} - 1) div (total_n - 1) + 1)")
-    cuts = quantile_cuts(distribution, DECILES, by)
-    counts = (
-        distribution.where(F.col("score") > 0)
-        .groupBy(*by, decile.cast("int").alias("decile"), "total_n", "total_positives")
-        .agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
-    )
-    sides = F.array(
-        F.struct(F.col("part").alias("decile"), F.lit(0.0).alias("pmin"), F.col("cut").alias("pmax")),
-        F.struct((F.col("part") + 1).alias("decile"), F.col("cut").alias("pmin"), F.lit(1.0).alias("pmax")),
-    )
-    ranges = (
-        cuts.select(*by, F.inline(sides))
-        .groupBy(*by, "decile")
-        .agg(F.max("pmin").alias("pmin"), F.min("pmax").alias("pmax"))
-    )
-
     n, positives = F.col("n"), F.col("positives")
     rest_n, rest_positives = F.col("total_n") - n, F.col("total_positives") - positives
     risk, rest_risk = positives / n, rest_positives / rest_n
-    odds, rest_odds = F.try_divide(positives, n - positives), rest_positives / (rest_n - rest_positives)
+    odds_ratio = F.try_divide(positives, n - positives) / (rest_positives / (rest_n - rest_positives))
     return (
-        counts.join(ranges, [*by, "decile"])
-        .where((rest_positives > 0) & (rest_positives < rest_n))
+        _decile_counts(distribution, by)
+        .where((n > 0) & (rest_positives > 0) & (rest_positives < rest_n))
         .select(
             *by,
             F.concat(F.lit("D"), "decile").alias("label"),
@@ -168,12 +158,33 @@ def decile_risks(distribution: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "total_positives",
             risk.alias("proportion"),
             (risk / rest_risk).alias("relative_risk"),
-            F.coalesce(odds / rest_odds, F.lit(0.0)).alias("odds_ratio"),
+            F.coalesce(odds_ratio, F.lit(0.0)).alias("odds_ratio"),
             F.coalesce(F.try_divide(F.lit(1), risk - rest_risk), F.lit(math.inf)).alias("nnh"),
         )
     )
 
 
+def _decile_counts(distribution: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each decile's cuts and counts; a score goes to its own decile and to those that it bounds."""
+    first, last = _nearby_cuts(DECILES)
+    decile, score = F.col("decile"), F.col("score")
+    # One plus the number of cuts that lie before the score's first row.
+    own_decile = F.expr(f"if(n_below = 0, 1, (n_below * {DECILES} - 1) div (total_n - 1) + 1)")
+    is_member = (decile == own_decile) & (score > 0)
+    lower_cut = _cut(F.when(decile > first, score), decile - 1, DECILES)
+    upper_cut = _cut(F.when(decile <= last, score), decile, DECILES)
+    return (
+        distribution.withColumn("decile", F.explode(F.sequence(first, last + 1)))
+        .groupBy(*by, "decile", "total_n", "total_positives")
+        .agg(
+            F.coalesce(lower_cut, F.lit(0.0)).alias("pmin"),
+            F.coalesce(upper_cut, F.lit(1.0)).alias("pmax"),
+            F.sum(F.when(is_member, F.col("n"))).alias("n"),
+            F.sum(F.when(is_member, F.col("positives"))).alias("positives"),
+        )
+    )
+
+
 def high_risk_deciles(distribution: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The deciles that reach the alert threshold; the others still count among the rest."""
     return decile_risks(distribution, by).where(F.col("pmax") >= ALERT_THRESHOLD)
