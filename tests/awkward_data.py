@@ -194,7 +194,8 @@ def _export(draw):
             fields[draw.choice(list(EXPORT_FIELDS))] = draw.choice(BAD_FIELDS)
         line = export_line(**fields)
         disagreeing = export_line(**{**fields, "gender": "FEMALE"})
-        lines += [line, draw.choice([line, disagreeing, "", line[:20], line + "\t", EXPORT_HEADER, "visit_id"])]
+        followers = [line, disagreeing, "", line[:20], line + "\t", EXPORT_HEADER, "visit_id"]
+        lines += [line, draw.choice(followers)]
     return [
         {"line_id": number, "file_name": f"export_{number // 300}.tsv", "line": line}
         for number, line in enumerate(lines)
@@ -207,11 +208,12 @@ def _site_matrix(draw):
         flags = {name: int(draw.random() < 0.2) for name in SITE_DRUGS + SITE_CONDITIONS}
         flags |= {"cond_01": 0, "cond_02": 1, "cond_03": flags["drug_01"]}
         risk = 0 if site == "no positives" else 0.1 + 0.6 * flags["drug_01"]
+        has_odd_score = site != "single" and draw.random() < 0.6
         rows.append(
             {
                 "row_id": 7 * number - 100,
                 "site": site,
-                "screen_risk": draw.choice(SCORES) if site != "single" and draw.random() < 0.6 else draw.random(),
+                "screen_risk": draw.choice(SCORES) if has_odd_score else draw.random(),
                 "sex": draw.randint(0, 1),
                 "age": draw.randint(-3, 117),
                 "events": draw.choice([0, 0, 0, 1, 2, 10**6]),

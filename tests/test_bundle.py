@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -53,16 +54,18 @@ def test_bundle_describes_the_training_rows(bundle, experiment):
         assert decile.pmax >= 0.5 and (decile.n, decile.positives) == (len(inside), inside.sum())
 
 
-def test_half_written_bundle_cannot_be_loaded(spark, bundle, tmp_path, monkeypatch):
+def test_half_written_bundle_is_never_loaded(spark, bundle, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    bundle.save(str(tmp_path))
+    bundle.save(f"{tmp_path}/replaced")
     monkeypatch.setattr(Forest, "save", stop)
-    with pytest.raises(InterruptedError):
-        bundle.save(str(tmp_path))
+    for folder in ("replaced", "new"):
+        with pytest.raises(InterruptedError):
+            replace(bundle, description="half written").save(f"{tmp_path}/{folder}")
+    assert Bundle.load(spark, f"{tmp_path}/replaced").description == "RF model"
     with pytest.raises(InputError, match="no complete model bundle"):
-        Bundle.load(spark, str(tmp_path))
+        Bundle.load(spark, f"{tmp_path}/new")
 
 
 def test_explanations_find_the_planted_effects(bundle, experiment):

@@ -1,8 +1,10 @@
 import json
 
+from tests.support import EXPORT_HEADER, export_line
 from visitrisk.cli import main
 from visitrisk.operators.sampling import with_row_ids
 from visitrisk.sources.matrix_files import read_matrix
+from visitrisk.streaming.exports import ExportIngest
 
 
 def mapping_options(folder):
@@ -30,11 +32,22 @@ def test_missing_mapping_ends_the_run_with_a_message(spark, awkward_dir, tmp_pat
     assert "The mapping drug_map is missing" in capsys.readouterr().err
 
 
-def test_extract_train_and_score(spark, awkward_dir, tmp_path):
+def test_load_extract_train_and_score(spark, awkward_dir, tmp_path):
     matrix, model, visits, scores = (f"{tmp_path}/{name}" for name in ("matrix", "model", "visits", "scores"))
-    assert main(["extract", f"--source={awkward_dir}", f"--output={matrix}", *mapping_options(awkward_dir)]) == 0
+    assert main(["load", f"--source={awkward_dir}", f"--output={tmp_path}/store"]) == 0
+    extract = ["extract", f"--source={tmp_path}/store", f"--output={matrix}"]
+    assert main([*extract, *mapping_options(awkward_dir)]) == 0
     assert main(["train", f"--matrix={matrix}", f"--output={model}", "--trees=4", "--folds=2"]) == 0
     with_row_ids(read_matrix(spark, matrix)[0]).write.parquet(visits)
     assert main(["score", f"--bundle={model}", f"--visits={visits}", f"--output={scores}"]) == 0
-    summary = json.loads((tmp_path / "matrix" / "summary.json").read_text())
+    summary = json.loads((tmp_path / "matrix" / "run-000001" / "summary.json").read_text())
     assert spark.read.parquet(scores).dropna(subset="percentile").count() == summary["visits"]
+
+
+def test_stream_takes_in_each_export_file_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("monday.tsv", "tuesday.tsv"):
+        (tmp_path / "inbox" / name).write_text(f"{EXPORT_HEADER}\n{export_line(visit_id=1)}\ncut off\n")
+        assert main(["stream", "ingest", f"--source={tmp_path}/inbox", f"--output={tmp_path}/out"]) == 0
+    tallies = sorted(ExportIngest(spark, f"{tmp_path}/out").read().collect())
+    assert tallies == [("monday.tsv", 3, 1, 1, 1, None), ("tuesday.tsv", 3, 1, 1, 1, None)]

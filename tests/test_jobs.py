@@ -2,6 +2,7 @@ import json
 import shutil
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ from visitrisk.plans.matrix_sql import DATABASE_TO_MATRIX
 from visitrisk.sources.files import SharedPath
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.matrix_files import read_matrix
+from visitrisk.sources.runs import latest_run
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
 from visitrisk.sources.tables import FolderSource
 
@@ -51,7 +53,7 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_extraction_writes_its_outputs_over_those_of_an_earlier_run(spark, source, mappings, tmp_path):
+def test_second_extraction_replaces_the_first(spark, source, mappings, tmp_path):
     earlier = extract_database(source, mappings, str(tmp_path), Study(min_age=0))
     result = extract_database(source, mappings, str(tmp_path))
 
@@ -59,9 +61,9 @@ def test_extraction_writes_its_outputs_over_those_of_an_earlier_run(spark, sourc
     assert_same_rows(result.matrix, expected)
     dense, catalogue = read_matrix(spark, str(tmp_path))
     assert (dense.count(), catalogue) == (len(expected), result.catalogue)
-    malformed = spark.read.parquet(f"{tmp_path}/malformed_codes")
+    malformed = spark.read.parquet(f"{result.folder}/malformed_codes")
     assert_same_rows(malformed, run_sql(CODE_QUARANTINE, source.folder))
-    assert json.loads((tmp_path / "summary.json").read_text()) == result.counts
+    assert json.loads(Path(result.folder, "summary.json").read_text()) == result.counts
     assert earlier.counts["visits"] > result.counts["visits"] == len(expected)
     assert result.counts["patients"] == len(expected["person_id"].unique())
 
@@ -71,13 +73,13 @@ def test_empty_database_gives_an_empty_matrix(spark, tmp_path):
     result = extract_database(source, Mappings.read(source), f"{tmp_path}/out")
     assert (result.counts["visits"], result.counts["predictors"]) == (0, 3)
     with pytest.raises(InputError, match="too few rows"):
-        Experiment.from_files(spark, f"{tmp_path}/out").tune(f"{tmp_path}/model")
+        Experiment.from_files(spark, f"{tmp_path}/out").search()
 
 
 def test_strict_extraction_lists_malformed_codes_and_writes_no_matrix(source, mappings, tmp_path):
     with pytest.raises(InputError, match="records are malformed"):
         extract_database(source, mappings, str(tmp_path), strict=True)
-    assert (tmp_path / "malformed_codes").exists() and not (tmp_path / "matrix.tsv").exists()
+    assert [path.name for path in tmp_path.glob("run-*/*")] == ["malformed_codes"]
 
 
 def test_jobs_stop_before_reading_an_incomplete_source(incomplete, mappings, tmp_path):
@@ -90,12 +92,11 @@ def test_jobs_stop_before_reading_an_incomplete_source(incomplete, mappings, tmp
 
 
 def test_second_load_does_not_double_the_store(source, tmp_path):
-    load_store(source, str(tmp_path))
+    first = load_store(source, str(tmp_path))
     store = load_store(source, str(tmp_path))
+    assert latest_run(source.spark, str(tmp_path)) == store.folder != first.folder
     for table in CLINICAL_SCHEMAS:
         assert_same_rows(store.read(table), source.read(table))
-    with pytest.raises(InputError, match="over its own source"):
-        load_store(store, f"file:{tmp_path}/")
 
 
 def test_refreshes_add_up_to_the_full_matrix_despite_a_stop(spark, source, mappings, tmp_path):
@@ -133,7 +134,7 @@ def test_stopped_study_resumes_with_the_result_of_an_unbroken_one(source, mappin
         run_study(source, mappings, f"{tmp_path}/stopped", grid=SMALL_GRID)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(study_run, "extract_database", stop)
-        patch.setattr(Experiment, "tune", stop)
+        patch.setattr(Experiment, "search", stop)
         resumed = run_study(source, mappings, f"{tmp_path}/stopped", grid=SMALL_GRID)
 
     assert_same_rows(resumed.metrics, unbroken.metrics)

@@ -3,8 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from visitrisk.operators.cohort import training_overlap
 from visitrisk.operators.sampling import with_folds, with_row_ids, with_split
+from visitrisk.plans.cohort import cohort_visits, split_patient_overlap
 from visitrisk.plans.modelling import stratified_folds, train_test_split
+from visitrisk.sources.literals import literal_table
 
 
 def labelled(spark, negatives, positives):
@@ -60,3 +63,17 @@ def test_row_ids_tell_equal_rows_apart_whatever_the_layout(spark):
     assert Counter(row[1:] for row in numbered) == Counter(rows.collect())
     assert len({row.row_id for row in numbered}) == 1000
     assert set(with_row_ids(rows.repartition(3)).collect()) == set(numbered)
+
+
+def test_overlap_of_test_rows_with_training_rows(spark):
+    training = [(1, 10), (2, 20), (4, 40)]
+    test = [(1, 10), (1, 11), (1, 11), (2, 21), (3, 30), (3, 31)]
+    rows = [(*row, "train") for row in training] + [(*row, "test") for row in test]
+    overlap = training_overlap(literal_table(spark, rows, "person_id int, visit_id int, split string"))
+    assert sorted(overlap.collect()) == [("none", 2, 1), ("same_patient", 3, 2), ("same_visit", 1, 1)]
+
+
+def test_overlap_accounts_for_every_test_row(spark, awkward_dir):
+    rows = cohort_visits(spark, awkward_dir).count()
+    overlap = split_patient_overlap(spark, awkward_dir).collect()
+    assert sum(row.test_rows for row in overlap) == rows - rows * 4 // 5

@@ -21,10 +21,12 @@ from visitrisk.models.bundle import Bundle
 from visitrisk.models.settings import Grid
 from visitrisk.operators.conformance import check_databases
 from visitrisk.operators.data_quality import rows_per_year
+from visitrisk.operators.history import History
 from visitrisk.operators.sampling import SEED, TRAIN_SHARE
 from visitrisk.session import session_builder
-from visitrisk.sources.export_files import read_export_files
+from visitrisk.sources.export_files import read_export_files, stream_export_files
 from visitrisk.sources.mappings import Mappings
+from visitrisk.sources.runs import latest_run
 from visitrisk.sources.tables import (
     CatalogSource,
     ClinicalTables,
@@ -32,11 +34,13 @@ from visitrisk.sources.tables import (
     JdbcSource,
     TableSource,
 )
+from visitrisk.streaming import clinical, exports, risk
 from visitrisk.study import Study
 
 # Database credentials come from the environment, where other users cannot list them.
 CREDENTIAL_VARIABLES = {"user": "VISITRISK_DB_USER", "password": "VISITRISK_DB_PASSWORD"}
 SOURCE_HELP = "a folder of Parquet tables, catalog:<database>, or a jdbc: URL"
+STREAMS = ("ingest", "events", "cohort", "profiles", "labels", "months", "deciles", "scores")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -120,6 +124,36 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     (bundle.explain(visits) if args.explain else bundle.assess(visits)).write.parquet(args.output)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the files that have arrived, or with --interval until stopped."""
+    source, output = FolderSource(spark, args.source), args.output
+    match args.job:
+        case "ingest":
+            job, feeds = exports.ExportIngest(spark, output), [stream_export_files(spark, args.source)]
+        case "events":
+            job, feeds = exports.RepeatEvents(spark, output), [stream_export_files(spark, args.source)]
+        case "cohort":
+            job = clinical.CohortEnrolment(spark, output)
+            feeds = [source.stream("visit_occurrence"), source.stream("observation")]
+            feeds += [source.read("person"), source.read("concept")]
+        case "profiles":
+            job = clinical.ConditionProfiles(spark, output)
+            feeds = [source.stream("condition_occurrence"), source.read("condition_map")]
+        case "labels":
+            job = clinical.OutcomeLabels(spark, output)
+            feeds = [source.stream("condition_occurrence"), History.of_cohort(ClinicalTables.read(source))]
+        case "months":
+            job, feeds = clinical.MonthlyCases(spark, output), [source.stream("observation")]
+        case "deciles":
+            job, feeds = risk.DecileMonitor(spark, output), [source.stream("site_matrix")]
+            job.freeze_cuts(source.read("site_matrix"))
+        case "scores" if args.bundle:
+            job, feeds = risk.ForestScoring(spark, output), [source.stream("site_matrix"), args.bundle]
+        case _:
+            raise InputError("Streaming scores needs --bundle")
+    job.start(*feeds, interval=args.interval).awaitTermination()
+
+
 def _print_bundle(bundle: Bundle) -> None:
     bundle.metrics.orderBy("split", ascending=False).show(truncate=False)
     bundle.deciles.orderBy("pmin").show(truncate=False)
@@ -133,7 +167,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> TableSource:
         return JdbcSource(spark, args.source, args.schema, credentials)
     if args.source.startswith("catalog:"):
         return CatalogSource(spark, args.source.removeprefix("catalog:"))
-    return FolderSource(spark, args.source)
+    return FolderSource(spark, latest_run(spark, args.source))
 
 
 def _mappings(spark: SparkSession, args: argparse.Namespace) -> Mappings:
@@ -223,4 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--bundle", required=True)
     score.add_argument("--visits", required=True, help="needs row_id and the bundle's predictors")
     score.add_argument("--explain", action="store_true")
+
+    stream = add("stream", _stream, _output_option)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--source", required=True, help="export files (ingest, events) or Parquet tables")
+    stream.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")
+    stream.add_argument("--bundle", help="the model for scores")
     return parser

@@ -4,7 +4,6 @@ Unlike lists of names, these have a fixed width, so Spark can merge them in a pl
 and shuffle them at eight bytes per 63 predictors.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column

@@ -1,13 +1,13 @@
 """Building the study matrix from the clinical database or from a flat export.
 
-Both jobs fill an output folder with the same files, replacing those of an earlier run:
+Both jobs write the same files, as a run that replaces earlier ones (see ``sources.runs``):
 
     predictors.yaml    the predictor catalogue
     matrix.tsv/        the dense matrix for modelling, without ids
     visits/            the same rows with their ids, in list form
     malformed_codes/   the records whose coded text cannot be read, with the reason
     unreadable_lines/  for an export, the lines that cannot be typed, with the reason
-    summary.json       the counts of the run; it is empty until the run has finished
+    summary.json       the counts of the run
 """
 
 import logging
@@ -28,6 +28,7 @@ from visitrisk.session import run_together
 from visitrisk.sources.files import SharedPath
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.matrix_files import write_matrix
+from visitrisk.sources.runs import new_run
 from visitrisk.sources.scratch import materialize, write_table
 from visitrisk.sources.tables import ClinicalTables, TableSource
 from visitrisk.study import Study
@@ -39,8 +40,9 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """What a run wrote: the matrix in list form, its catalogue and the counts of the summary."""
+    """Where a run wrote and what: the matrix in list form, its catalogue and the counts of the summary."""
 
+    folder: str
     matrix: DataFrame
     catalogue: Catalogue
     counts: dict[str, int]
@@ -54,13 +56,12 @@ def extract_database(
     strict: bool = False,
 ) -> Extraction:
     """Write the matrix of the clinical database. With ``strict``, a malformed code stops the run."""
-    spark = source.spark
     require_columns(source)
     tables = ClinicalTables.read(source)
-    SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json({})
     malformed = malformed_codes(coded_texts(tables))
     matrix = database_matrix(tables, mappings, study)
-    return _deliver(matrix, folder, strict, malformed_codes=malformed)
+    with new_run(source.spark, folder) as run:
+        return _deliver(matrix, {"malformed_codes": malformed}, run, strict)
 
 
 def extract_export(
@@ -75,7 +76,6 @@ def extract_export(
     With ``strict``, an unreadable line or a malformed code stops the run.
     """
     spark = lines.sparkSession
-    SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json({})
     # The lines are parsed once; only the bad ones keep their raw text.
     parsed = export.parse_lines(lines).withColumn("line", F.expr("if(status = 'bad', line, NULL)"))
     parsed, cohort, catalogue = run_together(
@@ -85,13 +85,13 @@ def extract_export(
         lambda: build_catalogue(mappings),
     )
     rows = export.typed_rows(parsed)
-    return _deliver(
-        export.export_matrix(rows, cohort, mappings, catalogue, study),
-        folder,
-        strict,
-        malformed_codes=malformed_codes(export_texts(rows)),
-        unreadable_lines=export.unreadable_lines(parsed),
-    )
+    matrix = export.export_matrix(rows, cohort, mappings, catalogue, study)
+    rejected = {
+        "unreadable_lines": export.unreadable_lines(parsed),
+        "malformed_codes": malformed_codes(export_texts(rows)),
+    }
+    with new_run(spark, folder) as run:
+        return _deliver(matrix, rejected, run, strict)
 
 
 def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> DataFrame:
@@ -105,15 +105,12 @@ def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> DataFram
 def write_sparse_matrix(matrix: Matrix, folder: str) -> DataFrame:
     """Store the sparse rows in ``vectors/``, with the numbered catalogue in ``catalogue/``."""
     spark = matrix.rows.sparkSession
-    vectors, _ = run_together(
-        spark,
-        lambda: write_table(matrix.as_sparse(), f"{folder}/vectors"),
-        lambda: write_table(catalogue_table(spark, matrix.catalogue), f"{folder}/catalogue"),
-    )
-    return vectors
+    with new_run(spark, folder) as run:
+        write_table(catalogue_table(spark, matrix.catalogue), f"{run}/catalogue")
+        return write_table(matrix.as_sparse(), f"{run}/vectors")
 
 
-def _deliver(matrix: Matrix, folder: str, strict: bool, **rejected: DataFrame) -> Extraction:
+def _deliver(matrix: Matrix, rejected: dict[str, DataFrame], folder: str, strict: bool) -> Extraction:
     spark, catalogue = matrix.rows.sparkSession, matrix.catalogue
 
     def set_aside() -> dict[str, int]:
@@ -140,4 +137,4 @@ def _deliver(matrix: Matrix, folder: str, strict: bool, **rejected: DataFrame) -
     }
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json(counts)
     logger.info("Wrote the matrix to %s: %s", folder, counts)
-    return Extraction(stored, catalogue, counts)
+    return Extraction(folder, stored, catalogue, counts)

@@ -1,30 +1,23 @@
 """Copying the clinical tables into a typed study store."""
 
-from visitrisk.errors import InputError
+from functools import partial
+
 from visitrisk.jobs.schema_check import require_columns
 from visitrisk.session import run_together
-from visitrisk.sources.files import SharedPath
+from visitrisk.sources.runs import new_run
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
 from visitrisk.sources.scratch import write_table
 from visitrisk.sources.tables import FolderSource, TableSource
 
 
 def load_store(source: TableSource, folder: str) -> FolderSource:
-    """Copy every row of the seven tables to ``folder``, replacing the tables of an earlier load.
+    """Copy every row of the seven tables to ``folder``, replacing an earlier load as a whole.
 
     Nothing is written unless the source has all declared columns. The store is itself a source.
     """
-    spark = source.spark
-    store = FolderSource(spark, folder)
-    if isinstance(source, FolderSource):
-        if SharedPath(spark, source.folder).uri() == SharedPath(spark, folder).uri():
-            raise InputError(f"The store cannot be written over its own source at {folder}")
     require_columns(source, CLINICAL_SCHEMAS)
-    run_together(
-        spark,
-        *[
-            lambda table=table: write_table(source.read(table), store.path(table))
-            for table in CLINICAL_SCHEMAS
-        ],
-    )
+    with new_run(source.spark, folder) as run:
+        store = FolderSource(source.spark, run)
+        copies = [partial(write_table, source.read(table), store.path(table)) for table in CLINICAL_SCHEMAS]
+        run_together(source.spark, *copies)
     return store

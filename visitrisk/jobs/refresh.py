@@ -74,26 +74,29 @@ class MatrixStore:
         basis = repr((mappings.fingerprint(), study))
         if commit and commit["notes"]["basis"] != basis:
             raise InputError("The store was built with other mappings or another study; start anew")
-        current, target = self.loaded_before(), loaded_before or _after_last_load(tables)
-        target = target.astimezone(UTC)
-        if current is not None and current >= target:
+        current = self.loaded_before()
+        target = (loaded_before or _after_last_load(tables)).astimezone(UTC)
+        if current and current >= target:
             logger.info("The store already holds all loads before %s", current)
             return
+
         known = _loaded(tables, F.col("loaded_at") < F.lit(target))
-        if current is None:
-            version, inserted_at = 0, F.lit(target)
-            changes = database_matrix(known, mappings, study).as_lists()
-        else:
-            version = commit["version"] + 1
-            inserted_at = F.coalesce("inserted_at", F.lit(target))
+        if current:
             affected = _affected_patients(known, _loaded(known, F.col("loaded_at") >= F.lit(current)))
             known = replace(known, person=known.person.join(affected, "person_id", "left_semi"))
-            changes = self._differing(database_matrix(known, mappings, study).as_lists())
-        changes = changes.withColumns({"inserted_at": inserted_at, "updated_at": F.lit(target)})
-        self._table.upsert(changes, version, loaded_before=target.isoformat(), basis=basis)
+        rows = database_matrix(known, mappings, study).as_lists()
+        changes = self._differing(rows) if current else rows.withColumn("inserted_at", F.lit(None))
+        stamps = {"inserted_at": F.coalesce("inserted_at", F.lit(target)), "updated_at": F.lit(target)}
+        self._table.upsert(
+            changes.withColumns(stamps),
+            version=commit["version"] + 1 if commit else 0,
+            loaded_before=target.isoformat(),
+            basis=basis,
+        )
         logger.info("The store now holds all loads before %s", target)
 
     def _differing(self, matrix: DataFrame) -> DataFrame:
+        """The rows that the store lacks or has otherwise, with the stored ``inserted_at``."""
         values = F.struct(*matrix.drop(*MATRIX_KEY).columns)
         stored = self._table.read().select(*MATRIX_KEY, "inserted_at", values.alias("stored"))
         return (

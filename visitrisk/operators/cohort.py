@@ -76,6 +76,29 @@ def summarize_patients(cohort: DataFrame) -> DataFrame:
     )
 
 
+def training_overlap(cohort: DataFrame) -> DataFrame:
+    """The test rows of a cohort with a ``split``, by what they have in common with training rows.
+
+    A split by row puts a patient, or even a visit with two labels, on both sides. The larger that
+    share, the more the test metrics flatter a model's accuracy on new patients.
+    """
+    per_visit = cohort.groupBy("person_id", "visit_id").agg(
+        F.expr("bool_or(split = 'train') AS trained"), F.expr("count_if(split = 'test') AS tested")
+    )
+    per_patient = per_visit.groupBy("person_id").agg(
+        F.expr("bool_or(trained) AS trained"),
+        F.expr("sum(if(trained, tested, 0)) AS same_visit"),
+        F.expr("sum(if(trained, 0, tested)) AS other_visit"),
+    )
+    overlaps = "stack(2, 'same_visit', same_visit, if(trained, 'same_patient', 'none'), other_visit)"
+    return (
+        per_patient.selectExpr(f"{overlaps} AS (overlap, n)")
+        .where("n > 0")
+        .groupBy("overlap")
+        .agg(F.sum("n").alias("test_rows"), F.count("*").alias("patients"))
+    )
+
+
 def attrition(tables: ClinicalTables, study: Study = Study()) -> DataFrame:
     """The visits and patients left after each inclusion rule, from one pass over the visits."""
     visit_tests = {

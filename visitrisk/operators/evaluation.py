@@ -17,6 +17,17 @@ def classification_report(rows: DataFrame, score: str, by: Sequence[str]) -> Dat
     return counts.select("*", *measures)
 
 
+def calibration(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Whether scores can be read as probabilities: observed against expected, and the Brier score."""
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.sum("outcome").alias("observed"),
+        F.sum(score).alias("expected"),
+        F.try_divide(F.sum("outcome"), F.sum(score)).alias("observed_to_expected"),
+        F.avg((F.col(score) - F.col("outcome")) ** 2).alias("brier"),
+    )
+
+
 def ranking_quality(distribution: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact AUC of the scores themselves, beside that of their yes/no predictions.
 

@@ -123,6 +123,19 @@ def export_cohort(lines: DataFrame, study: Study = Study()) -> DataFrame:
     return visits.select(*VISIT_FIELDS).distinct()
 
 
+def conflicting_visits(rows: DataFrame) -> DataFrame:
+    """The visits whose typed rows disagree, with the ``fields`` at issue and their number of ``lines``."""
+    compared = ("person_id", "gender", "year_of_birth", "visit_start_date", "visit_end_date")
+    # Within a struct, an empty field differs from a filled one.
+    differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in compared]
+    return (
+        rows.where("visit_id IS NOT NULL")
+        .groupBy("visit_id")
+        .agg(F.array_compact(F.array(*differing)).alias("fields"), F.count("*").alias("lines"))
+        .where(F.size("fields") > 0)
+    )
+
+
 def export_history(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """All typed rows of the cohort's patients."""
     return lookup_join(rows, cohort.select("person_id").distinct(), ["person_id"], "left_semi")

@@ -1,8 +1,10 @@
 """The study cohort of the clinical database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from visitrisk.operators.cohort import attrition, select_cohort, summarize_patients
+from visitrisk.operators.cohort import attrition, select_cohort, summarize_patients, training_overlap
+from visitrisk.operators.sampling import with_split
 from visitrisk.operators.washout import index_visits
 from visitrisk.plans import inputs
 
@@ -25,3 +27,9 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def washout_index_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose follow-up years do not overlap, so that frequent attenders weigh less."""
     return index_visits(inputs.history(spark, data_dir).visits())
+
+
+def split_patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows of a random 80/20 split share a visit or a patient with the training rows."""
+    cohort = inputs.history(spark, data_dir).cohort
+    return training_overlap(with_split(cohort.withColumn("row_id", F.xxhash64("visit_id", "observation"))))

@@ -27,6 +27,11 @@ def extraction_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_cohort(inputs.table(spark, data_dir, "extraction"))
 
 
+def extraction_visit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits whose lines disagree; in the cohort, each would count more than once."""
+    return export.conflicting_visits(inputs.export_rows(spark, data_dir))
+
+
 def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per export patient of conditions, drugs, event dates and outcome dates."""
     mappings = inputs.mappings(spark, data_dir)

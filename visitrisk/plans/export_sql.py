@@ -49,6 +49,22 @@ FROM ({EXTRACTION_TYPED_ROWS})
 WHERE {IS_EVENT} AND visit_end_date {STUDY_PERIOD}
 """
 
+EXTRACTION_VISIT_CONFLICTS = f"""
+SELECT visit_id,
+       [name FOR name IN [
+           if(count(DISTINCT [person_id]) > 1, 'person_id', NULL),
+           if(count(DISTINCT [gender]) > 1, 'gender', NULL),
+           if(count(DISTINCT [year_of_birth]) > 1, 'year_of_birth', NULL),
+           if(count(DISTINCT [visit_start_date]) > 1, 'visit_start_date', NULL),
+           if(count(DISTINCT [visit_end_date]) > 1, 'visit_end_date', NULL)
+       ] IF name IS NOT NULL] AS fields,
+       count(*) AS lines
+FROM ({EXTRACTION_TYPED_ROWS})
+WHERE visit_id IS NOT NULL
+GROUP BY visit_id
+HAVING count(DISTINCT (person_id, gender, year_of_birth, visit_start_date, visit_end_date)) > 1
+"""
+
 EXPORT_FACTS = f"""
 WITH lines AS (
     SELECT *, condition_start_date AS fact_date FROM ({EXTRACTION_TYPED_ROWS})

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from visitrisk.jobs.study_run import run_study
 from visitrisk.jobs.train import Experiment, build_model
 from visitrisk.models.transfer import cross_site_results
-from visitrisk.models.tuning import search_grid
 from visitrisk.operators import predictor_stats, sampling
 from visitrisk.operators.risk_scale import high_risk_deciles, score_distribution
 from visitrisk.operators.risk_tree import grow_risk_tree
@@ -60,7 +59,7 @@ def gini_risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen forest settings compared by five-fold cross-validation on the training rows."""
-    return search_grid(_experiment(spark, data_dir).training, SITE_CATALOGUE)
+    return _experiment(spark, data_dir).search()
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(_scored(spark, data_dir), SCORE, _BY_SITE)
 
 
+def site_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's scores overstate or understate the risk that its patients turn out to have."""
+    return evaluation.calibration(_scored(spark, data_dir), SCORE, _BY_SITE)
+
+
 def rank_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each site's score ranks its visits, beside the AUC of its yes/no predictions."""
     return evaluation.ranking_quality(_distribution(spark, data_dir, _BY_SITE), _BY_SITE)

@@ -25,6 +25,14 @@ FROM (
 )
 """
 
+SITE_CALIBRATION = f"""
+SELECT site, count(*) AS n, sum(outcome)::BIGINT AS observed, sum(screen_risk) AS expected,
+       observed / nullif(expected, 0) AS observed_to_expected,
+       avg((screen_risk - outcome) * (screen_risk - outcome)) AS brier
+FROM ({SCORED})
+GROUP BY site
+"""
+
 RANK_AUC = f"""
 WITH scores AS (
     SELECT site, screen_risk, count(*) FILTER (outcome = 1) AS pos,

@@ -1,17 +1,22 @@
-"""A hospital's flat export: tab-separated files, each with a header."""
+"""A hospital's flat export: tab-separated files, each with a header.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines are kept as text, so that :func:`visitrisk.operators.export.parse_lines` can hold them to the
+declared schema and hand back the ones that fail. ``path`` is a file, a folder or a pattern.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of a file, a folder or a pattern: ``line_id``, ``file_name`` and ``line``.
-
-    Lines are kept as text so that :func:`visitrisk.operators.export.parse_lines` can hold them to
-    the declared schema and hand back the ones that fail. ``line_id`` is unique within one read.
-    """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    """The raw ``line`` and its ``file_name``, with a ``line_id`` that is unique within one read."""
+    return _lines(spark.read.text(path), F.monotonically_increasing_id())
+
+
+def stream_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns for files that keep arriving; a stream has no line ids, so these are null."""
+    return _lines(spark.readStream.text(path), F.lit(None).cast("bigint"))
+
+
+def _lines(text: DataFrame, line_id: Column) -> DataFrame:
+    return text.select(line_id, "_metadata.file_name", "value").toDF("line_id", "file_name", "line")

@@ -45,6 +45,10 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def rename_to(self, target: "SharedPath") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")
+
     def read_text(self) -> str:
         if not self.exists():
             raise FileNotFoundError(f"No such file: {self}")

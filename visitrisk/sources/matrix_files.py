@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitrisk.catalogue import KINDS, Catalogue
 from visitrisk.errors import InputError
 from visitrisk.sources.files import SharedPath
+from visitrisk.sources.runs import latest_run
 from visitrisk.sources.schemas import ddl, quoted
 
 try:
@@ -50,12 +51,12 @@ def read_catalogue(spark: SparkSession, folder: str) -> Catalogue:
 
 
 def write_matrix(matrix: DataFrame, catalogue: Catalogue, folder: str) -> None:
-    """Write the catalogue and its columns of a dense matrix, replacing earlier ones.
+    """Write the catalogue and its columns of a dense matrix to a folder that holds neither.
 
     The matrix is a directory of part files, each with the header, so that tasks write in parallel.
     """
     columns = matrix.selectExpr(*map(quoted, catalogue.matrix_schema))
-    columns.write.csv(f"{folder}/{MATRIX_FILES}", mode="overwrite", header=True, **_TSV_OPTIONS)
+    columns.write.csv(f"{folder}/{MATRIX_FILES}", header=True, **_TSV_OPTIONS)
     write_catalogue(matrix.sparkSession, catalogue, folder)
 
 
@@ -64,6 +65,7 @@ def read_matrix(spark: SparkSession, folder: str) -> tuple[DataFrame, Catalogue]
 
     The first header is checked at once; Spark checks every other file's as it reads that file.
     """
+    folder = latest_run(spark, folder)
     catalogue = read_catalogue(spark, folder)
     path = SharedPath(spark, f"{folder}/{MATRIX_FILES}")
     if not path.exists():

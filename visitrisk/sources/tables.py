@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ class TableSource(ABC):
 
     def clinical_columns(self) -> dict[str, list[str]]:
         """The real columns of each of the seven clinical tables."""
-        lookups = [lambda table=table: self.columns(table) for table in CLINICAL_SCHEMAS]
+        lookups = [partial(self.columns, table) for table in CLINICAL_SCHEMAS]
         return dict(zip(CLINICAL_SCHEMAS, run_together(self.spark, *lookups)))
 
 

@@ -1,5 +1,7 @@
 """Streams of a hospital's raw export lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,10 +55,7 @@ class ExportIngest:
                 F.max(F.when(status == "good", F.col("visit_end_date"))).alias("last_visit_end"),
             ),
         }
-        writes = [
-            lambda name=name: append_batch(tables[name], f"{self._folder}/{name}", batch)
-            for name in tables
-        ]
+        writes = [partial(append_batch, tables[name], f"{self._folder}/{name}", batch) for name in tables]
         parsed.persist()
         try:
             run_together(parsed.sparkSession, *writes)

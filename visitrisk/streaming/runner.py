@@ -5,10 +5,13 @@ result key and never per record. Large deployments should use Spark's RocksDB st
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from visitrisk.sources.files import SharedPath
+
 
 def start_batches(
     stream: DataFrame,
@@ -33,8 +36,16 @@ def start_batches(
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Add a batch to the table at ``path`` as a partition of its own, which a repeat replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    """Add a batch to the table at ``path`` as a partition of its own, unless it is already there.
+
+    The partition is written under a name that readers skip and appears by a rename, so whole or
+    not at all.
+    """
+    table = SharedPath(rows.sparkSession, path)
+    partition, attempt = table / f"batch={batch}", table / f"_attempt-{uuid4().hex}"
+    if not partition.exists():
+        rows.write.parquet(str(attempt))
+        attempt.rename_to(partition)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
