@@ -37,7 +37,7 @@ ODD_TEXTS = [
     "F.2.-é-CIM10-extra",
 ]
 ATC_CODES = ["N01", "N02", "N03", "N04", "n01", "N05 ", "", None]
-NAMES = ["mood", "Mood", "mood ", "a.b", "x`y", 'say "no"', "age", "outcome", "caf�", "\U0001f48a"]
+NAMES = ["mood", "Mood", "mood ", "a.b", "x`y", 'say "no"', "age", "split", "caf�", "\U0001f48a"]
 BAD_FIELDS = ["NULL", "9203.0", " 1980", "-1", "2016-3-9", "2017-02-30", "0000-01-01", "١٢", "1\r"]
 SCORES = [0.0, -0.0, 1.0, 0.5, 0.07, 0.29, math.nextafter(0.5, 1), None, math.nan, -0.1, 1.5]
 

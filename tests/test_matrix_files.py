@@ -15,7 +15,7 @@ HEADER = "sex\tage\tevents\tlithium\toutcome\n"
 
 @pytest.mark.parametrize("rows", [0, 5])
 def test_odd_names_and_missing_values_survive_the_files(spark, tmp_path, rows):
-    catalogue = Catalogue(("a.b", "x`y", " padded ", "tab\there"), ('say "no"', "A.B", "1,2", "é\\"))
+    catalogue = Catalogue(("a.b", "x`y", " padded ", "tab\there"), ('say "no"', "A.B", "1,\n2", "é\\"))
     cells = [[1, None, number, *[number % 2] * 9] for number in range(rows)]
     matrix = literal_table(spark, cells, ddl(catalogue.matrix_schema))
     write_matrix(matrix, catalogue, str(tmp_path))

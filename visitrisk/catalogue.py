@@ -1,5 +1,6 @@
 """The predictor catalogue: which columns a matrix has, and in what order."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,6 +10,9 @@ from typing import NamedTuple
 GENERIC_PREDICTORS = ("sex", "age", "events")
 OUTCOME = "outcome"
 
+# Columns that modelling adds beside the predictors.
+RESERVED_COLUMNS = (OUTCOME, "row_id", "split", "fold", "probabilities", "probability", "prediction")
+
 KINDS = ("generic", "drugs", "conditions")
 
 
@@ -38,18 +42,17 @@ class Catalogue:
     def columns(self) -> list[str]:
         """The column name of each predictor in a matrix.
 
-        It is the predictor's name, unless Spark could not tell that from another column: a drug
-        and a condition may share a name, and names may differ only in case. Such a flag gets its
-        position appended, as in ``lithium#17``.
+        It is the predictor's name on one line, unless Spark could not tell that from another column:
+        a drug and a condition may share a name, and names may differ only in case. Such a flag gets
+        its position appended, as in ``lithium#17``.
         """
-        taken = Counter([OUTCOME, *(predictor.name.lower() for predictor in self.predictors)])
-        columns = []
-        for kind, name, position in self.predictors:
-            if kind != "generic" and taken[name.lower()] > 1:
-                while taken[name.lower()]:
-                    name = f"{name}#{position}"
-            columns.append(name)
-        return columns
+        names = [re.sub(r"[\r\n]", " ", predictor.name) for predictor in self.predictors]
+        uses = Counter(name.casefold() for name in [*RESERVED_COLUMNS, *names])
+        for position in range(len(self.generic), len(names)):
+            if uses[names[position].casefold()] > 1:
+                while uses[names[position].casefold()]:
+                    names[position] += f"#{position}"
+        return names
 
     @property
     def flag_columns(self) -> list[str]:

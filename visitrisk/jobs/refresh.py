@@ -1,7 +1,6 @@
 """A stored study matrix that is kept up to date as the nightly loads arrive."""
 
 import logging
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -83,7 +82,7 @@ class MatrixStore:
         known = _loaded(tables, F.col("loaded_at") < F.lit(target))
         if current:
             affected = _affected_patients(known, _loaded(known, F.col("loaded_at") >= F.lit(current)))
-            known = replace(known, person=known.person.join(affected, "person_id", "left_semi"))
+            known = known.replacing(person=known.person.join(affected, "person_id", "left_semi"))
         rows = database_matrix(known, mappings, study).as_lists()
         changes = self._differing(rows) if current else rows.withColumn("inserted_at", F.lit(None))
         stamps = {"inserted_at": F.coalesce("inserted_at", F.lit(target)), "updated_at": F.lit(target)}
@@ -107,7 +106,7 @@ class MatrixStore:
 
 
 def _loaded(tables: ClinicalTables, when: Column) -> ClinicalTables:
-    return replace(tables, **{name: getattr(tables, name).where(when) for name in LOADED_TABLES})
+    return tables.replacing(**{name: getattr(tables, name).where(when) for name in LOADED_TABLES})
 
 
 def _after_last_load(tables: ClinicalTables) -> datetime:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitrisk.functions.codes import code_key, code_status, is_malformed
 from visitrisk.functions.dates import year_or_zero
+from visitrisk.functions.measures import total
 from visitrisk.operators.lookups import (
     coded_dispensings,
     condition_lines,
@@ -71,15 +72,22 @@ def malformed_codes(texts: DataFrame) -> DataFrame:
     return malformed.select("source_table", "record_id", "person_id", "source_value", reason)
 
 
-def _keyed_records(tables: ClinicalTables) -> DataFrame:
-    """Every diagnosis, observation and dispensing, with its mapping and its key there, if any."""
-    texts = coded_texts(tables).select(
-        "source_table", "person_id", "record_date", F.lit("conditions"), code_key("source_value")
+def _records(tables: ClinicalTables) -> DataFrame:
+    """Every diagnosis, observation and dispensing, with its ``mapping`` and its ``code`` as written."""
+    texts = coded_texts(tables).selectExpr(
+        "source_table", "person_id", "record_date", "'conditions' AS mapping", "source_value AS code"
     )
-    drugs = coded_dispensings(tables).select(
-        F.lit("drug_exposure"), "person_id", "drug_exposure_start_date", F.lit("drugs"), "atc"
+    drugs = coded_dispensings(tables).selectExpr(
+        "'drug_exposure'", "person_id", "drug_exposure_start_date", "'drugs'", "atc"
     )
-    return texts.union(drugs).toDF("source_table", "person_id", "record_date", *_CODE)
+    return texts.union(drugs)
+
+
+def _with_mapping_status(records: DataFrame, mappings: Mappings) -> DataFrame:
+    """Add the ``code_key``, null if the code is unreadable, and whether the key ``is_mapped``."""
+    key = F.when(F.col("mapping") == "drugs", F.col("code")).otherwise(code_key("code"))
+    mapped = _mapped_keys(mappings).withColumn("is_mapped", F.lit(True))
+    return records.withColumn("code_key", key).join(mapped, _CODE, "left")
 
 
 def _mapped_keys(mappings: Mappings) -> DataFrame:
@@ -108,25 +116,30 @@ def conflicts(tables: ClinicalTables, mappings: Mappings) -> DataFrame:
         )
         .where(F.col("meanings") > 1)
     )
+    by_text = tables.condition_occurrence.groupBy("condition_source_value").count()
+    by_drug = coded_dispensings(tables).groupBy("atc").count()
     usage = (
-        _keyed_records(tables)
-        .where(F.col("source_table") != "observation")
+        by_text.select(F.lit("conditions"), code_key("condition_source_value"), "count")
+        .union(by_drug.select(F.lit("drugs"), "atc", "count"))
+        .toDF(*_CODE, "n")
         .groupBy(*_CODE)
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("n").alias("records"))
     )
     return disputed.join(usage, _CODE, "left").fillna(0, subset="records")
 
 
 def coverage(tables: ClinicalTables, mappings: Mappings) -> DataFrame:
     """Per table and year: all records, those with a readable code, and those that are mapped."""
+    year, records = year_or_zero("record_date").alias("year"), F.col("count")
+    # Counting first means that a text is parsed once a year, not once a record.
+    by_code = _records(tables).groupBy("source_table", year, "mapping", "code").count()
     return (
-        _keyed_records(tables)
-        .join(_mapped_keys(mappings).withColumn("is_mapped", F.lit(True)), _CODE, "left")
-        .groupBy("source_table", year_or_zero("record_date").alias("year"))
+        _with_mapping_status(by_code, mappings)
+        .groupBy("source_table", "year")
         .agg(
-            F.count("*").alias("n"),
-            F.count("code_key").alias("coded"),
-            F.count("is_mapped").alias("mapped"),
+            F.sum(records).alias("n"),
+            total(F.when(F.col("code_key").isNotNull(), records)).alias("coded"),
+            total(F.when(F.col("is_mapped"), records)).alias("mapped"),
         )
         .withColumn("mapped_share", F.try_divide("mapped", "coded"))
     )
@@ -136,9 +149,8 @@ def top_unmapped(tables: ClinicalTables, mappings: Mappings, per_mapping: int =
     """The most used readable codes that yield no predictor, ranked within each mapping."""
     by_use = Window.partitionBy("mapping").orderBy(F.desc("records"), "code_key")
     return (
-        _keyed_records(tables)
-        .dropna(subset="code_key")
-        .join(_mapped_keys(mappings), _CODE, "left_anti")
+        _with_mapping_status(_records(tables), mappings)
+        .where("if(is_mapped, NULL, code_key) IS NOT NULL")
         .groupBy(*_CODE)
         .agg(F.count("*").alias("records"), F.count_distinct("person_id").alias("persons"))
         # Spark applies the limit on the rank in every partition before it gathers a mapping.

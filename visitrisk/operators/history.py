@@ -8,7 +8,7 @@ patient and only then attached to the diagnoses.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.functions.arrays import or_empty, sorted_set
@@ -52,48 +52,38 @@ class History:
     def patients(self) -> DataFrame:
         return self.cohort.select("person_id", "year_of_birth").distinct()
 
-    def diagnoses(self, per_visit: DataFrame | None = None, outcomes: bool = False) -> DataFrame:
+    def suicides(self) -> DataFrame:
+        """One row per ``person_id`` who died by suicide, and ``suicide`` set for use after a left join."""
+        deaths = self.tables.death.where(self.study.is_suicide("cause_concept_id"))
+        return deaths.select("person_id").distinct().withColumn("suicide", F.lit(True))
+
+    def diagnoses(
+        self, per_visit: DataFrame | None = None, per_patient: DataFrame | None = None
+    ) -> DataFrame:
         """The patients' diagnoses made at a known visit, in any setting, when they were of age.
 
-        Args:
-            per_visit: at most one row per ``visit_id``, whose columns are added to its diagnoses.
-            outcomes: adds the flags ``by_label`` (the visit has a case label), ``is_event`` (it
-                is also an emergency visit) and ``by_death`` (the patient died by suicide).
+        ``per_visit`` and ``per_patient`` have at most one row per ``visit_id`` or ``person_id``.
+        Their columns are added to the diagnoses without a further shuffle of these.
         """
-        tables, study = self.tables, self.study
         patients = self.patients()
-        visits = tables.visit_occurrence.select(
-            F.col("visit_occurrence_id").alias("visit_id"),
-            F.col("visit_concept_id").alias("healthcare_concept_id"),
-            "visit_start_date",
+        visits = self.tables.visit_occurrence.selectExpr(
+            "visit_occurrence_id AS visit_id", "visit_concept_id AS healthcare_concept_id", "visit_start_date"
         )
         if per_visit is not None:
             visits = visits.join(per_visit, "visit_id", "left")
-        if outcomes:
-            visits = visits.join(labelled_visits(tables.observation, study), "visit_id", "left")
-            patients = patients.join(self._suicides(), "person_id", "left")
-
-        rows = tables.condition_occurrence.withColumnsRenamed(
+        if per_patient is not None:
+            patients = patients.join(per_patient, "person_id", "left")
+        rows = self.tables.condition_occurrence.withColumnsRenamed(
             {"visit_occurrence_id": "visit_id", "condition_source_value": "condition_icd_code"}
         )
         rows = lookup_join(rows, patients, ["person_id"])
-        rows = lookup_join(rows, visits, ["visit_id"]).where(study.is_adult("visit_start_date"))
-
-        if outcomes:
-            by_label = F.col("labelled").isNotNull()
-            in_emergency = F.coalesce(study.is_emergency("healthcare_concept_id"), F.lit(False))
-            rows = rows.withColumns(
-                {
-                    "by_label": by_label,
-                    "is_event": by_label & in_emergency,
-                    "by_death": F.col("suicide").isNotNull(),
-                }
-            )
-        return rows
+        return lookup_join(rows, visits, ["visit_id"]).where(self.study.is_adult("visit_start_date"))
 
-    def dated_diagnoses(self, per_visit: DataFrame | None = None, outcomes: bool = False) -> DataFrame:
+    def dated_diagnoses(
+        self, per_visit: DataFrame | None = None, per_patient: DataFrame | None = None
+    ) -> DataFrame:
         """The :meth:`diagnoses` that have a date, with that date in ``fact_date``."""
-        rows = self.diagnoses(per_visit, outcomes).where("condition_start_date IS NOT NULL")
+        rows = self.diagnoses(per_visit, per_patient).where("condition_start_date IS NOT NULL")
         return rows.withColumnRenamed("condition_start_date", "fact_date")
 
     def condition_facts(self, condition_map: DataFrame) -> DataFrame:
@@ -131,15 +121,29 @@ class History:
         patients = self.patients().select("person_id")
         return lookup_join(coded_dispensings(self.tables), patients, ["person_id"], "left_semi")
 
+    def is_event(self) -> Column:
+        """Whether a diagnosis that has ``labelled`` was made at an emergency visit for self-harm."""
+        return F.col("labelled") & self.study.is_emergency("healthcare_concept_id")
+
+    def event_diagnoses(self) -> DataFrame:
+        """The dated diagnoses that make their date an event date."""
+        labels = labelled_visits(self.tables.observation, self.study)
+        return self.dated_diagnoses(labels).where(self.is_event())
+
     def outcome_diagnoses(self) -> DataFrame:
         """The dated diagnoses that make their date an outcome date."""
-        return self.dated_diagnoses(outcomes=True).where(F.col("by_label") | F.col("by_death"))
+        labels = labelled_visits(self.tables.observation, self.study)
+        return self.dated_diagnoses(labels, self.suicides()).where("labelled OR suicide")
 
     def outcome_dates(self) -> DataFrame:
         """One row per patient and outcome date, saying why it is one and if it is also an event."""
-        flags = [F.bool_or(flag).alias(flag) for flag in ("is_event", "by_label", "by_death")]
-        return self.outcome_diagnoses().groupBy("person_id", "fact_date").agg(*flags)
-
-    def _suicides(self) -> DataFrame:
-        deaths = self.tables.death.where(self.study.is_suicide("cause_concept_id"))
-        return deaths.select("person_id").distinct().withColumn("suicide", F.lit(True))
+        return (
+            self.outcome_diagnoses()
+            .groupBy("person_id", "fact_date")
+            .agg(
+                F.bool_or(self.is_event()).alias("is_event"),
+                F.bool_or("labelled").alias("by_label"),
+                F.bool_or("suicide").alias("by_death"),
+            )
+            .fillna(False)
+        )

@@ -61,10 +61,9 @@ def dispensed_drug_flags(history: History, drug_map: DataFrame) -> DataFrame:
 
 def prior_events(history: History) -> DataFrame:
     """Each visit's number of earlier days with an emergency self-harm event."""
-    events = history.dated_diagnoses(outcomes=True).where("is_event")
     counted = summarize_facts(
         history.visits(),
-        events.select("person_id", "fact_date"),
+        history.event_diagnoses().select("person_id", "fact_date"),
         anchor="visit_start_date",
         window=before_visit("visit_start_date", history.study.lookback_months),
         measures=[F.sum("n_days").alias("events")],

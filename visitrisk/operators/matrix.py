@@ -110,39 +110,42 @@ def database_matrix(tables: ClinicalTables, mappings: Mappings, study: Study = S
     All of a patient's drugs hold on every diagnosis date. So they are never dated one by one: a
     visit has them all if its lookback holds any diagnosis, and none otherwise.
     """
-    condition_map = mappings.condition_map
     history, catalogue = run_together(
-        condition_map.sparkSession,
+        mappings.drug_map.sparkSession,
         lambda: History.of_cohort(tables, study),
         lambda: build_catalogue(mappings),
     )
     drugs, conditions = flag_sets(catalogue)
-    observed = FlagSet("observed", catalogue.conditions)
-
-    observed_by_visit = (
-        with_condition_flags(tables.observation, "observation_source_value", condition_map, observed)
-        .dropna(how="all", subset=observed.columns)
-        .groupBy(F.col("visit_occurrence_id").alias("visit_id"))
-        .agg(*observed.union())
-    )
-    diagnoses = history.dated_diagnoses(per_visit=observed_by_visit, outcomes=True)
-    days = (
-        with_condition_flags(diagnoses, "condition_icd_code", condition_map, conditions)
-        .groupBy("person_id", "fact_date")
-        .agg(
-            F.expr("bool_or(is_event) AS is_event"),
-            F.expr("bool_or(by_label OR by_death) AS is_outcome"),
-            *conditions.union(observed),
-        )
-    )
+    days = _diagnosis_days(history, mappings.condition_map, conditions)
+    visits = describe_visits(history.cohort, days, [conditions], study)
     drugs_by_patient = (
         with_drug_flags(coded_dispensings(tables), mappings.drug_map, drugs)
         .dropna(how="all", subset=drugs.columns)
         .groupBy("person_id")
         .agg(*drugs.union())
     )
-    visits = describe_visits(history.cohort, days, [conditions], study)
     rows = lookup_join(visits, drugs_by_patient, ["person_id"], "left").withColumns(
         {word: F.expr(f"if(has_history, {word}, 0)") for word in drugs.columns}
     )
     return Matrix(rows, catalogue, ids=(*MATRIX_KEY, "person_id"))
+
+
+def _diagnosis_days(history: History, condition_map: DataFrame, conditions: FlagSet) -> DataFrame:
+    """One row per patient and diagnosis date, with what its diagnoses and their visits record."""
+    observed, text = FlagSet("observed", conditions.names), "observation_source_value"
+    findings = (
+        with_condition_flags(history.tables.observation, text, condition_map, observed)
+        .where(history.study.is_case(text) | (observed.size() > 0))
+        .groupBy(F.col("visit_occurrence_id").alias("visit_id"))
+        .agg(F.bool_or(history.study.is_case(text)).alias("labelled"), *observed.union())
+    )
+    diagnoses = history.dated_diagnoses(per_visit=findings, per_patient=history.suicides())
+    return (
+        with_condition_flags(diagnoses, "condition_icd_code", condition_map, conditions)
+        .groupBy("person_id", "fact_date")
+        .agg(
+            F.bool_or(history.is_event()).alias("is_event"),
+            F.expr("bool_or(labelled OR suicide) AS is_outcome"),
+            *conditions.union(observed),
+        )
+    )

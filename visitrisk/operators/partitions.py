@@ -1,14 +1,25 @@
 """Using all cores on work that is heavy per row."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from visitrisk.sources.files import SharedPath
+
+# From this much input per core on, Spark's own splitting of files keeps every core busy.
+BYTES_PER_CORE = 8 * 2**20
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from fewer files than there are cores over all cores.
+    """Deal rows that come from a few small files over all cores.
 
-    A large table has files enough and is left where it is, as is a stream.
+    A large table is read in pieces enough and is left where it is, as is a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    if rows.isStreaming:
+        return rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (SharedPath(spark, unquote(file)).size() for file in files)
+    if len(files) >= cores or sum(sizes) >= cores * BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)

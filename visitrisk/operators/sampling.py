@@ -109,7 +109,7 @@ def _deal(rows: DataFrame, order: Column, stratum: Column, part_sizes: PartSizes
         .where(F.col("rank").isin([rank for _, _, rank in boundaries]))
     )
     order_at = {(row.stratum, row.bucket, row.rank): row.order for row in candidates.collect()}
-    passed = [(stratum == place[0]) & (order >= order_at[place]) for place in boundaries]
+    passed = [stratum.isin(place[0]) & (order >= order_at[place]) for place in boundaries]
     return sum(boundary.cast("int") for boundary in passed)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -25,6 +26,7 @@ SESSION_SETTINGS = {
 }
 
 _contexts_with_library = WeakSet()
+_shipping = Lock()
 
 
 def session_builder(app_name: str = "visitrisk") -> SparkSession.Builder:
@@ -38,16 +40,20 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself loaded from an archive is taken to have come with ``--py-files``.
     """
     package, context = Path(__file__).parent, spark.sparkContext
-    if context in _contexts_with_library or not package.is_dir():
-        return
+    with _shipping:
+        if context not in _contexts_with_library and package.is_dir():
+            path = SharedPath(spark, scratch_folder(spark, "library")) / f"{package.name}-tasks.zip"
+            path.write_bytes(_zipped(package))
+            context.addPyFile(path.uri())
+            _contexts_with_library.add(context)
+
+
+def _zipped(package: Path) -> bytes:
     content = BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = SharedPath(spark, scratch_folder(spark, "library")) / f"{package.name}.zip"
-    path.write_bytes(content.getvalue())
-    context.addPyFile(path.uri())
-    _contexts_with_library.add(context)
+    return content.getvalue()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,9 +1,9 @@
 """Tables by name, from a folder of Parquet files, the Spark catalogue or a JDBC database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -142,9 +142,8 @@ class JdbcSource(TableSource):
         return [row.column_name for row in self.listing().where(in_table).collect()]
 
 
-@dataclass(frozen=True)
 class ClinicalTables:
-    """The seven OMOP tables that the study reads."""
+    """The seven OMOP tables that the study reads; each is opened when it is first used."""
 
     person: DataFrame
     visit_occurrence: DataFrame
@@ -154,6 +153,18 @@ class ClinicalTables:
     drug_exposure: DataFrame
     concept: DataFrame
 
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = cache(read)
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in CLINICAL_SCHEMAS:
+            raise AttributeError(table)
+        return self._read(table)
+
     @classmethod
     def read(cls, source: TableSource) -> "ClinicalTables":
-        return cls(**{table: source.read(table) for table in CLINICAL_SCHEMAS})
+        return cls(source.read)
+
+    def replacing(self, **tables: DataFrame) -> "ClinicalTables":
+        """The same tables, but with other rows for the named ones."""
+        return ClinicalTables(lambda table: tables[table] if table in tables else self._read(table))

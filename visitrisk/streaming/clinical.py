@@ -122,7 +122,7 @@ class OutcomeLabels:
             self._table.upsert(self._as_labels(unknown), version=0)
 
         def confirm(arrived: DataFrame, batch: int) -> None:
-            tables = replace(history.tables, condition_occurrence=arrived)
+            tables = history.tables.replacing(condition_occurrence=arrived)
             confirmed = confirmed_outcomes(replace(history, tables=tables))
             stored = self.read().select("visit_id", "outcome", F.col("known_at").alias("stored_at"))
             is_news = F.col("outcome").isNull() | ~F.col("known_at").eqNullSafe(F.col("stored_at"))
