@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from visitrisk.functions.codes import code_key, code_status, is_malformed
 from visitrisk.functions.dates import year_or_zero
 from visitrisk.functions.measures import total
+from visitrisk.operators.joins import lookup_join
 from visitrisk.operators.lookups import (
     coded_dispensings,
     condition_lines,
@@ -87,7 +88,7 @@ def _with_mapping_status(records: DataFrame, mappings: Mappings) -> DataFrame:
     """Add the ``code_key``, null if the code is unreadable, and whether the key ``is_mapped``."""
     key = F.when(F.col("mapping") == "drugs", F.col("code")).otherwise(code_key("code"))
     mapped = _mapped_keys(mappings).withColumn("is_mapped", F.lit(True))
-    return records.withColumn("code_key", key).join(mapped, _CODE, "left")
+    return lookup_join(records.withColumn("code_key", key), mapped, _CODE, "left")
 
 
 def _mapped_keys(mappings: Mappings) -> DataFrame:

@@ -10,6 +10,7 @@ from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.functions.codes import code_key, mapping_key
 from visitrisk.functions.flag_sets import FlagSet
+from visitrisk.operators.joins import lookup_join
 from visitrisk.sources.literals import literal_table
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CONDITION_MAP_COLUMNS
@@ -86,19 +87,20 @@ def with_condition_flags(
 
 
 def _join_on_code(rows: DataFrame, text: str, lookup: DataFrame) -> DataFrame:
-    return rows.withColumn("code_key", code_key(text)).join(lookup, "code_key", "left").drop("code_key")
+    keyed = rows.withColumn("code_key", code_key(text))
+    return lookup_join(keyed, lookup, ["code_key"], "left").drop("code_key")
 
 
 def with_drug_flags(rows: DataFrame, drug_map: DataFrame, flags: FlagSet) -> DataFrame:
     """Add the predictor of the code in ``atc`` as the set ``flags``."""
     by_code = drug_lookup(drug_map).groupBy(F.col("atc_code").alias("atc"))
-    return rows.join(by_code.agg(*flags.collect("predictor")), "atc", "left")
+    return lookup_join(rows, by_code.agg(*flags.collect("predictor")), ["atc"], "left")
 
 
 def with_drug_predictor(rows: DataFrame, drug_map: DataFrame) -> DataFrame:
     """Add ``drug``, the predictor of the code in ``atc``; it is null if the code has none."""
     lookup = drug_lookup(drug_map).select("atc_code", "predictor").toDF("atc", "drug")
-    return rows.join(lookup, "atc", "left")
+    return lookup_join(rows, lookup, ["atc"], "left")
 
 
 def coded_dispensings(tables: ClinicalTables) -> DataFrame:

@@ -60,19 +60,17 @@ FROM (
 
 # Each site's percentiles of a table named scored; low is the score at or just before the cut.
 SITE_CUTS = """
-WITH ranked AS (
-    SELECT site, screen_risk,
-           row_number() OVER (PARTITION BY site ORDER BY screen_risk) - 1 AS place
-    FROM scored
-), wanted AS (
-    SELECT site, percentile, (n - 1) * percentile AS hundredths
-    FROM (SELECT site, count(*) AS n FROM scored GROUP BY site), range(1, 100) t (percentile)
+SELECT site, percentile::INT AS percentile, low,
+       low + (high - low) * (last_place * percentile % 100 / 100) AS cut
+FROM (
+    SELECT site, last_place, unnest(range(1, 100)) AS percentile,
+           unnest([scores[1 + last_place * q // 100] FOR q IN range(1, 100)]) AS low,
+           unnest([scores[1 + (last_place * q + 99) // 100] FOR q IN range(1, 100)]) AS high
+    FROM (
+        SELECT site, count(*) - 1 AS last_place, list_sort(list(screen_risk)) AS scores
+        FROM scored GROUP BY site
+    )
 )
-SELECT wanted.site, percentile::INT AS percentile, a.screen_risk AS low,
-       a.screen_risk + (b.screen_risk - a.screen_risk) * (hundredths % 100 / 100) AS cut
-FROM wanted
-JOIN ranked a ON a.site = wanted.site AND a.place = hundredths // 100
-JOIN ranked b ON b.site = wanted.site AND b.place = (hundredths + 99) // 100
 """
 
 SITE_MEMBERS = f"""
