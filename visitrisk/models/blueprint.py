@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 
 from visitrisk.models.encoding import Encoding
 from visitrisk.models.node_table import CROWN, node_rows
-from visitrisk.models.trees import CHUNK_PAIRS, GrowthRules, Rows, Trees
+from visitrisk.models.trees import GrowthRules, Rows, Trees
+
+BATCH_ROWS = 150_000
 
 
 @dataclass
@@ -24,6 +26,8 @@ class Crown:
 
 @dataclass(frozen=True)
 class Blueprint:
+    """The rules, the encoding and the crowns of all forests; growth bounds the crowns' size."""
+
     rules: GrowthRules
     encoding: Encoding
     crowns: list[Crown]
@@ -61,7 +65,7 @@ def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     pending = []
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= CHUNK_PAIRS:
+        if sum(map(len, pending)) >= BATCH_ROWS:
             yield pa.Table.from_batches(pending)
             pending = []
     if pending:

@@ -25,11 +25,14 @@ from visitrisk.models.blueprint import Blueprint, Crown, by_forest
 from visitrisk.models.encoding import Encoding
 from visitrisk.models.node_table import CROWN, NODE_SCHEMA, NodeTable, node_rows
 from visitrisk.models.settings import ForestSettings, TaskLimits
-from visitrisk.models.trees import Cuts, Frontier, GrowthRules, Trees, chunks
+from visitrisk.models.trees import Cuts, Frontier, GrowthRules, Trees
 from visitrisk.operators.partitions import spread
 from visitrisk.session import ship_library
 from visitrisk.sources.scratch import materialize
 
+# Pairs of row and tree that grow in step: enough to spread the cost of each level over many nodes.
+GROWTH_PAIRS = 700_000
+
 # From the blueprint, a part and the part's rows to the rows of some result.
 PartTask = Callable[[Blueprint, int, pa.Table], Iterator[pa.RecordBatch]]
 
@@ -98,10 +101,12 @@ class Growth:
         return results
 
     def _plant(self, rules: GrowthRules, sizes: np.ndarray) -> list[Crown]:
+        """A crown per tree of a large forest; a small forest has the same few for every core."""
         crowns = []
         for forest, size in enumerate(sizes):
-            numbers = forest * rules.trees + np.arange(rules.trees)
-            runs = numbers[:, None] if self._is_large[forest] else chunks(numbers, size)
+            per_core = 1 + size * rules.trees // (self._cores * GROWTH_PAIRS)
+            count = rules.trees if self._is_large[forest] else min(rules.trees, self._cores * per_core)
+            runs = np.array_split(forest * rules.trees + np.arange(rules.trees), count)
             crowns += [Crown(forest, Trees.plant(run, rules)) for run in runs]
         return crowns
 

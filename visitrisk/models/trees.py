@@ -16,8 +16,8 @@ import numpy as np
 VOTE_SCALE = 2**30
 # No bin lies above this cut, so a row that has reached a leaf stays there.
 LEAF_CUT = 255
-# Pairs of row and tree that are handled at once; few enough to stay in the processor's cache.
-CHUNK_PAIRS = 150_000
+# Pairs of row and tree that walk down at once; few enough to stay in the processor's cache.
+WALK_PAIRS = 20_000
 
 # A tree draws each row a Poisson(1) number of times; these are that distribution's steps on 63 bits.
 _POISSON = np.cumsum([2**63 / math.e / math.factorial(k) for k in range(12)]).astype(np.uint64)
@@ -41,12 +41,6 @@ def _impurity(negatives: np.ndarray, positives: np.ndarray, weight: np.ndarray)
     return positives * negatives / (positives + negatives)
 
 
-def chunks(items: np.ndarray, rows: int) -> list[np.ndarray]:
-    """Cut a list of trees into runs that make about ``CHUNK_PAIRS`` pairs with ``rows`` rows."""
-    size = max(1, CHUNK_PAIRS // max(rows, 1))
-    return [items[start : start + size] for start in range(0, len(items), size)]
-
-
 class Rows(NamedTuple):
     """Matrix rows; ``bins`` has a line per predictor, with the bin of each row's value."""
 
@@ -104,7 +98,8 @@ class Splits(NamedTuple):
     def leaves(self, bins: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
         """For each of the ``roots`` in turn, the leaf that every row reaches."""
         count = bins.shape[1]
-        for run in chunks(roots, 8 * count):
+        together = max(1, WALK_PAIRS // max(count, 1))
+        for run in np.split(roots, range(together, len(roots), together)):
             row = np.tile(np.arange(count), len(run))
             yield from self.descend(bins, row, np.repeat(run, count)).reshape(len(run), count)
 
