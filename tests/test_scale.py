@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, run_sql, settings
 from visitrisk.operators.joins import fan_out_join, lookup_join
 from visitrisk.operators.matrix import database_matrix
-from visitrisk.plans import cohort, history, inputs, matrix, matrix_sql, risk, windows
+from visitrisk.plans import cohort, history, inputs, matrix, matrix_sql, modelling, risk, windows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Adaptive execution as on a cluster, with its size thresholds scaled down to the test's tables.
@@ -90,3 +90,8 @@ def test_cohort_filters_reach_the_files(spark, awkward_dir, capsys):
     assert "EqualTo(visit_concept_id,9203)" in pushed
     assert "GreaterThanOrEqual(visit_end_date,2014-01-01)" in pushed
     assert "In(observation_source_value" in pushed
+
+
+def test_all_site_forests_score_in_one_step(spark, awkward_dir, capsys):
+    plan = plan_of(modelling.cross_site_forests(spark, awkward_dir), capsys)
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1

@@ -22,6 +22,7 @@ from visitrisk.streaming.exports import ExportIngest, RepeatEvents
 from visitrisk.streaming.risk import DecileMonitor, ForestScoring
 
 DELIVERIES = 3
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class Feed:
@@ -58,7 +59,8 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    deployed = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    with settings(spark, deployed):
         yield Feed(spark, awkward_dir, tmp_path)
 
 

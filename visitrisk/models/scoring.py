@@ -1,0 +1,80 @@
+"""Summing a forest's votes for packed rows, whatever the size of the forest."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from visitrisk.models.encoding import Encoding
+from visitrisk.models.node_table import CROWN, NodeTable
+from visitrisk.models.settings import TaskLimits
+from visitrisk.operators.joins import lookup_join
+from visitrisk.session import ship_library
+from visitrisk.sources.scratch import materialize
+
+PACKED = "_packed"
+
+
+class Voter:
+    """Gives the votes of a stored forest for rows that hold their predictors in ``PACKED``.
+
+    A forest within the broadcast limit is sent to the rows whole. Of a larger one only the crown
+    is, whose size growth has bounded, and the rows are shuffled to its branches.
+    """
+
+    def __init__(self, nodes: DataFrame, encoding: Encoding, limits: TaskLimits):
+        self._nodes = nodes.drop("forest", "tree", "gain")
+        self._encoding = encoding
+        self._task_rows = limits.rows(encoding.catalogue)
+        self._is_small = nodes.count() <= limits.broadcast_nodes
+        sent = self._nodes if self._is_small else self._nodes.where(F.col("part") == CROWN)
+        ship_library(nodes.sparkSession)
+        self._sent = nodes.sparkSession.sparkContext.broadcast(NodeTable.from_arrow(sent.toArrow()))
+
+    def broadcast_votes(self) -> Column:
+        """The votes of the nodes that were sent to the rows."""
+        sent, encoding = self._sent, self._encoding
+
+        @F.arrow_udf("bigint")
+        def votes(packed: pa.Array) -> pa.Array:
+            return pa.array(sent.value.votes(encoding.unpack(packed)))
+
+        # Marked so that Spark does not copy the call into later filters and score each row twice.
+        return votes.asNondeterministic()(PACKED)
+
+    def with_other_votes(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the votes of all other nodes; equal rows travel to them only once."""
+        if self._is_small:
+            return rows.withColumn(column, F.lit(0))
+        votes = self._branch_votes(materialize(rows.select(PACKED).distinct(), "vectors"))
+        return lookup_join(rows, votes.toDF(PACKED, column), [PACKED], "left").fillna(0, subset=column)
+
+    def _branch_votes(self, vectors: DataFrame) -> DataFrame:
+        crown, encoding = self._sent, self._encoding
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, part in crown.value.branches(encoding.unpack(batch[PACKED])):
+                    yield batch.take(row).append_column("part", pa.array(part))
+
+        def vote(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+            packed = rows[PACKED].combine_chunks()
+            votes = NodeTable.from_arrow(nodes).votes(encoding.unpack(packed))
+            return pa.table({PACKED: packed, "votes": votes})
+
+        # A part that more rows reach than a task may hold is copied, once per slice of them.
+        routed = vectors.mapInArrow(route, f"{PACKED} array<bigint>, part int")
+        slice_count = F.ceil(F.count("*") / self._task_rows).alias("slices")
+        slices = materialize(routed.groupBy("part").agg(slice_count), "slices")
+        rows = lookup_join(routed, slices, ["part"]).selectExpr(
+            PACKED, "part AS to_part", f"pmod(xxhash64({PACKED}), slices) AS to_slice"
+        )
+        nodes = self._nodes.join(slices, "part").selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+        return (
+            rows.groupBy("to_part", "to_slice")
+            .cogroup(nodes.drop("slices").groupBy("part", "slice"))
+            .applyInArrow(vote, f"{PACKED} array<bigint>, votes bigint")
+            .groupBy(PACKED)
+            .agg(F.sum("votes"))
+        )

@@ -38,6 +38,15 @@ VISIT_FIELDS = (
     "visit_start_date",
     "visit_end_date",
 )
+HISTORY_FIELDS = (
+    "person_id",
+    "observation",
+    "healthcare_concept_id",
+    "condition_icd_code",
+    "condition_start_date",
+    "atc",
+    "death_cause_concept_id",
+)
 
 # Stands for the bad field of a line that has the wrong number of them.
 _WHOLE_LINE = "*"

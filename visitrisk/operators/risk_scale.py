@@ -124,8 +124,8 @@ def approximate_percentiles(rows: DataFrame, score: str, by: Sequence[str]) -> D
 
 def place_among(score: str, cuts: Sequence[float]) -> Column:
     """One plus the number of cuts below the score, so a score on a cut takes the lower place."""
-    passed = [f"int({score} > {cut!r}D)" for cut in cuts]
-    return F.expr(" + ".join(["1", *passed]))
+    bounds = F.expr(f"cast(array({', '.join(f'{cut!r}D' for cut in cuts)}) AS array<double>)")
+    return F.size(F.filter(bounds, lambda cut: cut < F.col(score))) + 1
 
 
 def decile_of(score: str, cuts: Sequence[float]) -> Column:

@@ -35,12 +35,13 @@ def extraction_visit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per export patient of conditions, drugs, event dates and outcome dates."""
     mappings = inputs.mappings(spark, data_dir)
-    cohort, catalogue = run_together(
+    rows, cohort, catalogue = run_together(
         spark,
+        lambda: materialize(inputs.export_rows(spark, data_dir).select(*export.HISTORY_FIELDS), "export"),
         lambda: materialize(extraction_cohort_visits(spark, data_dir), "cohort"),
         lambda: build_catalogue(mappings),
     )
-    return export.patient_records(inputs.export_rows(spark, data_dir), cohort, mappings, catalogue)
+    return export.patient_records(rows, cohort, mappings, catalogue)
 
 
 def extraction_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that Spark is set up to reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -48,6 +50,16 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def short_lived_folder(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a folder with a fresh name in this one, and remove that folder when the block ends."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
+
     def rename_to(self, target: "SharedPath") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")

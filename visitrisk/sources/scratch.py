@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     choose between broadcast and shuffle before it moves the other side of a join.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` as a written table in the given session, for the length of a block."""
+    with SharedPath(spark, _shared_folder(spark)).short_lived_folder("staged") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -17,6 +17,7 @@ from visitrisk.operators.follow_up import confirmed_outcomes
 from visitrisk.operators.history import History
 from visitrisk.operators.lookups import dated_condition_predictors
 from visitrisk.sources.keyed_table import KeyedTable
+from visitrisk.sources.scratch import staged
 from visitrisk.streaming.runner import start_batches
 from visitrisk.study import Study
 
@@ -66,8 +67,11 @@ class CohortEnrolment:
         )
 
         def enrol(changed: DataFrame, batch: int) -> None:
-            adults = of_adults(changed, person, concept, study)
-            self._table.upsert(adults.select(*COHORT_COLUMNS, "known_at"), batch)
+            # A stateful stream's own session has adaptive execution off. Joined as a table of known
+            # size in the caller's, a small batch is broadcast and a hot patient is split.
+            with staged(changed, person.sparkSession) as table:
+                adults = of_adults(table, person, concept, study)
+                self._table.upsert(adults.select(*COHORT_COLUMNS, "known_at"), batch)
 
         return start_batches(cases, self._folder, enrol, interval)
 
