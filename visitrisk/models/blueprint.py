@@ -40,6 +40,7 @@ class Blueprint:
         return [crown for crown in self.crowns if crown.forest == forest]
 
     def crown_nodes(self, forest: int) -> pa.Table:
+        """The part ``CROWN`` of one forest's node table."""
         grown = [(crown.trees, crown.owner) for crown in self.crowns_of(forest)]
         return pa.Table.from_batches(node_rows(CROWN, grown, self.rules))
 

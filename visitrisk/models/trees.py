@@ -79,6 +79,7 @@ class Splits(NamedTuple):
     step: np.ndarray
 
     def step_down(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The child that each ``row`` goes to from its ``node``; at a leaf it stays."""
         goes_right = _at(bins, _at(self.feature, node) * bins.shape[1] + row) > _at(self.cut, node)
         return node + _at(self.step, node) + goes_right
 
@@ -124,6 +125,7 @@ class GrowthRules:
         return self.positive_weights[tree // self.trees]
 
     def tree_keys(self, tree: np.ndarray) -> np.ndarray:
+        """The hashes from which the trees' bootstrap samples and their nodes' keys follow."""
         seed = _mix(np.array([self.seed]).astype(np.uint64))
         return _mix(seed + (tree % self.trees).astype(np.uint64))
 
@@ -152,6 +154,7 @@ class Frontier:
         self._slots[nodes] = np.arange(len(nodes))
 
     def members(self, sample: Sample) -> Sample:
+        """The part of a sample that is at these nodes."""
         inside = np.flatnonzero(_at(self._slots, sample.node) >= 0)
         return Sample(*(_at(column, inside) for column in sample))
 

@@ -1,7 +1,7 @@
 """A hospital's flat export: typing its lines, and the cohort and matrix that they give.
 
 Each line carries a visit together with one diagnosis, observation and drug, all dated by the
-line's ``condition_start_date``. The hospital selects the patients, so no age rule applies here.
+line's ``condition_start_date``. Unlike in the database, no age rule applies.
 """
 
 from functools import reduce
@@ -107,10 +107,12 @@ def _once(value: Column) -> Column:
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
+    """The good ones of the parsed lines; equal lines each keep their row."""
     return parsed.where(F.col("status") == "good").select("line_id", *EXPORT_FIELDS)
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:
+    """The bad ones of the parsed lines, as they were written."""
     bad = parsed.where(F.col("status") == "bad")
     return bad.select("line_id", "file_name", "reason", "field", "line")
 

@@ -33,6 +33,7 @@ MATRIX_KEY = ("visit_id", "observation")
 
 
 def flag_sets(catalogue: Catalogue) -> tuple[FlagSet, FlagSet]:
+    """The bit sets in which a matrix row holds its drugs and its conditions."""
     return FlagSet("drugs", catalogue.drugs), FlagSet("conditions", catalogue.conditions)
 
 

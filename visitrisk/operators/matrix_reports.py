@@ -12,6 +12,9 @@ from visitrisk.functions.demographics import age_band
 from visitrisk.session import ship_library
 from visitrisk.sources.literals import literal_table
 
+# The most predictors in one matrix product, which bounds the memory that it takes.
+MAX_PRODUCT_SIDE = 1_000
+
 
 def run_size(source: str, cohort: DataFrame, history_rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row with the size of an extraction; ``history_rows`` holds a single count."""
@@ -80,7 +83,7 @@ def cooccurrence(flags: DataFrame) -> DataFrame:
         flags.groupBy("visit_id")
         .agg(F.collect_list("predictor").alias("predictors"))
         .select("predictors")
-        .mapInArrow(_count_together, "predictor_a string, predictor_b string, visits bigint")
+        .mapInArrow(_count_batches, "predictor_a string, predictor_b string, visits bigint")
         .groupBy(a, b)
         .agg(F.sum("visits").alias("visits_both"))
         .select(
@@ -95,18 +98,21 @@ def cooccurrence(flags: DataFrame) -> DataFrame:
     )
 
 
-def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = batch["predictors"]
-        names = lists.flatten().dictionary_encode()
-        flagged = np.zeros((len(lists), len(names.dictionary)))
-        flagged[lists.value_parent_indices().to_numpy(), names.indices.to_numpy()] = 1
-        together = (flagged.T @ flagged).astype(np.int64)
-        a, b = together.nonzero()
-        yield pa.record_batch(
-            {
-                "predictor_a": names.dictionary.take(a),
-                "predictor_b": names.dictionary.take(b),
-                "visits": together[a, b],
-            }
-        )
+        yield from count_together(batch["predictors"])
+
+
+def count_together(lists: pa.ListArray, max_names: int = MAX_PRODUCT_SIDE) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the lists that hold each two names; lists with many names are halved first."""
+    names = lists.flatten().dictionary_encode()
+    if len(names.dictionary) > max_names and len(lists) > 1:
+        yield from count_together(lists[: len(lists) // 2], max_names)
+        yield from count_together(lists[len(lists) // 2 :], max_names)
+        return
+    flagged = np.zeros((len(lists), len(names.dictionary)))
+    flagged[np.repeat(np.arange(len(lists)), lists.value_lengths()), names.indices] = 1
+    together = (flagged.T @ flagged).astype(np.int64)
+    a, b = together.nonzero()
+    pairs = {"predictor_a": names.dictionary.take(a), "predictor_b": names.dictionary.take(b)}
+    yield pa.record_batch({**pairs, "visits": together[a, b]})

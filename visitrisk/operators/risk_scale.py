@@ -103,6 +103,7 @@ def quantile_cuts(distribution: DataFrame, parts: int) -> DataFrame:
 
 
 def percentile_cuts(distribution: DataFrame) -> DataFrame:
+    """The ``cut`` of each ``percentile`` from 1 to 99, interpolated linearly between scores."""
     return quantile_cuts(distribution, PERCENTILES).withColumnRenamed("part", "percentile")
 
 

@@ -45,7 +45,11 @@ def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def extraction_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extraction job on the export, and return the matrix that it wrote in list form."""
+    """The study matrix of a hospital that sends flat files instead of opening its database.
+
+    Drugs count on the date of their own line, and minors stay. This runs the whole extraction job,
+    which also writes the dense matrix, its catalogue, and the lines and codes that it set aside.
+    """
     lines = inputs.table(spark, data_dir, "extraction")
     folder = scratch_folder(spark, "matrix")
     return extract_export(lines, inputs.mappings(spark, data_dir), folder).matrix

@@ -25,7 +25,12 @@ def _matrix(spark: SparkSession, data_dir: str) -> Matrix:
 
 
 def database_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extraction job on the database, and return the matrix that it wrote in list form."""
+    """The study matrix of the clinical database: one row per cohort visit and case label.
+
+    Each row has the patient's sex and age, the earlier events, drugs and conditions of the year up to
+    the visit, and whether self-harm or suicide follows in the year after. This runs the whole
+    extraction job, which also writes the dense matrix, its catalogue and the malformed codes.
+    """
     source = FolderSource(spark, data_dir)
     return extract_database(source, Mappings.read(source), scratch_folder(spark, "matrix")).matrix
 

@@ -63,7 +63,10 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard forest's probability and prediction for every training and test visit."""
+    """Every training and test visit's probability and prediction under the standard forest.
+
+    That forest has 200 trees of depth 8 at most and learns from the training rows alone.
+    """
     experiment = _experiment(spark, data_dir)
     scored = experiment.fit().score(experiment.matrix)
     return scored.select("row_id", "split", "outcome", "probability", "prediction")
@@ -100,7 +103,10 @@ def local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_to_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job, and return its bundle's metrics with the setting that it chose."""
+    """Tune a forest on the training rows, refit the best setting and export it for the risk app.
+
+    Returns the stored bundle's training and test metrics, with the setting that was chosen.
+    """
     bundle = build_model(_experiment(spark, data_dir), scratch_folder(spark, "bundle"))
     chosen = [
         F.lit(getattr(bundle.forest.settings, name)).alias(name)
@@ -110,7 +116,10 @@ def matrix_to_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the study from the clinical database to a bundle, and return its confusion counts."""
+    """Check the database, write its matrix, and train and export a model from the written files.
+
+    Returns the chosen forest's confusion counts on the training and the test rows.
+    """
     source = FolderSource(spark, data_dir)
     bundle = run_study(source, Mappings.read(source), scratch_folder(spark, "study"))
     predictors = F.lit(len(bundle.forest.catalogue)).alias("predictors")

@@ -39,6 +39,7 @@ class KeyedTable:
         return None
 
     def read(self) -> DataFrame:
+        """The rows as of the newest commit."""
         commit = self.last_commit()
         if commit is None:
             raise InputError(f"No table has been committed at {self._path}")

@@ -20,6 +20,7 @@ class Mappings:
 
     @classmethod
     def read(cls, source: TableSource) -> "Mappings":
+        """Take both mappings from tables that lie beside the clinical ones."""
         return cls(source.read("drug_map"), source.read("condition_map"))
 
     @classmethod

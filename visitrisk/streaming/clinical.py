@@ -44,6 +44,7 @@ class CohortEnrolment:
         concept: DataFrame,
         interval: str | None = None,
     ) -> StreamingQuery:
+        """``visits`` and ``observations`` are streams; ``person`` and ``concept`` are fixed tables."""
         study = self._study
         visit_fields = ("person_id", "visit_start_date", "visit_end_date", "loaded_at")
         candidates = emergency_visits(visits, study).select("visit_id", *visit_fields)
