@@ -31,7 +31,7 @@ from visitrisk.session import ship_library
 from visitrisk.sources.scratch import materialize
 
 # Pairs of row and tree that grow in step: enough to spread the cost of each level over many nodes.
-GROWTH_PAIRS = 700_000
+GROWTH_PAIRS = 400_000
 
 # From the blueprint, a part and the part's rows to the rows of some result.
 PartTask = Callable[[Blueprint, int, pa.Table], Iterator[pa.RecordBatch]]

@@ -48,7 +48,8 @@ def score_distribution(rows: DataFrame, score: str, by: Sequence[str] = ()) -> D
         .withColumn("start", F.expr("aggregate(slices, 0L, (n, s) -> n + if(s.slice < slice, s.n, 0))"))
         .drop("slices")
     )
-    in_slice = F.sum("n").over(Window.partitionBy(*by, "slice").orderBy("score")) - F.col("n")
+    in_order = Window.partitionBy(*by, "slice").orderBy("score")
+    in_slice = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
     return (
         sliced.groupBy(*by, "slice", "score")
         .agg(*sizes)

@@ -81,7 +81,7 @@ def _depth(number: int) -> int:
     return number.bit_length() - 1
 
 
-def _value_at(position: int | str, first_flag: int) -> str:
+def _value_at(position: str, first_flag: int) -> str:
     """The SQL for one predictor of a packed row."""
     flag = f"({position} - {first_flag})"
     word = f"packed[{first_flag} + {flag} div {FLAGS_PER_WORD}]"
@@ -101,13 +101,21 @@ def _split(tree: dict[int, _Node], number: int, proposals: list[Row]) -> None:
         tree[2 * number], tree[2 * number + 1] = node.children(best)
 
 
-def _routing(tree: dict[int, _Node], first_flag: int, number: int = 1) -> str:
-    """The SQL for the leaf that a packed row reaches."""
-    node = tree[number]
-    if node.position is None:
-        return str(number)
-    left, right = (_routing(tree, first_flag, child) for child in (2 * number, 2 * number + 1))
-    return f"if({_value_at(node.position, first_flag)} <= {node.threshold}L, {left}, {right})"
+def _by_node(tree: dict[int, _Node], numbers: list[int], field: str) -> str:
+    """The SQL for a field of the row's ``node``; it is null for nodes that are not in ``numbers``."""
+    entries = ", ".join(f"{number}, {getattr(tree[number], field)}L" for number in numbers)
+    return f"cast(map({entries}) AS map<int, bigint>)[node]"
+
+
+def _routing(tree: dict[int, _Node], first_flag: int, depth: int) -> str:
+    """The SQL for the node that a packed row reaches at this depth, null if it stops before.
+
+    The tree enters only as constants, so Spark generates and compiles one program for all levels.
+    """
+    splits = [number for number, node in tree.items() if node.position is not None]
+    value = _value_at(_by_node(tree, splits, "position"), first_flag)
+    step = f"2 * node + int({value} > {_by_node(tree, splits, 'threshold')})"
+    return f"aggregate(array_repeat(0, {depth}), 1, (node, level) -> {step})"
 
 
 def _propose_splits(
@@ -122,8 +130,7 @@ def _propose_splits(
     predictor = "PARTITION BY node, position"
 
     def left(count: str) -> str:
-        totals = ", ".join(f"{number}, {getattr(tree[number], count)}L" for number in frontier)
-        return f"(map({totals})[node] - right_{count})"
+        return f"({_by_node(tree, frontier, count)} - right_{count})"
 
     def impurity(positives: str, negatives: str) -> str:
         weight = f"{positives} * {tree[1].negatives}D + {negatives} * {tree[1].positives}D"
@@ -132,7 +139,7 @@ def _propose_splits(
     left_impurity = impurity(left("positives"), left("negatives"))
     right_impurity = impurity("right_positives", "right_negatives")
     return (
-        rows.selectExpr("*", f"{_routing(tree, first_flag)} AS node")
+        rows.selectExpr("*", f"{_routing(tree, first_flag, _depth(frontier[0]))} AS node")
         .selectExpr("*", f"explode(sequence(0, {len(catalogue) - 1})) AS position")
         .selectExpr("*", f"{_value_at('position', first_flag)} AS value")
         .where(f"position < {first_flag} OR value = 1")
