@@ -12,7 +12,7 @@ from visitrisk.sources import keyed_table
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.sources.literals import literal_table
 from visitrisk.sources.scratch import scratch_folder
-from visitrisk.sources.tables import CatalogSource, JdbcSource
+from visitrisk.sources.tables import CatalogSource, FolderSource, JdbcSource
 
 
 @pytest.fixture
@@ -68,6 +68,12 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+@pytest.mark.parametrize("open_table", [FolderSource.read, FolderSource.stream])
+def test_missing_table_is_an_error_and_not_an_empty_feed(spark, tmp_path, open_table):
+    with pytest.raises(InputError, match="observation is missing"):
+        open_table(FolderSource(spark, str(tmp_path)), "observation")
+
+
 def test_catalogue_source_gives_declared_types(spark):
     spark.sql("CREATE DATABASE clinic")
     person = spark.sql("SELECT 1 AS person_id, '1970' AS year_of_birth, 'x' AS extra")

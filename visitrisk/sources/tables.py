@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
 from visitrisk.session import run_together
+from visitrisk.sources.files import SharedPath
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS, TABLE_SCHEMAS, ddl
 
 
@@ -62,12 +63,8 @@ class FolderSource(TableSource):
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(ddl(TABLE_SCHEMAS[table])).parquet(self.path(table))
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise InputError(f"{table} is missing: nothing found at {self.path(table)}") from None
-            raise
+        self._require(table)
+        return self.spark.read.schema(ddl(TABLE_SCHEMAS[table])).parquet(self.path(table))
 
     def columns(self, table: str) -> list[str]:
         try:
@@ -79,6 +76,7 @@ class FolderSource(TableSource):
 
     def stream(self, table: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, those present and those still to come."""
+        self._require(table)
         # Streams take directories or patterns; the braces make a pattern that fits a file too.
         return (
             self.spark.readStream.schema(ddl(TABLE_SCHEMAS[table]))
@@ -86,6 +84,10 @@ class FolderSource(TableSource):
             .parquet(self.path(f"{{{table}}}"))
         )
 
+    def _require(self, table: str) -> None:
+        if not SharedPath(self.spark, self.path(table)).exists():
+            raise InputError(f"{table} is missing: nothing found at {self.path(table)}")
+
 
 @dataclass(frozen=True)
 class CatalogSource(TableSource):
