@@ -28,6 +28,7 @@ class Encoding:
     @classmethod
     def fit(cls, matrix: DataFrame, catalogue: Catalogue) -> "Encoding":
         """Give each value its own bin, or use quantiles beyond ``MAX_VALUE_BINS`` distinct values."""
+        # The windows run over a predictor's distinct values, not over the rows.
         predictor = Window.partitionBy("position")
         in_order = predictor.orderBy("value")
         share_below = (F.sum("n").over(in_order) - F.col("n")) / F.sum("n").over(predictor)

@@ -97,6 +97,7 @@ def _deal(rows: DataFrame, order: Column, stratum: Column, part_sizes: PartSizes
         F.shiftright(order, 64 - HISTOGRAM_BITS).alias("bucket"),
         order.alias("order"),
     )
+    # At most 2**HISTOGRAM_BITS counts per stratum come back.
     histogram = sorted(ordered.groupBy("stratum", "bucket").count().collect())
     boundaries = _locate_boundaries(histogram, part_sizes)
     if not boundaries:

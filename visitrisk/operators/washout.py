@@ -23,6 +23,7 @@ def index_visits(visits: DataFrame, study: Study = Study()) -> DataFrame:
     Each choice depends on the one before, so it has to be made in sequence. The sequence runs over
     a patient's distinct start days, which the calendar bounds, and never over the visits.
     """
+    # The windows see only the kept visits, about one per patient and follow-up period.
     by_patient = Window.partitionBy("person_id")
     in_order = by_patient.orderBy("visit_start_date", "visit_id")
     place_in_day = F.col("seq") - F.rank().over(by_patient.orderBy("visit_start_date"))

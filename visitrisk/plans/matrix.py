@@ -17,6 +17,7 @@ from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.scratch import materialize, scratch_folder
 from visitrisk.sources.tables import FolderSource
 
+# The instant that the refresh report looks back to, unless it is given another.
 FIRST_STORE_BEFORE = datetime(2019, 7, 1, tzinfo=UTC)
 
 

@@ -66,8 +66,8 @@ class ExportIngest:
 class RepeatEvents:
     """Each patient's emergency self-harm dates, with the number of such dates before each.
 
-    The state is a patient's set of event dates. A late date rewrites that patient's rows, which
-    corrects the events after it.
+    The state is a patient's set of event dates, which the calendar bounds however many lines there
+    are. A late date rewrites that patient's rows, and so corrects the events after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = Study()):
