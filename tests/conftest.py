@@ -6,13 +6,9 @@ from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 from visitrisk.session import session_builder
 
-# Test queries are too short to gain from the JVM's optimising compiler, which only slows them down.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_JVM)
     session = (
         session_builder("visitrisk-tests")
         .master("local[*]")

@@ -95,6 +95,13 @@ def test_local_model_is_a_weighted_ridge_regression():
     assert result["intercept"] == pytest.approx(solution[-1], abs=1e-5)
 
 
+def test_every_test_visit_is_explained_by_the_predictor_that_sets_its_risk(spark, awkward_dir):
+    rows = modelling.local_explanations(spark, awkward_dir).toPandas()
+    tested = modelling.train_test_split(spark, awkward_dir).where("split = 'test'").collect()
+    assert rows.groupby("row_id").size().to_dict() == {row.row_id: 10 for row in tested}
+    assert set(rows.predictor[rows["rank"] == 1]) <= {"drug_01", "cond_03"}
+
+
 def test_unseen_visits_are_placed_on_the_stored_scale(spark, awkward_dir):
     rows = modelling.bundle_reload_scoring(spark, awkward_dir).toPandas().sort_values("probability")
     before_saving = modelling.forest_scores(spark, awkward_dir).where("split = 'test'").collect()

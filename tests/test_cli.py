@@ -26,6 +26,13 @@ def test_listing_check_reports_each_database(spark, awkward_dir, capsys):
     assert sum(line.startswith("system only") for line in lines) == 7 + 12
 
 
+def test_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "drug_lookup", f"--source={awkward_dir}"]
+    assert main(command) == 0 and "atc_code" in capsys.readouterr().out
+    assert main([*command, f"--output={tmp_path}/lookup"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/lookup").columns == ["atc_code", "predictor", "line_no"]
+
+
 def test_missing_mapping_ends_the_run_with_a_message(spark, awkward_dir, tmp_path, capsys):
     options = [f"--source={awkward_dir}", f"--output={tmp_path}/out", *mapping_options(tmp_path)]
     assert main(["extract", *options]) == 2

@@ -23,6 +23,7 @@ from visitrisk.operators.conformance import check_databases
 from visitrisk.operators.data_quality import rows_per_year
 from visitrisk.operators.history import History
 from visitrisk.operators.sampling import SEED, TRAIN_SHARE
+from visitrisk.plans.index import all_queries
 from visitrisk.session import session_builder
 from visitrisk.sources.export_files import read_export_files, stream_export_files
 from visitrisk.sources.mappings import Mappings
@@ -124,6 +125,15 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     (bundle.explain(visits) if args.explain else bundle.assess(visits)).write.parquet(args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and show or write its result."""
+    result = all_queries()[args.name](spark, latest_run(spark, args.source))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(100, truncate=60)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived, or with --interval until stopped."""
     source, output = FolderSource(spark, args.source), args.output
@@ -258,6 +268,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--visits", required=True, help="needs row_id and the bundle's predictors")
     score.add_argument("--explain", action="store_true")
 
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--source", required=True, help="a folder of Parquet tables")
+    query.add_argument("--output", help="a new Parquet table to write the whole result to")
+
     stream = add("stream", _stream, _output_option)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="export files (ingest, events) or Parquet tables")
