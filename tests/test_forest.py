@@ -65,6 +65,8 @@ def test_forest_too_large_to_broadcast_gives_the_same_scores(forest, matrix):
 
 
 def test_saved_forest_gives_the_same_scores(spark, forest, matrix, tmp_path):
+    with pytest.raises(InputError, match="no saved forest"):
+        Forest.load(spark, str(tmp_path))
     forest.save(str(tmp_path))
     shuffled_columns = matrix.select(*reversed(matrix.columns)).drop("outcome", "screen_risk")
     loaded = Forest.load(spark, str(tmp_path))
