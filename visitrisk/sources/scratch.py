@@ -1,7 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from visitrisk.sources.files import SharedPath
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitrisk-"))
-    return context.getCheckpointDir()
+def _shared_folder(spark: SparkSession) -> SharedPath:
+    """The session's checkpoint folder or, if it has none, a folder in its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return SharedPath(spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/visitrisk-scratch")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
-    return str(SharedPath(spark, _shared_folder(spark)).new_temporary_folder(purpose))
+    return str(_shared_folder(spark).new_temporary_folder(purpose))
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder that all executors can reach and that lasts as long as a block."""
+    with _shared_folder(spark).short_lived_folder(purpose) as folder:
+        yield str(folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -44,6 +44,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``rows`` as a written table in the given session, for the length of a block."""
-    with SharedPath(spark, _shared_folder(spark)).short_lived_folder("staged") as folder:
+    with passing_folder(spark, "staged") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
