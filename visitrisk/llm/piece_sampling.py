@@ -30,6 +30,8 @@ _RESULT_SCHEMA = (
     "perturbed double, log_inclusion double, round_trip boolean"
 )
 _NO_EDGES = np.zeros(0, np.int32)
+# No two Gumbel draws in double precision differ by this much, so a branch that trails by it cannot win.
+_NOISE_SPAN = 42
 
 
 @dataclass(frozen=True)
@@ -137,15 +139,16 @@ class _Search:
 
         leaving = lattice.log_others[edges[depth:]]
         leaving[0] = np.logaddexp.reduce(lattice.log_prob[options])
-        values = reached[depth:-1] + leaving + self._random.gumbel(size=len(leaving))
-        for _ in range(wanted):
-            if values[step := values.argmax()] == -np.inf:
-                break
+        masses = reached[depth:-1] + leaving
+        rival = np.partition(masses, -wanted)[-wanted] if len(masses) > wanted else -np.inf
+        steps = np.flatnonzero(masses > rival - _NOISE_SPAN)
+        values = masses[steps] + self._random.gumbel(size=len(steps))
+        best = np.argsort(-values)[:wanted]
+        for step, value in zip(steps[best], values[best]):
             excluded = (*(() if step else branch.excluded), edges[depth + step])
             # Truncating the Gumbel value keeps every branch below the path that it leaves.
-            cost = np.logaddexp(branch.cost, -values[step])
+            cost = np.logaddexp(branch.cost, -value)
             heapq.heappush(self._agenda, _Branch(cost, edges[: depth + step], excluded))
-            values[step] = -np.inf
 
     def log_inclusion(self, path: _Path) -> float:
         """The log-probability that the path's perturbed value exceeds that of the best path left out."""

@@ -41,8 +41,8 @@ def map_texts(
             for begin, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
                 yield pa.RecordBatch.from_pydict(transform(batch[begin:end]), arrow_schema)
 
-    as_bytes = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return spread(rows).withColumn("text", as_bytes).mapInArrow(run, schema)
+    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return spread(rows).withColumn("text", content).mapInArrow(run, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -60,6 +60,11 @@ def sums_within(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def as_bytes(strings: pa.BinaryArray) -> list[bytes]:
+    """Much faster than ``to_pylist`` for many short strings."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -133,7 +138,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         distinct, which = self.spelling.distinct()
-        return np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[which]
+        return np.fromiter(map(xxh3_64_intdigest, as_bytes(distinct)), np.uint64, len(distinct))[which]
 
     @cached_property
     def remaining(self) -> np.ndarray:

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from visitrisk.errors import InputError
-from visitrisk.llm.texts import Texts, offsets_of
+from visitrisk.llm.texts import Texts, as_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -36,10 +36,9 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORDWISE_SPLITS = (
-    {"type": "ByteLevel", "use_regex": True},
+    {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 # The last two UTF-8 bytes of each white space character outside ASCII.
 _WIDE_SPACE_ENDS = [
@@ -98,7 +97,7 @@ def _encoder(file: TokenizerFile) -> Callable[[pa.BinaryArray], tuple[np.ndarray
 
 
 def _is_wordwise(settings: dict) -> bool:
-    """Whether a text has the ids of its parts when it is cut between a word and a following blank."""
+    """Whether a text has the ids of its parts when it is cut between a word and a blank, comma or stop."""
     normalizer, splitter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first_split, *later = splitter.get("pretokenizers") or [splitter]
@@ -106,7 +105,7 @@ def _is_wordwise(settings: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(known.items() <= first_split.items() for known in _WORDWISE_SPLITS)
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(token["rstrip"] or set(" ,.") & set(token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
@@ -123,7 +122,7 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Asks the library only about words that this worker has not met lately."""
+    """Asks the library only about words that this worker does not remember."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -132,29 +131,37 @@ class _WordEncoder:
 
     def __call__(self, strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(strings)
-        words = texts.cut(self._blanks_after_words(texts))
+        words = texts.cut(self._word_ends(texts))
         distinct, which = words.distinct()
-        encoded = Texts.of(pa.array(self._ids_of(distinct.to_pylist()), pa.binary()).take(which))
+        encoded = Texts.of(pa.array(self._ids_of(as_bytes(distinct)), pa.binary()).take(which))
         offsets = encoded.offsets[np.searchsorted(words.offsets, texts.offsets)]
         return encoded.data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     @staticmethod
-    def _blanks_after_words(texts: Texts) -> np.ndarray:
+    def _word_ends(texts: Texts) -> np.ndarray:
+        """Marks each blank after anything but white space, and each comma or stop after a small letter."""
         ends_space = texts.is_space()
         wide = np.flatnonzero(~texts.is_character_start())
         ends_space[wide] = np.isin(texts.data[wide - 1].astype(int) << 8 | texts.data[wide], _WIDE_SPACE_ENDS)
-        return (texts.data == ord(" ")) & ~np.roll(ends_space, 1)
+        is_mark, is_small = (texts.data == ord(",")) | (texts.data == ord(".")), texts.data - ord("a") < 26
+        return (texts.data == ord(" ")) & ~np.roll(ends_space, 1) | is_mark & np.roll(is_small, 1)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if self._bytes > _MEMORY_BYTES:
-            self._known, self._bytes = {}, 0
+            self._forget_newer_half()
         found = list(map(self._known.get, words))
         if missing := [index for index, ids in enumerate(found) if ids is None]:
             new = [words[index].decode(errors="replace") for index in missing]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
             encoded = Texts(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds)
-            for index, ids in zip(missing, encoded.to_arrow().to_pylist()):
+            for index, ids in zip(missing, as_bytes(encoded.to_arrow())):
                 found[index] = self._known[words[index]] = ids
-            self._bytes += _BYTES_PER_WORD * len(new) + sum(map(len, new)) + len(encoded.data)
+            self._bytes += _BYTES_PER_WORD * len(new) + sum(len(words[i]) for i in missing) + len(encoded.data)
         return found
+
+    def _forget_newer_half(self) -> None:
+        """The words that were met first are mostly the frequent ones."""
+        while self._bytes > _MEMORY_BYTES / 2:
+            word, ids = self._known.popitem()
+            self._bytes -= _BYTES_PER_WORD + len(word) + len(ids)
