@@ -37,6 +37,8 @@ _KIND_OF_BYTE = np.select(
 )
 _CLOSING_MARKS = list(b".?!\"")
 _SHORT_WORD_BYTES = 3
+# Under a common penalty, smaller inputs make a line's own evidence count before that of its neighbours.
+_NEIGHBOUR_SCALE = 0.25
 
 
 @dataclass(frozen=True)
@@ -93,4 +95,5 @@ def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     lines, owners = np.arange(len(features)), owners_of(offsets)
     before, after = np.maximum(lines - 1, offsets[owners]), np.minimum(lines + 1, offsets[owners + 1] - 1)
-    return np.hstack([np.ones((len(lines), 1)), features, features[before], features[after]])
+    neighbours = _NEIGHBOUR_SCALE * np.hstack([features[before], features[after]])
+    return np.hstack([np.ones((len(lines), 1)), features, neighbours])
