@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
-from visitrisk.llm.tables import keep, one_row_per_id
+from visitrisk.llm.tables import keep, one_row_per_id, per_document
 from visitrisk.llm.texts import Texts, map_texts, offsets_of, owners_of
 from visitrisk.llm.tokenizer import ID_TYPE, TokenizerFile
 from visitrisk.sources.literals import literal_table
@@ -101,7 +101,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity).drop("length")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
-        pieces.join(places, ["doc_id", "piece"])
+        pieces.join(per_document(places), ["doc_id", "piece"])
         .repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))

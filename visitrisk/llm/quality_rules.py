@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from visitrisk.llm.tables import keep, one_row_per_id, workspace
+from visitrisk.llm.tables import keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.texts import (
     Texts,
     Words,
@@ -88,7 +88,7 @@ def judge_quality(
         failed = (words < limits.min_words) | repetitive
         depleted = 100 * removed > limits.max_removed_percent * words
         return keep(
-            profiles.join(removals, "doc_id", "left").select(
+            profiles.join(per_document(removals), "doc_id", "left").select(
                 "doc_id",
                 *_STATISTICS,
                 failed.alias("base_failed"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from visitrisk.errors import InputError
-from visitrisk.llm.tables import keep, one_row_per_id
+from visitrisk.llm.tables import keep, one_row_per_id, per_document
 from visitrisk.llm.texts import Texts, list_array, map_texts, offsets_of, owners_of, sums_within
 
 # The hash has 16 bits and shifts by one per byte, so it forgets a byte after 16 more.
@@ -73,7 +73,8 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("run")).alias("first_runs"))
     )
-    return map_texts(texts.join(first_runs, "doc_id", "left"), partial(_remove, chunking), _RESULT_SCHEMA)
+    marked = texts.join(per_document(first_runs), "doc_id", "left")
+    return map_texts(marked, partial(_remove, chunking), _RESULT_SCHEMA)
 
 
 def gear_hashes(texts: Texts) -> np.ndarray:

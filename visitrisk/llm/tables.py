@@ -25,6 +25,15 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return keep(rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*"))
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join on unique ids, which grows with the corpus.
+
+    It is hashed partition by partition at every size. So it is never broadcast, and the wide side,
+    which holds the texts, is never sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def hashed_share(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends on the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
