@@ -18,7 +18,7 @@ from visitrisk.llm.packing import cut_into_pieces, pack_sequences
 from visitrisk.llm.quality_rules import judge_quality, without_lines
 from visitrisk.llm.queries import PACKING_TOKENIZER, quality_of, read_table
 from visitrisk.llm.substring_dedup import remove_repeated_passages
-from visitrisk.llm.tables import keep, one_row_per_id, workspace
+from visitrisk.llm.tables import keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.tokenizer import tokenizer_path
 from visitrisk.session import session_builder
 
@@ -75,7 +75,7 @@ def _decided(docs: DataFrame, decisions: DataFrame, new_text: Column | None = No
     # The other columns travel under numbered names, which cannot clash with those of the decisions.
     names = [name if name in ("doc_id", "text") else f"column_{place}" for place, name in enumerate(docs.columns)]
     others = [name for name in names if name not in ("doc_id", "text")]
-    kept = one_row_per_id(docs.toDF(*names), "doc_id", "text", *others).join(decisions, "doc_id")
+    kept = one_row_per_id(docs.toDF(*names), "doc_id", "text", *others).join(per_document(decisions), "doc_id")
     if new_text is None:
         return kept.select(*names).toDF(*docs.columns)
     rewritten = kept.withColumn("text", new_text).select(*names).toDF(*docs.columns)
