@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from visitrisk.errors import InputError
 from visitrisk.llm.components import connected_components, with_component
-from visitrisk.llm.tables import Store, hashed_share, keep, one_row_per_id, workspace
+from visitrisk.llm.tables import Store, hashed_share, keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.texts import Texts, Words, list_array, map_texts, offsets_of
 from visitrisk.operators.joins import lookup_join
 
@@ -75,10 +75,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     texts = one_row_per_id(documents, "doc_id", "text")
     with workspace(documents.sparkSession) as store:
         loners = store(_loners(texts, similarity))
-        sets = store(_shingle_sets(texts.join(loners, "doc_id", "left_anti"), similarity.width))
+        sets = store(_shingle_sets(texts.join(per_document(loners), "doc_id", "left_anti"), similarity.width))
         filled, empty = sets.where("n_shingles > 0"), sets.where("n_shingles = 0")
         firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
-        distinct = filled.join(firsts.selectExpr("first AS doc_id"), "doc_id", "left_semi")
+        distinct = filled.join(per_document(firsts.selectExpr("first AS doc_id")), "doc_id", "left_semi")
         components = _link(store(_profiles(distinct, similarity)), similarity, store)
 
         columns = ["doc_id", "n_shingles"]
