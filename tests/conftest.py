@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.awkward_data import awkward_tables
+from tests.small_study import small_tables
 from tests.support import write_tables
 from visitrisk.session import session_builder
 
@@ -12,6 +13,8 @@ def spark(tmp_path_factory):
     session = (
         session_builder("visitrisk-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
@@ -32,3 +35,8 @@ def data_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("small"), **small_tables())

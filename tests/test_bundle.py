@@ -11,7 +11,7 @@ from visitrisk.jobs.train import Experiment
 from visitrisk.models.bundle import Bundle
 from visitrisk.models.explanations import Neighbourhood
 from visitrisk.models.forest import Forest
-from visitrisk.models.settings import ForestSettings
+from visitrisk.models.settings import ForestSettings, Grid
 from visitrisk.plans import modelling
 
 CATALOGUE = Catalogue(drugs=("harm.ful", "protective"), conditions=("noise", "constant"))
@@ -84,7 +84,8 @@ def test_local_model_is_a_weighted_ridge_regression():
     random = np.random.default_rng(0)
     bins, scores = random.integers(0, 3, (4, 300)).astype(np.uint8), random.random(300)
     visit = np.array([0, 1, 2, 0], np.uint8)
-    result = Neighbourhood([], bins, scores).explain(visit, 0.9, top=4)
+    together = Neighbourhood([], bins, scores).explain(np.stack([visit[::-1], visit]), np.array([0.2, 0.9]), 4)
+    result = {name: values[1] for name, values in together.items()}
 
     same = np.vstack([np.ones(4), bins.T == visit])
     kernel = np.sqrt(np.exp(-(4 - same.sum(axis=1)) / (0.75 * math.sqrt(4)) ** 2))
@@ -112,11 +113,13 @@ def test_unseen_visits_are_placed_on_the_stored_scale(spark, awkward_dir):
     assert list(high.decile_label) == [f"D{math.ceil(place / 10)}" for place in high.percentile]
 
 
-def test_training_job_refits_the_best_of_the_grid(spark, data_dir):
-    search = modelling.forest_grid_search(spark, data_dir).collect()
-    (best,) = [row for row in search if row.best]
-    assert len(search) == 16 and best.mean_score > 0.62
+def test_training_job_refits_the_best_of_the_grid(spark, data_dir, monkeypatch):
+    search = modelling.forest_grid_search(spark, data_dir)
+    (best,) = search.where("best").collect()
+    assert search.count() == 16 and best.mean_score > 0.62
 
+    # The job would repeat the same 40 fits.
+    monkeypatch.setattr(Experiment, "search", lambda _, grid: {Grid(): search}[grid])
     test, train = sorted(modelling.matrix_to_model_bundle(spark, data_dir).collect())
     assert (train.trees, train.min_split, train.max_depth) == best[:3]
     assert train.n == (train.n + test.n) * 4 // 5 == train.tp + train.fp + train.tn + train.fn

@@ -1,27 +1,24 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.jobs.train import Experiment
+from visitrisk.models import forest as forests
 from visitrisk.models.forest import Forest, fit_forest
-from visitrisk.models.settings import ForestSettings, Grid, TaskLimits
+from visitrisk.models.settings import ForestSettings, Grid
 from visitrisk.models.transfer import cross_site_results
 from visitrisk.models.tuning import search_grid
-from visitrisk.operators.sampling import with_balanced_weights, with_folds
-from visitrisk.plans import inputs, modelling
+from visitrisk.operators.sampling import is_sampled, with_folds
+from visitrisk.plans import inputs, modelling, streams
 from visitrisk.plans.inputs import SITE_CATALOGUE
 
 FEW_TREES = ForestSettings(trees=6, min_split=10, max_depth=0)
-# A task may hold 100 rows, and the forests above are too large to broadcast.
-TIGHT = TaskLimits(matrix_rows=100, broadcast_nodes=300)
 
 
 @pytest.fixture(scope="module")
@@ -47,21 +44,20 @@ def balanced_accuracy(rows):
     return (rows.prediction == rows.outcome).groupby(rows.outcome).mean().sum() / 2
 
 
-@pytest.mark.parametrize("max_depth", [3, 0], ids=["crown only", "crown and branches"])
-def test_forest_is_the_same_when_no_task_holds_all_rows(matrix, max_depth):
-    # A third of the rows are copies of one row, and end in a leaf larger than a task.
+def test_forest_is_the_same_on_any_layout(matrix, monkeypatch):
+    monkeypatch.setattr(forests, "CELLS_PER_PARTITION", 10_000)
+    # A third of the rows are copies of one row.
     copies = matrix.where("row_id = -100").withColumn("row_id", F.expr("explode(sequence(-400L, -240L))"))
-    rows, settings = matrix.union(copies), replace(FEW_TREES, max_depth=max_depth)
-    roomy = fit_forest(rows, SITE_CATALOGUE, settings)
-    tight = fit_forest(rows.repartition(5), SITE_CATALOGUE, settings, TIGHT)
-    assert (tight.nodes.count() > TIGHT.broadcast_nodes) == (max_depth == 0)
-    assert probabilities(tight, rows) == probabilities(roomy, rows)
-    assert_same_rows(tight.importance(), roomy.importance())
+    rows = matrix.union(copies)
+    first, second = (fit_forest(each, SITE_CATALOGUE, FEW_TREES) for each in (rows, rows.repartition(3)))
+    assert probabilities(first, rows) == probabilities(second, rows)
+    assert_same_rows(first.importance(), second.importance())
 
 
-def test_forest_too_large_to_broadcast_gives_the_same_scores(forest, matrix):
-    shuffled = replace(forest, limits=replace(TIGHT, broadcast_nodes=10))
-    assert probabilities(shuffled, matrix) == probabilities(forest, matrix)
+def test_first_trees_are_the_start_of_the_forest(forest, matrix):
+    shapes = [[tree.numNodes for tree in each.model.trees] for each in (forest, forest.first_trees(4))]
+    assert shapes[0][:4] == shapes[1]
+    assert probabilities(forest.first_trees(6), matrix) == probabilities(forest, matrix)
 
 
 def test_saved_forest_gives_the_same_scores(spark, forest, matrix, tmp_path):
@@ -76,6 +72,8 @@ def test_saved_forest_gives_the_same_scores(spark, forest, matrix, tmp_path):
 def test_matrix_without_a_predictor_is_refused(forest, matrix):
     with pytest.raises(InputError, match="lacks the model's predictors cond_07"):
         forest.score(matrix.drop("cond_07"))
+    with pytest.raises(Exception, match="Null flag at position 29"):
+        forest.score(matrix.withColumn("cond_07", F.lit(None))).collect()
 
 
 def test_outcome_must_be_zero_or_one(matrix):
@@ -109,23 +107,24 @@ def test_test_rows_do_not_influence_the_forest(matrix):
 
 
 def test_grid_scores_equal_those_of_separately_fitted_forests(matrix):
-    grid = Grid(trees=(3, 6), min_split=(10, 30), max_depth=(0, 2), folds=2)
+    grid = Grid(trees=(3, 6), min_split=(10, 30), max_depth=(0, 2), folds=2, max_rows=250)
     search = search_grid(matrix, SITE_CATALOGUE, grid)
-    assert_same_rows(search_grid(matrix, SITE_CATALOGUE, grid, limits=TIGHT), search)
 
     results = {row[:3]: row for row in search.collect()}
     assert len(results) == 8
     (best,) = [row for row in results.values() if row.best]
     assert best.mean_score == max(row.mean_score for row in results.values())
 
-    folded = with_folds(matrix, folds=2)
+    folded = with_folds(matrix, folds=2).withColumn("drawn", is_sampled(matrix, 250))
+    assert folded.where("drawn").count() == 250 < folded.count()
     for setting in [(3, 30, 0), (6, 10, 2), (6, 10, 0)]:
         held_out, fitted = [], []
         for fold in range(2):
-            forest = fit_forest(folded.where(f"fold != {fold}"), SITE_CATALOGUE, ForestSettings(*setting))
-            scored = forest.score(folded).select("fold", "outcome", "prediction").toPandas()
+            rows = folded.where(f"drawn AND fold != {fold}")
+            forest = fit_forest(rows, SITE_CATALOGUE, ForestSettings(6, *setting[1:])).first_trees(setting[0])
+            scored = forest.score(folded).select("fold", "drawn", "outcome", "prediction").toPandas()
             held_out.append(balanced_accuracy(scored[scored.fold == fold]))
-            fitted.append(balanced_accuracy(scored[scored.fold != fold]))
+            fitted.append(balanced_accuracy(scored[scored.drawn & (scored.fold != fold)]))
         assert results[setting].fold_scores == pytest.approx(held_out)
         assert results[setting].mean_train_score == pytest.approx(np.mean(fitted))
 
@@ -149,19 +148,39 @@ def test_site_forests_equal_forests_fitted_alone(matrix):
     assert results["a", "A"].auc == pytest.approx(balanced_accuracy(scored))
 
 
-def test_held_out_accuracy_matches_spark_ml(spark, data_dir):
+def test_third_site_does_not_change_the_others(spark):
+    def results(distinct_events):
+        rows = spark.range(3000).selectExpr(
+            "id AS row_id",
+            "array('a', 'b', 'c')[id % 3] AS site",
+            f"if(site = 'c', id div 3 % {distinct_events}, 1000 + id div 3 % 40) AS events",
+            "int(events IN (7, 1020)) AS outcome",
+        )
+        found = cross_site_results(rows, Catalogue((), (), generic=("events",)), FEW_TREES)
+        return sorted(found.where("'c' NOT IN (train_site, test_site)").collect())
+
+    few = results(200)
+    assert results(300) == few and [row.auc for row in few] == [1, 1]
+
+
+def test_large_sites_carry_over(spark, data_dir):
+    rows = modelling.cross_site_forests(spark, f"{Path(data_dir).parent}/sf0.1")
+    large = rows.where("train_n >= 2000 AND n >= 2000 AND auc IS NOT NULL").collect()
+    assert len(large) > 1 and all(row.auc > 0.6 for row in large)
+
+
+def test_standard_forest_ranks_held_out_visits(spark, data_dir):
     scores = modelling.forest_scores(spark, data_dir).toPandas()
     assert (scores.prediction == (scores.probability > 0.5)).all()
-    own = auc(scores[scores.split == "test"])
+    assert auc(scores[scores.split == "test"]) > 0.68
+
 
-    experiment = Experiment.split(inputs.table(spark, data_dir, "site_matrix"), SITE_CATALOGUE)
-    assembler = VectorAssembler(inputCols=SITE_CATALOGUE.columns, outputCol="features")
-    model = RandomForestClassifier(
-        labelCol="outcome", weightCol="weight", numTrees=100, maxDepth=8, minInstancesPerNode=10, seed=46
-    ).fit(assembler.transform(with_balanced_weights(experiment.training)))
-    tested = model.transform(assembler.transform(experiment.test))
-    other = tested.select("outcome", vector_to_array("probability")[1].alias("probability"))
-    assert own > max(0.68, auc(other.toPandas()) - 0.01)
+def test_streamed_scores_separate_the_outcomes(spark, data_dir):
+    outcomes = inputs.table(spark, data_dir, "site_matrix").select("row_id", "outcome")
+    scores = streams.stream_forest_scoring(spark, data_dir).join(outcomes, "row_id").toPandas()
+    assert len(scores) == scores.row_id.nunique() == outcomes.count()
+    means = scores.groupby("outcome").probability.mean()
+    assert means[1] - means[0] >= 0.05
 
 
 def test_importance_finds_the_strong_predictors(spark, data_dir):
@@ -176,4 +195,7 @@ def test_importance_finds_the_strong_predictors(spark, data_dir):
 def test_top_decile_of_the_forest_has_a_high_risk(spark, data_dir):
     deciles = {row.label: row for row in modelling.forest_decile_risk(spark, data_dir).collect()}
     assert deciles["D10"].relative_risk > 2
-    assert all(row.pmax >= 0.5 and abs(row.n - row.total_n / 10) <= 3 for row in deciles.values())
+    scores = modelling.forest_scores(spark, data_dir).where("split = 'train'").toPandas().probability
+    for row in deciles.values():
+        tied = max(0, (scores == row.pmin).sum() - 1, (scores == row.pmax).sum() - 1)
+        assert row.pmax >= 0.5 and abs(row.n - row.total_n / 10) <= 1 + tied

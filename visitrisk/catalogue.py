@@ -10,8 +10,9 @@ from typing import NamedTuple
 GENERIC_PREDICTORS = ("sex", "age", "events")
 OUTCOME = "outcome"
 
-# Columns that modelling adds beside the predictors.
-RESERVED_COLUMNS = (OUTCOME, "row_id", "split", "fold", "probabilities", "probability", "prediction")
+# Columns that modelling adds beside the predictors; the first holds a visit's ids and lists.
+VISIT = "_visit"
+RESERVED_COLUMNS = (VISIT, OUTCOME, "row_id", "split", "fold", "probability", "prediction")
 
 KINDS = ("generic", "drugs", "conditions")
 

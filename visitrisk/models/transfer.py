@@ -1,19 +1,16 @@
 """Whether a model fitted at one site carries over to the others."""
 
-from functools import reduce
-from itertools import batched
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, Catalogue
-from visitrisk.functions.arrays import text_array
 from visitrisk.functions.measures import confusion_counts, confusion_measures, is_alert
-from visitrisk.models.forest import fit_forests, with_probabilities
+from visitrisk.models.forest import fit_forest, parallel_fits
 from visitrisk.models.settings import ForestSettings
-from visitrisk.sources.literals import literal_table
-
-SITES_PER_PASS = 16
+from visitrisk.session import run_together
+from visitrisk.sources.scratch import scratch_folder
 
 _COUNTS_SCHEMA = (
     "train_site string, test_site string, train_n bigint, n bigint, positives bigint, "
@@ -26,39 +23,31 @@ def cross_site_results(
 ) -> DataFrame:
     """Fit a forest on each ``site`` that has both outcomes, and test it on every other site.
 
-    Several sites' forests share each pass over the matrix, and no site is confined to one task.
+    A forest sees nothing of the other sites' rows. Its counts are written and it is then dropped, so
+    only a few forests are in memory however many sites there are.
     """
+    spark = matrix.sparkSession
     sites = (
         matrix.groupBy("site")
         .agg(F.count("*").alias("n"), F.sum(OUTCOME).alias("positives"))
-        .where("0 < positives AND positives < n")
+        .where("site IS NOT NULL AND 0 < positives AND positives < n")
+        .orderBy(F.desc("n"))
+        .collect()
     )
-    counts = [
-        _test_elsewhere(matrix, catalogue, group, settings)
-        for group in batched(sites.toLocalIterator(), SITES_PER_PASS)
-    ]
-    no_sites = literal_table(matrix.sparkSession, [], _COUNTS_SCHEMA)
-    return reduce(DataFrame.unionByName, counts, no_sites).select("*", *confusion_measures("auc"))
-
 
-def _test_elsewhere(
-    matrix: DataFrame, catalogue: Catalogue, sites: tuple[Row, ...], settings: ForestSettings
-) -> DataFrame:
-    names, sizes = text_array([site.site for site in sites]), F.lit([site.n for site in sites])
-    number = F.array_position(names, F.col("site")) - 1
-    forests = fit_forests(matrix.where(number >= 0), catalogue, number, len(sites), settings)
-    return (
-        with_probabilities(matrix, forests)
-        .select("site", OUTCOME, F.posexplode("probabilities").alias("forest", "probability"))
-        .groupBy(
-            F.get(names, "forest").alias("train_site"),
-            F.col("site").alias("test_site"),
-            F.get(sizes, "forest").alias("train_n"),
+    def test_elsewhere(site: str, rows: int, path: str) -> None:
+        forest = fit_forest(matrix.where(F.col("site") == site), catalogue, settings)
+        sizes = F.count("*").alias("n"), F.sum(OUTCOME).alias("positives")
+        (
+            forest.with_probability(matrix.where(F.col("site") != site), "probability")
+            .groupBy(F.col("site").alias("test_site"))
+            .agg(*sizes, *confusion_counts(is_alert("probability")))
+            .withColumns({"train_site": F.lit(site), "train_n": F.lit(rows).cast("bigint")})
+            .write.parquet(path)
         )
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(OUTCOME).alias("positives"),
-            *confusion_counts(is_alert("probability")),
-        )
-        .where("train_site != test_site")
-    )
+
+    folder = scratch_folder(spark, "sites")
+    paths = [f"{folder}/{number}" for number in range(len(sites))]
+    tests = [partial(test_elsewhere, site.site, site.n, path) for site, path in zip(sites, paths)]
+    run_together(spark, *tests, limit=parallel_fits(spark, sites[0].n if sites else 0, settings))
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(*paths).select("*", *confusion_measures("auc"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
 from visitrisk.sources.schemas import quoted
+from visitrisk.sources.scratch import staged
 
 SEED = 46
 TRAIN_SHARE = 0.8
@@ -30,15 +31,36 @@ PartSizes = Callable[[dict[int, int]], dict[int, list[int]]]
 
 def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` for exactly ``floor(train_share * rows)`` rows, else ``test``."""
-    if not 0 < train_share < 1:
-        raise InputError(f"The training share must lie between 0 and 1, not {train_share}")
+    return rows.withColumn("split", _split(rows, _random_order("split", seed), train_share))
+
+
+def with_patients(rows: DataFrame, site_patient: DataFrame) -> DataFrame:
+    """Add the ``patient_id`` that the sites' key files give each ``row_id``, and a ``patient`` key.
+
+    That key is never null: a row without a known patient is a patient of its own.
+    """
+    patient = F.struct(F.isnull("patient_id").alias("unknown"), F.coalesce("patient_id", "row_id").alias("id"))
+    return rows.join(site_patient.select("row_id", "patient_id"), "row_id", "left").withColumn("patient", patient)
+
+
+def with_patient_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``: ``train`` for all rows of exactly ``floor(train_share * patients)`` patients.
+
+    Every ``patient`` has the same chance. Rows are never shuffled by patient, so one with a large
+    share of them costs nothing more.
+    """
+    order = F.xxhash64(F.lit(f"patient:{seed}"), "patient")
+    with staged(rows.select("patient").distinct(), rows.sparkSession) as patients:
+        return rows.withColumn("split", _split(patients, order, train_share))
+
+
+def is_sampled(rows: DataFrame, size: int, seed: int = SEED) -> Column:
+    """True for exactly ``size`` random rows, or for all if there are no more."""
 
     def sizes(strata: dict[int, int]) -> dict[int, list[int]]:
-        training = {stratum: int(Fraction(str(train_share)) * n) for stratum, n in strata.items()}
-        return {stratum: [n, strata[stratum] - n] for stratum, n in training.items()}
+        return {stratum: [size] for stratum in strata}
 
-    part = _deal(rows, _random_order("split", seed), F.lit(0), sizes)
-    return rows.withColumn("split", F.when(part == 0, "train").otherwise("test"))
+    return _deal(rows, _random_order("sample", seed), F.lit(0), sizes) == 0
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -85,6 +107,17 @@ def with_row_ids(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Dat
     )
 
 
+def _split(units: DataFrame, order: Column, train_share: float) -> Column:
+    if not 0 < train_share < 1:
+        raise InputError(f"The training share must lie between 0 and 1, not {train_share}")
+
+    def sizes(strata: dict[int, int]) -> dict[int, list[int]]:
+        training = {stratum: int(Fraction(str(train_share)) * n) for stratum, n in strata.items()}
+        return {stratum: [n, strata[stratum] - n] for stratum, n in training.items()}
+
+    return F.when(_deal(units, order, F.lit(0), sizes) == 0, "train").otherwise("test")
+
+
 def _random_order(purpose: str, seed: int) -> Column:
     # The hash of one 64-bit value is a permutation, so distinct ids never tie.
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("row_id").cast("bigint"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from io import BytesIO
+from operator import call
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -19,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No record is too late to count, so the streams' state only grows and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A matrix run has more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -56,11 +61,10 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once and return their results in order.
+def run_together(spark: SparkSession, *actions: Callable[[], Any], limit: int | None = None) -> list[Any]:
+    """Run independent Spark actions at once, or ``limit`` at a time, and return their results in order.
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with ThreadPoolExecutor(max_workers=limit or len(actions)) as pool:
+        return list(pool.map(call, [inheritable_thread_target(spark)(action) for action in actions]))
