@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def test_catalogue_has_the_names_of_all_lines(curated):
 
 def test_oversized_catalogue_is_refused(curated):
     with pytest.raises(InputError, match="more than 5 predictors"):
-        lookups.build_catalogue(curated, max_predictors=5)
+        lookups.build_catalogue(replace(curated, max_predictors=5))
 
 
 def test_missing_mapping_is_named(spark, tmp_path):

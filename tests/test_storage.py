@@ -3,14 +3,20 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.small_study import small_tables
+from tests.support import write_tables
 from visitrisk.errors import InputError
 from visitrisk.jobs.schema_check import missing_from
+from visitrisk.plans import cohort, matrix, modelling, windows
 from visitrisk.sources import keyed_table
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.sources.literals import literal_table
+from visitrisk.sources.schemas import TABLE_SCHEMAS
 from visitrisk.sources.scratch import scratch_folder
 from visitrisk.sources.tables import CatalogSource, FolderSource, JdbcSource
 
@@ -24,6 +30,12 @@ def pairs(spark, **values):
     return literal_table(spark, values.items(), "key string, value int")
 
 
+def without_column(folder, table, column):
+    path = f"{write_tables(folder, **small_tables())}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    return str(folder)
+
+
 def test_latest_upsert_wins_across_merges(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LIVE_FOLDERS", 3)
     expected = {}
@@ -31,7 +43,17 @@ def test_latest_upsert_wins_across_merges(spark, table, monkeypatch):
         table.upsert(pairs(spark, **changes), version)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.last_commit()["folders"]) == 2
+        assert len(table.last_commit()["folders"]) <= 3
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_FOLDERS", 3)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"), 0)
+    (large,) = table.last_commit()["folders"]
+    for version in range(1, 7):
+        table.upsert(pairs(spark, **{"7": version, str(-version): 1}), version)
+    assert table.last_commit()["folders"][0] == large
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (20_006, 12)
 
 
 def test_repeated_version_changes_nothing(spark, table):
@@ -62,10 +84,31 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert first != second and Path(first).parent == Path(shared)
 
 
-def test_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+def test_scratch_lies_in_the_warehouse_without_a_checkpoint_folder(spark, tmp_path):
+    context, conf = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(scratch_folder(session, "test")).parents[1] == tmp_path
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        (modelling.bundle_reload_scoring, "site_matrix", "cond_05"),
+        (lambda spark, folder: FolderSource(spark, folder).stream("site_matrix"), "site_matrix", "cond_05"),
+        (matrix.database_to_matrix, "drug_map", "pred_vars_1"),
+        (cohort.cohort_visits, "person", "year_of_birth"),
+    ],
+)
+def test_missing_column_is_refused(spark, tmp_path, query, table, column):
+    with pytest.raises(InputError, match=f"{table} lacks the columns {column}"):
+        query(spark, without_column(tmp_path, table, column))
+
+
+def test_optional_column_is_missed_only_by_those_who_read_it(spark, tmp_path):
+    folder = without_column(tmp_path, "death", "death_date")
+    assert windows.outcome_within_year(spark, folder).count() == 4
+    with pytest.raises(AnalysisException, match="death_date"):
+        windows.outcome_own_dates(spark, folder)
 
 
 @pytest.mark.parametrize("open_table", [FolderSource.read, FolderSource.stream])
@@ -76,13 +119,16 @@ def test_missing_table_is_an_error_and_not_an_empty_feed(spark, tmp_path, open_t
 
 def test_catalogue_source_gives_declared_types(spark):
     spark.sql("CREATE DATABASE clinic")
-    person = spark.sql("SELECT 1 AS person_id, '1970' AS year_of_birth, 'x' AS extra")
+    person = spark.sql("SELECT 1 AS person_id, '1970' AS year_of_birth, 2 AS gender_concept_id, 'x' AS extra")
     person.write.saveAsTable("clinic.person")
+    person.write.saveAsTable("clinic.visit_occurrence")
     source = CatalogSource(spark, "clinic")
-    assert source.read("person").collect() == [(1, None, 1970, None)]
-    assert missing_from(source)[:2] == [
-        "column person.gender_concept_id is missing",
-        "table visit_occurrence is missing",
+    assert source.read("person").collect() == [(1, 2, 1970)]
+    with pytest.raises(InputError, match="visit_occurrence lacks the columns visit_occurrence_id, "):
+        source.read("visit_occurrence")
+    assert missing_from(source)[3:5] == [
+        "column visit_occurrence.visit_end_date is missing",
+        "table condition_occurrence is missing",
     ]
 
 
@@ -92,7 +138,8 @@ def test_database_tables_are_read_in_ranges_of_their_id(spark):
 
     def jdbc(url, relation, **options):
         requests.append((relation, options))
-        return spark.sql("SELECT 5, 90" if "min(" in relation else "SELECT 5 AS OBSERVATION_ID")
+        columns = ", ".join(f"5 AS {name.upper()}" for name in TABLE_SCHEMAS["observation"] if "date" not in name)
+        return spark.sql("SELECT 5, 90" if "min(" in relation else f"SELECT {columns}")
 
     session = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
     source = JdbcSource(session, "jdbc:postgresql://host/db", "cdm", {"password": "made-up"}, 4)

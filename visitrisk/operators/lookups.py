@@ -16,8 +16,6 @@ from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CONDITION_MAP_COLUMNS
 from visitrisk.sources.tables import ClinicalTables
 
-MAX_PREDICTORS = 20_000
-
 
 def _line_predictors() -> Column:
     """The distinct names on a line of the condition mapping, sorted."""
@@ -117,17 +115,17 @@ def dated_condition_predictors(diagnoses: DataFrame, condition_map: DataFrame) -
     )
 
 
-def build_catalogue(mappings: Mappings, max_predictors: int = MAX_PREDICTORS) -> Catalogue:
+def build_catalogue(mappings: Mappings) -> Catalogue:
     """Every name in the mappings, overruled lines included, sorted within its kind.
 
-    The catalogue is the matrix's list of columns, so it is refused beyond ``max_predictors``.
+    The catalogue is the matrix's list of columns, so it is refused beyond the mappings' ``max_predictors``.
     """
     drugs = mappings.drug_map.select(F.lit("drugs"), "pred_vars_1")
     conditions = mappings.condition_map.select(F.lit("conditions"), F.explode(_line_predictors()))
     names = drugs.union(conditions).toDF("kind", "name").where(F.col("name") != "").distinct()
-    entries = names.orderBy("kind", "name").take(max_predictors + 1)
-    if len(entries) > max_predictors:
-        raise InputError(f"The mappings name more than {max_predictors} predictors")
+    entries = names.orderBy("kind", "name").take(mappings.max_predictors + 1)
+    if len(entries) > mappings.max_predictors:
+        raise InputError(f"The mappings name more than {mappings.max_predictors} predictors")
     return Catalogue(
         drugs=tuple(name for kind, name in entries if kind == "drugs"),
         conditions=tuple(name for kind, name in entries if kind == "conditions"),

@@ -4,19 +4,52 @@ Lines are kept as text, so that :func:`visitrisk.operators.export.parse_lines` c
 declared schema and hand back the ones that fail. ``path`` is a file, a folder or a pattern.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from visitrisk.sources.scratch import materialize
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``line`` and its ``file_name``, with a ``line_id`` that is unique within one read."""
-    return _lines(spark.read.text(path), F.monotonically_increasing_id())
+# The stretches in which Spark reads the files; about 128 MB each, so this many cover 100 TB.
+MAX_BROADCAST_SPLITS = 1_000_000
 
+_SPLIT = ["_file", "_split_start"]
 
-def stream_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The same columns for files that keep arriving; a stream has no line ids, so these are null."""
-    return _lines(spark.readStream.text(path), F.lit(None).cast("bigint"))
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The raw ``line``, its ``file_name``, and as ``line_id`` its number in that file, from 1."""
+    return with_line_numbers(_lines(spark.read.text(path)))
 
-def _lines(text: DataFrame, line_id: Column) -> DataFrame:
-    return text.select(line_id, "_metadata.file_name", "value").toDF("line_id", "file_name", "line")
+
+def stream_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files that keep arriving; ``with_line_numbers`` fills in a batch's ``line_id``."""
+    return _lines(spark.readStream.text(path))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number lines that come straight from whole files; lines from a table keep their ids.
+
+    One pass counts the lines of each split. A line's number is its place in its split plus the lines
+    of the file's earlier splits, so a large file is never sorted or read by one task.
+    """
+    if _SPLIT[0] not in lines.columns:
+        return lines
+    counted = lines.withColumn("_count", F.monotonically_increasing_id())
+    so_far = F.sum("lines").over(Window.partitionBy("_file").orderBy("_split_start"))
+    shifts = (
+        counted.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("lines"), F.max("_count").alias("last"))
+        .select(*_SPLIT, (so_far - F.col("last")).alias("_shift"))
+    )
+    shifts = materialize(shifts, "line-numbers")
+    shifts = F.broadcast(shifts) if shifts.count() <= MAX_BROADCAST_SPLITS else shifts
+    return counted.join(shifts, _SPLIT).selectExpr("_count + _shift AS line_id", "file_name", "line")
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "bigint(NULL) AS line_id",
+        "_metadata.file_name",
+        "value AS line",
+        "xxhash64(_metadata.file_path) AS _file",
+        "_metadata.file_block_start AS _split_start",
+    )

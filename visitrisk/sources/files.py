@@ -35,13 +35,15 @@ class SharedPath:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that fit a pattern; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def new_temporary_folder(self, prefix: str) -> "SharedPath":
         """Make a folder with a fresh name in this one, to be removed when the application ends."""
@@ -80,6 +82,16 @@ class SharedPath:
         finally:
             stream.close()
 
+    def replace_bytes(self, content: bytes) -> None:
+        """Write beside this file and rename over it, so that no reader finds it half written."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}")
+        draft.write_bytes(content)
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._fs.makeQualified(draft._path), self._fs.makeQualified(self._path), overwrite)
+
     def write_json(self, value: Any) -> None:
         self.write_bytes(f"{json.dumps(value, indent=2, ensure_ascii=False)}\n".encode())
 

@@ -21,8 +21,9 @@ class KeyedTable:
     An upsert writes only the changed rows, to a new folder, and then a small commit file that
     lists the folders in use. Readers follow the newest complete commit and take each key's latest
     row, so they never see half an upsert. When ``MAX_LIVE_FOLDERS`` are in use, the next upsert
-    merges them into one. Nothing is deleted: folders that the newest commit does not list may be
-    cleared by the storage's retention rules.
+    merges the newest of them, and an older one only once the newer ones together are as large. So
+    small upserts never rewrite a large table. Nothing is deleted: folders that the newest commit
+    does not list may be cleared by the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -43,7 +44,7 @@ class KeyedTable:
         commit = self.last_commit()
         if commit is None:
             raise InputError(f"No table has been committed at {self._path}")
-        return self._latest(self._live_rows(commit)).drop("_version")
+        return self._latest(self._rows_in(commit["folders"], commit)).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int, **notes: Any) -> None:
         """Insert or replace ``rows``, one per key, as the given version.
@@ -59,7 +60,8 @@ class KeyedTable:
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
         folders = commit["folders"] if commit else []
         if len(folders) >= MAX_LIVE_FOLDERS:
-            rows, folders = self._latest([*self._live_rows(commit), rows]), []
+            first = self._first_to_merge(folders)
+            rows, folders = self._latest([*self._rows_in(folders[first:], commit), rows]), folders[:first]
         folder = f"rows/{version:012}-{uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
         (self._commits / f"{version:012}.json").write_json(
@@ -71,9 +73,14 @@ class KeyedTable:
             }
         )
 
-    def _live_rows(self, commit: dict[str, Any]) -> list[DataFrame]:
+    def _first_to_merge(self, folders: list[str]) -> int:
+        sizes = [SharedPath(self._spark, f"{self._path}/{folder}").size() for folder in folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outgrown, len(folders) - 1)
+
+    def _rows_in(self, folders: list[str], commit: dict[str, Any]) -> list[DataFrame]:
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return [reader.parquet(f"{self._path}/{folder}") for folder in commit["folders"]]
+        return [reader.parquet(f"{self._path}/{folder}") for folder in folders]
 
     def _latest(self, versions: list[DataFrame]) -> DataFrame:
         """Lay the later changes over the first folder, which is the large one."""

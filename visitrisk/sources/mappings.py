@@ -10,13 +10,19 @@ from visitrisk.sources.files import SharedPath
 from visitrisk.sources.schemas import TABLE_SCHEMAS
 from visitrisk.sources.tables import TableSource
 
+MAX_PREDICTORS = 20_000
+
 
 @dataclass(frozen=True)
 class Mappings:
-    """The lines of both mappings; ``line_no`` decides between lines that share a code."""
+    """The lines of both mappings; ``line_no`` decides between lines that share a code.
+
+    Each predictor becomes a column, so mappings that name more than ``max_predictors`` are refused.
+    """
 
     drug_map: DataFrame
     condition_map: DataFrame
+    max_predictors: int = MAX_PREDICTORS
 
     @classmethod
     def read(cls, source: TableSource) -> "Mappings":

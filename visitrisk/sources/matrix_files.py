@@ -16,6 +16,7 @@ except ImportError:
     yaml = None
 
 CATALOGUE_FILE = "predictors.yaml"
+COLUMNS_FILE = "columns.json"
 MATRIX_FILES = "matrix.tsv"
 
 # Blanks around a predictor's name are part of it.
@@ -54,10 +55,13 @@ def write_matrix(matrix: DataFrame, catalogue: Catalogue, folder: str) -> None:
     """Write the catalogue and its columns of a dense matrix to a folder that holds neither.
 
     The matrix is a directory of part files, each with the header, so that tasks write in parallel.
+    ``columns.json`` gives the kind and exact name that each predictor column of the header stands for.
     """
     columns = matrix.selectExpr(*map(quoted, catalogue.matrix_schema))
     columns.write.csv(f"{folder}/{MATRIX_FILES}", header=True, **_TSV_OPTIONS)
     write_catalogue(matrix.sparkSession, catalogue, folder)
+    links = {column: each._asdict() for column, each in zip(catalogue.columns, catalogue.predictors)}
+    SharedPath(matrix.sparkSession, f"{folder}/{COLUMNS_FILE}").write_json(links)
 
 
 def read_matrix(spark: SparkSession, folder: str) -> tuple[DataFrame, Catalogue]:

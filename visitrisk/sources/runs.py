@@ -1,8 +1,9 @@
 """Replacing a job's output in one step, without deleting anything.
 
 Each run writes to a new numbered folder inside the output folder and marks it when all is written.
-The newest marked run is the job's output. So a rerun replaces the earlier output only once it is
-whole, and readers never see a mix of two runs. Older runs are left to the storage's retention rules.
+Last of all, its name goes into the file ``LATEST``, the fixed place where any reader finds the output.
+So a rerun replaces the earlier output only once it is whole, and readers never see a mix of two runs.
+Older runs are left to the storage's retention rules.
 """
 
 import re
@@ -14,27 +15,31 @@ from pyspark.sql import SparkSession
 from visitrisk.sources.files import SharedPath
 
 FINISHED_MARK = "_FINISHED"
+POINTER_FILE = "LATEST"
 
 
 @contextmanager
 def new_run(spark: SparkSession, folder: str) -> Iterator[str]:
     """An empty folder that becomes the output at ``folder`` if the block ends without an error."""
     parent = SharedPath(spark, folder)
-    run = _run(parent, max(_run_numbers(parent), default=0) + 1)
-    yield str(run)
-    (run / FINISHED_MARK).write_bytes(b"")
+    name = _run_name(max(_run_numbers(parent), default=0) + 1)
+    yield str(parent / name)
+    (parent / name / FINISHED_MARK).write_bytes(b"")
+    (parent / POINTER_FILE).replace_bytes(f"{name}\n".encode())
 
 
 def latest_run(spark: SparkSession, folder: str) -> str:
-    """The newest finished run in ``folder``, or the folder itself if it holds none."""
+    """The run that ``folder`` points to, else its newest finished run, else the folder itself."""
     parent = SharedPath(spark, folder)
-    runs = (_run(parent, number) for number in sorted(_run_numbers(parent), reverse=True))
+    if (pointer := parent / POINTER_FILE).exists():
+        return str(parent / pointer.read_text().strip())
+    runs = (parent / _run_name(number) for number in sorted(_run_numbers(parent), reverse=True))
     return next((str(run) for run in runs if (run / FINISHED_MARK).exists()), folder)
 
 
-def _run(parent: SharedPath, number: int) -> SharedPath:
-    return parent / f"run-{number:06}"
+def _run_name(number: int) -> str:
+    return f"run-{number:06}"
 
 
 def _run_numbers(parent: SharedPath) -> list[int]:
-    return [int(match[1]) for name in parent.names() if (match := re.fullmatch(r"run-(\d+)", name))]
+    return [int(match[1]) for name in parent.names("run-*") if (match := re.fullmatch(r"run-(\d+)", name))]

@@ -121,11 +121,29 @@ TABLE_SCHEMAS = {
         **dict.fromkeys(SITE_DRUGS + SITE_CONDITIONS, "smallint"),
         "outcome": "smallint",
     },
+    "site_patient": {"row_id": "bigint", "patient_id": "bigint"},
     "schema_columns": dict.fromkeys(
         ("table_catalog", "table_schema", "table_name", "column_name"), "string"
     ),
 }
 
+# The columns that only some jobs read. A source may lack these and no others.
+OPTIONAL_COLUMNS = frozenset(
+    {
+        "person_source_value",
+        "provider_id",
+        "observation_date",
+        "value_as_string",
+        "death_date",
+        "drug_exposure_start_date",
+        "days_supply",
+        "domain_id",
+        "loaded_at",
+        "screen_risk",
+        "outcome",
+    }
+)
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, whatever dots or blanks it holds."""

@@ -1,7 +1,7 @@
 """Tables by name, from a folder of Parquet files, the Spark catalogue or a JDBC database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from visitrisk.errors import InputError
 from visitrisk.session import run_together
 from visitrisk.sources.files import SharedPath
-from visitrisk.sources.schemas import CLINICAL_SCHEMAS, TABLE_SCHEMAS, ddl
+from visitrisk.sources.runs import latest_run
+from visitrisk.sources.schemas import CLINICAL_SCHEMAS, OPTIONAL_COLUMNS, TABLE_SCHEMAS, ddl
 
 
 class TableSource(ABC):
@@ -24,8 +25,8 @@ class TableSource(ABC):
     def read(self, table: str) -> DataFrame:
         """The table with its declared columns and types.
 
-        A declared column that the source lacks is null, so that a database without optional
-        columns such as ``loaded_at`` can be read. Jobs check the columns they depend on first.
+        No column is ever made up. A table that lacks a required one is refused, and an absent one
+        of the ``OPTIONAL_COLUMNS`` is left out, so that only a job which needs it fails.
         """
 
     @abstractmethod
@@ -42,29 +43,37 @@ class TableSource(ABC):
         return dict(zip(CLINICAL_SCHEMAS, run_together(self.spark, *lookups)))
 
 
+def _declared_among(columns: Iterable[str], table: str) -> dict[str, str]:
+    """The declared columns and types that a table really has; it is refused if it lacks others."""
+    present, declared = {name.lower() for name in columns}, TABLE_SCHEMAS[table]
+    if missing := [name for name in declared if name not in present | OPTIONAL_COLUMNS]:
+        raise InputError(f"{table} lacks the columns {', '.join(missing)}")
+    return {name: data_type for name, data_type in declared.items() if name in present}
+
+
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *[
-            (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in TABLE_SCHEMAS[table].items()
-        ]
-    )
+    columns = _declared_among(rows.columns, table)
+    return rows.select(*[F.col(name).cast(data_type).alias(name) for name, data_type in columns.items()])
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderSource(TableSource):
-    """A folder with one Parquet file or directory ``<table>.parquet`` per table."""
+    """A folder with one Parquet file or directory ``<table>.parquet`` per table.
+
+    If the folder holds numbered runs, as after ``load``, the current run is read.
+    """
 
     spark: SparkSession = field(repr=False)
     folder: str
 
+    def __post_init__(self) -> None:
+        self.folder = latest_run(self.spark, self.folder)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        self._require(table)
-        return self.spark.read.schema(ddl(TABLE_SCHEMAS[table])).parquet(self.path(table))
+        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
 
     def columns(self, table: str) -> list[str]:
         try:
@@ -76,17 +85,18 @@ class FolderSource(TableSource):
 
     def stream(self, table: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, those present and those still to come."""
-        self._require(table)
         # Streams take directories or patterns; the braces make a pattern that fits a file too.
         return (
-            self.spark.readStream.schema(ddl(TABLE_SCHEMAS[table]))
+            self.spark.readStream.schema(self._schema(table))
             .option("maxFilesPerTrigger", max_files_per_batch)
             .parquet(self.path(f"{{{table}}}"))
         )
 
-    def _require(self, table: str) -> None:
+    def _schema(self, table: str) -> str:
+        """A directory that has no file yet is taken to get all declared columns."""
         if not SharedPath(self.spark, self.path(table)).exists():
             raise InputError(f"{table} is missing: nothing found at {self.path(table)}")
+        return ddl(_declared_among(self.columns(table) or TABLE_SCHEMAS[table], table))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from visitrisk.functions.arrays import sorted_set
 from visitrisk.functions.dates import lookback
 from visitrisk.operators.export import event_rows, parse_lines, typed_rows, unreadable_lines
 from visitrisk.session import run_together
+from visitrisk.sources.export_files import with_line_numbers
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.streaming.runner import append_batch, read_batches, start_batches
 from visitrisk.study import Study
@@ -45,7 +46,7 @@ class ExportIngest:
         )
 
     def _write(self, lines: DataFrame, batch: int) -> None:
-        parsed, status = parse_lines(lines), F.col("status")
+        parsed, status = parse_lines(with_line_numbers(lines)), F.col("status")
         tables = {
             "typed_rows": typed_rows(parsed),
             "quarantine": unreadable_lines(parsed),
