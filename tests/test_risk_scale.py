@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import settings
 from visitrisk.functions.measures import confusion_measures
 from visitrisk.operators import risk_scale
 from visitrisk.operators.evaluation import ranking_quality, sweep_thresholds
@@ -29,6 +30,13 @@ def test_percentiles_equal_numpy(spark, rows):
     assert cuts == pytest.approx({q: np.percentile(scores, q) for q in range(1, 100)})
 
 
+def test_percentiles_over_thousands_of_partitions(spark):
+    scores = np.random.default_rng(0).random(40_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        cuts = dict(risk_scale.percentile_cuts(distribution(spark, scores)).collect())
+    assert cuts == pytest.approx({q: np.percentile(scores, q) for q in range(1, 100)})
+
+
 def test_no_scores_give_no_cuts_but_every_threshold(spark):
     assert risk_scale.percentile_cuts(distribution(spark, [])).isEmpty()
     assert risk_scale.decile_risks(distribution(spark, [])).isEmpty()

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, settings
+from visitrisk.operators.follow_up import OutcomeEvidence, confirmed_outcomes
 from visitrisk.operators.joins import fan_out_join, lookup_join
 from visitrisk.operators.matrix import database_matrix
 from visitrisk.plans import cohort, history, inputs, matrix, matrix_sql, modelling, risk, windows
+from visitrisk.sources import scratch
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Adaptive execution as on a cluster, with its size thresholds scaled down to the test's tables.
@@ -92,6 +94,27 @@ def test_cohort_filters_reach_the_files(spark, awkward_dir, capsys):
     assert "In(observation_source_value" in pushed
 
 
-def test_all_site_forests_score_in_one_step(spark, awkward_dir, capsys):
-    plan = plan_of(modelling.cross_site_forests(spark, awkward_dir), capsys)
-    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+def test_forest_scores_stay_in_the_jvm(spark, small_dir, capsys):
+    assert not re.search("Python|Arrow", plan_of(modelling.forest_scores(spark, small_dir), capsys))
+
+
+def test_flat_history_reads_the_diagnoses_once(spark, awkward_dir, capsys, monkeypatch):
+    plans, write_table = [], scratch.write_table
+
+    def recording(rows, path):
+        plans.append(plan_of(rows, capsys))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    with settings(spark, NO_BROADCAST):
+        plans.append(plan_of(history.patient_history(spark, awkward_dir), capsys))
+    assert len(re.findall("ReadSchema: .*condition_source_value", "".join(plans))) == 1
+    assert len(re.findall("Location: .*condition_occurrence.parquet", "".join(plans))) == 1
+
+
+def test_batch_of_diagnoses_meets_only_its_own_patients_and_stored_lookups(spark, small_dir):
+    whole = inputs.history(spark, small_dir)
+    batch = scratch.materialize(whole.tables.condition_occurrence.where("person_id = 1"), "batch")
+    confirmed = confirmed_outcomes(OutcomeEvidence.store(whole).history_of(batch))
+    assert sorted(row.visit_id for row in confirmed.collect()) == [10, 11, 12]
+    assert not any(small_dir in file for file in confirmed.inputFiles())

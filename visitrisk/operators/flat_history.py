@@ -11,40 +11,38 @@ from pyspark.sql import functions as F
 from visitrisk.functions.measures import total
 from visitrisk.operators.history import History
 from visitrisk.operators.joins import fan_out_join
+from visitrisk.sources.scratch import materialize
 
 _DIAGNOSIS = ("person_id", "condition_icd_code", "condition_start_date", "healthcare_concept_id")
 
 
 def flat_history(history: History) -> DataFrame:
     """Each diagnosis with its visit's observations and its patient's drugs and causes of death."""
-    product = fan_out_join(
-        _diagnosis_lines(history),
-        _drugs_and_deaths(history),
-        "person_id",
-        key_usage=history.tables.condition_occurrence,
-    )
+    diagnoses = _stored_diagnoses(history)
+    lines = _diagnosis_lines(history, diagnoses)
+    product = fan_out_join(lines, _drugs_and_deaths(history), "person_id", key_usage=diagnoses)
     return product.select(*_DIAGNOSIS, "observation", "atc", "death_cause_concept_id")
 
 
 def count_flat_history(history: History) -> DataFrame:
     """One row with ``history_rows``, the size of :func:`flat_history`."""
-    lines = _diagnosis_lines(history).groupBy("person_id").agg(F.count("*").alias("lines"))
+    lines = _diagnosis_lines(history, _stored_diagnoses(history))
+    lines = lines.groupBy("person_id").agg(F.count("*").alias("lines"))
     pairs = _drugs_and_deaths(history).groupBy("person_id").agg(F.count("*").alias("pairs"))
     size = total(F.col("lines") * F.col("pairs"))
     return lines.join(pairs, "person_id").agg(size.alias("history_rows"))
 
 
-def _diagnosis_lines(history: History) -> DataFrame:
-    visit_id = F.col("visit_occurrence_id").alias("visit_id")
-    observations = history.tables.observation.select(
-        visit_id, F.col("observation_source_value").alias("observation")
-    )
-    lines = fan_out_join(
-        history.diagnoses().select("visit_id", *_DIAGNOSIS),
-        observations.distinct(),
-        "visit_id",
-        key_usage=history.tables.condition_occurrence.select(visit_id).dropna(),
+def _stored_diagnoses(history: History) -> DataFrame:
+    """The cohort's share of the largest table, so that the whole is read only once."""
+    return materialize(history.diagnoses().select("visit_id", *_DIAGNOSIS), "diagnoses")
+
+
+def _diagnosis_lines(history: History, diagnoses: DataFrame) -> DataFrame:
+    observations = history.tables.observation.selectExpr(
+        "visit_occurrence_id AS visit_id", "observation_source_value AS observation"
     )
+    lines = fan_out_join(diagnoses, observations.distinct(), "visit_id", key_usage=diagnoses)
     return lines.drop("visit_id").distinct()
 
 

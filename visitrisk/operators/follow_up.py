@@ -1,6 +1,7 @@
 """What happened to each cohort visit's patient in the months after discharge."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from visitrisk.functions.dates import follow_up
 from visitrisk.operators.cohort import case_observations
 from visitrisk.operators.history import History
+from visitrisk.operators.joins import lookup_join
 from visitrisk.operators.time_windows import summarize_days, summarize_facts
+from visitrisk.sources.scratch import materialize
 
 HORIZONS = (1, 3, 6, 12, 24)
 
@@ -92,3 +95,39 @@ def confirmed_outcomes(history: History) -> DataFrame:
         measures=[F.min("loaded_at").alias("known_at")],
     )
     return confirmed.select("visit_id", "person_id", "known_at")
+
+
+@dataclass(frozen=True)
+class OutcomeEvidence:
+    """What turns a diagnosis into proof of an outcome, stored once for many batches of diagnoses."""
+
+    history: History
+    case_visits: DataFrame
+
+    @classmethod
+    def store(cls, history: History) -> "OutcomeEvidence":
+        tables, study = history.tables, history.study
+        labels = tables.observation.select("visit_occurrence_id", "observation_source_value")
+        labels = materialize(labels.where(study.is_case("observation_source_value")).distinct(), "labels")
+        deaths = tables.death.select("person_id", "cause_concept_id").where(study.is_suicide("cause_concept_id"))
+        stored = tables.replacing(observation=labels, death=materialize(deaths, "suicides"))
+        case_visits = tables.visit_occurrence.join(labels, "visit_occurrence_id", "left_semi")
+        return cls(replace(history, tables=stored), materialize(case_visits, "case-visits"))
+
+    def history_of(self, diagnoses: DataFrame) -> History:
+        """The history of a batch, with only its own patients in the cohort.
+
+        Any visit counts for a patient who died by suicide, so only a batch with such a patient looks
+        beyond the stored visits that have a case label.
+        """
+        history, visits = self.history, self.case_visits
+        fatal = lookup_join(diagnoses, history.suicides(), ["person_id"], "left_semi")
+        if not fatal.isEmpty():
+            named = fatal.select("visit_occurrence_id").distinct()
+            others = history.tables.visit_occurrence.join(named, "visit_occurrence_id", "left_semi")
+            visits = visits.unionByName(others).distinct()
+        return History(
+            history.tables.replacing(condition_occurrence=diagnoses, visit_occurrence=visits),
+            lookup_join(history.cohort, diagnoses.select("person_id").distinct(), ["person_id"], "left_semi"),
+            history.study,
+        )

@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitrisk.sources.scratch import materialize
+
 ROWS_PER_SLICE = 2_000
+STREAM_SLICES = 32
 
 
 def lookup_join(
@@ -20,7 +23,13 @@ def lookup_join(
     Adaptive execution splits the partition of a hot key, but only if the join has both of its
     shuffles to itself; it gives up where a neighbouring aggregation on the same key shares one.
     Adding the keys' hash to the join keys changes no match and rules that sharing out.
+
+    Stateful streams run without adaptive execution, so a stream's rows are salted instead.
     """
+    if rows.isStreaming:
+        dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SLICES)))
+        copies = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
+        return dealt.join(copies, [*keys, "_slice"], how).drop("_slice")
     route = F.hash(*keys)
     routed_rows, routed_lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
     return routed_rows.join(routed_lookup, [*keys, "_route"], how).drop("_route")
@@ -40,11 +49,8 @@ def fan_out_join(
     ``key_usage`` is a cheap table in which each key occurs about as often as in ``rows``; it only
     decides the number of slices, never the result.
     """
-    hot_keys = (
-        key_usage.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+    usage = key_usage.groupBy(key).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+    hot_keys = materialize(usage.where(F.col("_slices") > 1), "hot-keys")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = lookup_join(rows, hot_keys, [key], "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_slice")

@@ -8,10 +8,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitrisk.functions.measures import ALERT_THRESHOLD
+from visitrisk.sources.scratch import materialize
 
 DECILES = 10
 PERCENTILES = 100
@@ -32,28 +33,28 @@ def score_distribution(rows: DataFrame, score: str, by: Sequence[str] = ()) -> D
     """
     # Adding zero turns -0.0 into 0.0, so that the two share a slice.
     scores = rows.select(*by, (F.col(score) + 0.0).alias("score"), "outcome")
-    sliced = _score_slicer(scores).transform(scores)
     sizes = [F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("positives")]
-    # The list has one entry per slice, however many scores the group has.
+    ties = materialize(scores.groupBy(*by, "score").agg(*sizes), "ties")
+    sliced = _score_slicer(ties).transform(ties)
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+
+    # These windows run over one row per slice, however many scores the group has.
+    group = Window.partitionBy(*by)
     slices = (
         sliced.groupBy(*by, "slice")
-        .agg(*sizes)
-        .groupBy(*by)
-        .agg(
-            F.sum("n").alias("total_n"),
-            F.sum("positives").alias("total_positives"),
-            F.collect_list(F.struct("slice", "n")).alias("slices"),
+        .agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
+        .select(
+            *by,
+            "slice",
+            rows_before(group.orderBy("slice")).alias("start"),
+            F.sum("n").over(group).alias("total_n"),
+            F.sum("positives").over(group).alias("total_positives"),
         )
-        .withColumn("slice", F.explode("slices.slice"))
-        .withColumn("start", F.expr("aggregate(slices, 0L, (n, s) -> n + if(s.slice < slice, s.n, 0))"))
-        .drop("slices")
     )
-    in_order = Window.partitionBy(*by, "slice").orderBy("score")
-    in_slice = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
     return (
-        sliced.groupBy(*by, "slice", "score")
-        .agg(*sizes)
-        .withColumn("n_below", in_slice)
+        sliced.withColumn("n_below", rows_before(Window.partitionBy(*by, "slice").orderBy("score")))
         .join(slices, [*by, "slice"])
         .withColumn("n_below", F.col("start") + F.col("n_below"))
         .drop("slice", "start")
@@ -61,7 +62,7 @@ def score_distribution(rows: DataFrame, score: str, by: Sequence[str] = ()) -> D
 
 
 def _score_slicer(scores: DataFrame) -> Bucketizer:
-    """Cuts the scores into ranges of about equal size, two per shuffle partition."""
+    """Cuts the distinct scores into ranges of about equal size, two per shuffle partition."""
     slices = 2 * int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [index / slices for index in range(1, slices)]
     bounds = scores.approxQuantile("score", shares, 0.5 / slices)

@@ -1,7 +1,5 @@
 """Streams of visits, observations and diagnoses from the clinical database."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from visitrisk.operators.cohort import (
     emergency_visits,
     of_adults,
 )
-from visitrisk.operators.follow_up import confirmed_outcomes
+from visitrisk.operators.follow_up import OutcomeEvidence, confirmed_outcomes
 from visitrisk.operators.history import History
 from visitrisk.operators.lookups import dated_condition_predictors
 from visitrisk.sources.keyed_table import KeyedTable
@@ -110,8 +108,8 @@ class ConditionProfiles:
 class OutcomeLabels:
     """The cohort visits' labels, which turn positive as follow-up diagnoses arrive.
 
-    The label table is the only state. A batch writes the visits that are not in it yet, and those
-    that it confirms for the first time or from an earlier load.
+    The label table is the only state. Each start adds the visits that are not in it yet. A batch
+    writes those that it confirms for the first time or from an earlier load, so a replay adds nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -122,29 +120,25 @@ class OutcomeLabels:
         self, diagnoses: DataFrame, history: History, interval: str | None = None
     ) -> StreamingQuery:
         """``history`` supplies the cohort and all tables but the diagnoses."""
-        if self._table.last_commit() is None:
-            unknown = history.visits().withColumn("known_at", F.lit(None).cast("timestamp"))
-            self._table.upsert(self._as_labels(unknown), version=0)
-
-        def confirm(arrived: DataFrame, batch: int) -> None:
-            tables = history.tables.replacing(condition_occurrence=arrived)
-            confirmed = confirmed_outcomes(replace(history, tables=tables))
-            stored = self.read().select("visit_id", "outcome", F.col("known_at").alias("stored_at"))
-            is_news = F.col("outcome").isNull() | ~F.col("known_at").eqNullSafe(F.col("stored_at"))
-            merged = confirmed.join(stored, "visit_id", "left").withColumn(
-                "known_at", F.least("known_at", "stored_at")
-            )
-            self._table.upsert(self._as_labels(merged.where(is_news)), version=batch + 1)
+        spark, evidence = history.cohort.sparkSession, OutcomeEvidence.store(history)
+        unknown = history.visits().withColumn("known_at", F.lit(None).cast("timestamp"))
+        self._write(unknown.join(self.read(), "visit_id", "left_anti") if self._table.last_commit() else unknown)
+
+        def confirm(arrived: DataFrame, _: int) -> None:
+            with staged(arrived.drop("condition_source_value"), spark) as diagnoses:
+                confirmed = confirmed_outcomes(evidence.history_of(diagnoses)).dropna(subset="known_at")
+                stored = self.read().select("visit_id", F.col("known_at").alias("stored_at"))
+                self._write(confirmed.join(stored, "visit_id").where("stored_at IS NULL OR known_at < stored_at"))
 
         return start_batches(diagnoses, self._folder, confirm, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @staticmethod
-    def _as_labels(visits: DataFrame) -> DataFrame:
-        outcome = F.col("known_at").isNotNull().cast("smallint").alias("outcome")
-        return visits.select("visit_id", "person_id", outcome, "known_at")
+    def _write(self, visits: DataFrame) -> None:
+        commit, outcome = self._table.last_commit(), F.col("known_at").isNotNull().cast("smallint")
+        labels = visits.select("visit_id", "person_id", outcome.alias("outcome"), "known_at")
+        self._table.upsert(labels, commit["version"] + 1 if commit else 0)
 
 
 class MonthlyCases:
