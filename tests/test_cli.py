@@ -1,9 +1,13 @@
 import json
 
+import pytest
+
 from tests.support import EXPORT_HEADER, export_line
 from visitrisk.cli import main
 from visitrisk.operators.sampling import with_row_ids
+from visitrisk.plans.cohort import cohort_attrition
 from visitrisk.sources.matrix_files import read_matrix
+from visitrisk.streaming.clinical import CohortEnrolment
 from visitrisk.streaming.exports import ExportIngest
 
 
@@ -49,6 +53,9 @@ def test_load_extract_train_and_score(spark, awkward_dir, tmp_path):
     assert main(["score", f"--bundle={model}", f"--visits={visits}", f"--output={scores}"]) == 0
     summary = json.loads((tmp_path / "matrix" / "run-000001" / "summary.json").read_text())
     assert spark.read.parquet(scores).dropna(subset="percentile").count() == summary["visits"]
+    new = ["score-new", f"--source={tmp_path}/store", f"--bundle={model}", "--since=2014-01-01"]
+    assert main([*new, f"--output={tmp_path}/new", *mapping_options(awkward_dir)]) == 0
+    assert spark.read.parquet(f"{tmp_path}/new/run-000001/scores").count() >= summary["visits"]
 
 
 def test_stream_takes_in_each_export_file_once(spark, tmp_path):
@@ -58,3 +65,33 @@ def test_stream_takes_in_each_export_file_once(spark, tmp_path):
         assert main(["stream", "ingest", f"--source={tmp_path}/inbox", f"--output={tmp_path}/out"]) == 0
     tallies = sorted(ExportIngest(spark, f"{tmp_path}/out").read().collect())
     assert tallies == [("monday.tsv", 3, 1, 1, 1, None), ("tuesday.tsv", 3, 1, 1, 1, None)]
+    assert {row.line_id for row in ExportIngest(spark, f"{tmp_path}/out").quarantine().collect()} == {3}
+
+
+def test_loaded_store_serves_streams_and_the_library(spark, small_dir, tmp_path):
+    store = f"{tmp_path}/omop"
+    assert main(["load", f"--source={small_dir}", f"--output={store}"]) == 0
+    assert main(["stream", "cohort", f"--source={store}", f"--output={tmp_path}/out", "--min-age=60"]) == 0
+    assert [row.visit_id for row in CohortEnrolment(spark, f"{tmp_path}/out").read().collect()] == [20]
+    assert max(cohort_attrition(spark, store).collect()) == (6, "adult", 4, 2)
+
+
+def test_protocol_file_and_options_reach_queries_and_releases(spark, small_dir, tmp_path):
+    protocol = {"case_labels": ["potential_cases_fin: 2"], "last_day": "2015-01-01"}
+    (tmp_path / "protocol.json").write_text(json.dumps(protocol))
+    options = [f"--protocol={tmp_path}/protocol.json", "--last-day=2016-01-01", f"--output={tmp_path}/cohort"]
+    assert main(["query", "cohort_visits", f"--source={small_dir}", *options]) == 0
+    assert [row.visit_id for row in spark.read.parquet(f"{tmp_path}/cohort").collect()] == [10]
+
+    (tmp_path / "partners.json").write_text(json.dumps({"north": {"min_age": 60}}))
+    release = ["release", f"--source={small_dir}", f"--partners={tmp_path}/partners.json"]
+    release += [f"--output={tmp_path}/out", *mapping_options(small_dir)]
+    assert main([*release, "--max-predictors=4"]) == 2
+    assert main(release) == 0
+    assert [row.age for row in read_matrix(spark, f"{tmp_path}/out/north")[0].collect()] == [68]
+
+
+@pytest.mark.parametrize("text", ['{"min_ages": 1}', '{"min_age": "1"}', '{"first_day": "soon"}', "[]", "{"])
+def test_faulty_protocol_is_refused(spark, small_dir, tmp_path, text):
+    (tmp_path / "protocol.json").write_text(text)
+    assert main(["query", "cohort_visits", f"--source={small_dir}", f"--protocol={tmp_path}/protocol.json"]) == 2

@@ -1,31 +1,40 @@
 import json
+import re
 import shutil
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.small_study import small_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from visitrisk import Study
 from visitrisk.errors import InputError
 from visitrisk.jobs import study_run
 from visitrisk.jobs.extract import extract_database
 from visitrisk.jobs.load import load_store
-from visitrisk.jobs.refresh import MatrixStore
+from visitrisk.jobs.refresh import LOADED_TABLES, MatrixStore, records_of
+from visitrisk.jobs.release import read_release, release_matrices
+from visitrisk.jobs.score_visits import score_new_visits
 from visitrisk.jobs.study_run import Stages, run_study
 from visitrisk.jobs.train import Experiment
 from visitrisk.models.forest import Forest
-from visitrisk.models.settings import Grid
-from visitrisk.plans.mappings_sql import CODE_QUARANTINE
+from visitrisk.models.settings import ForestSettings, Grid
+from visitrisk.operators.matrix import database_matrix
+from visitrisk.plans import modelling
+from visitrisk.plans.cohort_sql import STUDY_PERIOD
+from visitrisk.plans.mappings_sql import CODE_QUARANTINE, PREDICTOR_CATALOGUE
 from visitrisk.plans.matrix_sql import DATABASE_TO_MATRIX
 from visitrisk.sources.files import SharedPath
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.matrix_files import read_matrix
 from visitrisk.sources.runs import latest_run
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
-from visitrisk.sources.tables import FolderSource
+from visitrisk.sources.scratch import materialize
+from visitrisk.sources.tables import ClinicalTables, FolderSource
 
 SMALL_GRID = Grid(trees=(5,), min_split=(10,), max_depth=(0, 3), folds=2)
 
@@ -103,21 +112,46 @@ def test_refreshes_add_up_to_the_full_matrix_despite_a_stop(spark, source, mappi
     store = MatrixStore(spark, str(tmp_path))
     first, second = datetime(2016, 3, 1, tzinfo=UTC), datetime(2019, 7, 1, tzinfo=UTC)
     store.refresh(source, mappings, loaded_before=first)
-    before = rows_of(store.read())
+    before = rows_of(store.read()), store.newest_loads()
+    assert max(store.newest_loads().values()) < first
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "write_json", stop)
         store.refresh(source, mappings)
-    assert (rows_of(store.read()), store.loaded_before()) == (before, first)
+    assert (rows_of(store.read()), store.newest_loads()) == before
 
     store.refresh(source, mappings, loaded_before=second)
-    store.refresh(source, mappings)
-    current = store.loaded_before()
+    current = store.refresh(source, mappings)
+    assert store.refresh(source, mappings, loaded_before=second) == current
     store.refresh(source, mappings)
     assert_same_rows(store.read(), run_sql(DATABASE_TO_MATRIX, source.folder))
     assert {row.change for row in store.read(changes_since=current).collect()} == {"unchanged"}
 
 
+@pytest.mark.parametrize("landed", [0, 1], ids=["table by table", "file by file"])
+def test_load_that_lands_in_two_steps_is_taken_in_whole(spark, tmp_path, landed):
+    store, tables = MatrixStore(spark, f"{tmp_path}/store"), small_tables()
+    early = tables | {"condition_occurrence": tables["condition_occurrence"][:landed]}
+    for step, rows in enumerate([early, tables]):
+        source = FolderSource(spark, write_tables(tmp_path / str(step), **rows))
+        store.refresh(source, Mappings.read(source))
+        assert_same_rows(store.read(), run_sql(DATABASE_TO_MATRIX, source.folder))
+
+
+def test_refresh_works_on_the_records_of_affected_patients_alone(spark, small_dir, capsys):
+    source = FolderSource(spark, small_dir)
+    narrowed = records_of(ClinicalTables.read(source), spark.sql("SELECT 2L AS person_id"))
+    for table, ids in zip(LOADED_TABLES, [[20, 21], [4], [5, 6], [2, 2], [4, 5]]):
+        key, *_ = CLINICAL_SCHEMAS[table]
+        assert sorted(row[key] for row in getattr(narrowed, table).collect()) == ids
+
+    database_matrix(narrowed, Mappings.read(source)).rows.explain("cost")
+    plan = capsys.readouterr().out.partition("== Physical Plan ==")[0]
+    for column in ("drug_exposure_id", "observation_id"):
+        above_scan = re.findall(r"Aggregate|Join \w+", plan.partition(f"Relation [{column}")[0])
+        assert above_scan[-1] == "Join LeftSemi"
+
+
 def test_store_refuses_other_mappings_or_another_study(spark, source, mappings, tmp_path):
     store = MatrixStore(spark, str(tmp_path))
     store.refresh(source, mappings, loaded_before=datetime(2016, 3, 1, tzinfo=UTC))
@@ -156,3 +190,58 @@ def test_changed_stage_is_redone_with_all_later_ones(spark, tmp_path):
     assert run("a") == []
     assert run("b") == ["second", "third"]
     assert run("b", resume=False) == ["first", "second", "third"]
+
+
+def test_whole_study_accounts_for_every_matrix_row(spark, awkward_dir):
+    test, train = sorted(modelling.full_study_run(spark, awkward_dir).collect())
+    outcomes = run_sql(DATABASE_TO_MATRIX, awkward_dir)["outcome"].to_pylist()
+    assert (train.n, train.n + test.n) == (len(outcomes) * 4 // 5, len(outcomes))
+    assert train.tp + train.fn + test.tp + test.fn == sum(outcomes)
+    assert train.predictors == len(run_sql(PREDICTOR_CATALOGUE, awkward_dir))
+
+
+def test_partner_location_leads_to_the_last_finished_release(spark, small_dir, tmp_path):
+    def release(**protocol):
+        source = FolderSource(spark, small_dir)
+        release_matrices(source, Mappings.read(source), {"north": Study.from_protocol(protocol)}, str(tmp_path))
+
+    release()
+    release(min_age=10)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "write_json", stop)
+        release(min_age=60)
+    assert (tmp_path / "north" / "LATEST").read_text() == "run-000002\n"
+    assert json.loads((tmp_path / "north" / "run-000002" / "protocol.json").read_text())["min_age"] == 10
+    assert sorted(row.age for row in read_release(spark, f"{tmp_path}/north").collect()) == [11, 25, 25, 25, 26, 68]
+
+
+def test_later_visits_are_placed_on_the_scale_of_the_study(spark, data_dir):
+    scored = modelling.new_visit_risk_scores(spark, data_dir)
+    later = DATABASE_TO_MATRIX.replace(STUDY_PERIOD, ">= DATE '2020-01-01'")
+    for split, statement in (("split = 'new'", later), ("split != 'new'", DATABASE_TO_MATRIX)):
+        predictors = scored.where(split).drop("split", "probability", "percentile")
+        assert_same_rows(predictors, run_sql(statement, data_dir).drop_columns("outcome"))
+    rows = scored.toPandas()
+    training = rows.probability[rows.split == "train"]
+    assert len(training) == (rows.split != "new").sum() * 4 // 5
+    cuts = np.percentile(training, range(1, 100))
+    lowest, highest = (1 + np.searchsorted(cuts, rows.probability + slack) for slack in (-1e-12, 1e-12))
+    assert rows.percentile.between(lowest, highest).all()
+
+
+def test_new_visits_meet_the_bundle_by_kind_and_name(spark, source, mappings, tmp_path):
+    matrix = database_matrix(ClinicalTables.read(source), mappings)
+    experiment = Experiment.split(materialize(matrix.as_inputs(matrix.catalogue), "test"), matrix.catalogue)
+    bundle = experiment.export(f"{tmp_path}/bundle", ForestSettings(trees=5, min_split=2))
+
+    def scores(drug_map):
+        changed = replace(mappings, drug_map=drug_map)
+        rows = score_new_visits(source, changed, bundle, Study.first_day, f"{tmp_path}/scores")
+        return set(rows.select("visit_id", "observation", "probability").collect())
+
+    # A new first name moves every other predictor by one place.
+    longer = mappings.drug_map.union(spark.sql("SELECT 10000L, 'new code', '  first'"))
+    fitted = bundle.assess(experiment.matrix).select("_visit.visit_id", "_visit.observation", "probability")
+    assert scores(longer) >= set(fitted.collect())
+    with pytest.raises(InputError, match="mappings lack the model's predictors"):
+        scores(mappings.drug_map.limit(0))

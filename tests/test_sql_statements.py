@@ -60,6 +60,7 @@ STATEMENTS = {
     windows.outcome_own_dates: windows_sql.OUTCOME_OWN_DATES,
     windows.outcome_by_horizon: windows_sql.OUTCOME_BY_HORIZON,
     matrix.database_to_matrix: matrix_sql.DATABASE_TO_MATRIX,
+    matrix.partner_protocol_release: matrix_sql.PARTNER_PROTOCOL_RELEASE,
     matrix.matrix_sparse_vectors: matrix_sql.MATRIX_SPARSE_VECTORS,
     matrix.matrix_incremental_refresh: matrix_sql.MATRIX_INCREMENTAL_REFRESH,
     matrix.matrix_run_summary: matrix_sql.MATRIX_RUN_SUMMARY,

@@ -1,10 +1,13 @@
 """The command line: one subcommand per job. Run ``python -m visitrisk --help`` for the list."""
 
 import argparse
+import inspect
+import json
 import logging
 import os
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
@@ -15,6 +18,8 @@ from visitrisk.jobs import schema_check
 from visitrisk.jobs.extract import extract_database, extract_export
 from visitrisk.jobs.load import load_store
 from visitrisk.jobs.refresh import MatrixStore
+from visitrisk.jobs.release import release_matrices
+from visitrisk.jobs.score_visits import score_new_visits
 from visitrisk.jobs.study_run import run_study
 from visitrisk.jobs.train import Experiment, build_model
 from visitrisk.models.bundle import Bundle
@@ -26,8 +31,8 @@ from visitrisk.operators.sampling import SEED, TRAIN_SHARE
 from visitrisk.plans.index import all_queries
 from visitrisk.session import session_builder
 from visitrisk.sources.export_files import read_export_files, stream_export_files
-from visitrisk.sources.mappings import Mappings
-from visitrisk.sources.runs import latest_run
+from visitrisk.sources.files import SharedPath
+from visitrisk.sources.mappings import MAX_PREDICTORS, Mappings
 from visitrisk.sources.tables import (
     CatalogSource,
     ClinicalTables,
@@ -83,19 +88,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the study matrix from the clinical database."""
     mappings = _mappings(spark, args)
-    extract_database(_source(spark, args), mappings, args.output, _study(args), args.strict)
+    extract_database(_source(spark, args), mappings, args.output, _study(spark, args), args.strict)
 
 
 def _extract_export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the study matrix from a hospital's flat export files."""
     mappings, lines = _mappings(spark, args), read_export_files(spark, args.files)
-    extract_export(lines, mappings, args.output, _study(args), args.strict)
+    extract_export(lines, mappings, args.output, _study(spark, args), args.strict)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build and publish one matrix per partner, each under that partner's own protocol."""
+    protocols = {name: Study.from_protocol(each) for name, each in _json_object(spark, args.partners).items()}
+    release_matrices(_source(spark, args), _mappings(spark, args), protocols, args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a stored matrix, or bring it up to date with the loads since its last refresh."""
     source, mappings = _source(spark, args), _mappings(spark, args)
-    MatrixStore(spark, args.output).refresh(source, mappings, _study(args), args.loaded_before)
+    MatrixStore(spark, args.output).refresh(source, mappings, _study(spark, args), args.loaded_before)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,7 +121,7 @@ def _run_study(spark: SparkSession, args: argparse.Namespace) -> None:
         _source(spark, args),
         _mappings(spark, args),
         args.output,
-        _study(args),
+        _study(spark, args),
         _grid(args),
         args.train_share,
         args.seed,
@@ -125,9 +136,21 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     (bundle.explain(visits) if args.explain else bundle.assess(visits)).write.parquet(args.output)
 
 
+def _score_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the database's visits since a date with a bundle."""
+    source, mappings, bundle = _source(spark, args), _mappings(spark, args), Bundle.load(spark, args.bundle)
+    score_new_visits(source, mappings, bundle, args.since, args.output, _study(spark, args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and show or write its result."""
-    result = all_queries()[args.name](spark, latest_run(spark, args.source))
+    query, study = all_queries()[args.name], _study(spark, args)
+    if "study" in inspect.signature(query).parameters:
+        result = query(spark, args.source, study=study)
+    elif study == Study():
+        result = query(spark, args.source)
+    else:
+        raise InputError(f"The query {args.name} takes no protocol")
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -136,24 +159,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived, or with --interval until stopped."""
-    source, output = FolderSource(spark, args.source), args.output
+    source, output, study = FolderSource(spark, args.source), args.output, _study(spark, args)
     match args.job:
         case "ingest":
             job, feeds = exports.ExportIngest(spark, output), [stream_export_files(spark, args.source)]
         case "events":
-            job, feeds = exports.RepeatEvents(spark, output), [stream_export_files(spark, args.source)]
+            job = exports.RepeatEvents(spark, output, study)
+            feeds = [stream_export_files(spark, args.source)]
         case "cohort":
-            job = clinical.CohortEnrolment(spark, output)
+            job = clinical.CohortEnrolment(spark, output, study)
             feeds = [source.stream("visit_occurrence"), source.stream("observation")]
             feeds += [source.read("person"), source.read("concept")]
         case "profiles":
-            job = clinical.ConditionProfiles(spark, output)
+            job = clinical.ConditionProfiles(spark, output, study)
             feeds = [source.stream("condition_occurrence"), source.read("condition_map")]
         case "labels":
             job = clinical.OutcomeLabels(spark, output)
-            feeds = [source.stream("condition_occurrence"), History.of_cohort(ClinicalTables.read(source))]
+            history = History.of_cohort(ClinicalTables.read(source), study)
+            feeds = [source.stream("condition_occurrence"), history]
         case "months":
-            job, feeds = clinical.MonthlyCases(spark, output), [source.stream("observation")]
+            job, feeds = clinical.MonthlyCases(spark, output, study), [source.stream("observation")]
         case "deciles":
             job, feeds = risk.DecileMonitor(spark, output), [source.stream("site_matrix")]
             job.freeze_cuts(source.read("site_matrix"))
@@ -177,25 +202,33 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> TableSource:
         return JdbcSource(spark, args.source, args.schema, credentials)
     if args.source.startswith("catalog:"):
         return CatalogSource(spark, args.source.removeprefix("catalog:"))
-    return FolderSource(spark, latest_run(spark, args.source))
+    return FolderSource(spark, args.source)
 
 
 def _mappings(spark: SparkSession, args: argparse.Namespace) -> Mappings:
-    return Mappings.from_files(spark, args.drug_map, args.condition_map)
+    mappings = Mappings.from_files(spark, args.drug_map, args.condition_map)
+    return replace(mappings, max_predictors=args.max_predictors)
 
 
-def _study(args: argparse.Namespace) -> Study:
-    return Study(
-        first_day=args.first_day,
-        last_day=args.last_day,
-        min_age=args.min_age,
-        lookback_months=args.lookback_months,
-        follow_up_months=args.follow_up_months,
-    )
+def _study(spark: SparkSession, args: argparse.Namespace) -> Study:
+    """The standard protocol, overruled by the protocol file and then by single options."""
+    options = {name: value for name in Study().to_protocol() if (value := getattr(args, name)) is not None}
+    return Study.from_protocol((_json_object(spark, args.protocol) if args.protocol else {}) | options)
+
+
+def _json_object(spark: SparkSession, path: str) -> dict:
+    try:
+        content = json.loads(SharedPath(spark, path).read_text())
+    except (FileNotFoundError, ValueError) as error:
+        raise InputError(f"Cannot read {path}: {error}") from error
+    if not isinstance(content, dict):
+        raise InputError(f"Expected a JSON object in {path}")
+    return content
 
 
 def _grid(args: argparse.Namespace) -> Grid:
-    return Grid(tuple(args.trees), tuple(args.min_split), tuple(args.max_depth), args.folds)
+    choices = tuple(args.trees), tuple(args.min_split), tuple(args.max_depth)
+    return Grid(*choices, args.folds, args.max_tuning_rows)
 
 
 def _instant(text: str) -> datetime:
@@ -208,14 +241,27 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--schema", default="public", help="the schema of a jdbc: source")
 
 
-def _protocol_options(command: argparse.ArgumentParser) -> None:
+def _mapping_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--drug-map", required=True, help="a tab-separated file or .parquet table")
     command.add_argument("--condition-map", required=True, help="likewise")
-    command.add_argument("--first-day", type=date.fromisoformat, default=Study.first_day)
-    command.add_argument("--last-day", type=date.fromisoformat, default=Study.last_day)
-    command.add_argument("--min-age", type=int, default=Study.min_age)
-    command.add_argument("--lookback-months", type=int, default=Study.lookback_months)
-    command.add_argument("--follow-up-months", type=int, default=Study.follow_up_months)
+    command.add_argument("--max-predictors", type=int, default=MAX_PREDICTORS, help="refuse wider matrices")
+
+
+def _study_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--protocol", help="a JSON file with any of the following, such as min_age")
+    command.add_argument("--case-labels", nargs="+")
+    command.add_argument("--emergency-concept", type=int, help="the care setting of the cohort")
+    command.add_argument("--suicide-concept", type=int)
+    command.add_argument("--first-day", help="as yyyy-mm-dd")
+    command.add_argument("--last-day")
+    command.add_argument("--min-age", type=int)
+    command.add_argument("--lookback-months", type=int)
+    command.add_argument("--follow-up-months", type=int)
+
+
+def _protocol_options(command: argparse.ArgumentParser) -> None:
+    _mapping_options(command)
+    _study_options(command)
 
 
 def _model_options(command: argparse.ArgumentParser) -> None:
@@ -223,6 +269,7 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--min-split", type=int, nargs="+", default=Grid.min_split)
     command.add_argument("--max-depth", type=int, nargs="+", default=Grid.max_depth, help="0: none")
     command.add_argument("--folds", type=int, default=Grid.folds)
+    command.add_argument("--max-tuning-rows", type=int, default=Grid.max_rows)
     command.add_argument("--train-share", type=float, default=TRAIN_SHARE)
     command.add_argument("--seed", type=int, default=SEED)
 
@@ -254,6 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     export = add("extract-export", _extract_export, _protocol_options, _output_option, _strict_option)
     export.add_argument("--files", required=True, help="an export file, a folder or a pattern")
 
+    release = add("release", _release, _source_options, _mapping_options, _output_option)
+    release.add_argument("--partners", required=True, help="a JSON file with a protocol per partner name")
+
     refresh = add("refresh", _refresh, _source_options, _protocol_options, _output_option)
     refresh.add_argument("--loaded-before", type=_instant, help="leave out later loads (UTC)")
 
@@ -268,12 +318,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--visits", required=True, help="needs row_id and the bundle's predictors")
     score.add_argument("--explain", action="store_true")
 
-    query = add("query", _query)
+    new = add("score-new", _score_new, _source_options, _protocol_options, _output_option)
+    new.add_argument("--bundle", required=True)
+    new.add_argument("--since", required=True, type=date.fromisoformat, help="the first visit end to score")
+
+    query = add("query", _query, _study_options)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--source", required=True, help="a folder of Parquet tables")
     query.add_argument("--output", help="a new Parquet table to write the whole result to")
 
-    stream = add("stream", _stream, _output_option)
+    stream = add("stream", _stream, _study_options, _output_option)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="export files (ingest, events) or Parquet tables")
     stream.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")

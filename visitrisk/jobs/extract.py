@@ -4,6 +4,8 @@ Both jobs write the same files, as a run that replaces earlier ones (see ``sourc
 
     predictors.yaml    the predictor catalogue
     matrix.tsv/        the dense matrix for modelling, without ids
+    columns.json       the catalogue entry behind each column of its header
+    protocol.json      the study's parameters
     visits/            the same rows with their ids, in list form
     malformed_codes/   the records whose coded text cannot be read, with the reason
     unreadable_lines/  for an export, the lines that cannot be typed, with the reason
@@ -33,6 +35,7 @@ from visitrisk.sources.scratch import materialize, write_table
 from visitrisk.sources.tables import ClinicalTables, TableSource
 from visitrisk.study import Study
 
+PROTOCOL_FILE = "protocol.json"
 SUMMARY_FILE = "summary.json"
 
 logger = logging.getLogger(__name__)
@@ -61,7 +64,7 @@ def extract_database(
     malformed = malformed_codes(coded_texts(tables))
     matrix = database_matrix(tables, mappings, study)
     with new_run(source.spark, folder) as run:
-        return _deliver(matrix, {"malformed_codes": malformed}, run, strict)
+        return _deliver(matrix, {"malformed_codes": malformed}, run, study, strict)
 
 
 def extract_export(
@@ -78,20 +81,18 @@ def extract_export(
     spark = lines.sparkSession
     # The lines are parsed once; only the bad ones keep their raw text.
     parsed = export.parse_lines(lines).withColumn("line", F.expr("if(status = 'bad', line, NULL)"))
-    parsed, cohort, catalogue = run_together(
-        spark,
-        partial(materialize, parsed, "export"),
-        lambda: materialize(export.export_cohort(lines, study), "cohort"),
-        lambda: build_catalogue(mappings),
+    parsed, catalogue = run_together(
+        spark, partial(materialize, parsed, "export"), partial(build_catalogue, mappings)
     )
     rows = export.typed_rows(parsed)
+    cohort = materialize(export.cohort_of_rows(rows, study), "cohort")
     matrix = export.export_matrix(rows, cohort, mappings, catalogue, study)
     rejected = {
         "unreadable_lines": export.unreadable_lines(parsed),
         "malformed_codes": malformed_codes(export_texts(rows)),
     }
     with new_run(spark, folder) as run:
-        return _deliver(matrix, rejected, run, strict)
+        return _deliver(matrix, rejected, run, study, strict)
 
 
 def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> DataFrame:
@@ -110,7 +111,9 @@ def write_sparse_matrix(matrix: Matrix, folder: str) -> DataFrame:
         return write_table(matrix.as_sparse(), f"{run}/vectors")
 
 
-def _deliver(matrix: Matrix, rejected: dict[str, DataFrame], folder: str, strict: bool) -> Extraction:
+def _deliver(
+    matrix: Matrix, rejected: dict[str, DataFrame], folder: str, study: Study, strict: bool
+) -> Extraction:
     spark, catalogue = matrix.rows.sparkSession, matrix.catalogue
 
     def set_aside() -> dict[str, int]:
@@ -135,6 +138,7 @@ def _deliver(matrix: Matrix, rejected: dict[str, DataFrame], folder: str, strict
         "predictors": len(catalogue),
         **rejections,
     }
+    SharedPath(spark, f"{folder}/{PROTOCOL_FILE}").write_json(study.to_protocol())
     SharedPath(spark, f"{folder}/{SUMMARY_FILE}").write_json(counts)
     logger.info("Wrote the matrix to %s: %s", folder, counts)
     return Extraction(folder, stored, catalogue, counts)

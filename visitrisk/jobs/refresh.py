@@ -15,6 +15,7 @@ from visitrisk.operators.matrix import MATRIX_KEY, database_matrix
 from visitrisk.sources.keyed_table import KeyedTable
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import CLINICAL_SCHEMAS
+from visitrisk.sources.scratch import materialize
 from visitrisk.sources.tables import ClinicalTables, TableSource
 from visitrisk.study import Study
 
@@ -28,33 +29,34 @@ class MatrixStore:
     """The matrix in list form, keyed by visit and case label.
 
     Loads only add rows, so the matrix only gains rows or changes them. Each refresh commits its
-    rows together with the load that they are current to; one that stops leaves the store as it was.
+    rows together with the loads that they are current to; one that stops leaves the store as it was.
     ``person`` and ``concept`` have no load time, so a correction there needs a new store.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, MATRIX_KEY)
 
-    def loaded_before(self) -> datetime | None:
-        """The store reflects exactly the rows loaded before this instant; None if it is empty."""
+    def newest_loads(self) -> dict[str, datetime]:
+        """The newest load of each table that the store has seen, for the tables that had any."""
         commit = self._table.last_commit()
-        return commit and datetime.fromisoformat(commit["notes"]["loaded_before"])
+        marks = commit["notes"]["newest_loads"] if commit else {}
+        return {table: datetime.fromisoformat(mark) for table, mark in marks.items()}
 
-    def read(self, changes_since: datetime | None = None) -> DataFrame:
+    def read(self, changes_since: int | None = None) -> DataFrame:
         """The matrix.
 
-        Given an earlier value of :meth:`loaded_before`, adds ``change``: whether each row has been
+        Given a version that :meth:`refresh` returned, adds ``change``: whether each row has been
         ``inserted`` or ``updated`` since then, or is ``unchanged``.
         """
         rows = self._table.read()
         if changes_since is not None:
             change = (
-                F.when(F.col("inserted_at") > F.lit(changes_since), "inserted")
-                .when(F.col("updated_at") > F.lit(changes_since), "updated")
+                F.when(F.col("inserted_in") > changes_since, "inserted")
+                .when(F.col("updated_in") > changes_since, "updated")
                 .otherwise("unchanged")
             )
             rows = rows.withColumn("change", change)
-        return rows.drop("inserted_at", "updated_at")
+        return rows.drop("inserted_in", "updated_in")
 
     def refresh(
         self,
@@ -62,57 +64,80 @@ class MatrixStore:
         mappings: Mappings,
         study: Study = Study(),
         loaded_before: datetime | None = None,
-    ) -> None:
-        """Take in the rows loaded before an instant (with a time zone), by default all of them.
+    ) -> int:
+        """Take in the rows loaded before an instant, by default all, and return the store's version.
 
-        Only the patients whom the new rows can affect are worked out again, and only their rows
-        that really differ are written.
+        The tables of one load share its time but land one after another, so each table has its own
+        mark, and the load at the mark is taken again. Only the patients whom these rows can affect
+        are worked out again, and only their rows that really differ are written.
         """
         require_columns(source, _REQUIRED_COLUMNS)
-        tables, commit = ClinicalTables.read(source), self._table.last_commit()
+        known, commit, marks = ClinicalTables.read(source), self._table.last_commit(), self.newest_loads()
         basis = repr((mappings.fingerprint(), study))
         if commit and commit["notes"]["basis"] != basis:
             raise InputError("The store was built with other mappings or another study; start anew")
-        current = self.loaded_before()
-        target = (loaded_before or _after_last_load(tables)).astimezone(UTC)
-        if current and current >= target:
-            logger.info("The store already holds all loads before %s", current)
-            return
-
-        known = _loaded(tables, F.col("loaded_at") < F.lit(target))
-        if current:
-            affected = _affected_patients(known, _loaded(known, F.col("loaded_at") >= F.lit(current)))
-            known = known.replacing(person=known.person.join(affected, "person_id", "left_semi"))
-        rows = database_matrix(known, mappings, study).as_lists()
-        changes = self._differing(rows) if current else rows.withColumn("inserted_at", F.lit(None))
-        stamps = {"inserted_at": F.coalesce("inserted_at", F.lit(target)), "updated_at": F.lit(target)}
-        self._table.upsert(
-            changes.withColumns(stamps),
-            version=commit["version"] + 1 if commit else 0,
-            loaded_before=target.isoformat(),
-            basis=basis,
-        )
-        logger.info("The store now holds all loads before %s", target)
+        if loaded_before:
+            if any(mark >= loaded_before.astimezone(UTC) for mark in marks.values()):
+                logger.info("The store already holds loads from %s on", loaded_before)
+                return commit["version"]
+            known = _where(known, dict.fromkeys(LOADED_TABLES, F.col("loaded_at") < F.lit(loaded_before)))
+
+        newest, version = _newest_loads(known), commit["version"] + 1 if commit else 0
+        if commit:
+            new = _where(known, {table: F.col("loaded_at") >= F.lit(mark) for table, mark in marks.items()})
+            affected = records_of(known, _affected_patients(known, new))
+            changes = self._differing(database_matrix(affected, mappings, study).as_lists())
+        else:
+            changes = database_matrix(known, mappings, study).as_lists().withColumn("inserted_in", F.lit(None))
+        stamps = {"inserted_in": F.coalesce("inserted_in", F.lit(version)), "updated_in": F.lit(version)}
+        self._table.upsert(changes.withColumns(stamps), version, newest_loads=newest, basis=basis)
+        logger.info("Version %d of the store holds the loads up to %s", version, newest)
+        return version
 
     def _differing(self, matrix: DataFrame) -> DataFrame:
-        """The rows that the store lacks or has otherwise, with the stored ``inserted_at``."""
+        """The rows that the store lacks or has otherwise, with the stored ``inserted_in``."""
         values = F.struct(*matrix.drop(*MATRIX_KEY).columns)
-        stored = self._table.read().select(*MATRIX_KEY, "inserted_at", values.alias("stored"))
+        stored = self._table.read().select(*MATRIX_KEY, "inserted_in", values.alias("stored"))
         return (
             matrix.join(stored, list(MATRIX_KEY), "left")
             .where(~values.eqNullSafe(F.col("stored")))
-            .select(*matrix.columns, "inserted_at")
+            .select(*matrix.columns, "inserted_in")
         )
 
 
-def _loaded(tables: ClinicalTables, when: Column) -> ClinicalTables:
-    return tables.replacing(**{name: getattr(tables, name).where(when) for name in LOADED_TABLES})
+def records_of(tables: ClinicalTables, patients: DataFrame) -> ClinicalTables:
+    """The tables cut down to what the matrix rows of some patients depend on.
+
+    That is their own records, and the visits that they made or that their diagnoses name, with all
+    observations at these. No aggregation then runs over the records of anyone else.
+    """
+    patients, visit_id = materialize(patients, "patients"), "visit_occurrence_id"
+
+    def own(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, patients, ["person_id"], "left_semi")
+
+    diagnoses = materialize(own(tables.condition_occurrence), "diagnoses")
+    named = diagnoses.select(visit_id).union(own(tables.visit_occurrence).select(visit_id))
+    visits = materialize(named.distinct(), "visits")
+    return tables.replacing(
+        person=own(tables.person),
+        condition_occurrence=diagnoses,
+        drug_exposure=own(tables.drug_exposure),
+        death=own(tables.death),
+        visit_occurrence=tables.visit_occurrence.join(visits, visit_id, "left_semi"),
+        observation=lookup_join(tables.observation, visits, [visit_id], "left_semi"),
+    )
+
+
+def _where(tables: ClinicalTables, conditions: dict[str, Column]) -> ClinicalTables:
+    return tables.replacing(**{name: getattr(tables, name).where(test) for name, test in conditions.items()})
 
 
-def _after_last_load(tables: ClinicalTables) -> datetime:
-    times = [getattr(tables, name).select("loaded_at") for name in LOADED_TABLES]
-    (last,) = reduce(DataFrame.union, times).agg(F.unix_micros(F.max("loaded_at"))).first()
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=(last or 0) + 1)
+def _newest_loads(tables: ClinicalTables) -> dict[str, str]:
+    times = [getattr(tables, name).select(F.lit(name).alias("name"), "loaded_at") for name in LOADED_TABLES]
+    newest = reduce(DataFrame.union, times).dropna().groupBy("name").agg(F.unix_micros(F.max("loaded_at")))
+    epoch = datetime.fromtimestamp(0, UTC)
+    return {name: (epoch + timedelta(microseconds=micros)).isoformat() for name, micros in newest.collect()}
 
 
 def _affected_patients(known: ClinicalTables, new: ClinicalTables) -> DataFrame:
@@ -121,7 +146,8 @@ def _affected_patients(known: ClinicalTables, new: ClinicalTables) -> DataFrame:
     The second group matters because a diagnosis or observation may name another patient's visit.
     """
     visit_id = "visit_occurrence_id"
-    visits = new.visit_occurrence.select(visit_id).union(new.observation.select(visit_id)).distinct()
+    changed = new.visit_occurrence.select(visit_id).union(new.observation.select(visit_id))
+    visits = materialize(changed.distinct(), "visits")
     rows = [
         new.condition_occurrence,
         new.drug_exposure,

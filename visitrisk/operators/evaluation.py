@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from visitrisk.functions.measures import confusion_counts, confusion_measures, is_alert, total
 
 PERCENT_STEPS = 100
+REPORTED_MEASURES = ("accuracy", "sensitivity", "specificity", "auc", "mcc")
 
 
 def classification_report(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """The confusion counts and usual measures of a score's yes/no predictions, per group."""
     counts = rows.groupBy(*by).agg(F.count("*").alias("n"), *confusion_counts(is_alert(score)))
-    measures = confusion_measures("accuracy", "sensitivity", "specificity", "auc", "mcc")
-    return counts.select("*", *measures)
+    return counts.select("*", *confusion_measures(*REPORTED_MEASURES))
 
 
 def calibration(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:

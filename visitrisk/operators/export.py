@@ -130,8 +130,12 @@ def event_rows(lines: DataFrame, study: Study = Study()) -> DataFrame:
 
 def export_cohort(lines: DataFrame, study: Study = Study()) -> DataFrame:
     """The distinct cohort visits of raw lines; lines of a visit that disagree stay apart."""
-    visits = event_rows(lines, study).where(study.in_period("visit_end_date"))
-    return visits.select(*VISIT_FIELDS).distinct()
+    return cohort_of_rows(event_rows(lines, study), study)
+
+
+def cohort_of_rows(rows: DataFrame, study: Study = Study()) -> DataFrame:
+    """The :func:`export_cohort` of rows that are already typed."""
+    return rows.where(is_event(study) & study.in_period("visit_end_date")).select(*VISIT_FIELDS).distinct()
 
 
 def conflicting_visits(rows: DataFrame) -> DataFrame:

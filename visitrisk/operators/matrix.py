@@ -8,10 +8,11 @@ wide row is ever shuffled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitrisk.catalogue import OUTCOME, Catalogue
+from visitrisk.catalogue import OUTCOME, VISIT, Catalogue
+from visitrisk.errors import InputError
 from visitrisk.functions.dates import follow_up, lookback
 from visitrisk.functions.demographics import age_at_visit, male_flag
 from visitrisk.functions.flag_sets import FlagSet
@@ -47,8 +48,7 @@ class Matrix:
 
     def as_lists(self) -> DataFrame:
         """The rows with their ids, naming the flags that are set in ``drugs`` and ``conditions``."""
-        lists = [flags.members().alias(flags.prefix) for flags in flag_sets(self.catalogue)]
-        return self.rows.select(*self.ids, *self.catalogue.generic, *lists, OUTCOME)
+        return self.rows.select(*self._list_form())
 
     def as_dense(self) -> DataFrame:
         """One column per predictor and then the outcome, without ids."""
@@ -56,6 +56,21 @@ class Matrix:
         dense = self.rows.selectExpr(*self.catalogue.generic, *cells, OUTCOME)
         return dense.toDF(*self.catalogue.matrix_schema)
 
+    def as_inputs(self, catalogue: Catalogue) -> DataFrame:
+        """The dense form under a model's catalogue, with a ``row_id`` and the list form as ``VISIT``.
+
+        Predictors are matched by kind and name. One that this matrix does not know is refused, since
+        it would pass for absent in every visit.
+        """
+        cells = {("generic", name): name for name in self.catalogue.generic}
+        for flags in flag_sets(self.catalogue):
+            cells |= {(flags.prefix, name): cell for name, cell in zip(flags.names, flags.cells())}
+        if unknown := [name for kind, name, _ in catalogue.predictors if (kind, name) not in cells]:
+            raise InputError(f"The mappings lack the model's predictors {', '.join(unknown)}")
+        wanted = [cells[kind, name] for kind, name, _ in catalogue.predictors]
+        rows = self.rows.withColumns({"row_id": F.xxhash64(*MATRIX_KEY), VISIT: F.struct(*self._list_form())})
+        return rows.selectExpr("row_id", VISIT, *wanted, OUTCOME).toDF("row_id", VISIT, *catalogue.matrix_schema)
+
     def as_sparse(self) -> DataFrame:
         """Each row's non-zero predictors as parallel lists of catalogue positions and values."""
         generic = self.catalogue.generic
@@ -74,6 +89,10 @@ class Matrix:
             OUTCOME,
         )
 
+    def _list_form(self) -> list[Column | str]:
+        lists = [flags.members().alias(flags.prefix) for flags in flag_sets(self.catalogue)]
+        return [*self.ids, *self.catalogue.generic, *lists, OUTCOME]
+
 
 def describe_visits(
     visits: DataFrame, days: DataFrame, flags: Sequence[FlagSet], study: Study

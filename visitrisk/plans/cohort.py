@@ -7,29 +7,30 @@ from visitrisk.operators.cohort import attrition, select_cohort, summarize_patie
 from visitrisk.operators.sampling import with_split
 from visitrisk.operators.washout import index_visits
 from visitrisk.plans import inputs
+from visitrisk.study import Study
 
 
-def cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_visits(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Adults' emergency visits for self-harm that ended in the study period, once per case label."""
-    return select_cohort(inputs.clinical(spark, data_dir))
+    return select_cohort(inputs.clinical(spark, data_dir), study)
 
 
-def cohort_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_patients(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The study's patients, with the number and span of their cohort visits."""
-    return summarize_patients(cohort_visits(spark, data_dir))
+    return summarize_patients(cohort_visits(spark, data_dir, study))
 
 
-def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_attrition(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The study's flow chart: the visits and patients left after each inclusion rule."""
-    return attrition(inputs.clinical(spark, data_dir))
+    return attrition(inputs.clinical(spark, data_dir), study)
 
 
-def washout_index_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def washout_index_visits(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Visits whose follow-up years do not overlap, so that frequent attenders weigh less."""
-    return index_visits(inputs.history(spark, data_dir).visits())
+    return index_visits(inputs.history(spark, data_dir, study).visits(), study)
 
 
-def split_patient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_patient_overlap(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How many test rows of a random 80/20 split share a visit or a patient with the training rows."""
-    cohort = inputs.history(spark, data_dir).cohort
+    cohort = inputs.history(spark, data_dir, study).cohort
     return training_overlap(with_split(cohort.withColumn("row_id", F.xxhash64("visit_id", "observation"))))

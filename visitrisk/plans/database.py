@@ -11,6 +11,7 @@ from visitrisk.operators.cohort import select_cohort
 from visitrisk.plans import inputs
 from visitrisk.sources.scratch import scratch_folder
 from visitrisk.sources.tables import ClinicalTables, FolderSource
+from visitrisk.study import Study
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +36,12 @@ def clinical_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.rows_per_year(ClinicalTables.read(store))
 
 
-def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_integrity_report(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The broken links and missing dates that would silently cost visits, history or outcomes."""
-    return data_quality.integrity_report(inputs.clinical(spark, data_dir))
+    return data_quality.integrity_report(inputs.clinical(spark, data_dir), study)
 
 
-def death_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_causes(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Deaths by cause, in the whole database and in the cohort."""
     tables = inputs.clinical(spark, data_dir)
-    return data_quality.deaths_by_cause(tables.death, select_cohort(tables))
+    return data_quality.deaths_by_cause(tables.death, select_cohort(tables, study))

@@ -8,6 +8,7 @@ from visitrisk.operators.lookups import build_catalogue
 from visitrisk.plans import inputs
 from visitrisk.session import run_together
 from visitrisk.sources.scratch import materialize, scratch_folder
+from visitrisk.study import Study
 
 
 def extraction_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,9 @@ def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(export.unreadable_lines(parsed), f"{folder}/unreadable_lines")
 
 
-def extraction_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_cohort_visits(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The export's emergency visits for self-harm that ended in the study period."""
-    return export.export_cohort(inputs.table(spark, data_dir, "extraction"))
+    return export.export_cohort(inputs.table(spark, data_dir, "extraction"), study)
 
 
 def extraction_visit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +33,19 @@ def extraction_visit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.conflicting_visits(inputs.export_rows(spark, data_dir))
 
 
-def extraction_patient_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_patient_collection(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """One record per export patient of conditions, drugs, event dates and outcome dates."""
     mappings = inputs.mappings(spark, data_dir)
     rows, cohort, catalogue = run_together(
         spark,
         lambda: materialize(inputs.export_rows(spark, data_dir).select(*export.HISTORY_FIELDS), "export"),
-        lambda: materialize(extraction_cohort_visits(spark, data_dir), "cohort"),
+        lambda: materialize(extraction_cohort_visits(spark, data_dir, study), "cohort"),
         lambda: build_catalogue(mappings),
     )
-    return export.patient_records(rows, cohort, mappings, catalogue)
+    return export.patient_records(rows, cohort, mappings, catalogue, study)
 
 
-def extraction_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_to_matrix(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The study matrix of a hospital that sends flat files instead of opening its database.
 
     Drugs count on the date of their own line, and minors stay. This runs the whole extraction job,
@@ -52,4 +53,4 @@ def extraction_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = inputs.table(spark, data_dir, "extraction")
     folder = scratch_folder(spark, "matrix")
-    return extract_export(lines, inputs.mappings(spark, data_dir), folder).matrix
+    return extract_export(lines, inputs.mappings(spark, data_dir), folder, study).matrix

@@ -5,29 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from visitrisk.operators.flat_history import flat_history
 from visitrisk.operators.history import DIAGNOSIS_COLUMNS
 from visitrisk.plans import inputs
+from visitrisk.study import Study
 
 
-def history_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_diagnoses(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The cohort patients' diagnoses at adult visits, which date every predictor and outcome."""
-    return inputs.history(spark, data_dir).diagnoses().select(*DIAGNOSIS_COLUMNS)
+    return inputs.history(spark, data_dir, study).diagnoses().select(*DIAGNOSIS_COLUMNS)
 
 
-def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_history(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The flat history: diagnoses with their visit's observations, drugs and causes of death."""
-    return flat_history(inputs.history(spark, data_dir))
+    return flat_history(inputs.history(spark, data_dir, study))
 
 
-def condition_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_facts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The dates on which each cohort patient has each condition predictor."""
     condition_map = inputs.table(spark, data_dir, "condition_map")
-    return inputs.history(spark, data_dir).condition_facts(condition_map).distinct()
+    return inputs.history(spark, data_dir, study).condition_facts(condition_map).distinct()
 
 
-def drug_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_facts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each cohort patient's drug predictors, on every date on which the patient was diagnosed."""
-    return inputs.history(spark, data_dir).drug_facts(inputs.table(spark, data_dir, "drug_map"))
+    return inputs.history(spark, data_dir, study).drug_facts(inputs.table(spark, data_dir, "drug_map"))
 
 
-def event_and_outcome_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_and_outcome_dates(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The dates on which a cohort patient has a self-harm event or a positive outcome."""
-    return inputs.history(spark, data_dir).outcome_dates()
+    return inputs.history(spark, data_dir, study).outcome_dates()

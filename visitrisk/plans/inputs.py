@@ -8,6 +8,7 @@ from visitrisk.operators.history import History
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.schemas import SITE_CONDITIONS, SITE_DRUGS
 from visitrisk.sources.tables import ClinicalTables, FolderSource
+from visitrisk.study import Study
 
 SITE_CATALOGUE = Catalogue(SITE_DRUGS, SITE_CONDITIONS)
 
@@ -20,8 +21,8 @@ def clinical(spark: SparkSession, data_dir: str) -> ClinicalTables:
     return ClinicalTables.read(FolderSource(spark, data_dir))
 
 
-def history(spark: SparkSession, data_dir: str) -> History:
-    return History.of_cohort(clinical(spark, data_dir))
+def history(spark: SparkSession, data_dir: str, study: Study = Study()) -> History:
+    return History.of_cohort(clinical(spark, data_dir), study)
 
 
 def mappings(spark: SparkSession, data_dir: str) -> Mappings:

@@ -1,11 +1,14 @@
 """The study matrix of the clinical database, in its several forms, and reports on it."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitrisk.jobs.extract import extract_database, write_sparse_matrix
 from visitrisk.jobs.refresh import MatrixStore
+from visitrisk.jobs.release import read_release, release_matrices
 from visitrisk.operators import matrix_reports
 from visitrisk.operators.export import export_cohort, export_history
 from visitrisk.operators.flat_history import count_flat_history
@@ -16,16 +19,26 @@ from visitrisk.session import run_together
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.scratch import materialize, scratch_folder
 from visitrisk.sources.tables import FolderSource
+from visitrisk.study import Study
 
 # The instant that the refresh report looks back to, unless it is given another.
 FIRST_STORE_BEFORE = datetime(2019, 7, 1, tzinfo=UTC)
+# The protocol of the partner that studies inpatients from the age of 16.
+WARD_STUDY = Study(
+    emergency_concept=9201,
+    suicide_concept=2100000100,
+    case_labels=("potential_cases_fin: 1", "potential_cases_fin: 2", "potential_cases_fin: 4"),
+    first_day=date(2013, 1, 1),
+    last_day=date(2020, 12, 31),
+    min_age=16,
+)
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> Matrix:
-    return database_matrix(inputs.clinical(spark, data_dir), inputs.mappings(spark, data_dir))
+def _matrix(spark: SparkSession, data_dir: str, study: Study = Study()) -> Matrix:
+    return database_matrix(inputs.clinical(spark, data_dir), inputs.mappings(spark, data_dir), study)
 
 
-def database_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_to_matrix(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The study matrix of the clinical database: one row per cohort visit and case label.
 
     Each row has the patient's sex and age, the earlier events, drugs and conditions of the year up to
@@ -33,37 +46,48 @@ def database_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     extraction job, which also writes the dense matrix, its catalogue and the malformed codes.
     """
     source = FolderSource(spark, data_dir)
-    return extract_database(source, Mappings.read(source), scratch_folder(spark, "matrix")).matrix
+    return extract_database(source, Mappings.read(source), scratch_folder(spark, "matrix"), study).matrix
 
 
-def matrix_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_protocol_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the matrices of the standard and the ward protocol, and read both back from their files."""
+    source, protocols = FolderSource(spark, data_dir), {"standard": Study(), "ward": WARD_STUDY}
+    locations = release_matrices(source, Mappings.read(source), protocols, scratch_folder(spark, "release"))
+    published = [
+        read_release(spark, location).select(F.lit(partner).alias("partner"), "*")
+        for partner, location in locations.items()
+    ]
+    return reduce(DataFrame.union, published)
+
+
+def matrix_wide_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The dense matrix: sex, age, events, a 0/1 column per drug and condition, and the outcome."""
-    return _matrix(spark, data_dir).as_dense()
+    return _matrix(spark, data_dir, study).as_dense()
 
 
-def matrix_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_sparse_vectors(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Store the matrix as sparse vectors, with the numbered catalogue beside them."""
-    return write_sparse_matrix(_matrix(spark, data_dir), scratch_folder(spark, "sparse"))
+    return write_sparse_matrix(_matrix(spark, data_dir, study), scratch_folder(spark, "sparse"))
 
 
 def matrix_incremental_refresh(
-    spark: SparkSession, data_dir: str, first_before: datetime = FIRST_STORE_BEFORE
+    spark: SparkSession, data_dir: str, study: Study = Study(), first_before: datetime = FIRST_STORE_BEFORE
 ) -> DataFrame:
     """Store the matrix as of an earlier load, refresh it with the rest, and show what changed."""
     source, mappings = FolderSource(spark, data_dir), inputs.mappings(spark, data_dir)
     store = MatrixStore(spark, scratch_folder(spark, "store"))
-    store.refresh(source, mappings, loaded_before=first_before)
-    store.refresh(source, mappings)
-    return store.read(changes_since=first_before)
+    first = store.refresh(source, mappings, study, loaded_before=first_before)
+    store.refresh(source, mappings, study)
+    return store.read(changes_since=first)
 
 
-def matrix_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_run_summary(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The visits, patients, history rows and predictors of a run, for the database and the export."""
     rows = inputs.export_rows(spark, data_dir)
     history, cohort, catalogue = run_together(
         spark,
-        lambda: inputs.history(spark, data_dir),
-        lambda: materialize(export_cohort(inputs.table(spark, data_dir, "extraction")), "cohort"),
+        lambda: inputs.history(spark, data_dir, study),
+        lambda: materialize(export_cohort(inputs.table(spark, data_dir, "extraction"), study), "cohort"),
         lambda: build_catalogue(inputs.mappings(spark, data_dir)),
     )
     database = matrix_reports.run_size("database", history.cohort, count_flat_history(history), catalogue)
@@ -71,17 +95,17 @@ def matrix_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.union(matrix_reports.run_size("extraction", cohort, export_lines, catalogue))
 
 
-def matrix_column_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_column_sums(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The sum of every matrix column, to spot empty or implausible predictors."""
-    matrix = _matrix(spark, data_dir)
+    matrix = _matrix(spark, data_dir, study)
     return matrix_reports.column_sums(matrix.as_lists(), matrix.catalogue)
 
 
-def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_characteristics(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The cohort by sex and age band: size, earlier events, predictor load and outcome rate."""
-    return matrix_reports.characteristics(_matrix(spark, data_dir).as_lists())
+    return matrix_reports.characteristics(_matrix(spark, data_dir, study).as_lists())
 
 
-def predictor_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictor_cooccurrence(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Condition predictors that flag the same visits, since the mapping's families overlap."""
-    return matrix_reports.cooccurrence(windows.condition_flags(spark, data_dir))
+    return matrix_reports.cooccurrence(windows.condition_flags(spark, data_dir, study))

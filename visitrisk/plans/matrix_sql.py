@@ -1,6 +1,6 @@
 """DuckDB statements of the matrix queries."""
 
-from visitrisk.plans.cohort_sql import COHORT_VISITS
+from visitrisk.plans.cohort_sql import COHORT_VISITS, STUDY_PERIOD
 from visitrisk.plans.export_sql import EXTRACTION_COHORT_VISITS, EXTRACTION_TYPED_ROWS
 from visitrisk.plans.history_sql import PATIENT_HISTORY
 from visitrisk.plans.mappings_sql import PREDICTOR_CATALOGUE
@@ -26,6 +26,20 @@ LEFT JOIN (
 ) USING (visit_id)
 """
 
+WARD_MATRIX = (
+    DATABASE_TO_MATRIX.replace("= 9203", "= 9201")
+    .replace("= 4303690", "= 2100000100")
+    .replace("potential_cases_fin: 3", "potential_cases_fin: 4")
+    .replace(STUDY_PERIOD, "BETWEEN DATE '2013-01-01' AND DATE '2020-12-31'")
+    .replace(">= 18", ">= 16")
+)
+
+PARTNER_PROTOCOL_RELEASE = f"""
+SELECT 'standard' AS partner, sex, age, events, drugs, conditions, outcome FROM ({DATABASE_TO_MATRIX})
+UNION ALL
+SELECT 'ward', sex, age, events, drugs, conditions, outcome FROM ({WARD_MATRIX})
+"""
+
 MATRIX_CELLS = f"""
 WITH matrix AS ({DATABASE_TO_MATRIX})
 SELECT visit_id, observation, outcome, 'generic' AS kind, unnest(['sex', 'age', 'events']) AS name,

@@ -1,12 +1,17 @@
 """Modelling on the sites' matrix, step by step and as whole jobs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitrisk.catalogue import VISIT
+from visitrisk.jobs.score_visits import score_new_visits
 from visitrisk.jobs.study_run import run_study
 from visitrisk.jobs.train import Experiment, build_model
 from visitrisk.models.transfer import cross_site_results
 from visitrisk.operators import predictor_stats, sampling
+from visitrisk.operators.matrix import database_matrix
 from visitrisk.operators.risk_scale import high_risk_deciles, score_distribution
 from visitrisk.operators.risk_tree import grow_risk_tree
 from visitrisk.plans import inputs
@@ -14,7 +19,8 @@ from visitrisk.plans.inputs import SITE_CATALOGUE
 from visitrisk.sources.mappings import Mappings
 from visitrisk.sources.matrix_files import read_matrix, write_matrix
 from visitrisk.sources.scratch import materialize, scratch_folder
-from visitrisk.sources.tables import FolderSource
+from visitrisk.sources.tables import ClinicalTables, FolderSource
+from visitrisk.study import Study
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiment(spark, data_dir).matrix.select("row_id", "site", "outcome", "split")
 
 
+def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random split of the patients, 80% for training, that keeps each one's rows together."""
+    rows = sampling.with_patients(_matrix(spark, data_dir), inputs.table(spark, data_dir, "site_patient"))
+    return sampling.with_patient_split(rows).select("row_id", "patient_id", "site", "outcome", "split")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five cross-validation folds that each keep the share of positives."""
     return sampling.with_folds(_matrix(spark, data_dir).select("row_id", "outcome"))
@@ -115,12 +127,29 @@ def matrix_to_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle.metrics.select(*bundle.metrics.drop("label").columns, *chosen, "label")
 
 
-def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_study_run(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Check the database, write its matrix, and train and export a model from the written files.
 
     Returns the chosen forest's confusion counts on the training and the test rows.
     """
     source = FolderSource(spark, data_dir)
-    bundle = run_study(source, Mappings.read(source), scratch_folder(spark, "study"))
+    bundle = run_study(source, Mappings.read(source), scratch_folder(spark, "study"), study)
     predictors = F.lit(len(bundle.forest.catalogue)).alias("predictors")
     return bundle.metrics.select("split", "n", predictors, "tp", "fp", "tn", "fn", "auc")
+
+
+def new_visit_risk_scores(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Fit the standard forest on the study years, and place the visits since then on its risk scale.
+
+    The study's own ``train`` and ``test`` visits are scored too, for comparison with the ``new`` ones.
+    """
+    source, mappings = FolderSource(spark, data_dir), inputs.mappings(spark, data_dir)
+    matrix = database_matrix(ClinicalTables.read(source), mappings, study)
+    experiment = Experiment.split(materialize(matrix.as_inputs(matrix.catalogue), "matrix"), matrix.catalogue)
+    bundle = experiment.export(scratch_folder(spark, "bundle"))
+
+    first_day = study.last_day + timedelta(days=1)
+    new = score_new_visits(source, mappings, bundle, first_day, scratch_folder(spark, "scores"), study)
+    studied = bundle.assess(experiment.matrix).select(f"{VISIT}.*", "split", "probability", "percentile")
+    columns = [*matrix.ids, "split", *matrix.catalogue.generic, "drugs", "conditions", "probability", "percentile"]
+    return studied.select(*columns).union(new.withColumn("split", F.lit("new")).select(*columns))

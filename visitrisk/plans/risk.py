@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitrisk.operators import evaluation, risk_scale
+from visitrisk.operators.bootstrap import confidence_intervals
 from visitrisk.operators.predictor_stats import crude_associations
+from visitrisk.operators.sampling import with_patients
 from visitrisk.plans import inputs
 
 SCORE = "screen_risk"
@@ -25,6 +27,12 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(_scored(spark, data_dir), SCORE, _BY_SITE)
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals of each site's metrics from resampled patients, to tell real differences from chance."""
+    rows = with_patients(_scored(spark, data_dir), inputs.table(spark, data_dir, "site_patient"))
+    return confidence_intervals(rows, SCORE, _BY_SITE)
+
+
 def site_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site's scores overstate or understate the risk that its patients turn out to have."""
     return evaluation.calibration(_scored(spark, data_dir), SCORE, _BY_SITE)

@@ -14,6 +14,7 @@ from visitrisk.streaming.clinical import (
 )
 from visitrisk.streaming.exports import ExportIngest, RepeatEvents
 from visitrisk.streaming.risk import DecileMonitor, ForestScoring
+from visitrisk.study import Study
 
 
 def stream_extraction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +24,17 @@ def stream_extraction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def stream_repeat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_events(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each export patient's self-harm events, with the count for the year before each."""
-    job = RepeatEvents(spark, scratch_folder(spark, "events"))
+    job = RepeatEvents(spark, scratch_folder(spark, "events"), study)
     job.start(FolderSource(spark, data_dir).stream("extraction")).awaitTermination()
     return job.read()
 
 
-def stream_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_visits(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The cohort from separate feeds of visits and labels, with the time each row became known."""
     source = FolderSource(spark, data_dir)
-    job = CohortEnrolment(spark, scratch_folder(spark, "enrolment"))
+    job = CohortEnrolment(spark, scratch_folder(spark, "enrolment"), study)
     job.start(
         source.stream("visit_occurrence"),
         source.stream("observation"),
@@ -43,25 +44,25 @@ def stream_cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def stream_condition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_condition_profile(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Each patient's current condition predictors, so that a new visit can be scored at once."""
     source = FolderSource(spark, data_dir)
-    job = ConditionProfiles(spark, scratch_folder(spark, "profiles"))
+    job = ConditionProfiles(spark, scratch_folder(spark, "profiles"), study)
     job.start(source.stream("condition_occurrence"), source.read("condition_map")).awaitTermination()
     return job.read()
 
 
-def stream_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_labels(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The cohort's labels from a feed of diagnoses, with the time each turned positive."""
     diagnoses = FolderSource(spark, data_dir).stream("condition_occurrence")
     job = OutcomeLabels(spark, scratch_folder(spark, "labels"))
-    job.start(diagnoses, inputs.history(spark, data_dir)).awaitTermination()
+    job.start(diagnoses, inputs.history(spark, data_dir, study)).awaitTermination()
     return job.read()
 
 
-def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_cases(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Self-harm cases per month from a feed of observations, and how many came late."""
-    job = MonthlyCases(spark, scratch_folder(spark, "months"))
+    job = MonthlyCases(spark, scratch_folder(spark, "months"), study)
     job.start(FolderSource(spark, data_dir).stream("observation")).awaitTermination()
     return job.read()
 

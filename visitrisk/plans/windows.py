@@ -4,47 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitrisk.operators import follow_up, lookback
 from visitrisk.plans import inputs
+from visitrisk.study import Study
 
 
-def condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_flags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The condition predictors seen in the year up to each visit."""
     condition_map = inputs.table(spark, data_dir, "condition_map")
-    return lookback.condition_flags(inputs.history(spark, data_dir), condition_map)
+    return lookback.condition_flags(inputs.history(spark, data_dir, study), condition_map)
 
 
-def drug_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_flags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The drug predictors of each visit, with drugs dated by the patient's diagnoses."""
     drug_map = inputs.table(spark, data_dir, "drug_map")
-    return lookback.drug_flags(inputs.history(spark, data_dir), drug_map)
+    return lookback.drug_flags(inputs.history(spark, data_dir, study), drug_map)
 
 
-def drug_flags_own_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_flags_own_dates(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """A sensitivity analysis of :func:`drug_flags` that uses the real dispensing dates."""
     drug_map = inputs.table(spark, data_dir, "drug_map")
-    return lookback.dispensed_drug_flags(inputs.history(spark, data_dir), drug_map)
+    return lookback.dispensed_drug_flags(inputs.history(spark, data_dir, study), drug_map)
 
 
-def prior_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_event_counts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The days with an emergency self-harm event in the year before each visit."""
-    return lookback.prior_events(inputs.history(spark, data_dir))
+    return lookback.prior_events(inputs.history(spark, data_dir, study))
 
 
-def prevalence_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def prevalence_by_lookback(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How each condition predictor's prevalence depends on the length of the lookback."""
     condition_map = inputs.table(spark, data_dir, "condition_map")
-    return lookback.prevalence_by_length(inputs.history(spark, data_dir), condition_map)
+    return lookback.prevalence_by_length(inputs.history(spark, data_dir, study), condition_map)
 
 
-def outcome_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_within_year(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Whether self-harm or suicide follows each visit within a year, and how soon."""
-    return follow_up.outcome_labels(inputs.history(spark, data_dir))
+    return follow_up.outcome_labels(inputs.history(spark, data_dir, study))
 
 
-def outcome_own_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_own_dates(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """A sensitivity analysis of the label that uses the real dates of observations and deaths."""
-    return follow_up.outcomes_by_own_dates(inputs.history(spark, data_dir))
+    return follow_up.outcomes_by_own_dates(inputs.history(spark, data_dir, study))
 
 
-def outcome_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_by_horizon(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How the outcome rate of each study year grows with the length of follow-up."""
-    return follow_up.outcome_rates(inputs.history(spark, data_dir))
+    return follow_up.outcome_rates(inputs.history(spark, data_dir, study))

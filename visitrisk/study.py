@@ -1,7 +1,9 @@
 """The study protocol: who is included, and which records count as events and outcomes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +42,28 @@ class Study:
         if min(self.lookback_months, self.follow_up_months) < 1:
             raise InputError("Lookback and follow-up must each last at least one month")
 
+    @classmethod
+    def from_protocol(cls, protocol: Mapping[str, Any]) -> "Study":
+        """The study that a JSON object describes; fields that it leaves out keep their defaults."""
+        defaults, values = cls().to_protocol(), dict(protocol)
+        for name, value in protocol.items():
+            if name not in defaults:
+                raise InputError(f"A protocol has no field {name}, only {', '.join(defaults)}")
+            if type(value) is not type(defaults[name]):
+                raise InputError(f"Expected {name} to be like {defaults[name]!r}, not {value!r}")
+            if isinstance(value, list):
+                values[name] = tuple(map(str, value))
+            elif isinstance(value, str):
+                try:
+                    values[name] = date.fromisoformat(value)
+                except ValueError as error:
+                    raise InputError(f"{name} is not a date: {value!r}") from error
+        return cls(**values)
+
+    def to_protocol(self) -> dict[str, Any]:
+        days = {"first_day": self.first_day.isoformat(), "last_day": self.last_day.isoformat()}
+        return asdict(self) | days | {"case_labels": list(self.case_labels)}
+
     def is_case(self, observation: str) -> Column:
         return F.col(observation).isin(*self.case_labels)
 
