@@ -67,7 +67,11 @@ _ROWS = {
     ],
     "concept": [(1, "MALE"), (2, "FEMALE"), (11, "", "Drug", "N05"), (12, "", "Drug", "N06"), (13, "", "Drug", "X99")],
     "drug_map": [(1, "N05", "sedative"), (2, "N05", "other"), (3, "N06", "antidepressant")],
-    "condition_map": [(1, "ICD10", "F32", "depression"), (2, "ICD10", "F32", "anxiety"), (3, "ICD10", "F41", "anxiety")],
+    "condition_map": [
+        (1, "ICD10", "F32", "depression"),
+        (2, "ICD10", "F32", "anxiety"),
+        (3, "ICD10", "F41", "anxiety"),
+    ],
     "extraction": [(number, "export.tsv", line) for number, line in enumerate(_EXPORT_LINES)],
     "site_matrix": [
         (*first, 0, *[0] * len(SITE_FLAGS), outcome)

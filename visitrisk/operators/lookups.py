@@ -80,8 +80,13 @@ def with_condition_flags(
     rows: DataFrame, text: str, condition_map: DataFrame, flags: FlagSet
 ) -> DataFrame:
     """Add the predictors of a coded text as the set ``flags``."""
+    return _join_on_code(rows, text, flags_by_key(condition_map, flags))
+
+
+def flags_by_key(condition_map: DataFrame, flags: FlagSet) -> DataFrame:
+    """The predictors of each ``code_key`` as the set ``flags``."""
     names = predictors_by_key(condition_map).select("code_key", F.explode("predictors").alias("name"))
-    return _join_on_code(rows, text, names.groupBy("code_key").agg(*flags.collect("name")))
+    return names.groupBy("code_key").agg(*flags.collect("name"))
 
 
 def _join_on_code(rows: DataFrame, text: str, lookup: DataFrame) -> DataFrame:

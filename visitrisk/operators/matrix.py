@@ -6,13 +6,14 @@ wide row is ever shuffled.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitrisk.catalogue import OUTCOME, VISIT, Catalogue
 from visitrisk.errors import InputError
+from visitrisk.functions.codes import code_key
 from visitrisk.functions.dates import follow_up, lookback
 from visitrisk.functions.demographics import age_at_visit, male_flag
 from visitrisk.functions.flag_sets import FlagSet
@@ -21,6 +22,7 @@ from visitrisk.operators.joins import lookup_join
 from visitrisk.operators.lookups import (
     build_catalogue,
     coded_dispensings,
+    flags_by_key,
     with_condition_flags,
     with_drug_flags,
 )
@@ -159,9 +161,12 @@ def _diagnosis_days(history: History, condition_map: DataFrame, conditions: Flag
         .groupBy(F.col("visit_occurrence_id").alias("visit_id"))
         .agg(F.bool_or(history.study.is_case(text)).alias("labelled"), *observed.union())
     )
+    # The short key goes through the joins in place of the coded text, which can be very long.
+    keyed = history.tables.condition_occurrence.withColumn("code_key", code_key("condition_source_value"))
+    history = replace(history, tables=history.tables.replacing(condition_occurrence=keyed))
     diagnoses = history.dated_diagnoses(per_visit=findings, per_patient=history.suicides())
     return (
-        with_condition_flags(diagnoses, "condition_icd_code", condition_map, conditions)
+        lookup_join(diagnoses, flags_by_key(condition_map, conditions), ["code_key"], "left")
         .groupBy("person_id", "fact_date")
         .agg(
             F.bool_or(history.is_event()).alias("is_event"),

@@ -17,7 +17,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The list stays in the JVM: a large table has millions of files, and only their number is needed.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     sizes = (SharedPath(spark, unquote(file)).size() for file in files)
     if len(files) >= cores or sum(sizes) >= cores * BYTES_PER_CORE:
