@@ -30,12 +30,11 @@ class MultiIndex:
         """Each row's ``count`` nearest cells, nearest first. Rows of another length are cut or padded."""
         split, width = self.first.shape[1], self.first.shape[1] + self.second.shape[1]
         units = np.pad(units[:, :width], ((0, 0), (0, max(0, width - units.shape[1]))))
-        return np.concatenate(
-            [
-                _multi_sequence(_distances(rows[:, :split], self.first), _distances(rows[:, split:], self.second), count)
-                for rows in _in_steps(units, len(self.first))
-            ]
+        distances = (
+            (_distances(rows[:, :split], self.first), _distances(rows[:, split:], self.second))
+            for rows in _in_steps(units, len(self.first))
         )
+        return np.concatenate([_multi_sequence(first, second, count) for first, second in distances])
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
