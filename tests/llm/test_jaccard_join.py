@@ -6,17 +6,19 @@ import pytest
 from tests.llm.support import by_id, documents, odd_texts, prose, query_tables, smallest_reachable
 from tests.support import assert_same_rows
 from visitrisk.llm import jaccard_join
-from visitrisk.llm.jaccard_join import Similarity, near_duplicate_groups
+from visitrisk.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from visitrisk.llm.queries import jaccard_groups, read_table
 from visitrisk.llm.queries_sql import JACCARD_GROUPS
 
 
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[n : n + width]) for n in range(max(1, len(words) - width + 1)) if words}
+
+
 def all_pairs(texts, width, percent):
     """The result rows by id, from comparing every pair."""
-    sets = {}
-    for key, text in texts.items():
-        words = (text or "").encode().lower().split()
-        sets[key] = {tuple(words[n : n + width]) for n in range(max(1, len(words) - width + 1)) if words}
+    sets = {key: shingles(text, width) for key, text in texts.items()}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -53,6 +55,17 @@ def test_no_link_is_lost_in_chains_crowds_and_small_vocabularies(spark, monkeypa
     assert by_id(found) == all_pairs(texts, width, percent)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    source = random.Random(1)
+    texts = [edited(prose(90, n % 3), source.randint(0, 3), source) for n in range(90)] + [prose(50, "alone")]
+    sets = [shingles(text, 5) for text in texts]
+    pairs, members = similar_pairs(documents(spark, enumerate(texts)))
+    assert sorted(members.collect()) == [(key, len(own), sets.index(own)) for key, own in enumerate(sets)]
+    different = combinations(sorted({sets.index(own) for own in sets}), 2)
+    every = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in different]
+    assert sorted(pairs.collect()) == [pair for pair in every if pair[2] >= 0.8]
+
+
 def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], jaccard_join._verified
 

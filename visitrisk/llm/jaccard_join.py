@@ -28,7 +28,7 @@ from visitrisk.errors import InputError
 from visitrisk.llm.components import connected_components, with_component
 from visitrisk.llm.tables import Store, hashed_share, keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.texts import Texts, Words, list_array, map_texts, offsets_of
-from visitrisk.operators.joins import lookup_join
+from visitrisk.operators.joins import fan_out_join, lookup_join
 
 # A long list of documents under one shingle is joined in slices of this many.
 POSTINGS_PER_SLICE = 500
@@ -72,20 +72,39 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     has none and links with nothing. A pair exactly on the threshold links. Rows without an id are
     skipped, a repeated id gives one row, and other columns are ignored.
     """
-    texts = one_row_per_id(documents, "doc_id", "text")
     with workspace(documents.sparkSession) as store:
-        loners = store(_loners(texts, similarity))
-        sets = store(_shingle_sets(texts.join(per_document(loners), "doc_id", "left_anti"), similarity.width))
-        filled, empty = sets.where("n_shingles > 0"), sets.where("n_shingles = 0")
-        firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
-        distinct = filled.join(per_document(firsts.selectExpr("first AS doc_id")), "doc_id", "left_semi")
-        components = _link(store(_profiles(distinct, similarity)), similarity, store)
+        members, profiles = _prepare(documents, similarity, store)
+        grouped = with_component(members, "representative", _link(profiles, similarity, store))
+        return keep(grouped.select("doc_id", "n_shingles", "component_id"))
+
+
+def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, under the rules of ``near_duplicate_groups``.
+
+    The first table has the ids ``a < b`` and the ``jaccard`` index of every linked pair of different
+    sets. The second gives each ``doc_id`` its ``n_shingles`` and the ``representative`` that stands
+    for its set in the pairs. Near copies all pair up, so ask for groups where groups are enough.
+    """
+    with workspace(documents.sparkSession) as store:
+        members, profiles = _prepare(documents, similarity, store)
+        unconnected = profiles.select("doc_id", "doc_id").limit(0)
+        postings = store(_open_postings(_postings(profiles), unconnected))
+        candidates = store(_outsider_pairs(postings, postings, similarity))
+        return keep(_verified(candidates, profiles, similarity)), keep(members)
+
+
+def _prepare(documents: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``representative``, and the profiles of the sets that may have a link."""
+    texts = one_row_per_id(documents, "doc_id", "text")
+    loners = store(_loners(texts, similarity))
+    sets = store(_shingle_sets(texts.join(per_document(loners), "doc_id", "left_anti"), similarity.width))
+    filled, empty = sets.where("n_shingles > 0"), sets.where("n_shingles = 0")
+    firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("representative")))
+    distinct = filled.join(per_document(firsts.selectExpr("representative AS doc_id")), "doc_id", "left_semi")
 
-        columns = ["doc_id", "n_shingles"]
-        copies = lookup_join(filled.select(*columns, "digest"), firsts, ["digest"])
-        linked = with_component(copies, "first", components).select(*columns, "component_id")
-        alone = loners.union(empty.select(*columns)).withColumn("component_id", F.col("doc_id"))
-        return keep(linked.union(alone))
+    copies = lookup_join(filled.select("doc_id", "n_shingles", "digest"), firsts, ["digest"]).drop("digest")
+    alone = loners.union(empty.select(*loners.columns)).withColumn("representative", F.col("doc_id"))
+    return copies.unionByName(alone), store(_profiles(distinct, similarity))
 
 
 def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -167,13 +186,12 @@ def _link(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFram
     open only between different components. While they are many, a growing share of them is compared,
     which merges components and closes most of the others. The last pass takes all that are open.
     """
-    postings = profiles.select(
-        "doc_id",
-        "size",
-        F.size("shares").alias("shared"),
-        F.posexplode(F.col("prefixes")[0]).alias("position", "shingle"),
-    ).selectExpr("shingle", "doc_id", "size", "shared - position AS reach")
-    components = connected_components(_verified(_pivot_pairs(postings, similarity), profiles, similarity), store)
+
+    def links_among(candidates: DataFrame) -> DataFrame:
+        return _verified(store(candidates), profiles, similarity).select("a", "b")
+
+    postings = _postings(profiles)
+    components = connected_components(links_among(_pivot_pairs(postings, similarity)), store)
     budget = postings.count()
     for attempt in count(1):
         postings = store(_open_postings(postings, components))
@@ -182,13 +200,19 @@ def _link(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFram
             break
         share = budget * 4**attempt / open_pairs
         partners = postings.where(hashed_share("doc_id", F.lit(attempt)) < share)
-        links = _verified(_outsider_pairs(postings, partners, similarity), profiles, similarity)
+        links = links_among(_outsider_pairs(postings, partners, similarity))
         components = connected_components(components.union(links), store)
         if share >= 1:
             break
     return components
 
 
+def _postings(profiles: DataFrame) -> DataFrame:
+    """Each first-order prefix token with its set, and as ``reach`` the set's tokens from it on."""
+    tokens = profiles.selectExpr("doc_id", "size", "size(shares) AS shared", "posexplode(prefixes[0])")
+    return tokens.selectExpr("col AS shingle", "doc_id", "size", "shared - pos AS reach")
+
+
 def _pivot_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs each posting with that of its shingle which has the fewest rarer shingles before it."""
     before = (F.col("size") - F.col("reach")).alias("before")
@@ -232,12 +256,21 @@ def _promising(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a prefix token under every further order and then prove similar enough."""
+def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that share a prefix token under every further order and then prove similar enough.
+
+    A set that is in very many candidates is copied to several tasks.
+    """
+    pairs = candidates
     for side in ("a", "b"):
         profile = F.struct("size", "shares", "prefixes").alias(f"of_{side}")
-        pairs = lookup_join(pairs, profiles.select(F.col("doc_id").alias(side), profile), [side])
-    a, b = F.col("of_a"), F.col("of_b")
+        pairs = fan_out_join(pairs, profiles.select(F.col("doc_id").alias(side), profile), side, candidates)
+    a, b, overlap = F.col("of_a"), F.col("of_b"), F.col("overlap")
     filters = [F.arrays_overlap(a.prefixes[order], b.prefixes[order]) for order in range(1, similarity.orders)]
-    overlap = F.when(reduce(and_, filters, F.lit(True)), F.size(F.array_intersect(a.shares, b.shares)))
-    return pairs.where(similarity.is_reached(overlap.cast("long"), a["size"], b["size"])).select("a", "b")
+    common = F.when(reduce(and_, filters, F.lit(True)), F.size(F.array_intersect(a.shares, b.shares)))
+    # As a one-row generator, the intersection is not computed again for the filter.
+    return (
+        pairs.withColumn("overlap", F.explode(F.array(common.cast("long"))))
+        .where(similarity.is_reached(overlap, a["size"], b["size"]))
+        .select("a", "b", (overlap / (a["size"] + b["size"] - overlap)).alias("jaccard"))
+    )
