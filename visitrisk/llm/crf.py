@@ -22,21 +22,25 @@ class ChainModel:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, prior: np.ndarray, penalty: float
     ) -> "ChainModel":
-        """Maximise the labels' conditional likelihood, with a squared penalty towards ``prior`` weights."""
+        """Maximise the labels' conditional likelihood, with a squared penalty towards ``prior`` weights.
+
+        One transition score is learnt, for keeping the label. Free ones would add nothing but a bias
+        at each end of a chain, which says more about the sample than about the items there.
+        """
         later = np.setdiff1d(np.arange(len(labels)), offsets)
-        pair_counts = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-        observed, centre = np.concatenate([labels @ features, pair_counts]), np.append(prior, np.zeros(4))
+        observed = np.append(labels @ features, (labels[later - 1] == labels[later]).sum())
+        centre = np.append(prior, 0)
 
         def model_of(parameters: np.ndarray) -> "ChainModel":
-            return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
+            return cls(parameters[:-1], parameters[-1] * np.eye(2))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             model, drift = model_of(parameters), parameters - centre
             scores, forward, backward, totals = model._forward_backward(features, offsets)
             ahead = (scores + backward - totals[:, None])[later]
-            pairs = np.exp(forward[later - 1, :, None] + model.transitions + ahead[:, None, :])
+            kept_labels = np.exp(forward[later - 1] + parameters[-1] + ahead).sum()
             ones = np.exp(forward[:, 1] + backward[:, 1] - totals)
-            expected = np.concatenate([ones @ features, pairs.sum(axis=0).ravel()])
+            expected = np.append(ones @ features, kept_labels)
             value = np.delete(totals, later).sum() - parameters @ observed + penalty / 2 * drift @ drift
             return value, expected - observed + penalty * drift
 

@@ -9,6 +9,7 @@ from visitrisk.llm.texts import Texts, Words, chain, occurs_twice, owners_of, su
 
 FEATURES = (
     "words",
+    "share_of_text",
     "word_length",
     "short_words",
     "capitals",
@@ -65,6 +66,7 @@ class Lines:
         previous[first_word[:-1]] = 0
         pairs = chain(chain(owners_of(first_word), previous), words.hashes)
         is_short = np.diff(words.spelling.offsets) <= _SHORT_WORD_BYTES
+        offsets = np.searchsorted(first_word, words.offsets)
 
         # Shares are damped, so that a line of one or two words gives little evidence either way.
         def per_word(count: np.ndarray) -> np.ndarray:
@@ -72,6 +74,7 @@ class Lines:
 
         values = {
             "words": np.log(n_words.clip(max=400)) / 6,
+            "share_of_text": np.sqrt(n_words / np.diff(words.offsets)[owners_of(offsets)]),
             "word_length": np.log((characters / n_words).clip(1, 50)) / 4,
             "short_words": per_word(sums_within(first_word, is_short)),
             "capitals": counts["capital"] / (characters + 8),
@@ -85,7 +88,7 @@ class Lines:
             "closed": np.isin(words.spelling.data[first_byte[1:] - 1], _CLOSING_MARKS),
         }
         features = np.stack([values[name] for name in FEATURES], axis=1).astype(np.float32)
-        return cls(features, characters, np.searchsorted(first_word, words.offsets))
+        return cls(features, characters, offsets)
 
 
 def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:

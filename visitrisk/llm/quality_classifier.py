@@ -21,6 +21,7 @@ MAX_TRAINING_LINES = 100_000
 
 # The log-odds that a line is good before anything is learnt, and the pull towards that state.
 _PRIOR_LOG_ODDS, _PENALTY = 3.0, 0.05
+_DOCUMENTS_PER_CHAIN = 4
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,13 @@ class QualityClassifier:
 
         The fit uses a random sample of at most ``max_documents`` whole documents with at most
         ``max_lines`` lines in all; only these lines' features leave the executors. Lines inherit their
-        document's label. Every third document continues the chain of the one before, so that the
-        field also sees quality change within a chain. Without usable labels all lines count as good.
+        document's label. A few documents together make one chain, so that the field also sees
+        quality change within a chain. Without usable labels all lines count as good.
         """
         sample = _training_sample(documents, labels, max_documents, max_lines)
         lines = sample["lines"].to_numpy()
         features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-        chains = np.delete(offsets_of(lines), np.arange(2, len(lines), 3))
+        chains = np.append(offsets_of(lines)[:-1:_DOCUMENTS_PER_CHAIN], len(features))
         inputs = with_neighbours(features, chains)
         prior = np.append(_PRIOR_LOG_ODDS, np.zeros(inputs.shape[1] - 1))
         return cls(ChainModel.fit(inputs, np.repeat(sample["quality"].to_numpy(), lines), chains, prior, _PENALTY))
