@@ -12,7 +12,7 @@ from visitrisk.sources.literals import literal_table
 FOOTER, PASSAGE = "subscribe to our letter today.", prose(60, "passage", line_words=99)
 CLEAN = {key: prose(120 + key, key) for key in range(40)}
 # Made-up spam, copies and fragments, each for one stage to catch.
-SPAM = {100 + n: prose(90, 100 + n).replace(" ", "$$$ ") for n in range(16)}
+SPAM = {200 + n: prose(90, 200 + n).replace(" ", "$$$ ") for n in range(16)}
 PLANTED = {
     50: "too short",
     51: " ".join(["buy it now"] * 40),
