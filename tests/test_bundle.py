@@ -118,7 +118,7 @@ def test_training_job_refits_the_best_of_the_grid(spark, data_dir, monkeypatch):
     (best,) = search.where("best").collect()
     assert search.count() == 16 and best.mean_score > 0.62
 
-    # The job would repeat the same 40 fits.
+    # The job would repeat the same search.
     monkeypatch.setattr(Experiment, "search", lambda _, grid: {Grid(): search}[grid])
     test, train = sorted(modelling.matrix_to_model_bundle(spark, data_dir).collect())
     assert (train.trees, train.min_split, train.max_depth) == best[:3]

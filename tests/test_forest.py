@@ -3,6 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
@@ -11,6 +12,7 @@ from visitrisk.errors import InputError
 from visitrisk.jobs.train import Experiment
 from visitrisk.models import forest as forests
 from visitrisk.models.forest import Forest, fit_forest
+from visitrisk.models.pruning import pruned_probabilities
 from visitrisk.models.settings import ForestSettings, Grid
 from visitrisk.models.transfer import cross_site_results
 from visitrisk.models.tuning import search_grid
@@ -54,10 +56,16 @@ def test_forest_is_the_same_on_any_layout(matrix, monkeypatch):
     assert_same_rows(first.importance(), second.importance())
 
 
-def test_first_trees_are_the_start_of_the_forest(forest, matrix):
-    shapes = [[tree.numNodes for tree in each.model.trees] for each in (forest, forest.first_trees(4))]
-    assert shapes[0][:4] == shapes[1]
-    assert probabilities(forest.first_trees(6), matrix) == probabilities(forest, matrix)
+def test_pruned_forest_scores_as_a_smaller_one_would(forest, matrix, tmp_path):
+    smaller = [replace(FEW_TREES, max_depth=depth) for depth in (0, 1, 4)] + [replace(FEW_TREES, trees=2)]
+    pruned = dict(pruned_probabilities(forest, matrix, ["row_id"], smaller, f"{tmp_path}/model").collect())
+    for place, settings in enumerate(smaller[:3]):
+        expected = probabilities(fit_forest(matrix, SITE_CATALOGUE, settings), matrix)
+        assert {row_id: each[place] for row_id, each in pruned.items()} == pytest.approx(expected)
+    first_two = forest.model.trees[:2]
+    for row_id, *cells in matrix.select("row_id", *SITE_CATALOGUE.columns).take(20):
+        votes = [tree.predictProbability(Vectors.dense(cells))[1] for tree in first_two]
+        assert pruned[row_id][3] == pytest.approx(np.mean(votes))
 
 
 def test_saved_forest_gives_the_same_scores(spark, forest, matrix, tmp_path):
@@ -117,11 +125,11 @@ def test_grid_scores_equal_those_of_separately_fitted_forests(matrix):
 
     folded = with_folds(matrix, folds=2).withColumn("drawn", is_sampled(matrix, 250))
     assert folded.where("drawn").count() == 250 < folded.count()
-    for setting in [(3, 30, 0), (6, 10, 2), (6, 10, 0)]:
+    for setting in [(6, 30, 0), (6, 10, 2), (6, 10, 0)]:
         held_out, fitted = [], []
         for fold in range(2):
             rows = folded.where(f"drawn AND fold != {fold}")
-            forest = fit_forest(rows, SITE_CATALOGUE, ForestSettings(6, *setting[1:])).first_trees(setting[0])
+            forest = fit_forest(rows, SITE_CATALOGUE, ForestSettings(*setting))
             scored = forest.score(folded).select("fold", "drawn", "outcome", "prediction").toPandas()
             held_out.append(balanced_accuracy(scored[scored.fold == fold]))
             fitted.append(balanced_accuracy(scored[scored.drawn & (scored.fold != fold)]))
