@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -64,6 +65,12 @@ def assert_same_rows(actual, expected):
         assert all(map(_same, found.values(), wanted.values())), f"{found}, expected {wanted}"
 
 
+def auc(rows):
+    """The share of all pairs of a positive and a negative row that ``probability`` puts in order."""
+    positives, negatives = (rows.probability[rows.outcome == value].to_numpy() for value in (1, 0))
+    return np.sign(positives[:, None] - negatives).mean() / 2 + 0.5
+
+
 def _order(value):
     if isinstance(value, float):
         return ""

@@ -1,12 +1,11 @@
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, auc
 from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.jobs.train import Experiment
@@ -37,11 +36,6 @@ def probabilities(forest, rows):
     return dict(forest.score(rows).select("row_id", "probability").collect())
 
 
-def auc(rows):
-    positives, negatives = (rows.probability[rows.outcome == value].to_numpy() for value in (1, 0))
-    return np.sign(positives[:, None] - negatives).mean() / 2 + 0.5
-
-
 def balanced_accuracy(rows):
     return (rows.prediction == rows.outcome).groupby(rows.outcome).mean().sum() / 2
 
@@ -171,8 +165,8 @@ def test_third_site_does_not_change_the_others(spark):
     assert results(300) == few and [row.auc for row in few] == [1, 1]
 
 
-def test_large_sites_carry_over(spark, data_dir):
-    rows = modelling.cross_site_forests(spark, f"{Path(data_dir).parent}/sf0.1")
+def test_large_sites_carry_over(spark, large_dir):
+    rows = modelling.cross_site_forests(spark, large_dir)
     large = rows.where("train_n >= 2000 AND n >= 2000 AND auc IS NOT NULL").collect()
     assert len(large) > 1 and all(row.auc > 0.6 for row in large)
 

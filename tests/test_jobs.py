@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.small_study import small_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, auc, rows_of, run_sql, write_tables
 from visitrisk import Study
 from visitrisk.errors import InputError
 from visitrisk.jobs import study_run
@@ -215,12 +215,12 @@ def test_partner_location_leads_to_the_last_finished_release(spark, small_dir, t
     assert sorted(row.age for row in read_release(spark, f"{tmp_path}/north").collect()) == [11, 25, 25, 25, 26, 68]
 
 
-def test_later_visits_are_placed_on_the_scale_of_the_study(spark, data_dir):
-    scored = modelling.new_visit_risk_scores(spark, data_dir)
+def test_later_visits_are_placed_on_the_scale_of_the_study(spark, large_dir):
+    scored = materialize(modelling.new_visit_risk_scores(spark, large_dir), "test")
     later = DATABASE_TO_MATRIX.replace(STUDY_PERIOD, ">= DATE '2020-01-01'")
     for split, statement in (("split = 'new'", later), ("split != 'new'", DATABASE_TO_MATRIX)):
         predictors = scored.where(split).drop("split", "probability", "percentile")
-        assert_same_rows(predictors, run_sql(statement, data_dir).drop_columns("outcome"))
+        assert_same_rows(predictors, run_sql(statement, large_dir).drop_columns("outcome"))
     rows = scored.toPandas()
     training = rows.probability[rows.split == "train"]
     assert len(training) == (rows.split != "new").sum() * 4 // 5
@@ -228,6 +228,9 @@ def test_later_visits_are_placed_on_the_scale_of_the_study(spark, data_dir):
     lowest, highest = (1 + np.searchsorted(cuts, rows.probability + slack) for slack in (-1e-12, 1e-12))
     assert rows.percentile.between(lowest, highest).all()
 
+    outcomes = run_sql(DATABASE_TO_MATRIX, large_dir).select(["visit_id", "observation", "outcome"]).to_pandas()
+    assert len(training) >= 2000 and auc(rows[rows.split == "train"].merge(outcomes)) > 0.65
+
 
 def test_new_visits_meet_the_bundle_by_kind_and_name(spark, source, mappings, tmp_path):
     matrix = database_matrix(ClinicalTables.read(source), mappings)
