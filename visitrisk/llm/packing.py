@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
-from visitrisk.llm.tables import keep, one_row_per_id, per_document
+from visitrisk.llm.tables import keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.texts import Texts, map_texts, offsets_of, owners_of
 from visitrisk.llm.tokenizer import ID_TYPE, TokenizerFile
 from visitrisk.sources.literals import literal_table
@@ -97,12 +97,13 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     It has ``sequence_id``, ``n_tokens``, the joined ``ids``, and in their order the ``doc_ids``,
     ``pieces`` and ``lengths`` that an attention mask needs.
     """
-    pieces = keep(pieces)
-    places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity).drop("length")
+    with workspace(pieces.sparkSession) as store:
+        pieces = store(pieces.select("doc_id", "piece", "length", "ids"))
+        places = place_pieces(pieces.drop("ids"), capacity).drop("length")
+        placed = keep(pieces.join(per_document(places), ["doc_id", "piece"]))
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
-        pieces.join(per_document(places), ["doc_id", "piece"])
-        .repartition("sequence_id")
+        placed.repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
         .select(
