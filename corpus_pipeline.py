@@ -10,13 +10,13 @@ Usage: spark-submit corpus_pipeline.py <folder with documents and labels> <outpu
 
 import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitrisk.llm.jaccard_join import near_duplicate_groups
 from visitrisk.llm.packing import cut_into_pieces, pack_sequences
 from visitrisk.llm.quality_rules import judge_quality, without_lines
-from visitrisk.llm.queries import PACKING_TOKENIZER, quality_of, read_table
+from visitrisk.llm.queries import MIN_QUALITY, PACKING_TOKENIZER, fit_classifier, read_table
 from visitrisk.llm.substring_dedup import remove_repeated_passages
 from visitrisk.llm.tables import keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.tokenizer import tokenizer_path
@@ -25,25 +25,28 @@ from visitrisk.session import session_builder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, and take the boilerplate lines out of the rest."""
-    verdicts = judge_quality(docs).where("kept").select("doc_id", "removed_lines")
-    return _decided(docs, verdicts, without_lines("text", "removed_lines"))
+    kept = _joined(docs, judge_quality(docs).where("kept").select("doc_id", "removed_lines"))
+    return _recounted(_restored(kept.withColumn("text", without_lines("text", "removed_lines")), docs))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a line classifier, fitted on the labelled ones among them, rejects."""
-    scores = quality_of(docs, read_table(spark, sf_dir, "labels"))
-    return _decided(docs, keep(scores.where("predicted = 1").select("doc_id")))
+    classifier, rows = fit_classifier(docs, read_table(spark, sf_dir, "labels")), _shielded(docs)
+    scored = classifier.score(rows, carried=rows.drop("doc_id").columns)
+    return _restored(scored.where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by sharing 80% of its five-word shingles."""
-    return _decided(docs, near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id"))
+    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    return _restored(_joined(docs, firsts), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur earlier in the corpus; a document that loses all its text goes."""
-    rest = remove_repeated_passages(docs).where("removed_bytes = 0 OR text != ''")
-    return _decided(docs, keep(rest.selectExpr("doc_id", "text AS rest")), F.col("rest"))
+    rows = _shielded(docs)
+    rest = remove_repeated_passages(rows, carried=rows.drop("doc_id", "text").columns)
+    return _recounted(_restored(rest.where("removed_bytes = 0 OR text != ''"), docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,18 +73,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
-def _decided(docs: DataFrame, decisions: DataFrame, new_text: Column | None = None) -> DataFrame:
-    """The documents that have a row in ``decisions``, with a new text if one is given."""
-    # The other columns travel under numbered names, which cannot clash with those of the decisions.
+def _shielded(docs: DataFrame) -> DataFrame:
+    """The documents with their other columns under numbered names, which no operator's can clash with."""
     names = [name if name in ("doc_id", "text") else f"column_{place}" for place, name in enumerate(docs.columns)]
-    others = [name for name in names if name not in ("doc_id", "text")]
-    kept = one_row_per_id(docs.toDF(*names), "doc_id", "text", *others).join(per_document(decisions), "doc_id")
-    if new_text is None:
-        return kept.select(*names).toDF(*docs.columns)
-    rewritten = kept.withColumn("text", new_text).select(*names).toDF(*docs.columns)
+    return docs.toDF(*names)
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shielded rows with the columns of ``docs`` again."""
+    return rows.select(*_shielded(docs).columns).toDF(*docs.columns)
+
+
+def _joined(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The shielded documents that have a row in ``decisions``, with that row."""
+    rows = _shielded(docs)
+    unique = one_row_per_id(rows, "doc_id", "text", *rows.drop("doc_id", "text").columns)
+    return unique.join(per_document(decisions), "doc_id")
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
-        return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 if __name__ == "__main__":

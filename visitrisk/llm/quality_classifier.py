@@ -1,5 +1,6 @@
 """Document quality from a conditional random field that labels every line good or bad."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -64,15 +65,16 @@ class QualityClassifier:
         weights, transitions = self.model.weights.tolist(), self.model.transitions.tolist()
         SharedPath(spark, path).write_json({"features": FEATURES, "weights": weights, "transitions": transitions})
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """Per ``doc_id``: the ``line_scores`` of its ``text``, and their mean by length as ``score``.
 
         A line's score is its marginal probability of being good; lines without a word have none. A
         null or wordless text scores 0. Rows without an id are skipped, a repeated id gives one row,
-        and other columns are ignored. Nothing is shuffled.
+        and other columns are ignored unless they are to be ``carried`` along. Nothing is shuffled.
         """
-        texts = one_row_per_id(documents, "doc_id", "text")
-        return map_texts(texts, partial(_score, self.model), "doc_id bigint, score double, line_scores array<float>")
+        texts = one_row_per_id(documents, "doc_id", *dict.fromkeys(["text", *carried]))
+        schema = "doc_id bigint, score double, line_scores array<float>"
+        return map_texts(texts, partial(_score, self.model), schema, carried)
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:

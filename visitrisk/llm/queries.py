@@ -58,9 +58,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def fit_classifier(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """A classifier that has not seen the held-out labels."""
+    return QualityClassifier.fit(documents, labels.where(~is_held_out()))
+
+
 def quality_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score all documents with a classifier that has not seen the held-out labels."""
-    scores = QualityClassifier.fit(documents, labels.where(~is_held_out())).score(documents)
+    """Every document's score and predicted label, and whether its true label was held out."""
+    scores = fit_classifier(documents, labels).score(documents)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "line_scores")
 

@@ -8,6 +8,7 @@ A few words recur by chance in a large corpus. So each chunk is digested togethe
 following chunks as make ``min_words`` words. All but the first occurrence of a digest are removed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -52,19 +53,22 @@ class Chunking:
             raise InputError(f"Expected at least one word: {self}")
 
 
-def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, chunking: Chunking = Chunking(), carried: Sequence[str] = ()
+) -> DataFrame:
     """Per ``doc_id``: its ``text`` without passages that stand earlier in it or under a smaller id.
 
     Also gives ``n_chunks``, ``n_removed_chunks``, ``removed_bytes``, and the ``removed_spans`` as byte
     positions in the original. A later exact copy becomes empty; a text under ``min_words`` stays as it
     is, and null becomes empty. Rows without an id are skipped, a repeated id gives one row, and other
-    columns are ignored.
+    columns are ignored unless they are to be ``carried`` along.
 
     Digests are only aggregated, never joined, so a passage in a third of all texts costs each task
     one shuffled row.
     """
-    texts = one_row_per_id(documents, "doc_id", "text")
-    digests = map_texts(texts, partial(_digests, chunking), "doc_id bigint, run int, high bigint, low bigint")
+    texts = one_row_per_id(documents, "doc_id", "text", *carried)
+    schema = "doc_id bigint, run int, high bigint, low bigint"
+    digests = map_texts(texts.select("doc_id", "text"), partial(_digests, chunking), schema)
     first_runs = keep(
         digests.groupBy("high", "low")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("run", "doc_id").alias("run"))
@@ -74,7 +78,7 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
         .agg(F.sort_array(F.collect_list("run")).alias("first_runs"))
     )
     marked = texts.join(per_document(first_runs), "doc_id", "left")
-    return map_texts(marked, partial(_remove, chunking), _RESULT_SCHEMA)
+    return map_texts(marked, partial(_remove, chunking), _RESULT_SCHEMA, carried)
 
 
 def gear_hashes(texts: Texts) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Texts inside a task: small batches as one byte buffer, so that NumPy works on many words at once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -25,12 +25,16 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def map_texts(
-    rows: DataFrame, transform: Callable[[pa.RecordBatch], Mapping[str, Any]], schema: str
+    rows: DataFrame,
+    transform: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    schema: str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``transform`` to batches of rows; it returns the columns of ``schema`` by name.
 
     The ``text`` column arrives as UTF-8 bytes, never null. A batch holds about ``BATCH_BYTES`` of
     whole texts, so a task's memory depends on the longest text and not on the size of its partition.
+    If ``transform`` gives one row per row, the ``carried`` columns of ``rows`` can follow its own.
     """
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -39,10 +43,15 @@ def map_texts(
         for batch in batches:
             part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // BATCH_BYTES
             for begin, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
-                yield pa.RecordBatch.from_pydict(transform(batch[begin:end]), arrow_schema)
+                result = pa.RecordBatch.from_pydict(transform(batch[begin:end]), arrow_schema)
+                for name in carried:
+                    column = batch[name][begin:end]
+                    result = result.append_column(name, column.view(pa.string()) if name == "text" else column)
+                yield result
 
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return spread(rows).withColumn("text", content).mapInArrow(run, schema)
+    fields = [*StructType.fromDDL(schema), *rows.select(*carried).schema.toNullable()]
+    return spread(rows).withColumn("text", content).mapInArrow(run, StructType(fields))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
