@@ -104,7 +104,7 @@ def _prepare(documents: DataFrame, similarity: Similarity, store: Store) -> tupl
 
     copies = lookup_join(filled.select("doc_id", "n_shingles", "digest"), firsts, ["digest"]).drop("digest")
     alone = loners.union(empty.select(*loners.columns)).withColumn("representative", F.col("doc_id"))
-    return copies.unionByName(alone), store(_profiles(distinct, similarity))
+    return copies.unionByName(alone), store(_profiles(store(distinct), similarity, store))
 
 
 def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -148,7 +148,7 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _profiles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each set's ``size``, the shingles that it ``shares`` with any other, and its ``prefixes``.
 
     Unshared shingles come first in every order. They use up the prefix but cannot match.
@@ -156,7 +156,7 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     tokens = sets.select(
         "doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
     )
-    frequencies = tokens.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    frequencies = store(tokens.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     length = (F.size("tokens") - similarity.least_overlap(F.col("size")) + 1).cast("int")
     prefixes = [
         F.slice(F.sort_array(F.transform("tokens", partial(_place, order))), 1, length)["shingle"]
