@@ -44,9 +44,9 @@ def export_line(**fields):
     return "\t".join("" if fields.get(name) is None else str(fields[name]) for name in EXPORT_FIELDS)
 
 
-def run_sql(statement, folder):
+def run_sql(statement, folder, tables=TABLE_SCHEMAS):
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
