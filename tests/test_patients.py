@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from visitrisk.operators.bootstrap import confidence_intervals
-from visitrisk.operators.sampling import with_patient_split, with_patients
+from visitrisk.operators.sampling import with_patient_folds, with_patient_split, with_patients
 from visitrisk.plans import inputs, modelling, risk
 
 
@@ -26,6 +26,22 @@ def test_exact_share_of_patients_trains_with_all_their_rows(spark, data_dir, vis
     assert 0.74 < trains[patients["size"] == 1].mean() < 0.86 and 0.74 < trains.iloc[:1000].mean() < 0.86
 
 
+def test_folds_keep_patients_whole_and_share_out_the_positive_ones(spark, data_dir, visits):
+    folds = modelling.patient_level_folds(spark, data_dir)
+    assert_same_rows(folds, with_patient_folds(visits).select(*folds.columns))
+    rows = folds.selectExpr("*", "coalesce(patient_id, -row_id - 1) AS patient").toPandas()
+    assert len(rows) == rows.row_id.nunique() == visits.count()
+    patients = rows.groupby("patient").agg(folds=("fold", "nunique"), fold=("fold", "min"), ever=("outcome", "max"))
+    assert set(patients.folds) == {1}
+    for group in (patients, patients[patients.ever == 0], patients[patients.ever == 1]):
+        sizes = group.fold.value_counts()
+        assert sorted(sizes.index) == [0, 1, 2, 3, 4] and sizes.max() - sizes.min() <= 1
+
+
+def test_no_patients_give_no_folds(visits):
+    assert with_patient_folds(visits.where("false")).select("fold").isEmpty()
+
+
 def test_unknown_patient_is_not_the_patient_with_the_id_of_its_row(spark):
     keys = spark.sql("VALUES (0L, 1L), (1L, NULL), (3L, 1L), (9L, 9L) AS keys(row_id, patient_id)")
     rows = with_patients(spark.range(4).toDF("row_id"), keys)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitrisk.errors import InputError
+from visitrisk.operators.joins import lookup_join
 from visitrisk.sources.schemas import quoted
-from visitrisk.sources.scratch import staged
+from visitrisk.sources.scratch import materialize, staged
 
 SEED = 46
 TRAIN_SHARE = 0.8
@@ -65,17 +66,19 @@ def is_sampled(rows: DataFrame, size: int, seed: int = SEED) -> Column:
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``; folds differ by at most one row within each outcome and in total."""
+    return rows.withColumn("fold", _fold(rows, _random_order("fold", seed), folds))
 
-    def sizes(strata: dict[int, int]) -> dict[int, list[int]]:
-        # An outcome's spare rows go to the folds after those that took the previous outcome's.
-        result, dealt = {}, 0
-        for outcome, n in sorted(strata.items()):
-            each, spare = divmod(n, folds)
-            result[outcome] = [each + ((fold - dealt) % folds < spare) for fold in range(folds)]
-            dealt += n
-        return result
 
-    return rows.withColumn("fold", _deal(rows, _random_order("fold", seed), F.col("outcome"), sizes))
+def with_patient_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, the same for all rows of a ``patient``, so that no model is tested on a patient it knows.
+
+    Folds differ by at most one patient: among those with a positive outcome in any row, among the
+    others, and in total. Their rows may differ by much more, since a frequent attender is never split.
+    """
+    patients = materialize(rows.groupBy("patient").agg(F.max("outcome").alias("outcome")), "patients")
+    order = F.xxhash64(F.lit(f"patient fold:{seed}"), "patient")
+    dealt = patients.select("patient", _fold(patients, order, folds).alias("fold"))
+    return lookup_join(rows.drop("fold"), dealt, ["patient"])
 
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
@@ -118,6 +121,19 @@ def _split(units: DataFrame, order: Column, train_share: float) -> Column:
     return F.when(_deal(units, order, F.lit(0), sizes) == 0, "train").otherwise("test")
 
 
+def _fold(units: DataFrame, order: Column, folds: int) -> Column:
+    def sizes(strata: dict[int, int]) -> dict[int, list[int]]:
+        # An outcome's spare units go to the folds after those that took the previous outcome's.
+        result, dealt = {}, 0
+        for outcome, n in sorted(strata.items()):
+            each, spare = divmod(n, folds)
+            result[outcome] = [each + ((fold - dealt) % folds < spare) for fold in range(folds)]
+            dealt += n
+        return result
+
+    return _deal(units, order, F.col("outcome"), sizes)
+
+
 def _random_order(purpose: str, seed: int) -> Column:
     # The hash of one 64-bit value is a permutation, so distinct ids never tie.
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("row_id").cast("bigint"))

@@ -27,6 +27,10 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "site_matrix")
 
 
+def _matrix_with_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.with_patients(_matrix(spark, data_dir), inputs.table(spark, data_dir, "site_patient"))
+
+
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
     return Experiment.split(_matrix(spark, data_dir), SITE_CATALOGUE)
 
@@ -45,10 +49,16 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random split of the patients, 80% for training, that keeps each one's rows together."""
-    rows = sampling.with_patients(_matrix(spark, data_dir), inputs.table(spark, data_dir, "site_patient"))
+    rows = _matrix_with_patients(spark, data_dir)
     return sampling.with_patient_split(rows).select("row_id", "patient_id", "site", "outcome", "split")
 
 
+def patient_level_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five cross-validation folds that keep each patient's rows together and share out the positive patients."""
+    rows = _matrix_with_patients(spark, data_dir)
+    return sampling.with_patient_folds(rows).select("row_id", "patient_id", "site", "outcome", "fold")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five cross-validation folds that each keep the share of positives."""
     return sampling.with_folds(_matrix(spark, data_dir).select("row_id", "outcome"))
