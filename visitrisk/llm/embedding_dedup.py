@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from visitrisk.errors import InputError
 from visitrisk.llm.components import connected_components, local_roots, with_component
 from visitrisk.llm.multi_index import MultiIndex, unit_vectors
-from visitrisk.llm.tables import Store, keep, one_row_per_id, workspace
+from visitrisk.llm.tables import Store, keep, one_row_per_id, per_document, workspace
 from visitrisk.llm.texts import list_array
 from visitrisk.operators.joins import lookup_join
 from visitrisk.session import ship_library
@@ -67,16 +67,17 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
     ship_library(embeddings.sparkSession)
     rows = one_row_per_id(embeddings, "vec_id", "embedding").withColumn("vec_id", F.col("vec_id").cast("long"))
     usable = _is_usable(F.col("embedding"))
+    digested = rows.where(usable).withColumn("digest", _digest(F.col("embedding")))
     with workspace(embeddings.sparkSession) as store:
-        equal = rows.where(usable).groupBy("embedding")
+        equal = digested.groupBy("digest", "embedding")
         vectors = store(equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-        indexed, recall = _index(vectors, settings, store)
-        found = store(_compare_within_cells(indexed, settings))
+        indexed, recall = _index(vectors.drop("digest"), settings, store)
+        found = store(_compare_within_cells(indexed, settings, store))
         components = connected_components(found.where("first != root").select("first", "root"), store)
 
         degrees = found.groupBy("first").agg(F.sum("links").alias("links"))
-        classes = with_component(vectors.join(degrees, "first", "left"), "first", components)
-        linked = lookup_join(rows.where(usable), classes, ["embedding"]).selectExpr(
+        classes = with_component(vectors.join(per_document(degrees), "first", "left"), "first", components)
+        linked = lookup_join(digested, classes, ["digest"]).selectExpr(
             "vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
         )
         every = linked.union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
@@ -89,6 +90,11 @@ def _is_usable(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda number: number != 0), F.lit(False))
 
 
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector where its results are joined back to its copies."""
+    return F.struct(F.xxhash64(F.lit(0), vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
 def _index(vectors: DataFrame, settings: IndexSettings, store: Store) -> tuple[DataFrame, float | None]:
     """The vectors with the ``cells`` that they visit, their own first, and the measured recall.
 
@@ -155,41 +161,54 @@ def _recall(indexed: DataFrame, queries: np.ndarray, query_cells: np.ndarray, th
     return found / links if links > 0 else None
 
 
-def _compare_within_cells(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Deal each cell's residents and visitors into blocks, and give a task one block of each."""
+def _compare_within_cells(indexed: DataFrame, settings: IndexSettings, store: Store) -> DataFrame:
+    """Deal each cell's residents and visitors into blocks, and give a task a tile: one block of each.
+
+    A resident visits its own cell too, and is sent only once to the tile in which it plays both parts.
+    """
     cell = ["width", "cell"]
     visits = indexed.select("*", F.size("embedding").alias("width"), F.posexplode("cells").alias("step", "cell"))
-    blocks = visits.groupBy(*cell).agg(
-        F.ceil(F.count_if(F.col("step") == 0) / settings.block_rows).alias("resident_blocks"),
+    at_home = F.col("step") == 0
+    sizes = visits.groupBy(*cell).agg(
+        F.ceil(F.count_if(at_home) / settings.block_rows).alias("resident_blocks"),
         F.ceil(F.count("*") / (_VISITOR_BLOCKS_PER_TILE * settings.block_rows)).alias("visitor_blocks"),
     )
-
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(rows, blocks.where("resident_blocks > 0"), cell).select(
-            *cell,
-            *indexed.columns,
-            F.lit(own == "resident").alias("is_resident"),
-            F.pmod(F.xxhash64("first"), F.col(f"{own}_blocks")).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-        )
-
-    residents = tiles(visits.where("step = 0"), "resident", "visitor")
-    visitors = tiles(visits.withColumn("cells", F.slice("cells", 1, 1)), "visitor", "resident")
+    # Stored, so that Spark sees when the cells are few and then joins them without moving the vectors.
+    blocks = store(sizes.where("resident_blocks > 0"))
+
+    def own_block(part: str) -> Column:
+        return F.pmod(F.xxhash64("first"), F.col(f"{part}_blocks"))
+
+    def all_blocks(part: str) -> Column:
+        return F.sequence(F.lit(0), F.col(f"{part}_blocks") - 1)
+
+    is_resident = F.col("is_resident")
+    visitor_blocks = F.when(is_resident, all_blocks("visitor")).otherwise(F.array(own_block("visitor")))
+    dealt = (
+        lookup_join(visits, blocks, cell)
+        .withColumn("resident_block", F.explode(all_blocks("resident")))
+        .withColumn("is_resident", at_home & (F.col("resident_block") == own_block("resident")))
+        .withColumn("visitor_block", F.explode(visitor_blocks))
+        .withColumn("is_visitor", F.col("visitor_block") == own_block("visitor"))
+        .withColumn("cells", F.when(is_resident, F.col("cells")).otherwise(F.slice("cells", 1, 1)))
+    )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile.sort_by([("is_resident", "descending")]), settings.threshold)
+        return _links_in_tile(tile, settings.threshold)
 
-    tiled = residents.unionByName(visitors).groupBy(*cell, "resident_block", "visitor_block")
-    return tiled.applyInArrow(compare, "first bigint, links bigint, root bigint")
+    tile_key = [*cell, "resident_block", "visitor_block"]
+    tiles = dealt.select(*tile_key, *indexed.columns, "is_resident", "is_visitor").groupBy(*tile_key)
+    return tiles.applyInArrow(compare, "first bigint, links bigint, root bigint")
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """The linked vectors of a tile that has its residents first, each with one vector of its component."""
-    residents = pc.sum(tile["is_resident"]).as_py()
+    """The linked vectors of a tile, each with its number of links and one vector of its component."""
+    tile = tile.sort_by([("is_resident", "descending"), ("is_visitor", "ascending")])
+    residents, visitors = (pc.sum(tile[part]).as_py() for part in ("is_resident", "is_visitor"))
     ids, copies, units = tile["first"].to_numpy(), tile["copies"].to_numpy(), _units(tile["embedding"])
     homes, resident_cells = pc.list_element(tile["cells"], 0).to_numpy(), _matrix(tile["cells"][:residents])
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for begin in range(residents, len(tile), _ROWS_PER_STEP):
+    for begin in range(len(tile) - visitors, len(tile), _ROWS_PER_STEP):
         step = slice(begin, begin + _ROWS_PER_STEP)
         near = units[:residents] @ units[step].T >= threshold
         # Two vectors that visit each other's cells meet twice; the visit of the smaller id counts.
