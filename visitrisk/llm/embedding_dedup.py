@@ -2,12 +2,13 @@
 
 Every vector lives in its nearest cell and visits as many of its nearest cells as the target recall
 needs. Visitors and residents of a cell are compared exactly, so no link is false. Tasks return counts
-of links and a spanning forest, never the pairs themselves.
+of links and a spanning forest, never the pairs themselves. The cells are compared in several passes, so
+the disk that is needed does not grow with the number of visits.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil, sqrt
 
 import numpy as np
@@ -27,6 +28,8 @@ from visitrisk.session import ship_library
 _MIN_CENTRES = 4
 _VISITOR_BLOCKS_PER_TILE = 4
 _ROWS_PER_STEP = 256
+_CELL = ("width", "cell")
+_TILE = (*_CELL, "resident_block", "visitor_block")
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class IndexSettings:
         sample_rows: the most vectors that the codebooks are fitted on.
         query_rows: the most vectors whose links are found by brute force to measure the recall.
         block_rows: about how many residents of a cell one task holds; larger cells are split.
+        copies_per_pass: about how many copies of the vectors one pass shuffles; it never changes the result.
     """
 
     threshold: float = 0.9
@@ -48,10 +52,11 @@ class IndexSettings:
     sample_rows: int = 16_384
     query_rows: int = 1024
     block_rows: int = 4096
+    copies_per_pass: int = 2
     seed: int = 46
 
     def __post_init__(self) -> None:
-        sizes = self.cell_rows, self.sample_rows, self.query_rows, self.block_rows
+        sizes = self.cell_rows, self.sample_rows, self.query_rows, self.block_rows, self.copies_per_pass
         if not (0 < self.threshold <= 1 and 0 < self.target_recall <= 1) or min(sizes) < 1:
             raise InputError(f"Expected threshold and recall above 0 and up to 1, and sizes from 1: {self}")
 
@@ -69,14 +74,15 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
     usable = _is_usable(F.col("embedding"))
     digested = rows.where(usable).withColumn("digest", _digest(F.col("embedding")))
     with workspace(embeddings.sparkSession) as store:
-        equal = digested.groupBy("digest", "embedding")
-        vectors = store(equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-        indexed, recall = _index(vectors.drop("digest"), settings, store)
-        found = store(_compare_within_cells(indexed, settings, store))
+        with workspace(embeddings.sparkSession) as store_until_indexed:
+            equal = digested.groupBy("digest", "embedding")
+            vectors = store_until_indexed(equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+            indexed, recall = _index(vectors, settings, store)
+        found = _compare_within_cells(indexed.drop("digest"), settings, store)
         components = connected_components(found.where("first != root").select("first", "root"), store)
 
         degrees = found.groupBy("first").agg(F.sum("links").alias("links"))
-        classes = with_component(vectors.join(per_document(degrees), "first", "left"), "first", components)
+        classes = with_component(indexed.join(per_document(degrees), "first", "left"), "first", components)
         linked = lookup_join(digested, classes, ["digest"]).selectExpr(
             "vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
         )
@@ -103,7 +109,7 @@ def _index(vectors: DataFrame, settings: IndexSettings, store: Store) -> tuple[D
     """
     usual = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if usual is None:
-        return vectors.withColumn("cells", F.array(F.lit(0))), None
+        return store(vectors.withColumn("cells", F.array(F.lit(0)))), None
     drawn = vectors.where(F.size("embedding") == usual.width).orderBy(F.xxhash64("first"), "first")
     sample = _units(drawn.limit(settings.sample_rows).toArrow()["embedding"])
     random = np.random.default_rng(settings.seed)
@@ -162,19 +168,37 @@ def _recall(indexed: DataFrame, queries: np.ndarray, query_cells: np.ndarray, th
 
 
 def _compare_within_cells(indexed: DataFrame, settings: IndexSettings, store: Store) -> DataFrame:
-    """Deal each cell's residents and visitors into blocks, and give a task a tile: one block of each.
+    """Cut the cells into tiles and compare within each, an equal share of the tiles in each pass."""
+    visits = indexed.select("*", F.size("embedding").alias("width"), F.posexplode("cells").alias("step", "cell"))
+    sizes = visits.groupBy(*_CELL).agg(F.expr("count_if(step = 0) AS residents"), F.count("*").alias("visitors"))
+    block_counts = {
+        "resident_blocks": F.ceil(F.col("residents") / settings.block_rows),
+        "visitor_blocks": F.ceil(F.col("visitors") / (_VISITOR_BLOCKS_PER_TILE * settings.block_rows)),
+    }
+    # Stored, so that Spark sees when the cells are few and then joins them without moving the vectors.
+    blocks = store(sizes.where("residents > 0").withColumns(block_counts))
+    dealt = _dealt_into_tiles(lookup_join(visits, blocks, _CELL))
+    tiles = dealt.select(*_TILE, *indexed.columns, "is_resident", "is_visitor")
+
+    sent = "visitors * resident_blocks + residents * (visitor_blocks - 1)"
+    (copies,) = blocks.selectExpr(f"coalesce(sum({sent}) / sum(residents), 1)").first()
+    passes = ceil(copies / settings.copies_per_pass)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, settings.threshold)
+
+    def run_pass(number: int) -> DataFrame:
+        due = tiles.where(F.pmod(F.xxhash64(*_TILE), F.lit(passes)) == number)
+        return store(due.groupBy(*_TILE).applyInArrow(compare, "first bigint, links bigint, root bigint"))
+
+    return reduce(DataFrame.union, map(run_pass, range(passes)))
+
+
+def _dealt_into_tiles(visits: DataFrame) -> DataFrame:
+    """Deal each cell's residents and visitors into blocks; a tile is one block of each.
 
     A resident visits its own cell too, and is sent only once to the tile in which it plays both parts.
     """
-    cell = ["width", "cell"]
-    visits = indexed.select("*", F.size("embedding").alias("width"), F.posexplode("cells").alias("step", "cell"))
-    at_home = F.col("step") == 0
-    sizes = visits.groupBy(*cell).agg(
-        F.ceil(F.count_if(at_home) / settings.block_rows).alias("resident_blocks"),
-        F.ceil(F.count("*") / (_VISITOR_BLOCKS_PER_TILE * settings.block_rows)).alias("visitor_blocks"),
-    )
-    # Stored, so that Spark sees when the cells are few and then joins them without moving the vectors.
-    blocks = store(sizes.where("resident_blocks > 0"))
 
     def own_block(part: str) -> Column:
         return F.pmod(F.xxhash64("first"), F.col(f"{part}_blocks"))
@@ -184,22 +208,14 @@ def _compare_within_cells(indexed: DataFrame, settings: IndexSettings, store: St
 
     is_resident = F.col("is_resident")
     visitor_blocks = F.when(is_resident, all_blocks("visitor")).otherwise(F.array(own_block("visitor")))
-    dealt = (
-        lookup_join(visits, blocks, cell)
-        .withColumn("resident_block", F.explode(all_blocks("resident")))
-        .withColumn("is_resident", at_home & (F.col("resident_block") == own_block("resident")))
+    return (
+        visits.withColumn("resident_block", F.explode(all_blocks("resident")))
+        .withColumn("is_resident", (F.col("step") == 0) & (F.col("resident_block") == own_block("resident")))
         .withColumn("visitor_block", F.explode(visitor_blocks))
         .withColumn("is_visitor", F.col("visitor_block") == own_block("visitor"))
         .withColumn("cells", F.when(is_resident, F.col("cells")).otherwise(F.slice("cells", 1, 1)))
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, settings.threshold)
-
-    tile_key = [*cell, "resident_block", "visitor_block"]
-    tiles = dealt.select(*tile_key, *indexed.columns, "is_resident", "is_visitor").groupBy(*tile_key)
-    return tiles.applyInArrow(compare, "first bigint, links bigint, root bigint")
-
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The linked vectors of a tile, each with its number of links and one vector of its component."""
