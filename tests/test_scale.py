@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, run_sql, settings
 from visitrisk.operators.follow_up import OutcomeEvidence, confirmed_outcomes
 from visitrisk.operators.joins import fan_out_join, lookup_join
 from visitrisk.operators.matrix import database_matrix
+from visitrisk.operators.partitions import spread
 from visitrisk.plans import cohort, history, inputs, matrix, matrix_sql, modelling, risk, windows
 from visitrisk.sources import scratch
 
@@ -118,3 +119,11 @@ def test_batch_of_diagnoses_meets_only_its_own_patients_and_stored_lookups(spark
     confirmed = confirmed_outcomes(OutcomeEvidence.store(whole).history_of(batch))
     assert sorted(row.visit_id for row in confirmed.collect()) == [10, 11, 12]
     assert not any(small_dir in file for file in confirmed.inputFiles())
+
+
+def test_only_an_input_known_to_be_small_is_dealt_over_the_cores(spark, small_dir):
+    small = inputs.table(spark, small_dir, "person")
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    large_without_files, of_unknown_size = spark.range(10**12), spark.createDataFrame([(1,)])
+    assert spread(large_without_files) is large_without_files
+    assert spread(of_unknown_size) is of_unknown_size

@@ -1,26 +1,24 @@
 """Using all cores on work that is heavy per row."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from visitrisk.sources.files import SharedPath
-
 # From this much input per core on, Spark's own splitting of files keeps every core busy.
 BYTES_PER_CORE = 8 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from a few small files over all cores.
+    """Deal rows that come from a small input in few files over all cores.
 
-    A large table is read in pieces enough and is left where it is, as is a stream.
+    A large table is read in pieces enough and is left where it is. So are a stream and a source of
+    unknown size, such as a database.
     """
-    if rows.isStreaming:
-        return rows
-    # The list stays in the JVM: a large table has millions of files, and only their number is needed.
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    sizes = (SharedPath(spark, unquote(file)).size() for file in files)
-    if len(files) >= cores or sum(sizes) >= cores * BYTES_PER_CORE:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _input_bytes(rows) >= cores * BYTES_PER_CORE or len(rows._jdf.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all sources of the rows; Spark takes one that states no size to be vast."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
