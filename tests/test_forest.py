@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from visitrisk.catalogue import Catalogue
 from visitrisk.errors import InputError
 from visitrisk.jobs.train import Experiment
 from visitrisk.models import forest as forests
+from visitrisk.models import pruning
 from visitrisk.models.forest import Forest, fit_forest
 from visitrisk.models.pruning import pruned_probabilities
 from visitrisk.models.settings import ForestSettings, Grid
@@ -62,6 +64,18 @@ def test_pruned_forest_scores_as_a_smaller_one_would(forest, matrix, tmp_path):
         assert pruned[row_id][3] == pytest.approx(np.mean(votes))
 
 
+def test_pruned_scores_neither_copy_nor_shuffle_the_rows(forest, matrix, tmp_path, capsys):
+    pruned_probabilities(forest, matrix, ["row_id"], [FEW_TREES], f"{tmp_path}/model").explain()
+    assert not re.search("Generate|Exchange|Join", capsys.readouterr().out)
+
+
+def test_pruned_scores_hold_for_missing_numbers_thresholds_and_any_step(forest, matrix, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "BITS_PER_STEP", 3000)
+    rows = matrix.withColumn("age", F.expr("if(row_id % 5 = 0, NULL, age + row_id % 2 / 2)"))
+    pruned = pruned_probabilities(forest, rows, ["row_id"], [FEW_TREES], f"{tmp_path}/model").collect()
+    assert {row_id: each for row_id, (each,) in pruned} == pytest.approx(probabilities(forest, rows), abs=1e-12)
+
+
 def test_saved_forest_gives_the_same_scores(spark, forest, matrix, tmp_path):
     with pytest.raises(InputError, match="no saved forest"):
         Forest.load(spark, str(tmp_path))
