@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -96,6 +97,34 @@ def test_local_model_is_a_weighted_ridge_regression():
     assert result["intercept"] == pytest.approx(solution[-1], abs=1e-5)
 
 
+def test_visits_are_explained_without_a_copy_of_the_neighbours_each():
+    random = np.random.default_rng(0)
+    bins, visits = ((random.random(shape) < 0.2).astype(np.uint8) for shape in [(40, 5000), (100, 40)])
+    tracemalloc.start()
+    try:
+        Neighbourhood([], bins, random.random(5000)).explain(visits, random.random(100), 10)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2 * len(visits) * bins.size
+
+
+def test_local_model_handles_equal_and_constant_flags_and_unseen_bins():
+    random = np.random.default_rng(0)
+    rare, common = random.random((2, 300)) < [[0.1], [0.8]]
+    bins, scores = np.array([rare, rare, common, np.zeros(300)], np.uint8), random.random(300)
+    visit = np.array([0, 1, 1, 3], np.uint8)
+    result = Neighbourhood([], bins, scores).explain(visit[None], np.array([0.9]), 4)
+
+    same = np.vstack([np.ones(4), bins.T == visit])
+    roots = np.exp(-(4 - same.sum(axis=1)) / (0.75 * math.sqrt(4)) ** 2) ** 0.25
+    design = np.column_stack([same, np.ones(301)]) * roots[:, None]
+    targets = np.append(np.append(0.9, scores) * roots, np.zeros(4))
+    solution = np.linalg.lstsq(np.vstack([design, np.eye(4, 5)]), targets)[0]
+    assert result["weights"] == pytest.approx(solution[result["positions"]], abs=1e-10)
+    assert result["intercept"] == pytest.approx(solution[-1:], abs=1e-10)
+
+
 def test_every_test_visit_is_explained_by_the_predictor_that_sets_its_risk(spark, awkward_dir):
     rows = modelling.local_explanations(spark, awkward_dir).toPandas()
     tested = modelling.train_test_split(spark, awkward_dir).where("split = 'test'").collect()
