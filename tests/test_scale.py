@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, settings
+from visitrisk.functions.dates import lookback
 from visitrisk.operators.follow_up import OutcomeEvidence, confirmed_outcomes
 from visitrisk.operators.joins import fan_out_join, lookup_join
 from visitrisk.operators.matrix import database_matrix
 from visitrisk.operators.partitions import spread
+from visitrisk.operators.time_windows import summarize_days, summarize_facts
 from visitrisk.plans import cohort, history, inputs, matrix, matrix_sql, modelling, risk, windows
 from visitrisk.sources import scratch
 
@@ -57,6 +59,19 @@ def test_fan_out_join_spreads_a_hot_key_and_keeps_every_row(spark):
     assert joined.agg(*checksum).first() == rows.join(partners, "key", "left").agg(*checksum).first()
 
 
+def test_blocks_of_the_windows_are_never_broadcast(spark, capsys):
+    day = "date_from_unix_date(int(id % 3000))"
+    visits = spark.range(1000).selectExpr("id AS person_id", f"{day} AS start")
+    days = spark.range(10**8).selectExpr("id div 3000 AS person_id", f"{day} AS fact_date")
+    window, measures = lookback("start", 12), [F.count("*").alias("n")]
+    for summary in (
+        summarize_days(visits, days, anchor=["start"], windows=[window], measures=measures),
+        summarize_facts(visits, days, anchor="start", window=window, measures=measures),
+    ):
+        summary.explain()
+        assert re.findall(r"(\w+Join) \[person_id#\w+, block#", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_matrix_is_the_same_when_nothing_is_broadcast(spark, awkward_dir):
     tables, mappings = inputs.clinical(spark, awkward_dir), inputs.mappings(spark, awkward_dir)
     with settings(spark, NO_BROADCAST):
