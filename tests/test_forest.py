@@ -164,6 +164,15 @@ def test_site_forests_equal_forests_fitted_alone(matrix):
     assert results["a", "A"].auc == pytest.approx(balanced_accuracy(scored))
 
 
+def test_other_sites_are_scored_in_batches_with_the_counts_of_single_visits(matrix, monkeypatch):
+    alone = fit_forest(matrix.where("site = 'a'"), SITE_CATALOGUE, FEW_TREES)
+    scored = alone.score(matrix.where("site = 'A'")).select("prediction", "outcome").collect()
+    monkeypatch.delattr(Forest, "with_probability")
+    results = cross_site_results(matrix.where("site IN ('a', 'A')"), SITE_CATALOGUE, FEW_TREES)
+    counts = results.where("train_site = 'a'").select("tp", "fp", "tn", "fn").first()
+    assert list(counts) == [scored.count(pair) for pair in [(1, 1), (1, 0), (0, 0), (0, 1)]]
+
+
 def test_third_site_does_not_change_the_others(spark):
     def results(distinct_events):
         rows = spark.range(3000).selectExpr(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from visitrisk.catalogue import OUTCOME, Catalogue
 from visitrisk.functions.measures import confusion_counts, confusion_measures, is_alert
 from visitrisk.models.forest import fit_forest, parallel_fits
+from visitrisk.models.pruning import pruned_probabilities
 from visitrisk.models.settings import ForestSettings
 from visitrisk.session import run_together
-from visitrisk.sources.scratch import scratch_folder
+from visitrisk.sources.scratch import passing_folder, scratch_folder
 
 _COUNTS_SCHEMA = (
     "train_site string, test_site string, train_n bigint, n bigint, positives bigint, "
@@ -38,13 +39,16 @@ def cross_site_results(
     def test_elsewhere(site: str, rows: int, path: str) -> None:
         forest = fit_forest(matrix.where(F.col("site") == site), catalogue, settings)
         sizes = F.count("*").alias("n"), F.sum(OUTCOME).alias("positives")
-        (
-            forest.with_probability(matrix.where(F.col("site") != site), "probability")
-            .groupBy(F.col("site").alias("test_site"))
-            .agg(*sizes, *confusion_counts(is_alert("probability")))
-            .withColumns({"train_site": F.lit(site), "train_n": F.lit(rows).cast("bigint")})
-            .write.parquet(path)
-        )
+        others = matrix.where(F.col("site") != site)
+        with passing_folder(spark, "forest") as saved:
+            (
+                pruned_probabilities(forest, others, ["site", OUTCOME], [settings], f"{saved}/model")
+                .withColumn("probability", F.col("probabilities")[0])
+                .groupBy(F.col("site").alias("test_site"))
+                .agg(*sizes, *confusion_counts(is_alert("probability")))
+                .withColumns({"train_site": F.lit(site), "train_n": F.lit(rows).cast("bigint")})
+                .write.parquet(path)
+            )
 
     folder = scratch_folder(spark, "sites")
     paths = [f"{folder}/{number}" for number in range(len(sites))]
