@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, settings
@@ -72,6 +73,25 @@ def test_blocks_of_the_windows_are_never_broadcast(spark, capsys):
         assert re.findall(r"(\w+Join) \[person_id#\w+, block#", capsys.readouterr().out) == ["SortMergeJoin"]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        matrix.database_to_matrix,
+    ],
+)
+def test_matrix_jobs_merge_the_windows_with_the_history(spark, awkward_dir, capsys, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    query(spark, awkward_dir).explain()
+    joins = re.findall(r"(\w+Join) \[person_id#\w+, block#", "".join(plans) + capsys.readouterr().out)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_matrix_is_the_same_when_nothing_is_broadcast(spark, awkward_dir):
     tables, mappings = inputs.clinical(spark, awkward_dir), inputs.mappings(spark, awkward_dir)
     with settings(spark, NO_BROADCAST):
