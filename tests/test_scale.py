@@ -77,6 +77,7 @@ def test_blocks_of_the_windows_are_never_broadcast(spark, capsys):
     "query",
     [
         matrix.database_to_matrix,
+        matrix.matrix_column_sums,
     ],
 )
 def test_matrix_jobs_merge_the_windows_with_the_history(spark, awkward_dir, capsys, monkeypatch, query):
