@@ -80,6 +80,7 @@ def test_blocks_of_the_windows_are_never_broadcast(spark, capsys):
         matrix.matrix_column_sums,
         matrix.matrix_sparse_vectors,
         modelling.new_visit_risk_scores,
+        matrix.partner_protocol_release,
     ],
 )
 def test_matrix_jobs_merge_the_windows_with_the_history(spark, awkward_dir, capsys, monkeypatch, query):
