@@ -64,7 +64,7 @@ class ForestScoring:
         forest = Forest.load(self._spark, model_folder)
 
         def score(arrived: DataFrame, batch: int) -> None:
-            scores = forest.score(arrived).select("row_id", "site", "probability", "prediction")
+            scores = forest.score(arrived, ["row_id", "site"])
             append_batch(scores, f"{self._folder}/scores", batch)
 
         return start_batches(rows, self._folder, score, interval)
